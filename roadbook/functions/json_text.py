@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 ISO_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -15,11 +15,13 @@ def with_json_object(rows: DataFrame, name: str, text: Column | str, schema: str
     """
     # The parser stops after the first value. Inside an envelope it has to read to the end of the text.
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"values array<{schema}>, closed boolean", _STRICT)
+    parsed = F.from_json(envelope, f"values array<{schema}>, closed boolean, flawed string", _STRICT)
     # Filters cannot move below a generator, so they don't parse the text again for each member they test.
     rows = rows.withColumn(name, F.explode(F.array(parsed)))
-    values = F.col(name)["values"]
-    return rows.withColumn(name, F.when(F.col(name)["closed"] & (F.size(values) == 1), F.get(values, 0)))
+    values, closed, flawed = (F.col(name)[field] for field in ("values", "closed", "flawed"))
+    # Bad syntax inside a member is forgiven like a wrong type, so the few texts with either are checked again.
+    is_well_formed = closed & (flawed.isNull() | F.json_object_keys(flawed).isNotNull())
+    return rows.withColumn(name, F.when(is_well_formed & (F.size(values) == 1), F.get(values, 0)))
 
 
 def json_string(value: Column) -> Column:

@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         n_tasks = max(math.ceil(n_edges / task_share(edges.sparkSession, n_edges)), 1)
         # Naming components by a fresh hash order shrinks even a long chain by a steady factor.
         ranked = edges.select("a", "b", *(F.xxhash64(end, F.lit(pass_no)).alias(f"{end}_rank") for end in "ab"))
-        names = materialize(ranked.repartitionByRange(n_tasks, "a", "b").mapInArrow(_contract, schema))
+        names = materialize(ranked.repartitionByRange(n_tasks, "a", "b").mapInArrow(_name_components, schema))
         if n_tasks == 1:
             break
         # A node has at most one name for each task.
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return names
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _name_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Name the components of one task's edges after their nodes of least rank."""
     share = list(batches)
     if not share:

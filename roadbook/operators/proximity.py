@@ -110,7 +110,8 @@ class CircleIndex:
         self._cube_sizes = [grid.cube_m for grid in grids] or [_FINEST_CUBE_M]
         self._greatest_radius_m = max((grid.radius for grid in grids), default=0.0)
         self._is_small = sum(grid.n for grid in grids) <= _BROADCAST_SMALL_KEYS * small_key_rows(circles.sparkSession)
-        self._entries = entries.select("bucket", F.array(*axes).alias("centre"), F.struct(*circles.columns).alias("circle"))
+        circle = F.struct(*circles.columns).alias("circle")
+        self._entries = entries.select("bucket", F.array(*axes).alias("centre"), circle)
 
     def contains(self, position: Position) -> Column:
         """Whether a position lies in the row's ``circle``."""
@@ -134,4 +135,5 @@ class CircleIndex:
     def _probes(self, points: DataFrame) -> DataFrame:
         place = [F.col("place")[axis] for axis in range(3)]
         buckets = (_bucket_at([axis / size for axis in place], F.lit(size)) for size in self._cube_sizes)
-        return points.withColumn("place", F.array(*earth_centred(HERE))).withColumn("bucket", F.explode(F.array(*buckets)))
+        placed = points.withColumn("place", F.array(*earth_centred(HERE)))
+        return placed.withColumn("bucket", F.explode(F.array(*buckets)))

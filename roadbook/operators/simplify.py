@@ -84,13 +84,14 @@ def _split_long_tracks(points: DataFrame, tolerance_m: float) -> DataFrame:
             F.max_by("point_no", F.struct("distance", -point_no)).alias("farthest"),
             (F.max("distance") > tolerance_m).alias("splits"),
         )
-        judged = measured.join(F.broadcast(materialize(farthest)), _SPAN)
+        decided = measured.join(F.broadcast(materialize(farthest)), _SPAN)
 
         is_end = (point_no == F.col("first.point_no")) | (point_no == F.col("last.point_no"))
-        small_spans.append(judged.where(F.when(F.col("splits"), ~F.col("is_long")).otherwise(is_end)))
-        halves = F.array(F.when(point_no <= F.col("farthest"), F.col("span_start")), F.when(point_no >= F.col("farthest"), F.col("farthest")))
+        small_spans.append(decided.where(F.when(F.col("splits"), ~F.col("is_long")).otherwise(is_end)))
+        middle = F.col("farthest")
+        halves = F.array(F.when(point_no <= middle, F.col("span_start")), F.when(point_no >= middle, middle))
         points = materialize(
-            judged.where(F.col("splits") & F.col("is_long"))
+            decided.where(F.col("splits") & F.col("is_long"))
             .select(*_POINT, "x", "y", F.explode(F.array_compact(halves)).alias("span_start"))
         )
     return reduce(DataFrame.unionByName, (spans.select(*points.columns) for spans in small_spans), points)

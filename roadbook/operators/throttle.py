@@ -33,6 +33,7 @@ def throttle(
     gap_us = _positive_micros(gap)
     series = Series.of(rows, by, order)
     if series.is_sliced:
+        series = _rising(series, time)
         series = series.with_carried(materialize(_slice_entries(series.cut_keys(), time, gap_us)))
     columns = rows.columns
 
@@ -75,11 +76,15 @@ def _carried(table: pa.Table, bounds: np.ndarray, column: str, default: int) ->
     return table[column].take(bounds[:-1]).fill_null(default).to_pylist()
 
 
+def _rising(series: Series, time: str) -> Series:
+    """Leave out the rows that are no later than one before them, which can never be accepted."""
+    if series.order[0] == time:
+        return series
+    return series.scan(_latest=max_before(time)).where(F.col("_latest").isNull() | (F.col(time) > F.col("_latest")))
+
+
 def _slice_entries(series: Series, time: str, gap_us: int) -> DataFrame:
     """For each slice: the time from which it may accept a row, and how many were accepted before it."""
-    if series.order[0] != time:
-        series = series.scan(_latest=max_before(time))
-        series = series.where(F.col("_latest").isNull() | (F.col(time) > F.col("_latest")))
     by, part = list(series.by), list(series.part)
     part_schema = series.frame.select(*part).schema.toNullable().toDDL()
 

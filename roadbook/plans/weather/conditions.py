@@ -83,7 +83,8 @@ def measure_exposure(weather: DataFrame, lifetime: timedelta = READING_LIFETIME)
     midnight = F.col("day") * micros(DAY)
     return (
         spans.rows.withColumn("day", F.explode(days))
-        .groupBy("device_id", F.date_from_unix_date(F.col("day").cast("int")).alias("exposure_date"), "air_quality_index")
+        .withColumn("exposure_date", F.date_from_unix_date(F.col("day").cast("int")))
+        .groupBy("device_id", "exposure_date", "air_quality_index")
         .agg((F.sum(F.least(end, midnight + micros(DAY)) - F.greatest(start, midnight)) / 1e6).alias("exposure_s"))
     )
 

@@ -45,7 +45,8 @@ def fetch_answers(refreshes: DataFrame, responses: DataFrame, identity: Sequence
         for service in SERVICES
     )
     by_instant = parse_responses(responses).groupBy("device_id", F.col("requested_at").alias("point_time"))
-    return materialize(asof_join(materialize(refreshes), by_instant.agg(*answers), ["device_id"], "point_time", identity))
+    fetched = asof_join(materialize(refreshes), by_instant.agg(*answers), ["device_id"], "point_time", identity)
+    return materialize(fetched)
 
 
 def successes() -> list[Column]:

@@ -30,9 +30,13 @@ def build_session(name: str = "roadbook", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(cores: int, settings: Mapping[str, str] | None = None, memory: str = "4g") -> SparkSession:
     """Open a session on this machine, with one shuffle partition per core."""
-    local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+    }
     return build_session(settings={**local, **(settings or {})})
 
 

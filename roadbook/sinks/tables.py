@@ -83,6 +83,11 @@ class VersionedTable:
         path = self._versions("changes").get(version)
         return scan_paths(self.spark, self.schema, [path] if path else [])
 
+    def superseded(self) -> list[str]:
+        """The subfolders that neither readers nor a replayed batch need any more, for a retention job to remove."""
+        kept_from = ([0, 0, *self._versions("snapshots")])[-2]
+        return [path for kind in ("snapshots", "changes") for path in self._versions(kind, kept_from).values()]
+
     def _versions(self, kind: str, before: int | None = None) -> dict[int, str]:
         versions = complete_versions(self.spark, f"{self.path}/{kind}")
         return {version: path for version, path in versions.items() if before is None or version < before}

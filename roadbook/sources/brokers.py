@@ -57,8 +57,8 @@ class FolderBroker:
 
     @classmethod
     def in_data_folder(cls, data_dir: str) -> "FolderBroker":
-        """A data folder's ``topic_messages``, for reading."""
-        return cls(table_path(data_dir, "{topic_messages}"))
+        """A data folder's ``topic_messages``."""
+        return cls(table_path(data_dir, "topic_messages"))
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         return stream_parquet(spark, self.path, _LOG_SCHEMA).where(F.col("topic").isin(*topics))

@@ -16,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from roadbook.functions.times import parse_iso
 from roadbook.functions.values import parse_number
 
+# The namespaces of standard files, of the fleet's own files and of its recorders' extensions.
+GPX_1_1_NAMESPACE = "http://www.topografix.com/GPX/1/1"
 TRACK_NAMESPACE = "http://gpx.example/1/1"
 RECORDER_NAMESPACE = "http://recorder.example/1/0"
 

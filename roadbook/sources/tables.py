@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadbook.records import RECORDS
+from roadbook.workspace import is_file
 
 SCHEMAS = {
     **{name: record.schema for name, record in RECORDS.items()},
@@ -42,12 +43,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, keep_order: bool
     Files that are already there can hold their rows in any order. Jobs that depend on order ask for
     ``keep_order``, which puts all waiting files into one micro-batch, where the job sorts them.
     """
-    # Only as a glob does the file source take a path that may be a single file.
-    return stream_parquet(spark, table_path(data_dir, f"{{{name}}}"), SCHEMAS[name], keep_order)
+    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], keep_order)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, keep_order: bool = False) -> DataFrame:
-    """A Parquet folder or glob as a stream; see `stream_table` for ``keep_order``."""
+    """A Parquet folder or file as a stream; see `stream_table` for ``keep_order``."""
+    if is_file(spark, path):
+        # The file source takes a single file only in the form of a glob.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
     reader = spark.readStream.schema(schema)
     if not keep_order:
         cores = spark.sparkContext.defaultParallelism

@@ -1,0 +1,38 @@
+"""The throttle on Spark's state store, for low latency on a live topic.
+
+A trigger reads and writes only the state of the tracks in it, and no table. In return, a track's points of one
+trigger meet in one task, so this is for sources whose triggers are capped. Backlogs go through
+`roadbook.streaming.rides`.
+"""
+
+from collections.abc import Iterator
+from datetime import timedelta
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from roadbook.functions.times import micros
+from roadbook.operators.throttle import AT_ONCE, accepted_indexes
+
+
+def throttle_stream(rows: DataFrame, key: str, order: str, time: str, gap: timedelta, number: str) -> DataFrame:
+    """`roadbook.operators.throttle.throttle` for a stream in which each key's rows arrive in ``order``."""
+    gap_us = micros(gap)
+    counted = rows.withColumn(time, F.unix_micros(time))
+
+    def accept(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        due, count = state.get if state.exists else (AT_ONCE, 0)
+        arrived = pd.concat(chunks).sort_values(order)
+        accepted = arrived.iloc[accepted_indexes(arrived[time].to_numpy("int64"), gap_us, due)]
+        if len(accepted):
+            state.update((int(accepted[time].iloc[-1]) + gap_us, count + len(accepted)))
+            yield accepted.assign(**{number: range(count + 1, count + 1 + len(accepted))})
+
+    schema = f"{counted.schema.toDDL()}, {number} bigint"
+    return (
+        counted.groupBy(key)
+        .applyInPandasWithState(accept, schema, "due bigint, count bigint", "append", GroupStateTimeout.NoTimeout)
+        .withColumn(time, F.timestamp_micros(time))
+    )

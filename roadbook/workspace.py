@@ -4,6 +4,7 @@ import re
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,6 +34,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or [])
+    file_system, path = _resolve(spark, f"{folder}/{pattern}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a path is a single file."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).isFile()
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
