@@ -1,8 +1,11 @@
 """Distances on the WGS-84 ellipsoid. A sphere is metres off per kilometre, enough to misplace a fence.
 
 The formulas are SQL text, so a position is given as a pair of column names or SQL expressions, in degrees.
+A position that is compared with many others is first made a `place`, which does the trigonometry once.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,8 +16,12 @@ HERE: Position = ("latitude", "longitude")
 EQUATOR_RADIUS_M = 6378137.0
 FLATTENING = 1 / 298.257223563
 
-# Up to this distance the closed form is right to two micrometres.
+# Up to this distance, a chord bent to the Earth's mean curvature is right to two micrometres.
 NEAR_M = 5000.0
+# Up to this distance, a chord bent to the curvature along it is right to a fifth of a millimetre.
+REGIONAL_M = 300_000.0
+# The length of a degree on flat maps.
+METRES_PER_DEGREE = 111_320.0
 
 _A = f"{EQUATOR_RADIUS_M}D"
 _B = f"{EQUATOR_RADIUS_M * (1 - FLATTENING)}D"
@@ -28,46 +35,91 @@ def position_in(struct: str) -> Position:
     return f"{struct}.latitude", f"{struct}.longitude"
 
 
-def earth_centred(position: Position) -> list[Column]:
-    """x, y and z in metres from the Earth's centre: coordinates without a seam or poles."""
-    latitude, longitude = position
-    radius, height = _meridian_point(latitude)
-    axes = (f"{radius} * cos(radians({longitude}))", f"{radius} * sin(radians({longitude}))", height)
-    return [F.expr(axis) for axis in axes]
+def place() -> Column:
+    """A struct of the row's position and its x, y and z in metres from the Earth's centre, which have no seam."""
+    radius, height = _meridian_point("latitude")
+    x, y = (f"{radius} * {part}(radians(longitude))" for part in ("cos", "sin"))
+    return F.expr(f"struct(latitude, longitude, {x} AS x, {y} AS y, {height} AS z)")
 
 
-def distance_m(start: Position, end: Position, exact_up_to_m: float = float("inf")) -> Column:
+def distance_m(start: Position, end: Position, exact_up_to_m: float = math.inf) -> Column:
     """The geodesic distance in metres.
 
     Pass ``exact_up_to_m`` when longer distances only have to come out as longer. With a limit of up to
     `NEAR_M` the expression has no loop, and so stays inside whole-stage code generation.
     """
-    near = _bent_chord(start, end)
-    if exact_up_to_m <= NEAR_M:
-        return F.expr(near)
-    return F.expr(f"if({near} > {NEAR_M}D, {_long_geodesic(start, end)}, {near})")
+    return _geodesic(_chord(start, end), start, end, exact_up_to_m)
+
+
+def place_distance_m(start: str, end: str, exact_up_to_m: float = math.inf) -> Column:
+    """`distance_m` between two `place` columns."""
+    return _geodesic(_place_chord(start, end), position_in(start), position_in(end), exact_up_to_m)
+
+
+def is_within(start: str, end: str, radius_m: Column, greatest_radius_m: float) -> Column:
+    """Whether two `place` columns are at most a radius apart. The straight line decides all but close calls."""
+    exactly = place_distance_m(start, end, greatest_radius_m) <= radius_m
+    if greatest_radius_m <= NEAR_M:
+        return exactly
+    at_least = F.expr(_place_chord(start, end))
+    at_most = at_least * (1 + F.pow(at_least / (2 * EQUATOR_RADIUS_M), 2))
+    return F.when(at_least > radius_m, False).when(at_most <= radius_m, True).when(at_most > radius_m, exactly)
+
+
+def flat_distance_m(start: Position, end: Position) -> Column:
+    """The length of a short step on a flat map: cheap, and right to within one percent."""
+    return F.hypot(*_degrees_east_and_north(start, end)) * METRES_PER_DEGREE
 
 
 def heading_deg(start: Position, end: Position) -> Column:
     """The compass direction of a short step, clockwise from north."""
+    return F.degrees(F.atan2(*_degrees_east_and_north(start, end)))
+
+
+def _degrees_east_and_north(start: Position, end: Position) -> tuple[Column, Column]:
     east = f"(pmod({end[1]} - {start[1]} + 180, 360) - 180) * cos(radians({start[0]}))"
-    return F.expr(f"degrees(atan2({east}, {end[0]} - {start[0]}))")
+    return F.expr(east), F.expr(f"{end[0]} - {start[0]}")
+
+
+def _normal_radius(latitude: str) -> str:
+    """The radius of curvature from east to west."""
+    return f"({_A} / sqrt(1 - {_F} * (2 - {_F}) * pow(sin(radians({latitude})), 2)))"
 
 
 def _meridian_point(latitude: str) -> tuple[str, str]:
     """A latitude's distance from the polar axis and its height above the equator plane."""
-    sine = f"sin(radians({latitude}))"
-    normal = f"({_A} / sqrt(1 - {_F} * (2 - {_F}) * pow({sine}, 2)))"
-    return f"({normal} * cos(radians({latitude})))", f"({normal} * pow(1 - {_F}, 2) * {sine})"
+    normal = _normal_radius(latitude)
+    return f"({normal} * cos(radians({latitude})))", f"({normal} * pow(1 - {_F}, 2) * sin(radians({latitude})))"
 
 
-def _bent_chord(start: Position, end: Position) -> str:
-    """The straight line through the ground, bent to the Earth's mean curvature."""
+def _chord(start: Position, end: Position) -> str:
+    """The length of the straight line through the ground."""
     (radius1, height1), (radius2, height2) = _meridian_point(start[0]), _meridian_point(end[0])
-    chord = f"""sqrt(pow({radius2} - {radius1}, 2) + pow({height2} - {height1}, 2)
+    return f"""sqrt(pow({radius2} - {radius1}, 2) + pow({height2} - {height1}, 2)
         + 4 * {radius1} * {radius2} * pow(sin(radians({end[1]} - {start[1]}) / 2), 2))"""
+
+
+def _place_chord(start: str, end: str) -> str:
+    return "sqrt(" + " + ".join(f"pow({end}.{axis} - {start}.{axis}, 2)" for axis in "xyz") + ")"
+
+
+def _geodesic(chord: str, start: Position, end: Position, exact_up_to_m: float) -> Column:
+    """The cheapest of three methods that is exact enough for a chord's length."""
     # sinh agrees with the arc's asin up to the fifth power, and is also defined for the longest chords.
-    return f"{_MEAN_DIAMETER} * sinh({chord} / {_MEAN_DIAMETER})"
+    near = f"{_MEAN_DIAMETER} * sinh({chord} / {_MEAN_DIAMETER})"
+    if exact_up_to_m <= NEAR_M:
+        return F.expr(near)
+    (_, height1), (_, height2) = _meridian_point(start[0]), _meridian_point(end[0])
+    middle = f"({start[0]} + {end[0]}) / 2"
+    curvature = f"((1 + {_SECOND_ECCENTRICITY2} * pow(chord.rise / chord.length, 2)) / {_normal_radius(middle)})"
+    regional = f"2 * asin(chord.length * {curvature} / 2) / {curvature}"
+    far = _let(
+        "chord",
+        f"if(chord.length > {REGIONAL_M}D, {_long_geodesic(start, end)}, {regional})",
+        length=chord,
+        rise=f"{height2} - {height1}",
+    )
+    return F.expr(f"if({near} > {NEAR_M}D, {far}, {near})")
 
 
 def _let(name: str, body: str, **fields: str) -> str:

@@ -5,6 +5,17 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 ISO_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+# The kinds of JSON value, by the type that a variant gives them.
+_KINDS = {
+    "STRING": "string",
+    "BIGINT": "integer",
+    "DECIMAL": "decimal",
+    "DOUBLE": "decimal",
+    "BOOLEAN": "boolean",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "VOID": "null",
+}
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column | str, schema: str) -> DataFrame:
@@ -31,17 +42,10 @@ def json_string(value: Column) -> Column:
 
 def json_kind(value: Column) -> Column:
     """How a variant was written: string, integer, decimal, boolean, object, array or null."""
-    type_name = F.schema_of_variant(value)
-    return (
-        F.when(type_name == "STRING", "string")
-        .when(type_name == "BIGINT", "integer")
-        .when(type_name == "VOID", "null")
-        .when(type_name == "BOOLEAN", "boolean")
-        .when(type_name.startswith("OBJECT"), "object")
-        .when(type_name.startswith("ARRAY"), "array")
-        .when(type_name.rlike(r"DECIMAL\((19|[23]\d),0\)"), "integer")
-        .when(type_name.isNotNull(), "decimal")
-    )
+    # An integer too long for BIGINT is held as a decimal.
+    type_name = F.regexp_replace(F.schema_of_variant(value), r"\ADECIMAL\((19|[23]\d),0\)", "BIGINT")
+    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
+    return kinds[F.regexp_extract(type_name, "[A-Z]+", 0)]
 
 
 def flatten_location(rows: DataFrame, column: str = "location_json") -> DataFrame:

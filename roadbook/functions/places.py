@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from roadbook.functions.geodesy import HERE, distance_m
 
-# The length of a degree on flat maps, and a bound below every degree of latitude.
-METRES_PER_DEGREE = 111_320.0
+# Less than every degree of latitude.
 _LEAST_KM_PER_DEGREE = 110.5
 
 

@@ -1,7 +1,8 @@
-"""Joins on keys that very many rows share.
+"""Joins on a ``bucket`` that very many rows share.
 
 Adaptive execution divides a join partition by its input bytes. That is too late when every row of a crowded
-map cell meets many partners: the input is small and the output is not.
+map cell meets many partners: the input is small and the output is not. So a crowd is dealt out to lanes, each
+joined by a task of its own.
 """
 
 from collections.abc import Sequence
@@ -12,42 +13,52 @@ from pyspark.sql import functions as F
 from roadbook.operators.slicing import hash_sample, small_key_rows
 from roadbook.session import parallelism
 
-# The most keys that are salted. Any other key then has less than this part of the rows.
+# The most buckets that get lanes. Any other bucket then has less than this part of the rows.
 _MAX_CROWDS = 4096
-_CROWDS_PER_SMALL_KEY = 40
+_CROWDS_PER_SMALL_KEY = 200
 _SAMPLES_PER_CROWD = 16
 
 
-def find_crowds(rows: DataFrame, key: str, identity: Sequence[str]) -> DataFrame | None:
-    """The crowded values of a key with the number of ``salts`` each needs; None if there are none."""
+def find_crowds(rows: DataFrame, identity: Sequence[str], party: str | None = None) -> DataFrame | None:
+    """The crowded buckets, their ``n_lanes`` and the ``main_party`` of their rows; None if there are none.
+
+    All three come from a sample. They only steer how the work is divided.
+    """
     spark = rows.sparkSession
     crowd_rows = max(small_key_rows(spark) // _CROWDS_PER_SMALL_KEY, 1)
     rate = min(_SAMPLES_PER_CROWD / crowd_rows, 1.0)
-    sizes = hash_sample(rows, identity, rate).groupBy(key).agg((F.count("*") / rate).alias("n_rows"))
-    salts = F.least(F.ceil(F.col("n_rows") / crowd_rows), F.lit(4 * parallelism(spark))).cast("int")
+    n_lanes = F.least(F.ceil(F.col("n_rows") / crowd_rows), F.lit(4 * parallelism(spark))).cast("int")
     crowds = (
-        sizes.where(F.col("n_rows") > crowd_rows)
+        hash_sample(rows, identity, rate)
+        .groupBy("bucket", (F.col(party) if party else F.lit(0)).alias("party"))
+        .count()
+        .groupBy("bucket")
+        .agg((F.sum("count") / rate).alias("n_rows"), F.max_by("party", "count").alias("main_party"))
+        .where(F.col("n_rows") > crowd_rows)
         .orderBy(F.desc("n_rows"))
         .limit(_MAX_CROWDS)
-        .select(key, salts.alias("salts"))
+        .select("bucket", n_lanes.alias("n_lanes"), "main_party")
     )
     found = crowds.toArrow()
     return spark.createDataFrame(found) if found.num_rows else None
 
 
-def salted_join(
-    rows: DataFrame, partners: DataFrame, on: Sequence[str], identity: Sequence[str], crowds: DataFrame | None
+def lane_by(*columns: str) -> Column:
+    """The lane that a hash of the columns picks, for `join_in_lanes`. Outside crowds there is only lane 0."""
+    return F.pmod(F.hash(*columns), F.coalesce("n_lanes", F.lit(1)))
+
+
+def join_in_lanes(
+    rows: DataFrame, partners: DataFrame, crowds: DataFrame | None, lane: Column, first_lane: Column
 ) -> DataFrame:
-    """An inner join that deals the ``rows`` of each crowd out to several tasks and copies their partners."""
+    """An inner join in which each row takes one ``lane``, and each partner all lanes from ``first_lane`` on."""
     if crowds is None:
-        return rows.join(partners, list(on))
+        return rows.join(partners, "bucket")
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        side = side.join(F.broadcast(crowds), crowds.columns[0], "left").withColumn("salt", salt)
+    def in_lanes(side: DataFrame, lanes: Column) -> DataFrame:
+        side = side.join(F.broadcast(crowds), "bucket", "left").select(*side.columns, lanes.alias("lane"))
         # With a stated number of partitions, adaptive execution does not merge the small inputs again.
-        return side.drop("salts").repartition(parallelism(rows.sparkSession), *on, "salt")
+        return side.repartition(parallelism(rows.sparkSession), "bucket", "lane")
 
-    salts = F.coalesce("salts", F.lit(1))
-    dealt = salted(rows, F.pmod(F.hash(*identity), salts))
-    copied = salted(partners, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*on, "salt"]).drop("salt")
+    every_lane = F.explode(F.sequence(first_lane, F.coalesce("n_lanes", F.lit(1)) - 1))
+    return in_lanes(rows, lane).join(in_lanes(partners, every_lane), ["bucket", "lane"])

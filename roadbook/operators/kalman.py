@@ -1,7 +1,6 @@
 """A forward, constant-velocity Kalman filter over ``latitude`` and ``longitude``, in plain degrees."""
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +12,9 @@ from roadbook.operators.series import Series
 from roadbook.operators.slicing import SLICE
 from roadbook.workspace import materialize
 
-# Time, latitude and its velocity, longitude and its velocity, and the three entries of their covariance.
-State = tuple[float, float, float, float, float, float, float, float]
-
+# A state is time, latitude and its velocity, longitude and its velocity, and three entries of their covariance.
+_STATE_SIZE = 8
+_BLOCK_ROWS = 64
 _SETTLED = 1e-12
 
 
@@ -30,11 +29,12 @@ class KalmanFilter:
 
     def smooth(self, points: Series, keep: list[str]) -> DataFrame:
         """The ``keep`` columns, ``smooth_lat`` and ``smooth_lon`` for points of rising ``point_time``."""
+        points = points.select(*keep, "point_time", "latitude", "longitude")
         if points.is_sliced:
             points = points.with_carried(self._entry_states(points.cut_keys()))
 
         def estimate(table: pa.Table, bounds: np.ndarray) -> pa.Table:
-            latitudes, longitudes, _ = self._filter_parts(table, bounds)
+            _, latitudes, _, longitudes, *_ = self._filter_parts(table, bounds)
             result = table.select(keep).append_column("smooth_lat", pa.array(latitudes))
             return result.append_column("smooth_lon", pa.array(longitudes))
 
@@ -49,7 +49,7 @@ class KalmanFilter:
         part = list(points.part)
 
         def last_states(table: pa.Table, bounds: np.ndarray) -> pa.Table:
-            states = pa.array(self._filter_parts(table, bounds)[2], pa.list_(pa.float64()))
+            states = pa.array(self._filter_parts(table, bounds).T[bounds[1:] - 1].tolist(), pa.list_(pa.float64()))
             return table.select(part).take(bounds[:-1]).append_column("state", states)
 
         def handed_on(series: Series) -> DataFrame:
@@ -64,35 +64,37 @@ class KalmanFilter:
             if entries.join(earlier.toDF(*part, "_earlier"), part).where(change > _SETTLED).isEmpty():
                 return entries
 
-    def _filter_parts(self, table: pa.Table, bounds: np.ndarray) -> tuple[list[float], list[float], list[State]]:
-        """The estimated latitude and longitude of every row, and the last state of every part."""
-        times = epoch_micros(table["point_time"]).astype(float).tolist()
-        latitudes, longitudes = (table[axis].to_numpy().tolist() for axis in ("latitude", "longitude"))
-        last_states = []
-        for start, end in pairwise(bounds.tolist()):
-            state = table["_state"][start].as_py() if "_state" in table.column_names else None
-            for row in range(start, end):
-                state = self._step(state, times[row], latitudes[row], longitudes[row])
-                latitudes[row], longitudes[row] = state[1], state[3]
-            last_states.append(state)
-        return latitudes, longitudes, last_states
-
-    def _step(self, state: State | None, time: float, latitude: float, longitude: float) -> State:
-        """Predict up to a point's time, then update with its position."""
-        if state is None or (dt := (time - state[0]) / 1e6) > self.restart_after_s:
-            return time, latitude, 0.0, longitude, 0.0, self.position_variance, 0.0, self.velocity_variance
-
-        _, lat, lat_velocity, lon, lon_velocity, pp, pv, vv = state
+    def _filter_parts(self, table: pa.Table, bounds: np.ndarray) -> np.ndarray:
+        """The state after every row. Blocks of rows run side by side and hand on their states as slices do."""
+        n_rows, starts = table.num_rows, bounds[:-1]
+        points = np.array([epoch_micros(table["point_time"]), table["latitude"], table["longitude"]], dtype=float)
+        carried = table["_state"].take(starts).to_pylist() if "_state" in table.column_names else [None] * len(starts)
+        # The parts' entry states are kept behind those of the rows.
+        states = np.full((_STATE_SIZE, n_rows + len(starts)), np.nan)
+        states[:, n_rows:] = np.transpose([state or [np.nan] * _STATE_SIZE for state in carried])
+        before = np.arange(n_rows) - 1
+        before[starts] = n_rows + np.arange(len(starts))
+
+        block_ends = slice(_BLOCK_ROWS - 1, n_rows, _BLOCK_ROWS)
+        while True:
+            handed_on = states[:, block_ends].copy()
+            for offset in range(min(_BLOCK_ROWS, n_rows)):
+                rows = slice(offset, n_rows, _BLOCK_ROWS)
+                states[:, rows] = self._step(states[:, before[rows]], *points[:, rows])
+            if np.allclose(handed_on, states[:, block_ends], rtol=0, atol=_SETTLED, equal_nan=True):
+                return states[:, :n_rows]
+
+    def _step(self, states: np.ndarray, time: np.ndarray, latitude: np.ndarray, longitude: np.ndarray) -> np.ndarray:
+        """Predict each state up to its point's time and update it with the position, or start afresh."""
+        last_time, lat, lat_velocity, lon, lon_velocity, pp, pv, vv = states
+        dt = (time - last_time) / 1e6
         noise = self.process_noise * dt
-        pp += dt * (2 * pv + dt * (vv + noise / 3))
-        pv += dt * (vv + noise / 2)
-        vv += noise
-        lat += dt * lat_velocity
-        lon += dt * lon_velocity
+        pp, pv, vv = pp + dt * (2 * pv + dt * (vv + noise / 3)), pv + dt * (vv + noise / 2), vv + noise
+        lat, lon = lat + dt * lat_velocity, lon + dt * lon_velocity
 
         position_gain, velocity_gain = pp / (pp + self.position_variance), pv / (pp + self.position_variance)
         lat_error, lon_error = latitude - lat, longitude - lon
-        return (
+        updated = (
             time,
             lat + position_gain * lat_error,
             lat_velocity + velocity_gain * lat_error,
@@ -102,3 +104,6 @@ class KalmanFilter:
             pv * (1 - position_gain),
             vv - velocity_gain * pv,
         )
+        zero = np.zeros(len(time))
+        covariance = (zero + self.position_variance, zero, zero + self.velocity_variance)
+        return np.where(dt <= self.restart_after_s, updated, (time, latitude, zero, longitude, zero, *covariance))

@@ -2,6 +2,7 @@
 
 The grid is made of cubes in Earth-centred space, so poles and the date line need no special care. A straight
 line is never longer than the geodesic, so the cubes within reach of a place hold everything that is near it.
+Rows bring their position in a column ``place``, made by `roadbook.functions.geodesy.place`.
 """
 
 import math
@@ -12,9 +13,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadbook.functions.geodesy import EQUATOR_RADIUS_M, HERE, Position, distance_m, earth_centred, position_in
+from roadbook.functions.geodesy import EQUATOR_RADIUS_M, is_within, place_distance_m
 from roadbook.functions.times import micros, micros_between
-from roadbook.operators.crowds import find_crowds, salted_join
+from roadbook.functions.values import present
+from roadbook.operators.crowds import find_crowds, join_in_lanes, lane_by
 from roadbook.operators.slicing import small_key_rows
 
 # Covers the floating-point error of Earth-centred coordinates.
@@ -23,7 +25,12 @@ _SLACK_M = 0.001
 _BUCKET_WIDTH = 4
 _FINEST_CUBE_M = 2000.0
 _CUBE_GROWTH = 8
-_BROADCAST_SMALL_KEYS = 10
+_BROADCAST_SMALL_KEYS = 2
+
+
+def _in_cubes_of(edge_m: Column | float) -> list[Column]:
+    """A row's place in units of a cube's edge."""
+    return [F.col(f"place.{axis}") / edge_m for axis in "xyz"]
 
 
 def _bucket_at(axes: Sequence[Column], *more: Column) -> Column:
@@ -34,26 +41,21 @@ def _bucket_at(axes: Sequence[Column], *more: Column) -> Column:
 def _with_buckets_near(rows: DataFrame, axes: Sequence[Column], reach: Column, *more: Column) -> DataFrame:
     """One copy of each row for every unit cube within reach of its point, named in ``bucket``."""
     names = [f"_axis{number}" for number in range(len(axes))]
-    rows = rows.withColumns(dict(zip(names, axes)))
-    for name in names:
-        rows = rows.withColumn(name, F.explode(F.sequence(F.floor(rows[name] - reach), F.floor(rows[name] + reach))))
+    for name, axis in zip(names, axes):
+        rows = rows.withColumn(name, F.explode_outer(F.sequence(F.floor(axis - reach), F.floor(axis + reach))))
     return rows.withColumn("bucket", F.xxhash64(*names, *more)).drop(*names)
 
 
 @dataclass(frozen=True)
 class Nearness:
-    """Being within a distance and a time of each other, for rows with a position and an ``event_time``."""
+    """Being within a distance and a time of each other, for rows with a ``place`` and an ``event_time``."""
 
     radius_m: float
     interval: timedelta
 
-    def crowds(self, rows: DataFrame) -> DataFrame | None:
-        """The buckets in which very many rows are near each other; None if there are none."""
-        return find_crowds(self.with_bucket(rows), "bucket", rows.columns)
-
-    def with_bucket(self, rows: DataFrame) -> DataFrame:
-        """Add ``bucket``, the row's cell in space and time."""
-        return rows.withColumn("bucket", _bucket_at(self._axes(_BUCKET_WIDTH, _BUCKET_WIDTH)))
+    def crowds(self, others: DataFrame, party: str) -> DataFrame | None:
+        """The buckets that very many of these rows are near to; None if there are none."""
+        return find_crowds(self._in_reached_buckets(others), others.drop("place").columns, party)
 
     def huddle(self) -> Column:
         """The id of a cell so small that all rows in it are near each other."""
@@ -62,39 +64,64 @@ class Nearness:
     def pairs(self, rows: DataFrame, others: DataFrame, party: str, crowds: DataFrame | None) -> DataFrame:
         """Each row with every near row of another ``party``, as struct ``other``, and their ``distance_m``.
 
-        ``crowds`` are those of ``others``. They are divided among tasks, and in them a row first meets each
-        party once, so that the rows of its own party are never even listed.
+        The ``crowds`` of ``others`` are dealt out to lanes party by party. A crowd's main party gets lanes of
+        its own, numbered below zero, which the rows of that party never enter.
         """
-        reach = F.lit((1 + _SLACK_M) / _BUCKET_WIDTH)
-        probes = _with_buckets_near(rows, self._axes(_BUCKET_WIDTH, _BUCKET_WIDTH), reach)
-        targets = self.with_bucket(others).select(
-            "bucket", F.col(party).alias("other_party"), F.struct(*others.columns).alias("other")
-        )
-        is_foreign = F.col(party) != F.col("other_party")
         if crowds is None:
-            candidates = targets.join(probes, "bucket").where(is_foreign)
+            probes, targets = self._in_reached_buckets(rows), self._in_own_bucket(others)
         else:
-            parties = targets.select("bucket", "other_party").distinct()
-            meetings = salted_join(probes, parties, ["bucket"], rows.columns, crowds).where(is_foreign)
-            candidates = salted_join(targets, meetings, ["bucket", "other_party"], ["other"], crowds)
+            probes, targets = self._in_own_bucket(rows), self._in_reached_buckets(others)
+        targets = targets.select("bucket", F.struct(*others.columns).alias("other"))
+
+        own, other, main = F.col(party), F.col(f"other.{party}"), F.col("main_party")
+        lane = F.when(other == main, -1 - lane_by("other")).otherwise(lane_by(f"other.{party}"))
+        first_lane = F.when(own != main, -F.col("n_lanes")).otherwise(0)
         return (
-            candidates.where(F.abs(micros_between("event_time", "other.event_time")) <= micros(self.interval))
-            .select(*rows.columns, "other")
-            .withColumn("distance_m", distance_m(HERE, position_in("other"), self.radius_m))
+            join_in_lanes(targets, probes, crowds, lane, first_lane)
+            .where((F.abs(micros_between("event_time", "other.event_time")) <= micros(self.interval)) & (own != other))
+            .withColumn("distance_m", place_distance_m("place", "other.place", self.radius_m))
             .where(F.col("distance_m") <= self.radius_m)
         )
 
+    def company(self, rows: DataFrame, others: DataFrame, identity: str, party: str) -> DataFrame:
+        """For each row's ``identity``: ``n_parties`` near it, the ``nearest_party`` and its ``distance_m``.
+
+        Ties go to the least party. Where there are crowds, a row meets each party but the main one in a single
+        lane, so the task that finds the pairs also counts them and none is shuffled.
+        """
+        crowds = self.crowds(others, party)
+        pairs = self.pairs(rows, others, party, crowds)
+        if crowds is None:
+            pairs = pairs.withColumns({"bucket": F.lit(0), "lane": F.lit(0)})
+        nearest = F.min(F.when(present("party"), F.struct("distance_m", "party")))
+        return (
+            pairs.groupBy("bucket", "lane", identity, F.col(f"other.{party}").alias("party"))
+            .agg(F.min("distance_m").alias("distance_m"))
+            .unionByName(rows.select(identity), allowMissingColumns=True)
+            .groupBy(identity)
+            .agg(
+                (F.count_if(F.col("lane") >= 0) + F.least(F.count_if(F.col("lane") < 0), F.lit(1))).alias("n_parties"),
+                nearest["party"].alias("nearest_party"),
+                nearest["distance_m"].alias("distance_m"),
+            )
+        )
+
+    def _in_own_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", _bucket_at(self._axes(_BUCKET_WIDTH, _BUCKET_WIDTH)))
+
+    def _in_reached_buckets(self, rows: DataFrame) -> DataFrame:
+        return _with_buckets_near(rows, self._axes(_BUCKET_WIDTH, _BUCKET_WIDTH), F.lit((1 + _SLACK_M) / _BUCKET_WIDTH))
+
     def _axes(self, radii: float, intervals: float) -> list[Column]:
         """A row's place in space and time, in units of so many radii and intervals."""
-        space = [axis / (radii * self.radius_m) for axis in earth_centred(HERE)]
-        return [*space, F.unix_micros("event_time") / (intervals * micros(self.interval))]
+        return [*_in_cubes_of(radii * self.radius_m), F.unix_micros("event_time") / (intervals * micros(self.interval))]
 
 
 class CircleIndex:
-    """Circles of any size, given as rows with ``latitude``, ``longitude`` and ``radius_m``.
+    """Circles of any size, given as rows with a ``place`` and a ``radius_m``.
 
     Each circle is entered in a grid that suits its size, so it takes at most 216 cubes, and a point is looked
-    up once in each grid in use.
+    up once in each grid in use. The entries are counted, and broadcast only while they are few.
     """
 
     def __init__(self, circles: DataFrame) -> None:
@@ -102,20 +129,18 @@ class CircleIndex:
         level = F.greatest(F.ceil(F.log(float(_CUBE_GROWTH), reach_m / (2 * _FINEST_CUBE_M))), F.lit(0))
         cube = F.col("cube_m")
         sized = circles.withColumn("cube_m", _FINEST_CUBE_M * F.pow(F.lit(_CUBE_GROWTH), level))
-        axes = earth_centred(HERE)
-        entries = _with_buckets_near(sized, [axis / cube for axis in axes], (reach_m + _SLACK_M) / cube, cube)
+        entries = _with_buckets_near(sized, _in_cubes_of(cube), (reach_m + _SLACK_M) / cube, cube)
         # There are at most five grids.
         grids = entries.groupBy("cube_m").agg(F.count("*").alias("n"), F.max("radius_m").alias("radius")).collect()
 
         self._cube_sizes = [grid.cube_m for grid in grids] or [_FINEST_CUBE_M]
         self._greatest_radius_m = max((grid.radius for grid in grids), default=0.0)
         self._is_small = sum(grid.n for grid in grids) <= _BROADCAST_SMALL_KEYS * small_key_rows(circles.sparkSession)
-        circle = F.struct(*circles.columns).alias("circle")
-        self._entries = entries.select("bucket", F.array(*axes).alias("centre"), circle)
+        self._entries = entries.select("bucket", F.struct(*circles.columns).alias("circle"))
 
-    def contains(self, position: Position) -> Column:
-        """Whether a position lies in the row's ``circle``."""
-        return distance_m(position_in("circle"), position, self._greatest_radius_m) <= F.col("circle.radius_m")
+    def contains(self, place: str) -> Column:
+        """Whether the place in that column lies in the row's ``circle``."""
+        return is_within("circle.place", place, F.col("circle.radius_m"), self._greatest_radius_m)
 
     def match(self, points: DataFrame, identity: Sequence[str], unordered: DataFrame) -> DataFrame:
         """One row for each point and ``circle`` that contains it.
@@ -126,14 +151,10 @@ class CircleIndex:
         if self._is_small:
             candidates = probes.join(F.broadcast(self._entries), "bucket")
         else:
-            crowds = find_crowds(self._probes(unordered), "bucket", identity)
-            candidates = salted_join(probes, self._entries.hint("merge"), ["bucket"], identity, crowds)
-        straight2 = sum(F.pow(F.col("place")[axis] - F.col("centre")[axis], 2) for axis in range(3))
-        within_reach = straight2 <= F.pow(F.col("circle.radius_m") + _SLACK_M, 2)
-        return candidates.where(within_reach & self.contains(HERE)).select(*points.columns, "circle")
+            crowds = find_crowds(self._probes(unordered), identity)
+            candidates = join_in_lanes(probes, self._entries.hint("merge"), crowds, lane_by(*identity), F.lit(0))
+        return candidates.where(self.contains("place")).select(*points.columns, "circle")
 
     def _probes(self, points: DataFrame) -> DataFrame:
-        place = [F.col("place")[axis] for axis in range(3)]
-        buckets = (_bucket_at([axis / size for axis in place], F.lit(size)) for size in self._cube_sizes)
-        placed = points.withColumn("place", F.array(*earth_centred(HERE)))
-        return placed.withColumn("bucket", F.explode(F.array(*buckets)))
+        buckets = (_bucket_at(_in_cubes_of(size), F.lit(size)) for size in self._cube_sizes)
+        return points.withColumn("bucket", F.explode(F.array(*buckets)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadbook.operators.series import Series, held, overall, previous, running_count, running_sum
-from roadbook.workspace import materialize
+from roadbook.operators.slicing import ready_to_sample
 
 
 def min_median_max(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -14,7 +14,7 @@ def min_median_max(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
     The built-in median gathers a group's values in one task's memory; this walks their counts in order.
     """
-    counts = materialize(rows.groupBy(*by, value).agg(F.count("*").alias("_n")))
+    counts = ready_to_sample(rows.groupBy(*by, value).agg(F.count("*").alias("_n")))
     ranked = Series.of(counts, by, [value]).scan(_up_to=running_sum("_n"), _all=overall(F.sum, "_n")).rows
     half = F.col("_all") / 2
     is_middle = (F.col("_up_to") >= half) & (F.col("_up_to") - F.col("_n") <= half)
@@ -28,7 +28,7 @@ def min_median_max(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
 def with_rank(rows: DataFrame, by: Sequence[str], score: str, identity: str, name: str) -> DataFrame:
     """Add column ``name``: 1 plus the number of rows in the group with a greater score."""
-    scored = materialize(rows.withColumn("_descending", -F.col(score)))
+    scored = ready_to_sample(rows.withColumn("_descending", -F.col(score)))
     series = Series.of(scored, by, ["_descending", identity])
     placed = series.scan(_place=running_count(), _above=previous(score))
     leads_tie = ~F.col(score).eqNullSafe(F.col("_above"))

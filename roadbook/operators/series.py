@@ -128,7 +128,7 @@ class Series:
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], costly: bool = False) -> "Series":
-        """Order ``rows``, which ``by`` and ``order`` together must identify. This runs a sampling job.
+        """Order ``rows``, which ``by`` and ``order`` together must identify. Large inputs are sampled right away.
 
         With sliced keys, every `scan` reads the rows once more. Say ``costly`` if they come from a shuffle or
         from parsing, and they are then stored first.
@@ -145,13 +145,20 @@ class Series:
 
     @property
     def part(self) -> tuple[str, ...]:
-        """The columns that name one task-sized stretch of a key."""
-        return (*self.by, SLICE) if self.is_sliced else self.by
+        """The columns that name one task-sized stretch of a key.
+
+        With `IS_CUT` among them, `cut_keys` is pushed below all windows and spares the other keys the work.
+        """
+        return (*self.by, IS_CUT, SLICE) if self.is_sliced else self.by
 
     def where(self, condition: Column) -> "Series":
         """Keep some rows; later scans skip the others."""
         return replace(self, frame=self.frame.where(condition))
 
+    def select(self, *columns: str) -> "Series":
+        """Keep only these columns beside the keys and the order."""
+        return replace(self, frame=self.frame.select(*dict.fromkeys((*self.part, *self.order, *columns))))
+
     def with_columns(self, **columns: Column) -> "Series":
         """Add columns computed from each row alone."""
         return replace(self, frame=self.frame.withColumns(columns))

@@ -7,14 +7,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadbook.functions.places import METRES_PER_DEGREE
+from roadbook.functions.geodesy import METRES_PER_DEGREE
 from roadbook.operators.series import Series, overall
-from roadbook.operators.slicing import IS_CUT, task_share
-from roadbook.workspace import materialize
+from roadbook.operators.slicing import IS_CUT, small_key_rows, task_share
+from roadbook.sinks.tables import store
+from roadbook.workspace import materialize, run_folder
 
 _POINT = ["track_id", "point_no", "latitude", "longitude"]
 # A span is the part of a track between two kept points, both included; it is named after its first.
 _SPAN = ["track_id", "span_start"]
+# Splitting a span takes several jobs, so it pays only for spans of this many times a small key's rows.
+_SMALL_KEYS_PER_SPAN = 5
 
 
 def simplify(points: DataFrame, tolerance_m: float) -> DataFrame:
@@ -38,7 +41,7 @@ def _simplify_parts(parts: Series, tolerance_m: float) -> DataFrame:
     def kept(table: pa.Table, bounds: np.ndarray) -> pa.Table:
         return table.select(_POINT).filter(_keep(table["x"].to_numpy(), table["y"].to_numpy(), bounds, tolerance_m))
 
-    return parts.map_parts(kept, _POINT)
+    return parts.select("latitude", "longitude", "x", "y").map_parts(kept, _POINT)
 
 
 def _keep(x: np.ndarray, y: np.ndarray, bounds: np.ndarray, tolerance_m: float) -> np.ndarray:
@@ -69,17 +72,27 @@ def _keep(x: np.ndarray, y: np.ndarray, bounds: np.ndarray, tolerance_m: float)
 
 
 def _split_long_tracks(points: DataFrame, tolerance_m: float) -> DataFrame:
-    """Take the first levels of the recursion as aggregations, until every span fits into a task."""
-    points = materialize(points)
-    most_points = max(task_share(points.sparkSession, points.count()), 2)
+    """Take the first levels of the recursion as aggregations, until every span fits into a task.
+
+    Each level is a written table. A checkpoint would inherit the size estimate of the joins before it, whose
+    digits triple from level to level until planning takes longer than the work.
+    """
+    spark = points.sparkSession
     point_no, place = F.col("point_no"), F.struct("point_no", "x", "y")
     small_spans = []
-    while not points.isEmpty():
-        # Only the two halves of a span that was too long come here, so these tables stay small.
-        ends = points.groupBy(*_SPAN).agg(
-            F.min(place).alias("first"), F.max(place).alias("last"), (F.count("*") > most_points).alias("is_long")
+    while True:
+        points = store(points, run_folder(spark, "spans"))
+        most_points = max(task_share(spark, points.count()), _SMALL_KEYS_PER_SPAN * small_key_rows(spark))
+        # Only the two halves of a span that was too long come here, so the broadcast tables stay small.
+        ends = materialize(
+            points.groupBy(*_SPAN).agg(
+                F.min(place).alias("first"), F.max(place).alias("last"), (F.count("*") > most_points).alias("is_long")
+            )
         )
-        measured = points.join(F.broadcast(materialize(ends)), _SPAN).withColumn("distance", _off_span_m())
+        if ends.where("is_long").isEmpty():
+            return reduce(DataFrame.unionByName, small_spans, points)
+
+        measured = points.join(F.broadcast(ends), _SPAN).withColumn("distance", _off_span_m())
         farthest = measured.groupBy(*_SPAN).agg(
             F.max_by("point_no", F.struct("distance", -point_no)).alias("farthest"),
             (F.max("distance") > tolerance_m).alias("splits"),
@@ -87,14 +100,13 @@ def _split_long_tracks(points: DataFrame, tolerance_m: float) -> DataFrame:
         decided = measured.join(F.broadcast(materialize(farthest)), _SPAN)
 
         is_end = (point_no == F.col("first.point_no")) | (point_no == F.col("last.point_no"))
-        small_spans.append(decided.where(F.when(F.col("splits"), ~F.col("is_long")).otherwise(is_end)))
+        is_settled = F.when(F.col("splits"), ~F.col("is_long")).otherwise(is_end)
+        small_spans.append(decided.where(is_settled).select(*points.columns))
         middle = F.col("farthest")
         halves = F.array(F.when(point_no <= middle, F.col("span_start")), F.when(point_no >= middle, middle))
-        points = materialize(
-            decided.where(F.col("splits") & F.col("is_long"))
-            .select(*_POINT, "x", "y", F.explode(F.array_compact(halves)).alias("span_start"))
+        points = decided.where(F.col("splits") & F.col("is_long")).select(
+            *_POINT, "x", "y", F.explode(F.array_compact(halves)).alias("span_start")
         )
-    return reduce(DataFrame.unionByName, (spans.select(*points.columns) for spans in small_spans), points)
 
 
 def _off_span_m() -> Column:

@@ -17,8 +17,9 @@ IS_CUT = "_is_cut"
 
 # Session setting: a key with no more rows than this is never worth dividing among tasks.
 SMALL_KEY_SETTING = "spark.roadbook.smallKeyRows"
-_SMALL_KEY_ROWS = 40_000
+_SMALL_KEY_ROWS = 200_000
 _LARGE_KEY_ROWS = 2_000_000
+_STORED_BYTES_PER_ROW = 32
 # The bound on all cuts together, and with that on everything that is broadcast for them.
 MAX_CUTS = 2**18
 _SLICES_PER_SHARE = 4
@@ -36,6 +37,17 @@ def task_share(spark: SparkSession, total: float) -> int:
     return int(max(small_key_rows(spark), fair_share, 2 * _SLICES_PER_SHARE * total / MAX_CUTS))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether all rows together would make a small key, by the size estimate that Spark plans its joins with."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= _STORED_BYTES_PER_ROW * small_key_rows(rows.sparkSession)
+
+
+def ready_to_sample(rows: DataFrame) -> DataFrame:
+    """Store rows of which even a sample takes the whole computation. Small inputs are never sampled."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def hash_sample(rows: DataFrame, identity: Sequence[str], rate: float) -> DataFrame:
     """A repeatable sample. Being a plain filter, it is pushed below aggregations and parsing."""
     return rows if rate >= 1 else rows.where(F.xxhash64(*identity) < int((2 * rate - 1) * 2**63))
@@ -44,6 +56,8 @@ def hash_sample(rows: DataFrame, identity: Sequence[str], rate: float) -> DataFr
 def cut_large_keys(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """Number each row's slice in `SLICE` and flag the cut keys in `IS_CUT`; None if no key is too large."""
     positions = rows.select(*by, *order)
+    if is_small(positions):
+        return None
     total, largest = _estimate_sizes(positions, by)
     share = task_share(rows.sparkSession, total)
     if largest <= share:

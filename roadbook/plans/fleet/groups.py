@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadbook.functions.geodesy import HERE
+from roadbook.functions.geodesy import HERE, place
 from roadbook.functions.places import has_fix
 from roadbook.functions.times import SECOND, utc_date
 from roadbook.functions.values import present
@@ -27,16 +27,16 @@ def find_riding_groups(fixes: DataFrame, encounter: Nearness = ENCOUNTER, fewest
     # A rider is a device on one date, so the groups of all dates are found together.
     rider = F.concat_ws(" ", utc_date("event_time"), "device_id").alias("rider")
     usable = fixes.where(present("device_id", "event_time") & has_fix())
-    fixes = each_record_once(usable, rider, "event_time", *HERE)
+    fixes = each_record_once(usable, rider, "event_time", *HERE).withColumn("place", place()).drop(*HERE)
 
-    crowds = encounter.crowds(fixes)
-    if crowds is None:
-        links = _links(encounter.pairs(fixes, fixes, "rider", crowds), fewest_encounters)
+    if encounter.crowds(fixes, "rider") is None:
+        links = _links(encounter.pairs(fixes, fixes, "rider", crowds=None), fewest_encounters)
     else:
         parties = connected_components(_certain_links(fixes, encounter, fewest_encounters))
         fixes = fixes.join(parties.toDF("rider", "party"), "rider", "left")
         fixes = materialize(fixes.withColumn("party", F.coalesce("party", "rider")))
-        links = _links(encounter.pairs(fixes, fixes, "party", crowds), fewest_encounters).union(parties)
+        encounters = encounter.pairs(fixes, fixes, "party", encounter.crowds(fixes, "party"))
+        links = _links(encounters, fewest_encounters).union(parties)
 
     members = Series.of(connected_components(links), ["component"], ["node"])
     groups = members.scan(leader=overall(F.min, "node"), group_size=overall(F.sum, F.lit(1))).rows

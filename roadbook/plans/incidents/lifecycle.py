@@ -1,15 +1,15 @@
 """Incidents over time, folded together from their reports."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadbook.functions.times import HOUR, seconds_between, slot
+from roadbook.functions.times import seconds_between
 from roadbook.functions.values import present
 from roadbook.jobs import job
 from roadbook.operators.dedupe import each_record_once
-from roadbook.operators.series import Series, overall
+from roadbook.operators.series import Series, overall, running_sum
+from roadbook.operators.slicing import ready_to_sample
 from roadbook.sources.tables import read_table
-from roadbook.workspace import materialize
 
 ACTIVE = "Active"
 RESOLVED = "Resolved"
@@ -58,25 +58,19 @@ def fold_incidents(reports: DataFrame) -> DataFrame:
 
 
 def count_open_incidents(reports: DataFrame) -> DataFrame:
-    """The number of open incidents after every instant at which one opens or closes.
-
-    The running total is taken within each hour, and a total over the hours supplies what came before.
-    """
+    """The number of open incidents after every instant at which one opens or closes."""
     opening = F.struct(F.col("opened_at").alias("changed_at"), F.lit(True).alias("opens"))
     closing = F.struct(F.col("resolved_at").alias("changed_at"), F.lit(False).alias("opens"))
-    changes = materialize(
+    changes = ready_to_sample(
         fold_incidents(reports)
         .select(F.inline(F.array(opening, closing)))
         .where(present("changed_at"))
         .groupBy("changed_at")
         .agg(F.count_if("opens").alias("n_opened"), F.count_if(~F.col("opens")).alias("n_closed"))
-        .withColumn("hour", slot("changed_at", HOUR))
     )
-    net = F.sum(F.col("n_opened") - F.col("n_closed"))
-    hours = changes.groupBy("hour").agg(net.alias("net"))
-    earlier = hours.select("hour", (F.sum("net").over(Window.orderBy("hour")) - F.col("net")).alias("n_earlier"))
-    n_open = F.col("n_earlier") + net.over(Window.partitionBy("hour").orderBy("changed_at"))
-    return changes.join(earlier, "hour").select("changed_at", "n_opened", "n_closed", n_open.alias("n_open"))
+    # The whole fleet is a single key, which the series cuts into slices as soon as it outgrows a task.
+    timeline = Series.of(changes.withColumn("fleet", F.lit(0)), ["fleet"], ["changed_at"])
+    return timeline.scan(n_open=running_sum(F.col("n_opened") - F.col("n_closed"))).rows.drop("fleet")
 
 
 @job

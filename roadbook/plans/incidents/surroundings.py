@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadbook.functions.geodesy import HERE
+from roadbook.functions.geodesy import HERE, place
 from roadbook.functions.json_text import flatten_location
 from roadbook.functions.places import has_fix, map_cell
 from roadbook.functions.times import MINUTE
@@ -31,20 +31,9 @@ def find_nearby_devices(reports: DataFrame, fixes: DataFrame, nearness: Nearness
     active = reports.where((F.col("incident_status") == ACTIVE) & names_incident_type())
     located = each_record_once(flatten_location(active).where(is_located), *whereabouts)
     positions = fixes.where(is_located).select(*whereabouts).distinct()
-
-    closest = F.min(F.when(present("witness"), F.struct("distance_m", "witness")))
-    return (
-        nearness.pairs(located, positions, "device_id", nearness.crowds(positions))
-        .groupBy("id", F.col("other.device_id").alias("witness"))
-        .agg(F.min("distance_m").alias("distance_m"))
-        .unionByName(located.select("id"), allowMissingColumns=True)
-        .groupBy("id")
-        .agg(
-            F.count("witness").alias("n_nearby"),
-            closest["witness"].alias("nearest_device_id"),
-            closest["distance_m"].alias("nearest_m"),
-        )
-    )
+    located, positions = (rows.withColumn("place", place()).drop(*HERE) for rows in (located, positions))
+    company = nearness.company(located, positions, identity="id", party="device_id")
+    return company.toDF("id", "n_nearby", "nearest_device_id", "nearest_m")
 
 
 def find_hotspots(reports: DataFrame, cells_per_degree: int = 500, busy_from: int = 2) -> DataFrame:

@@ -8,7 +8,7 @@ first and after its last junction belong to no street.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadbook.functions.geodesy import HERE, NEAR_M, distance_m, position_in
+from roadbook.functions.geodesy import HERE, flat_distance_m, place, position_in
 from roadbook.functions.places import map_cell
 from roadbook.functions.times import seconds_between
 from roadbook.jobs import job
@@ -75,7 +75,8 @@ def _probes(track: DataFrame) -> DataFrame:
 
 def _junction_passes(probes: DataFrame, junctions: DataFrame) -> DataFrame:
     """The probes that lie at a junction where enough of the passing tracks turn."""
-    near = CircleIndex(junctions).match(probes, ["track_id", "odometer_m"], unordered=probes)
+    probes, junctions = (rows.withColumn("place", place()) for rows in (probes, junctions))
+    near = CircleIndex(junctions).match(probes, ["track_id", "odometer_m"], unordered=probes).drop("place")
     near = materialize(near.withColumn("junction_id", F.col("circle.junction_id")))
     traffic = near.groupBy("junction_id", "circle.n_turns").agg(F.count_distinct("track_id").alias("n_tracks"))
     spurious = traffic.where(F.col("n_turns") < _LEAST_TURNING_SHARE * F.col("n_tracks")).select("junction_id")
@@ -91,8 +92,8 @@ def _passages(passes: DataFrame) -> DataFrame:
         .where((F.col("start.junction_id") != F.col("junction_id")) & (F.col("start.piece_no") == F.col("piece_no")))
         .scan(passage_no=running_count())
     )
-    within_junctions = distance_m(position_in("start.circle"), position_in("start"), NEAR_M)
-    within_junctions += distance_m(HERE, position_in("circle"), NEAR_M)
+    within_junctions = flat_distance_m(position_in("start.circle"), position_in("start"))
+    within_junctions += flat_distance_m(HERE, position_in("circle"))
     return arrivals.rows.select(
         "track_id",
         "passage_no",

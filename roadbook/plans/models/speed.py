@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,11 +68,12 @@ def regress_speed_on_weather(fixes: DataFrame, weather: DataFrame) -> DataFrame:
     fit = fit_least_squares(matched.where(present("reading")).select("speed", "reading.*"), _WEATHER_TERMS, "speed")
 
     is_meaningful = fit.is_unique and fit.r_squared is not None
+    figures = {"n_fixes": fit.n_rows, "r_squared": fit.r_squared if is_meaningful else None}
     terms = [
-        (term, value if is_meaningful else None, fit.n_rows, fit.r_squared if is_meaningful else None)
+        {"term": term, "coefficient": value if is_meaningful else None, **figures}
         for term, value in {"intercept": fit.intercept, **fit.slopes}.items()
     ]
-    return fixes.sparkSession.createDataFrame(terms, _TERM_SCHEMA)
+    return fixes.sparkSession.createDataFrame(pa.Table.from_pylist(terms), _TERM_SCHEMA)
 
 
 @job

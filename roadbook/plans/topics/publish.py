@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadbook.functions.times import iso_text
 from roadbook.functions.values import present
 from roadbook.jobs import job
 from roadbook.records import TELEMETRY, VEHICLE, Record
@@ -13,19 +12,18 @@ from roadbook.sources.tables import read_table
 from roadbook.workspace import run_folder
 
 
-def publish_records(records: DataFrame, record: Record, broker: Broker, topic: str | None = None) -> DataFrame:
-    """Publish every record that has a key, and return these with their ``msg_key`` and ``msg_value``."""
-    messages = encode(records, record).where(present("msg_key"))
-    broker.publish(messages, topic or record.name)
-    return messages
+def publish_records(records: DataFrame, record: Record, broker: Broker, topic: str | None = None) -> None:
+    """Publish every record that has a key."""
+    broker.publish(encode(records, record).where(present("msg_key")), topic or record.name)
 
 
 @job
 def vehicle_publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored vehicle records as keyed JSON messages that the ingest can read."""
+    """Publish the stored vehicle records as keyed JSON messages, and return what the topic then holds."""
     broker = FolderBroker(run_folder(spark, "topics"))
-    messages = publish_records(read_table(spark, data_dir, VEHICLE.name), VEHICLE, broker)
-    return messages.select("msg_key", iso_text("event_time").alias("timestamp_text"), "msg_value")
+    publish_records(read_table(spark, data_dir, VEHICLE.name), VEHICLE, broker)
+    key, value = F.col("msg_key").cast("string"), F.col("msg_value").cast("string")
+    return broker.read(spark).select(key, F.get_json_object(value, "$.timestamp").alias("timestamp_text"), value)
 
 
 @job

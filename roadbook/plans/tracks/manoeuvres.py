@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadbook.functions.geodesy import HERE, NEAR_M, distance_m, heading_deg, position_in
+from roadbook.functions.geodesy import HERE, flat_distance_m, heading_deg, position_in
 from roadbook.functions.places import on_globe
 from roadbook.functions.times import seconds_between
 from roadbook.functions.values import KMH_PER_MS, has_plausible_speed, present
@@ -36,7 +36,7 @@ def waypoints(points: DataFrame) -> Series:
     """
     located = points.where(present("point_time") & on_globe())
     seconds = F.greatest(F.abs(seconds_between("earlier.point_time", "point_time")), F.lit(1.0))
-    jumps = distance_m(position_in("earlier"), HERE, NEAR_M) / seconds * KMH_PER_MS > IMPOSSIBLE_KMH
+    jumps = flat_distance_m(position_in("earlier"), HERE) / seconds * KMH_PER_MS > IMPOSSIBLE_KMH
     moving = (
         along_tracks(located, "point_time", F.when(has_plausible_speed(), F.col("speed")).alias("speed"), *HERE)
         .scan(earlier=previous(F.struct("point_time", *HERE)))
@@ -44,7 +44,7 @@ def waypoints(points: DataFrame) -> Series:
         .scan(last_moving=previous(F.struct(*HERE)))
     )
 
-    step = F.coalesce(distance_m(position_in("last_moving"), HERE, NEAR_M), F.lit(WAYPOINT_SPACING_M))
+    step = F.coalesce(flat_distance_m(position_in("last_moving"), HERE), F.lit(WAYPOINT_SPACING_M))
     odometer = F.col("odometer_m")
     thinned = (
         moving.with_columns(step_m=step)

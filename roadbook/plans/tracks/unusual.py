@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadbook.functions.geodesy import HERE, NEAR_M, distance_m, position_in
+from roadbook.functions.geodesy import HERE, flat_distance_m, position_in
 from roadbook.functions.places import map_cell, on_globe
 from roadbook.functions.times import seconds_between
 from roadbook.functions.values import KMH_PER_MS, has_plausible_speed, is_finite, present
@@ -59,7 +59,7 @@ def _against_itself(points: DataFrame) -> DataFrame:
     steps = steps.scan(before=previous(F.struct("point_time", "speed", *HERE))).rows
 
     seconds = seconds_between("before.point_time", "point_time")
-    jumps = distance_m(position_in("before"), HERE, NEAR_M) * KMH_PER_MS > IMPOSSIBLE_KMH * seconds
+    jumps = flat_distance_m(position_in("before"), HERE) * KMH_PER_MS > IMPOSSIBLE_KMH * seconds
     is_complete = present("point_time", "speed", "elevation") & is_finite("elevation") & on_globe()
     is_faulty = ~is_complete | jumps.eqNullSafe(True)
     is_harsh = F.abs(F.col("speed") - F.col("before.speed")) / KMH_PER_MS >= HARSH_MS2 * seconds

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from roadbook.functions.values import present
 from roadbook.jobs import job
 from roadbook.operators.series import Series, overall
+from roadbook.operators.slicing import ready_to_sample
 from roadbook.sinks.tables import store
 from roadbook.sources.gpx import RECORDER_NAMESPACE, count_track_points, parse_tracks
 from roadbook.sources.tables import read_table
-from roadbook.workspace import materialize, run_folder
+from roadbook.workspace import run_folder
 
 
 def load_points(files: DataFrame, folder: str, extension_namespace: str = RECORDER_NAMESPACE) -> DataFrame:
@@ -36,7 +37,7 @@ def find_repeated_uploads(files: DataFrame) -> DataFrame:
         return F.struct(point["latitude"] + 0.0, point["longitude"] + 0.0, F.unix_micros(point["point_time"]))
 
     uploads = files.select("file_id", "uploaded_at", F.sha2("gpx_xml", 256).alias("text_digest"), "gpx_xml")
-    rides = materialize(
+    rides = ready_to_sample(
         parse_tracks(uploads).select(
             "file_id",
             "uploaded_at",

@@ -114,7 +114,7 @@ def failure_records(points: DataFrame) -> DataFrame:
             "incident_id": stable_uuid("incident", *identity),
             "incident_type": F.lit(SUSPENSION_TYPE),
             "event_time": F.col("point_time"),
-            "location_json": F.to_json(F.struct(*HERE)),
+            "location_json": F.struct(*HERE),
             "description": F.when(F.col("suspended"), F.format_string("%d suspensions: %s", faults, reason)),
             "num_failures": F.when(F.col("suspended"), faults).otherwise(0),
         }

@@ -12,9 +12,9 @@ from roadbook.jobs import job
 from roadbook.operators.asof import asof_join
 from roadbook.operators.dedupe import each_record_once
 from roadbook.operators.series import Series, next_row
+from roadbook.operators.slicing import ready_to_sample
 from roadbook.plans.incidents.lifecycle import first_reports, is_incident_report
 from roadbook.sources.tables import read_table
-from roadbook.workspace import materialize
 
 READING_LIFETIME = 10 * MINUTE
 WEATHER_VALUES = ("temperature", "weather_condition", "wind_speed", "humidity", "air_quality_index")
@@ -58,7 +58,7 @@ def rate_incidents(reports: DataFrame, fixes: DataFrame, weather: DataFrame) ->
     events = (
         each_record_once(fixes.where(present(*_TICK)), *_TICK)
         .withColumn("is_incident", F.lit(False))
-        .unionByName(materialize(incidents.select("id", *_TICK, F.lit(True).alias("is_incident"))))
+        .unionByName(ready_to_sample(incidents.select("id", *_TICK, F.lit(True).alias("is_incident"))))
     )
     described = weather.where(present("weather_condition"))
     return (

@@ -13,6 +13,7 @@ from roadbook.functions.times import MINUTE
 from roadbook.functions.values import present
 from roadbook.jobs import job
 from roadbook.operators.asof import asof_join
+from roadbook.operators.slicing import ready_to_sample
 from roadbook.operators.throttle import throttle
 from roadbook.sources.responses import SERVICES, parse_responses
 from roadbook.sources.tables import read_table
@@ -45,7 +46,7 @@ def fetch_answers(refreshes: DataFrame, responses: DataFrame, identity: Sequence
         for service in SERVICES
     )
     by_instant = parse_responses(responses).groupBy("device_id", F.col("requested_at").alias("point_time"))
-    fetched = asof_join(materialize(refreshes), by_instant.agg(*answers), ["device_id"], "point_time", identity)
+    fetched = asof_join(ready_to_sample(refreshes), by_instant.agg(*answers), ["device_id"], "point_time", identity)
     return materialize(fetched)
 
 

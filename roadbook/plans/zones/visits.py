@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadbook.functions.geodesy import HERE, position_in
+from roadbook.functions.geodesy import HERE, place
 from roadbook.functions.places import on_globe
 from roadbook.functions.values import is_finite
 from roadbook.jobs import job
 from roadbook.operators.proximity import CircleIndex
 from roadbook.operators.series import Series, held, next_row, previous, running_count
+from roadbook.operators.slicing import ready_to_sample
 from roadbook.plans.tracks.motion import along_tracks
 from roadbook.sources.tables import read_table
-from roadbook.workspace import materialize
 
 
 def find_visits(points: DataFrame, fences: DataFrame) -> DataFrame:
@@ -21,22 +21,25 @@ def find_visits(points: DataFrame, fences: DataFrame) -> DataFrame:
     Only those points are shuffled a second time.
     """
     usable = fences.where(on_globe() & is_finite("radius_km") & (F.col("radius_km") > 0))
-    circles = CircleIndex(usable.select("fence_id", *HERE, (F.col("radius_km") * 1000).alias("radius_m")))
+    radius_m = (F.col("radius_km") * 1000).alias("radius_m")
+    circles = CircleIndex(usable.select("fence_id", place().alias("place"), radius_m))
 
     located = points.where(on_globe())
-    walked = along_tracks(located, "point_time", *HERE).scan(
-        place_no=running_count(), before=previous(F.struct(*HERE)), after=next_row(*HERE)
+    walked = (
+        along_tracks(located, "point_time", *HERE)
+        .with_columns(place=place())
+        .scan(place_no=running_count(), before=previous("place"), after=next_row("place"))
     )
-    inside = circles.match(walked.rows, ["track_id", "point_no"], unordered=located).select(
+    inside = circles.match(walked.rows, ["track_id", "point_no"], located.withColumn("place", place())).select(
         "track_id",
         "circle.fence_id",
         "point_no",
         "place_no",
         "point_time",
-        (~circles.contains(position_in("before")).eqNullSafe(True)).alias("enters"),
-        (~circles.contains(position_in("after")).eqNullSafe(True)).alias("leaves"),
+        (~circles.contains("before").eqNullSafe(True)).alias("enters"),
+        (~circles.contains("after.place").eqNullSafe(True)).alias("leaves"),
     )
-    crossings = materialize(inside.where(F.col("enters") | F.col("leaves")))
+    crossings = ready_to_sample(inside.where(F.col("enters") | F.col("leaves")))
 
     entry = F.when(F.col("enters"), F.struct("point_no", "place_no", "point_time"))
     visits = Series.of(crossings, ["track_id", "fence_id"], ["point_no"]).scan(entry=held(entry))

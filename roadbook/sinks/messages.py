@@ -1,5 +1,7 @@
 """From typed records to keyed JSON messages: the inverse of `roadbook.sources.messages.decode`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +14,11 @@ from roadbook.records import Field, Record
 def encode(records: DataFrame, record: Record) -> DataFrame:
     """Add ``msg_key``, the value sent under ``id``, and ``msg_value``, the record as a JSON object.
 
-    Times are UTC text without a zone. A location that is a JSON object is nested; other text is a string.
+    Times are UTC text without a zone. A location is nested if it is a struct or the text of a JSON object.
     """
     key = next(F.col(field.column) for field in record.fields if field.key == "id")
     value = _json_object(record.fields)
-    if all(field.key != "location" for field in record.fields):
+    if all(field.key != "location" for field in record.fields) or ("location_json", "string") not in records.dtypes:
         return records.withColumns({"msg_key": key, "msg_value": value})
 
     # The stored text is spliced in as it is, so that the order of its members survives.
@@ -27,7 +29,7 @@ def encode(records: DataFrame, record: Record) -> DataFrame:
     return checked.withColumns({"msg_key": key, "msg_value": value}).drop("_location")
 
 
-def _json_object(fields: list[Field] | tuple[Field, ...]) -> Column:
+def _json_object(fields: Sequence[Field]) -> Column:
     render = {"timestamp": iso_text, "double": finite}
     members = (render.get(field.type, F.col)(field.column).alias(field.key) for field in fields)
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})

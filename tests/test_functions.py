@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from roadbook.functions.geodesy import NEAR_M, distance_m
+from roadbook.functions.geodesy import NEAR_M, REGIONAL_M, distance_m
 from roadbook.functions.json_text import flatten_location, json_string, with_json_object
 from roadbook.functions.places import TEST_ZONE, Zone
 from roadbook.functions.times import iso_text, parse_iso, time_parts, week_start
@@ -28,10 +28,11 @@ def evaluate(spark, kind, values, *expressions):
     return tuples(make_table(spark, f"value {kind}", [{"value": value} for value in values]).select(*expressions))
 
 
-@pytest.mark.parametrize(("longest_m", "error_m"), [(NEAR_M, 3e-6), (1e6, 1e-3), (1.99e7, 2e-2)])
+@pytest.mark.parametrize(("longest_m", "error_m"), [(NEAR_M, 3e-6), (REGIONAL_M, 2e-4), (1e6, 1e-3), (1.99e7, 2e-2)])
 def test_distance_is_the_length_of_a_walked_geodesic(spark, longest_m, error_m):
     chance = random.Random(1)
-    starts = [(90, 0), (0, 180), (-89.99, 5), *((chance.uniform(-90, 90), chance.uniform(-180, 180)) for _ in range(40))]
+    anywhere = [(chance.uniform(-90, 90), chance.uniform(-180, 180)) for _ in range(40)]
+    starts = [(90, 0), (0, 180), (-89.99, 5), *anywhere]
     lengths = [chance.uniform(0, longest_m) for _ in starts]
     pairs = [(*start, *walk_geodesic(*start, chance.uniform(0, 360), m)) for start, m in zip(starts, lengths)]
     assert distances(spark, pairs, exact_up_to_m=longest_m) == pytest.approx(lengths, rel=0, abs=error_m)

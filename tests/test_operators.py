@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from roadbook.functions.geodesy import place
 from roadbook.operators import series
 from roadbook.operators.asof import asof_join, trailing_summary
 from roadbook.operators.components import connected_components
@@ -60,13 +61,13 @@ def test_scans_equal_plain_windows(spark, both_ways):
 
 
 def test_only_an_oversized_key_is_cut_even_if_its_rows_share_one_time(spark):
-    rows = spark.range(600_000).select("id", F.least(F.col("id") % 3000, F.lit(2000)).alias("key"), F.lit(0).alias("t"))
+    rows = spark.range(3_000_000).withColumns({"key": F.least(F.col("id") % 3000, F.lit(2000)), "t": F.lit(0)})
     assert not Series.of(rows.where("key < 2000"), ["key"], ["t", "id"]).is_sliced
 
     sliced = Series.of(rows, ["key"], ["t", "id"])
     parts = sliced.frame.groupBy(*sliced.part).count()
     assert parts.where("key < 2000").count() == 2000
-    assert parts.agg(F.max("count")).first()[0] < 600_000 / 8
+    assert parts.agg(F.max("count")).first()[0] < 3_000_000 / 8
 
 
 @pytest.mark.parametrize("order", [["point_time", "n"], ["n"]])
@@ -180,30 +181,35 @@ def ring(centre, metres):
     return [{"latitude": latitude, "longitude": longitude} for latitude, longitude in places]
 
 
+def placed_table(spark, schema, rows):
+    return make_table(spark, f"{schema}, latitude double, longitude double", rows).withColumn("place", place())
+
+
 def test_near_pairs_are_found_at_the_pole_and_across_the_date_line(spark, both_ways):
-    schema = "party string, event_time timestamp, latitude double, longitude double"
+    schema = "party string, event_time timestamp"
     rows = [{"party": "own", "event_time": at(0), "latitude": lat, "longitude": lon} for lat, lon in CENTRES]
     others = [
-        {"party": party, "event_time": at(seconds), **place}
+        {"party": party, "event_time": at(seconds), **position}
         for centre in CENTRES
         for party, metres, seconds in [("near", 99.99, -60), ("far", 100.01, 0), ("late", 5, 60.001), ("own", 5, 0)]
-        for place in ring(centre, metres)
+        for position in ring(centre, metres)
     ]
-    nearness, others = Nearness(100.0, MINUTE), make_table(spark, schema, others)
-    pairs = nearness.pairs(make_table(spark, schema, rows), others, "party", nearness.crowds(others))
+    nearness, others = Nearness(100.0, MINUTE), placed_table(spark, schema, others)
+    pairs = nearness.pairs(placed_table(spark, schema, rows), others, "party", nearness.crowds(others))
     assert_same_rows(pairs.select("other.party", "distance_m"), [("near", 99.99)] * 27)
 
 
 def test_circles_of_any_size_hold_just_their_points(spark, both_ways):
     circles = [(*centre, radius) for centre, radius in zip(CENTRES, [30.0, 4000.0, 900_000.0])]
     points = [
-        {"inside": margin < 0, **place}
+        {"inside": margin < 0, **position}
         for *centre, radius in circles
         for margin in (-0.01, 0.01)
-        for place in ring(centre, radius + margin)
+        for position in ring(centre, radius + margin)
     ]
-    points = make_table(spark, "inside boolean, latitude double, longitude double", points)
-    index = CircleIndex(spark.createDataFrame(circles, "latitude double, longitude double, radius_m double"))
+    points = placed_table(spark, "inside boolean", points)
+    circles = [dict(zip(("latitude", "longitude", "radius_m"), circle)) for circle in circles]
+    index = CircleIndex(placed_table(spark, "radius_m double", circles))
     assert tuples(index.match(points, points.columns, points).select("inside")) == [(True,)] * 27
 
 
