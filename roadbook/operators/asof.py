@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from roadbook.functions.times import micros
 from roadbook.functions.values import floor_div
-from roadbook.operators.series import Series, held, running_count, running_max
+from roadbook.operators.scans import held, running_count, running_max
+from roadbook.operators.series import Series
 
 _IS_ROW = "_is_row"
 

@@ -1,19 +1,49 @@
 """Hand many small groups to Python at once, where ``applyInArrow`` would make one call for each."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
+# Takes a sorted table of whole groups and their bounds: group ``i`` runs from ``bounds[i]`` up to ``bounds[i + 1]``.
+Kernel = Callable[[pa.Table, np.ndarray], pa.Table]
 
-def whole_groups(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
-) -> Iterator[tuple[pa.Table, np.ndarray]]:
+
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], kernel: Kernel, keep: Sequence[str], added: str = ""
+) -> DataFrame:
+    """Run a kernel on groups of bounded size. It returns the ``keep`` columns, then those of schema ``added``."""
+    schema = ", ".join(filter(None, [rows.select(*keep).schema.toNullable().toDDL(), added]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in _whole_groups(batches, keys):
+            yield from kernel(table, bounds).to_batches()
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+
+
+def epoch_micros(times: pa.ChunkedArray) -> np.ndarray:
+    """Non-null timestamps as integers."""
+    return times.cast(pa.int64()).to_numpy()
+
+
+def group_bounds(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """For rows sorted by ``keys``: the index of each group's first row, followed by the number of rows."""
+    differs = np.zeros(max(rows.num_rows - 1, 0), dtype=bool)
+    for key in keys:
+        above, below = rows[key][:-1], rows[key][1:]
+        changed = pc.coalesce(pc.not_equal(above, below), pc.xor(above.is_null(), below.is_null()))
+        differs |= changed.to_numpy(zero_copy_only=False)
+    return np.concatenate([[0], np.flatnonzero(differs) + 1, [rows.num_rows]])
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Recut batches that are sorted by ``keys`` so that no group is divided; yield each with its bounds."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
-        last_start = _group_bounds(batch, keys)[-2]
+        last_start = group_bounds(batch, keys)[-2]
         if last_start > 0:
             yield _with_bounds([*waiting, batch.slice(0, last_start)], keys)
             waiting = []
@@ -23,21 +53,6 @@ def whole_groups(
         yield _with_bounds(waiting, keys)
 
 
-def epoch_micros(times: pa.ChunkedArray) -> np.ndarray:
-    """Non-null timestamps as integers."""
-    return times.cast(pa.int64()).to_numpy()
-
-
 def _with_bounds(batches: list[pa.RecordBatch], keys: Sequence[str]) -> tuple[pa.Table, np.ndarray]:
     table = pa.Table.from_batches(batches).combine_chunks()
-    return table, _group_bounds(table, keys)
-
-
-def _group_bounds(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
-    """The index of each group's first row, followed by the number of rows."""
-    differs = np.zeros(max(rows.num_rows - 1, 0), dtype=bool)
-    for key in keys:
-        above, below = rows[key][:-1], rows[key][1:]
-        changed = pc.coalesce(pc.not_equal(above, below), pc.xor(above.is_null(), below.is_null()))
-        differs |= changed.to_numpy(zero_copy_only=False)
-    return np.concatenate([[0], np.flatnonzero(differs) + 1, [rows.num_rows]])
+    return table, group_bounds(table, keys)

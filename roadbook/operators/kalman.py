@@ -31,7 +31,7 @@ class KalmanFilter:
         """The ``keep`` columns, ``smooth_lat`` and ``smooth_lon`` for points of rising ``point_time``."""
         points = points.select(*keep, "point_time", "latitude", "longitude")
         if points.is_sliced:
-            points = points.with_carried(self._entry_states(points.cut_keys()))
+            points = _entered(points, self._entry_states(points.cut_keys()))
 
         def estimate(table: pa.Table, bounds: np.ndarray) -> pa.Table:
             _, latitudes, _, longitudes, *_ = self._filter_parts(table, bounds)
@@ -55,13 +55,13 @@ class KalmanFilter:
         def handed_on(series: Series) -> DataFrame:
             before = F.lag("state").over(Window.partitionBy(*series.by).orderBy(SLICE))
             states = series.map_parts(last_states, part, "state array<double>")
-            return materialize(states.select(*part, before.alias("_state")))
+            return materialize(states.select(SLICE, before.alias("_state")))
 
         entries = handed_on(points)
         while True:
-            earlier, entries = entries, handed_on(points.with_carried(entries))
+            earlier, entries = entries, handed_on(_entered(points, entries))
             change = F.array_max(F.zip_with("_state", "_earlier", lambda new, old: F.abs(new - old)))
-            if entries.join(earlier.toDF(*part, "_earlier"), part).where(change > _SETTLED).isEmpty():
+            if entries.join(earlier.toDF(SLICE, "_earlier"), SLICE).where(change > _SETTLED).isEmpty():
                 return entries
 
     def _filter_parts(self, table: pa.Table, bounds: np.ndarray) -> np.ndarray:
@@ -107,3 +107,8 @@ class KalmanFilter:
         zero = np.zeros(len(time))
         covariance = (zero + self.position_variance, zero, zero + self.velocity_variance)
         return np.where(dt <= self.restart_after_s, updated, (time, latitude, zero, longitude, zero, *covariance))
+
+
+def _entered(points: Series, entry_states: DataFrame) -> Series:
+    """Give each row its slice's entry state. No state is an empty array: long runs of null ones are slow in Arrow."""
+    return points.with_carried(entry_states).with_columns(_state=F.coalesce("_state", F.array()))

@@ -17,7 +17,7 @@ from roadbook.functions.geodesy import EQUATOR_RADIUS_M, is_within, place_distan
 from roadbook.functions.times import micros, micros_between
 from roadbook.functions.values import present
 from roadbook.operators.crowds import find_crowds, join_in_lanes, lane_by
-from roadbook.operators.slicing import small_key_rows
+from roadbook.operators.slicing import can_broadcast
 
 # Covers the floating-point error of Earth-centred coordinates.
 _SLACK_M = 0.001
@@ -25,7 +25,6 @@ _SLACK_M = 0.001
 _BUCKET_WIDTH = 4
 _FINEST_CUBE_M = 2000.0
 _CUBE_GROWTH = 8
-_BROADCAST_SMALL_KEYS = 2
 
 
 def _in_cubes_of(edge_m: Column | float) -> list[Column]:
@@ -135,7 +134,7 @@ class CircleIndex:
 
         self._cube_sizes = [grid.cube_m for grid in grids] or [_FINEST_CUBE_M]
         self._greatest_radius_m = max((grid.radius for grid in grids), default=0.0)
-        self._is_small = sum(grid.n for grid in grids) <= _BROADCAST_SMALL_KEYS * small_key_rows(circles.sparkSession)
+        self._is_small = can_broadcast(circles.sparkSession, sum(grid.n for grid in grids))
         self._entries = entries.select("bucket", F.struct(*circles.columns).alias("circle"))
 
     def contains(self, place: str) -> Column:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadbook.operators.series import Series, held, overall, previous, running_count, running_sum
+from roadbook.operators.scans import held, overall, previous, running_count, running_sum
+from roadbook.operators.series import Series
 from roadbook.operators.slicing import ready_to_sample
 
 

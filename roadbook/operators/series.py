@@ -1,159 +1,72 @@
 """Window functions over ordered rows that do not put a whole key into one task.
 
 ``Window.partitionBy("device_id")`` sends all rows of a shared default id to one core. A `Series` first checks
-the key sizes. While all are modest it is exactly that window. Otherwise it cuts the large keys into slices,
-runs the window within each slice, and corrects the result with one carried value per slice.
+the key sizes. While all are modest it is exactly that window. Otherwise it cuts the large keys into slices, runs
+the window within each slice, and mends the cuts in the cheapest way that is exact:
+
+- To see the row before or after, neighbouring slices share the row at their cut.
+- Runs are added up within slices, and only their totals are joined across cuts.
+- Everything else is corrected by one carried value per slice, which takes a pass over the cut keys.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import operator
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadbook.functions.values import as_column
-from roadbook.operators.groups import whole_groups
-from roadbook.operators.slicing import IS_CUT, SLICE, cut_large_keys, join_bounded
+from roadbook.operators.groups import Kernel, map_groups
+from roadbook.operators.scans import Aggregate, Scan, all_rows, rows_before
+from roadbook.operators.slicing import ENDS_SLICE, SLICE, cut_large_keys
 from roadbook.workspace import materialize
 
 
-@dataclass(frozen=True)
-class Scan:
-    """A window function, described in the parts needed to evaluate it slice by slice."""
-
-    # The function over a row's own slice.
-    within: Callable[[WindowSpec], Column]
-    # What a slice passes on to the others: an aggregate, given the rows' position in the order.
-    summary: Callable[[Column], Column]
-    # What reaches a slice: a function of the summaries, over a window of its key's slices.
-    carry: Callable[[Column, WindowSpec], Column]
-    # The result, from the value within the slice and the carried value.
-    combine: Callable[[Column, Column], Column] = F.coalesce
-
-
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def _last(value: Column, frame: Callable[[WindowSpec], WindowSpec]) -> Scan:
-    return Scan(
-        within=lambda window: F.last(value, ignorenulls=True).over(frame(window)),
-        summary=lambda position: F.max_by(value, F.when(value.isNotNull(), position)),
-        carry=lambda summary, window: F.last(summary, ignorenulls=True).over(_before(window)),
-    )
-
-
-def _greatest(value: Column | str, frame: Callable[[WindowSpec], WindowSpec]) -> Scan:
-    return Scan(
-        within=lambda window: F.max(value).over(frame(window)),
-        summary=lambda position: F.max(value),
-        carry=lambda summary, window: F.max(summary).over(_before(window)),
-        combine=F.greatest,
-    )
-
-
-def previous(value: Column | str) -> Scan:
-    """The last non-null value before the row. Wrap it in a struct to see the very row before."""
-    return _last(as_column(value), _before)
-
-
-def held(value: Column | str) -> Scan:
-    """The last non-null value up to and including the row."""
-    return _last(as_column(value), _so_far)
-
-
-def next_row(*columns: str) -> Scan:
-    """A struct of the next row's columns; null on the key's last row."""
-    value = F.struct(*columns)
-    return Scan(
-        within=lambda window: F.lead(value).over(window),
-        summary=lambda position: F.min_by(value, position),
-        carry=lambda summary, window: F.lead(summary).over(window),
-    )
-
-
-def max_before(value: Column | str) -> Scan:
-    """The greatest value before the row."""
-    return _greatest(value, _before)
-
-
-def running_max(value: Column | str) -> Scan:
-    """The greatest value up to and including the row."""
-    return _greatest(value, _so_far)
-
-
-def running_sum(value: Column | str) -> Scan:
-    """The sum of a non-null value up to and including the row."""
-    return Scan(
-        within=lambda window: F.sum(value).over(_so_far(window)),
-        summary=lambda position: F.sum(value),
-        carry=lambda summary, window: F.sum(summary).over(_before(window)),
-        combine=lambda within, carried: within + F.coalesce(carried, F.lit(0)),
-    )
-
-
-def running_count(condition: Column | None = None) -> Scan:
-    """How many rows up to and including this one there are, or how many of them meet the condition."""
-    return running_sum(F.lit(1) if condition is None else F.when(condition, 1).otherwise(0))
-
-
-def overall(aggregate: Callable[[Column | str], Column], value: Column | str) -> Scan:
-    """``F.sum``, ``F.min`` or ``F.max`` of a value over the row's whole key."""
-    return Scan(
-        within=lambda window: aggregate(value).over(_whole(window)),
-        summary=lambda position: aggregate(value),
-        carry=lambda summary, window: aggregate(summary).over(_whole(window)),
-        combine=lambda within, carried: F.coalesce(carried, within),
-    )
-
-
 @dataclass(frozen=True)
 class Series:
-    """Rows in a strict order within each key."""
+    """Rows in a strict order within each key. ``slices`` lists the slices, if any key was cut."""
 
     frame: DataFrame
     by: tuple[str, ...]
     order: tuple[str, ...]
-    is_sliced: bool
+    slices: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], costly: bool = False) -> "Series":
         """Order ``rows``, which ``by`` and ``order`` together must identify. Large inputs are sampled right away.
 
-        With sliced keys, every `scan` reads the rows once more. Say ``costly`` if they come from a shuffle or
-        from parsing, and they are then stored first.
+        A scan that carries values between slices reads the rows once more. Say ``costly`` if they come from a
+        shuffle or from parsing, and they are then stored first.
         """
         sliced = cut_large_keys(rows, by, order)
         if sliced is None:
-            return cls(rows, tuple(by), tuple(order), is_sliced=False)
-        return cls(materialize(sliced) if costly else sliced, tuple(by), tuple(order), is_sliced=True)
+            return cls(rows, tuple(by), tuple(order))
+        return cls(materialize(sliced.rows) if costly else sliced.rows, tuple(by), tuple(order), sliced.slices)
+
+    @property
+    def is_sliced(self) -> bool:
+        """Whether any key was cut."""
+        return self.slices is not None
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.frame.drop(SLICE, IS_CUT) if self.is_sliced else self.frame
+        return self.frame.drop(SLICE, ENDS_SLICE) if self.is_sliced else self.frame
 
     @property
     def part(self) -> tuple[str, ...]:
-        """The columns that name one task-sized stretch of a key.
-
-        With `IS_CUT` among them, `cut_keys` is pushed below all windows and spares the other keys the work.
-        """
-        return (*self.by, IS_CUT, SLICE) if self.is_sliced else self.by
+        """The columns that name one task-sized stretch of a key."""
+        return (*self.by, SLICE) if self.is_sliced else self.by
 
     def where(self, condition: Column) -> "Series":
         """Keep some rows; later scans skip the others."""
-        return replace(self, frame=self.frame.where(condition))
+        return self._moved_on(self.frame.where(condition))
+
+    def narrow_to(self, condition: Column) -> "Series":
+        """`where` for a condition that few rows meet. These are stored and cut anew, if they still need cutting."""
+        kept = self.where(condition)
+        return Series.of(materialize(kept.rows), self.by, self.order) if self.is_sliced else kept
 
     def select(self, *columns: str) -> "Series":
         """Keep only these columns beside the keys and the order."""
@@ -169,46 +82,103 @@ class Series:
 
     def cut_keys(self) -> "Series":
         """Only the keys that were cut into slices."""
-        return self.where(F.col(IS_CUT))
+        return self.where(F.col(SLICE).isNotNull())
+
+    def whole_keys(self) -> "Series":
+        """Only the keys that were not cut."""
+        return self.where(F.col(SLICE).isNull())
 
     def with_carried(self, carried: DataFrame) -> "Series":
-        """Give every row the columns that ``carried`` has for its `part`; null where it has none."""
-        return replace(self, frame=join_bounded(self.frame, carried, self.part))
+        """Give every row the columns of a table with at most one row for each `SLICE`; null where it has none."""
+        return replace(self, frame=self.frame.join(F.broadcast(carried), SLICE, "left"))
 
     def scan(self, **scans: Scan) -> "Series":
         """Add one column for each scan. All scans of a series share one shuffle and one sort."""
-        window = Window.partitionBy(*self.part).orderBy(*self.order)
-        scanned = self.with_columns(**{name: scan.within(window) for name, scan in scans.items()})
         if not self.is_sliced:
-            return scanned
+            return self._scan_parts(scans)
+        neighbours = {scan.neighbour for scan in scans.values()}
+        if neighbours in ({-1}, {1}) and ENDS_SLICE in self.frame.columns:
+            return self._scan_overlapping(scans, looks_ahead=neighbours == {1})
+
+        carried = self._scan_parts(scans).with_carried(materialize(self._carries(scans)))
+        combined = {name: scan.combine(F.col(name), F.col(_carried(name))) for name, scan in scans.items()}
+        return replace(self, frame=carried.frame.withColumns(combined).drop(*map(_carried, scans)))
+
+    def runs(
+        self,
+        ends: Column,
+        among: Column | None = None,
+        alike: Sequence[str] = (),
+        **totals: tuple[Aggregate, Column | str],
+    ) -> DataFrame:
+        """The key, ``run_no`` from 1 and the ``totals`` of each run of rows up to one that ``ends`` it.
 
-        carried = {f"_carried_{name}": scan for name, scan in scans.items()}
-        position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
-        slices = Window.partitionBy(*self.by).orderBy(SLICE)
-        carries = (
-            self.cut_keys()
-            .frame.groupBy(*self.part)
-            .agg(*(scan.summary(position).alias(name) for name, scan in carried.items()))
-            .withColumns({name: scan.carry(F.col(name), slices) for name, scan in carried.items()})
+        With ``among``, only those rows are added up, and runs without any are left out. ``alike`` names further
+        columns to return, which do not change within a run.
+        """
+        numbered = self.frame.withColumns(
+            {
+                "run_no": F.count_if(ends).over(rows_before(self._window)) + 1,
+                "_counts": F.lit(True) if among is None else among,
+            }
+        )
+        added_up = [aggregate(value).alias(name) for name, (aggregate, value) in totals.items()]
+        if not self.is_sliced:
+            return numbered.where("_counts").groupBy(*self.by, "run_no", *alike).agg(*added_up)
+
+        # The first run of a slice always stays, to tell how many runs end in that slice.
+        pieces = materialize(
+            numbered.withColumn("_n_ends", F.count_if(ends).over(all_rows(self._window)))
+            .where(F.col("_counts") | (F.col("run_no") == 1))
+            .groupBy(*self.part, "_n_ends", "run_no", "_counts", *alike)
+            .agg(*added_up)
         )
-        combined = scanned.with_carried(materialize(carries)).frame.withColumns(
-            {name: scan.combine(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}
+        slices = pieces.where(F.col(SLICE).isNotNull()).select(*self.part, "_n_ends").distinct()
+        n_before = F.sum("_n_ends").over(rows_before(self._slice_window))
+        return (
+            pieces.where("_counts")
+            .join(F.broadcast(slices.select(SLICE, n_before.alias("_n_before"))), SLICE, "left")
+            .groupBy(*self.by, (F.col("run_no") + F.zeroifnull("_n_before")).alias("run_no"), *alike)
+            .agg(*(aggregate(name).alias(name) for name, (aggregate, _) in totals.items()))
         )
-        return replace(self, frame=combined.drop(*carried))
 
-    def map_parts(
-        self, kernel: Callable[[pa.Table, np.ndarray], pa.Table], keep: Sequence[str], added: str = ""
-    ) -> DataFrame:
-        """Run sequential logic that no window can express.
+    def map_parts(self, kernel: Kernel, keep: Sequence[str], added: str = "") -> DataFrame:
+        """Run sequential logic that no window can express, on each part; see `map_groups`."""
+        return map_groups(self.frame, self.part, self.order, kernel, keep, added)
 
-        The kernel gets a sorted table of whole parts and their bounds: part ``i`` has the rows from
-        ``bounds[i]`` up to ``bounds[i + 1]``. It returns the ``keep`` columns, then those of schema ``added``.
-        """
-        part = self.part
-        schema = ", ".join(filter(None, [self.frame.select(*keep).schema.toNullable().toDDL(), added]))
+    @property
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.part).orderBy(*self.order)
+
+    @property
+    def _slice_window(self) -> WindowSpec:
+        return Window.partitionBy(*self.by).orderBy(SLICE)
+
+    def _moved_on(self, frame: DataFrame) -> "Series":
+        """Once rows are filtered or shuffled, those at the cuts can no longer be shared."""
+        return replace(self, frame=frame.drop(ENDS_SLICE) if self.is_sliced else frame)
+
+    def _scan_parts(self, scans: Mapping[str, Scan]) -> "Series":
+        return self._moved_on(self.frame.withColumns({name: scan.within(self._window) for name, scan in scans.items()}))
+
+    def _scan_overlapping(self, scans: Mapping[str, Scan], looks_ahead: bool) -> "Series":
+        """A row at a cut is at home in the slice of the neighbour it looks at, and a guest in the other."""
+        at_cut, is_guest = F.col(ENDS_SLICE), F.col("_is_guest")
+        copies = self.with_columns(_is_guest=F.explode(F.when(at_cut, F.lit([False, True])).otherwise(F.lit([False]))))
+        crosses = at_cut & (is_guest != looks_ahead)
+        scanned = copies.with_columns(**{SLICE: F.col(SLICE) + crosses.cast("int")})._scan_parts(scans)
+        return replace(self, frame=scanned.frame.where(~is_guest).drop("_is_guest"))
+
+    def _carries(self, scans: Mapping[str, Scan]) -> DataFrame:
+        """For each slice, the value that every scan carries into it."""
+        rows = self.cut_keys().frame
+        if all(scan.heeds is not None for scan in scans.values()):
+            rows = rows.where(reduce(operator.or_, (scan.heeds for scan in scans.values())))
+        position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+        summaries = rows.groupBy(SLICE).agg(*(scan.summary(position).alias(name) for name, scan in scans.items()))
+        carries = (scan.carry(F.col(name), self._slice_window).alias(_carried(name)) for name, scan in scans.items())
+        return self.slices.join(F.broadcast(summaries), SLICE, "left").select(SLICE, *carries)
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table, bounds in whole_groups(batches, part):
-                yield from kernel(table, bounds).to_batches()
 
-        return self.frame.repartition(*part).sortWithinPartitions(*part, *self.order).mapInArrow(run, schema)
+def _carried(name: str) -> str:
+    return f"_carried_{name}"

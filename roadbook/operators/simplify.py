@@ -8,40 +8,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadbook.functions.geodesy import METRES_PER_DEGREE
-from roadbook.operators.series import Series, overall
-from roadbook.operators.slicing import IS_CUT, small_key_rows, task_share
+from roadbook.functions.values import floor_div
+from roadbook.operators.groups import map_groups
+from roadbook.operators.scans import overall, running_count
+from roadbook.operators.series import Series
+from roadbook.operators.slicing import can_broadcast, small_key_rows, task_share
 from roadbook.sinks.tables import store
 from roadbook.workspace import materialize, run_folder
 
 _POINT = ["track_id", "point_no", "latitude", "longitude"]
-# A span is the part of a track between two kept points, both included; it is named after its first.
-_SPAN = ["track_id", "span_start"]
+# A span is the part of a track between two kept points, ``first`` and ``last``, both included.
+_SPAN = ["track_id", "first", "last"]
 # Splitting a span takes several jobs, so it pays only for spans of this many times a small key's rows.
 _SMALL_KEYS_PER_SPAN = 5
 
 
 def simplify(points: DataFrame, tolerance_m: float) -> DataFrame:
     """The ``track_id``, ``point_no``, ``latitude`` and ``longitude`` of the points that keep the shapes."""
-    tracks = Series.of(points.select(*_POINT), ["track_id"], ["point_no"])
-    tracks = tracks.scan(origin=overall(F.min, F.struct("point_no", "latitude"))).with_columns(
-        x=METRES_PER_DEGREE * F.col("longitude") * F.cos(F.radians("origin.latitude")),
-        y=METRES_PER_DEGREE * F.col("latitude"),
-    )
-    if not tracks.is_sliced:
-        return _simplify_parts(tracks, tolerance_m)
-
-    long_tracks = tracks.cut_keys().rows.select(*_POINT, "x", "y", F.col("origin.point_no").alias("span_start"))
-    spans = Series(_split_long_tracks(long_tracks, tolerance_m), tuple(_SPAN), ("point_no",), is_sliced=False)
-    # Neighbouring spans both return the point that they share.
-    from_spans = _simplify_parts(spans, tolerance_m).distinct()
-    return _simplify_parts(tracks.where(~F.col(IS_CUT)), tolerance_m).unionByName(from_spans)
-
 
-def _simplify_parts(parts: Series, tolerance_m: float) -> DataFrame:
     def kept(table: pa.Table, bounds: np.ndarray) -> pa.Table:
         return table.select(_POINT).filter(_keep(table["x"].to_numpy(), table["y"].to_numpy(), bounds, tolerance_m))
 
-    return parts.select("latitude", "longitude", "x", "y").map_parts(kept, _POINT)
+    tracks = (
+        Series.of(points.select(*_POINT), ["track_id"], ["point_no"])
+        .scan(origin=overall(F.min, F.struct("point_no", "latitude")), place_no=running_count())
+        .with_columns(
+            x=METRES_PER_DEGREE * F.col("longitude") * F.cos(F.radians("origin.latitude")),
+            y=METRES_PER_DEGREE * F.col("latitude"),
+        )
+    )
+    if not tracks.is_sliced:
+        return tracks.select(*_POINT, "x", "y").map_parts(kept, _POINT)
+
+    spans = _split_long_tracks(tracks.cut_keys().rows.select(*_POINT, "place_no", "x", "y"), tolerance_m)
+    spans = spans.select(*_POINT, "x", "y", F.col("first.place_no").alias("span_no"))
+    # Neighbouring spans both return the point that they share.
+    from_spans = map_groups(spans, ["track_id", "span_no"], ["point_no"], kept, _POINT).distinct()
+    return tracks.whole_keys().select(*_POINT, "x", "y").map_parts(kept, _POINT).unionByName(from_spans)
 
 
 def _keep(x: np.ndarray, y: np.ndarray, bounds: np.ndarray, tolerance_m: float) -> np.ndarray:
@@ -53,18 +56,16 @@ def _keep(x: np.ndarray, y: np.ndarray, bounds: np.ndarray, tolerance_m: float)
         first, last = first[is_open], last[is_open]
         sizes = last - first - 1
         offsets = np.cumsum(sizes) - sizes
-        span = np.repeat(np.arange(len(sizes)), sizes)
-        start, end = first[span], last[span]
-        inner = start + 1 + np.arange(len(span)) - offsets[span]
+        inner = np.repeat(first + 1 - offsets, sizes) + np.arange(sizes.sum())
 
-        along_x, along_y = x[end] - x[start], y[end] - y[start]
-        off_x, off_y = x[inner] - x[start], y[inner] - y[start]
+        along_x, along_y = (np.repeat(axis[last] - axis[first], sizes) for axis in (x, y))
+        off_x, off_y = (axis[inner] - np.repeat(axis[first], sizes) for axis in (x, y))
         length2 = along_x**2 + along_y**2
         share = np.clip((off_x * along_x + off_y * along_y) / np.where(length2 > 0, length2, 1), 0, 1)
-        distance = np.hypot(off_x - share * along_x, off_y - share * along_y)
+        distance = np.sqrt((off_x - share * along_x) ** 2 + (off_y - share * along_y) ** 2)
 
         greatest = np.maximum.reduceat(distance, offsets)
-        farthest = np.minimum.reduceat(np.where(distance == greatest[span], inner, len(x)), offsets)
+        farthest = np.minimum.reduceat(np.where(distance == np.repeat(greatest, sizes), inner, len(x)), offsets)
         splits = greatest > tolerance_m
         keep[farthest[splits]] = True
         first, last = np.append(first[splits], farthest[splits]), np.append(farthest[splits], last[splits])
@@ -72,41 +73,50 @@ def _keep(x: np.ndarray, y: np.ndarray, bounds: np.ndarray, tolerance_m: float)
 
 
 def _split_long_tracks(points: DataFrame, tolerance_m: float) -> DataFrame:
-    """Take the first levels of the recursion as aggregations, until every span fits into a task.
+    """Take the first levels of the recursion as aggregations, and return the points with spans that fit a task.
 
-    Each level is a written table. A checkpoint would inherit the size estimate of the joins before it, whose
-    digits triple from level to level until planning takes longer than the work.
+    The points are written once; a level only replaces the small table of spans that are still too long.
     """
     spark = points.sparkSession
-    point_no, place = F.col("point_no"), F.struct("point_no", "x", "y")
-    small_spans = []
+    points = store(points, run_folder(spark, "long-tracks"))
+    n_points = points.count()
+    most_points = max(task_share(spark, n_points), _SMALL_KEYS_PER_SPAN * small_key_rows(spark))
+    corner, is_long = F.struct("place_no", "x", "y"), F.col("last.place_no") - F.col("first.place_no") > most_points
+
+    def span(first: str, last: str) -> Column:
+        return F.struct(F.col(first).alias("first"), F.col(last).alias("last"))
+
+    halves = F.array(span("first", "farthest.corner"), span("farthest.corner", "last"))
+    bare_ends = F.array(span("first", "first"), span("last", "last"))
+    candidate = F.struct(_off_span_m().alias("distance"), -F.col("place_no"), corner.alias("corner"))
+
+    spans = points.groupBy("track_id").agg(F.min(corner).alias("first"), F.max(corner).alias("last"))
+    short_spans = []
     while True:
-        points = store(points, run_folder(spark, "spans"))
-        most_points = max(task_share(spark, points.count()), _SMALL_KEYS_PER_SPAN * small_key_rows(spark))
-        # Only the two halves of a span that was too long come here, so the broadcast tables stay small.
-        ends = materialize(
-            points.groupBy(*_SPAN).agg(
-                F.min(place).alias("first"), F.max(place).alias("last"), (F.count("*") > most_points).alias("is_long")
-            )
+        spans = materialize(spans)
+        short_spans.append(spans.where(~is_long))
+        n_long = spans.where(is_long).count()
+        if n_long == 0:
+            spans = reduce(DataFrame.unionByName, short_spans)
+            return _points_in(points, spans, spans.count(), n_points, most_points)
+        spans = (
+            _points_in(points, spans.where(is_long), n_long, n_points, most_points)
+            .groupBy(*_SPAN)
+            .agg(F.max(candidate).alias("farthest"))
+            .select("track_id", F.inline(F.when(F.col("farthest.distance") > tolerance_m, halves).otherwise(bare_ends)))
         )
-        if ends.where("is_long").isEmpty():
-            return reduce(DataFrame.unionByName, small_spans, points)
 
-        measured = points.join(F.broadcast(ends), _SPAN).withColumn("distance", _off_span_m())
-        farthest = measured.groupBy(*_SPAN).agg(
-            F.max_by("point_no", F.struct("distance", -point_no)).alias("farthest"),
-            (F.max("distance") > tolerance_m).alias("splits"),
-        )
-        decided = measured.join(F.broadcast(materialize(farthest)), _SPAN)
-
-        is_end = (point_no == F.col("first.point_no")) | (point_no == F.col("last.point_no"))
-        is_settled = F.when(F.col("splits"), ~F.col("is_long")).otherwise(is_end)
-        small_spans.append(decided.where(is_settled).select(*points.columns))
-        middle = F.col("farthest")
-        halves = F.array(F.when(point_no <= middle, F.col("span_start")), F.when(point_no >= middle, middle))
-        points = decided.where(F.col("splits") & F.col("is_long")).select(
-            *_POINT, "x", "y", F.explode(F.array_compact(halves)).alias("span_start")
-        )
+
+def _points_in(points: DataFrame, spans: DataFrame, n_spans: int, n_points: int, block_points: int) -> DataFrame:
+    """Each span with its points: a range join, made an equi-join on blocks of consecutive points."""
+    first_block, last_block = (floor_div(f"{end}.place_no", block_points) for end in ("first", "last"))
+    blocks = spans.withColumn("block", F.explode(F.sequence(first_block, last_block)))
+    are_few = can_broadcast(points.sparkSession, 2 * n_spans + n_points // block_points)
+    return (
+        points.withColumn("block", floor_div("place_no", block_points))
+        .join(blocks.hint("broadcast" if are_few else "merge"), ["track_id", "block"])
+        .where(F.col("place_no").between(F.col("first.place_no"), F.col("last.place_no")))
+    )
 
 
 def _off_span_m() -> Column:
@@ -115,4 +125,4 @@ def _off_span_m() -> Column:
     off_x, off_y = F.col("x") - F.col("first.x"), F.col("y") - F.col("first.y")
     projected = F.try_divide(off_x * along_x + off_y * along_y, along_x * along_x + along_y * along_y)
     share = F.least(F.greatest(projected, F.lit(0.0)), F.lit(1.0))
-    return F.hypot(off_x - share * along_x, off_y - share * along_y)
+    return F.sqrt((off_x - share * along_x) ** 2 + (off_y - share * along_y) ** 2)

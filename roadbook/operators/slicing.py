@@ -5,25 +5,43 @@ divided: every row is processed, and any choice of cuts gives the same result.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadbook.operators.groups import group_bounds
 from roadbook.session import parallelism
 from roadbook.workspace import materialize
 
 SLICE = "_slice"
-IS_CUT = "_is_cut"
+ENDS_SLICE = "_ends_slice"
 
 # Session setting: a key with no more rows than this is never worth dividing among tasks.
 SMALL_KEY_SETTING = "spark.roadbook.smallKeyRows"
 _SMALL_KEY_ROWS = 200_000
 _LARGE_KEY_ROWS = 2_000_000
 _STORED_BYTES_PER_ROW = 32
-# The bound on all cuts together, and with that on everything that is broadcast for them.
-MAX_CUTS = 2**18
-_SLICES_PER_SHARE = 4
-_SAMPLES_PER_SLICE = 16
+_BROADCAST_SMALL_KEYS = 2
+# The bound on the sample, and with that on the number of slices and on everything that is broadcast for them.
+_MAX_SAMPLES = 2**20
+# Each key numbers its slices from a multiple of this.
+NUMBERS_PER_KEY = _MAX_SAMPLES
+_SAMPLES_PER_SMALL_KEY = 128
+_FEWEST_SAMPLES_PER_SLICE = 4
+# Slices are hashed to tasks, so it takes several for each task to load them evenly.
+_SLICES_PER_SHARE = 10
+
+
+class Sliced(NamedTuple):
+    """Rows of which some keys were cut. Slice numbers rise by one along a key and belong to that key alone."""
+
+    # Every row with its `SLICE`, null where the key stays whole, and with `ENDS_SLICE` true just before a cut.
+    rows: DataFrame
+    # The key and the `SLICE` of every slice.
+    slices: DataFrame
 
 
 def small_key_rows(spark: SparkSession) -> int:
@@ -33,14 +51,17 @@ def small_key_rows(spark: SparkSession) -> int:
 
 def task_share(spark: SparkSession, total: float) -> int:
     """How many of ``total`` rows one task may be given as a single group."""
-    fair_share = min(total / parallelism(spark), _LARGE_KEY_ROWS)
-    return int(max(small_key_rows(spark), fair_share, 2 * _SLICES_PER_SHARE * total / MAX_CUTS))
+    return int(max(small_key_rows(spark), min(total / parallelism(spark), _LARGE_KEY_ROWS)))
+
+
+def can_broadcast(spark: SparkSession, n_rows: int) -> bool:
+    """Whether so many narrow rows may be sent to every executor."""
+    return n_rows <= _BROADCAST_SMALL_KEYS * small_key_rows(spark)
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all rows together would make a small key, by the size estimate that Spark plans its joins with."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= _STORED_BYTES_PER_ROW * small_key_rows(rows.sparkSession)
+    """Whether all rows together would make a small key."""
+    return _estimated_bytes(rows) <= _STORED_BYTES_PER_ROW * small_key_rows(rows.sparkSession)
 
 
 def ready_to_sample(rows: DataFrame) -> DataFrame:
@@ -49,57 +70,69 @@ def ready_to_sample(rows: DataFrame) -> DataFrame:
 
 
 def hash_sample(rows: DataFrame, identity: Sequence[str], rate: float) -> DataFrame:
-    """A repeatable sample. Being a plain filter, it is pushed below aggregations and parsing."""
+    """A repeatable sample that contains all smaller ones. As a plain filter, it is pushed below aggregations."""
     return rows if rate >= 1 else rows.where(F.xxhash64(*identity) < int((2 * rate - 1) * 2**63))
 
 
-def cut_large_keys(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Number each row's slice in `SLICE` and flag the cut keys in `IS_CUT`; None if no key is too large."""
-    positions = rows.select(*by, *order)
+def cut_large_keys(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Sliced | None:
+    """Cut the keys that hold more than a task's share of the rows; None if there are none."""
+    spark, positions = rows.sparkSession, rows.select(*by, *order)
     if is_small(positions):
         return None
-    total, largest = _estimate_sizes(positions, by)
-    share = task_share(rows.sparkSession, total)
-    if largest <= share:
+    sample, rate = _sorted_sample(positions)
+    share = task_share(spark, sample.num_rows / rate) * rate
+    stride = max(int(share / _SLICES_PER_SHARE), _FEWEST_SAMPLES_PER_SLICE)
+    bounds = group_bounds(sample, by)
+    large = np.flatnonzero(np.diff(bounds) > max(share, stride))
+    if not len(large):
         return None
 
-    slice_rows = max(share // _SLICES_PER_SHARE, 1)
-    most_cuts = min(int(2 * total / slice_rows), MAX_CUTS)
-    cuts = materialize(_choose_cuts(positions, by, order, slice_rows, most_cuts))
-    located = join_bounded(rows, cuts, by).withColumns({IS_CUT: F.col("_cuts").isNotNull(), SLICE: F.lit(0)})
+    picks = [np.arange(bounds[key] + stride - 1, bounds[key + 1] - 1, stride) for key in large]
+    n_cuts = [len(indexes) for indexes in picks]
+    picked = sample.select(order).take(np.concatenate(picks)).to_struct_array().combine_chunks()
+    cuts = spark.createDataFrame(
+        sample.select(by)
+        .take(bounds[large])
+        .append_column("_cuts", pa.ListArray.from_arrays(np.cumsum([0, *n_cuts]), picked))
+        .append_column("_first_slice", pa.array(np.arange(len(large)) * NUMBERS_PER_KEY))
+    )
+    numbers = F.sequence("_first_slice", F.col("_first_slice") + F.size("_cuts"))
+    slices = cuts.coalesce(1).select(*by, F.explode(numbers).alias(SLICE))
+    return Sliced(_locate(rows, cuts, by, order, n_halvings=max(n_cuts).bit_length()), slices)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size estimate that Spark plans its joins with."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _sorted_sample(positions: DataFrame) -> tuple[pa.Table, float]:
+    """A sample of bounded size and its rate, from one pass over the input."""
+    columns = positions.columns
+    rate = min(_SAMPLES_PER_SMALL_KEY / small_key_rows(positions.sparkSession), 1.0)
+    sample = hash_sample(positions, columns, rate)
+    if _estimated_bytes(positions) * rate > _MAX_SAMPLES:
+        sample = materialize(sample)
+        rate /= max(2 * sample.count() / _MAX_SAMPLES, 1.0)
+        sample = hash_sample(sample, columns, rate)
+    return sample.limit(_MAX_SAMPLES).orderBy(*columns).toArrow(), rate
+
+
+def _locate(rows: DataFrame, cuts: DataFrame, by: Sequence[str], order: Sequence[str], n_halvings: int) -> DataFrame:
+    """Find each row among its key's cuts. Null keys match each other."""
+    twins = {key: f"_twin{number}" for number, key in enumerate(by)}
+    same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    located = rows.join(F.broadcast(cuts.withColumnsRenamed(twins)), same_key, "left").withColumns(
+        {"_position": F.when(F.col("_cuts").isNotNull(), F.struct(*order)), "_n_passed": F.lit(0)}
+    )
+    position, n_passed = F.col("_position"), F.col("_n_passed")
     # A binary search, unrolled so that it is compiled with the join and never copies the array.
-    for bit in reversed(range(most_cuts.bit_length())):
-        is_past = F.get("_cuts", F.col(SLICE) + (2**bit - 1)) < F.struct(*order)
-        located = located.withColumn(SLICE, F.col(SLICE) + F.when(is_past, 2**bit).otherwise(0))
-    return located.drop("_cuts")
-
-
-def join_bounded(rows: DataFrame, bounded: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left join with a table that has at most one row for each slice. Null keys match each other."""
-    twins = {key: f"_twin{number}" for number, key in enumerate(on)}
-    same_key: list[Column] = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return rows.join(F.broadcast(bounded.withColumnsRenamed(twins)), same_key, "left").drop(*twins.values())
-
-
-def _estimate_sizes(positions: DataFrame, by: Sequence[str]) -> tuple[float, float]:
-    """The approximate number of rows in all keys and in the largest."""
-    rate = min(_SLICES_PER_SHARE * _SAMPLES_PER_SLICE / small_key_rows(positions.sparkSession), 1.0)
-    sizes = hash_sample(positions, positions.columns, rate).groupBy(*by).count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    return (total or 0) / rate, (largest or 0) / rate
-
-
-def _choose_cuts(
-    positions: DataFrame, by: Sequence[str], order: Sequence[str], slice_rows: int, most_cuts: int
-) -> DataFrame:
-    """For each key longer than a slice, the sorted positions at which its slices end."""
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return (
-        hash_sample(positions, positions.columns, stride / slice_rows)
-        .withColumn("_ends_slice", rank % stride == 0)
-        .where("_ends_slice")
-        .limit(most_cuts)
-        .groupBy(*by)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+    for bit in reversed(range(n_halvings)):
+        is_past = position > F.get("_cuts", n_passed.bitwiseOR(2**bit - 1))
+        located = located.withColumn("_n_passed", F.when(is_past, n_passed.bitwiseOR(2**bit)).otherwise(n_passed))
+    found = F.struct(
+        (F.col("_first_slice") + n_passed).alias(SLICE),
+        (position == F.get("_cuts", n_passed)).eqNullSafe(True).alias(ENDS_SLICE),
     )
+    # Filters cannot move below a generator. Moved through the search, one would triple in size with every step.
+    return located.select(*rows.columns, F.inline(F.array(found)))

@@ -1,8 +1,9 @@
 """Accept a row only if a given time has passed since the last accepted one.
 
 Every decision depends on the one before it, so this is no window function. A key that is too large for one
-task still runs in parallel: each of its slices works out where it would end for every row at which it could
-be entered, one pass over these outcomes finds the true entries, and then the slices run independently.
+task still runs in parallel. Each of its slices lists the *ways* through it: entered no later than
+``latest_entry``, it accepts ``n_accepted`` rows, and the next is due at ``due_after``. Following these ways
+from the key's start finds the true entries, and then the slices run independently.
 """
 
 from bisect import bisect_left
@@ -16,11 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadbook.functions.times import micros
-from roadbook.operators.groups import epoch_micros, whole_groups
-from roadbook.operators.series import Series, max_before
+from roadbook.functions.values import floor_div
+from roadbook.operators.groups import epoch_micros, map_groups
+from roadbook.operators.scans import max_before
+from roadbook.operators.series import Series
+from roadbook.operators.slicing import NUMBERS_PER_KEY, SLICE, small_key_rows
 from roadbook.workspace import materialize
 
-AT_ONCE = -(2**63)
+_AT_ONCE = -(2**63)
+_WAY = ("latest_entry", "due_after", "n_accepted")
+_ENTRY = (SLICE, "_due", "_n_before")
+_SLICES_PER_STRETCH = 16
 
 
 def throttle(
@@ -30,108 +37,102 @@ def throttle(
 
     ``time`` must not be null but need not rise along ``order``. Column ``number`` counts from 1 per key.
     """
-    gap_us = _positive_micros(gap)
+    if gap <= timedelta(0):
+        raise ValueError(f"the gap must be positive, not {gap}")
+    gap_us, columns = micros(gap), rows.columns
     series = Series.of(rows, by, order)
     if series.is_sliced:
-        series = _rising(series, time)
-        series = series.with_carried(materialize(_slice_entries(series.cut_keys(), time, gap_us)))
-    columns = rows.columns
+        ways = _chain_ways(_ways_through_rows(series.cut_keys(), time, gap_us), ["latest_entry"], gap_us)
+        can_be_accepted = F.col(SLICE).isNull() | (F.unix_micros(time) >= F.col("_due"))
+        series = series.with_carried(_entries(ways, gap_us, NUMBERS_PER_KEY)).where(can_be_accepted)
 
     def accept(table: pa.Table, bounds: np.ndarray) -> pa.Table:
         times = epoch_micros(table[time])
-        due = _carried(table, bounds, "_due", AT_ONCE)
-        n_before = _carried(table, bounds, "_n_before", 0)
         taken, numbers = [], []
-        for (start, end), part_due, count in zip(pairwise(bounds.tolist()), due, n_before):
-            accepted = accepted_indexes(times[start:end], gap_us, part_due)
-            taken += [start + index for index in accepted]
-            numbers += range(count + 1, count + 1 + len(accepted))
+        for start, end, due, count in _entered_groups(table, bounds):
+            # An accepted row is always later than all rows before it, so it can be found in the running maximum.
+            latest = memoryview(np.maximum.accumulate(times[start:end]))
+            while (index := bisect_left(latest, due)) < len(latest):
+                due, count = latest[index] + gap_us, count + 1
+                taken.append(start + index)
+                numbers.append(count)
         result = table.select(columns).take(pa.array(taken, pa.int64()))
         return result.append_column(number, pa.array(numbers, pa.int64()))
 
     return series.map_parts(accept, columns, f"{number} bigint")
 
 
-def accepted_indexes(times: np.ndarray, gap_us: int, due: int = AT_ONCE) -> list[int]:
-    """The accepted places in one stretch of times, when nothing before ``due`` may be accepted."""
-    # An accepted row is always later than all rows before it, so it can be found in the running maximum.
-    latest = memoryview(np.maximum.accumulate(times))
-    accepted = []
-    while (index := bisect_left(latest, due)) < len(latest):
-        accepted.append(index)
-        due = latest[index] + gap_us
-    return accepted
+def _entered_groups(table: pa.Table, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """Each group's bounds, the time from which it may accept a row, and how many were accepted before it."""
 
+    def carried(column: str, default: int) -> list[int]:
+        if column not in table.column_names:
+            return [default] * (len(bounds) - 1)
+        return table[column].take(bounds[:-1]).fill_null(default).to_pylist()
 
-def _positive_micros(gap: timedelta) -> int:
-    if gap <= timedelta(0):
-        raise ValueError(f"the gap must be positive, not {gap}")
-    return micros(gap)
+    return zip(bounds[:-1].tolist(), bounds[1:].tolist(), carried("_due", _AT_ONCE), carried("_n_before", 0))
 
 
-def _carried(table: pa.Table, bounds: np.ndarray, column: str, default: int) -> list[int]:
-    """Each part's value of a carried column."""
-    if column not in table.column_names:
-        return [default] * (len(bounds) - 1)
-    return table[column].take(bounds[:-1]).fill_null(default).to_pylist()
+def _ways_through_rows(series: Series, time: str, gap_us: int) -> DataFrame:
+    """Each row as a way of its own, without those that are behind an earlier row and can never be accepted."""
+    if series.order[0] != time:
+        series = series.scan(_latest=max_before(time)).where(~(F.col(time) <= F.col("_latest")).eqNullSafe(True))
+    instant = F.unix_micros(time)
+    return series.frame.select(SLICE, instant, instant + gap_us, F.lit(1)).toDF(SLICE, *_WAY)
 
 
-def _rising(series: Series, time: str) -> Series:
-    """Leave out the rows that are no later than one before them, which can never be accepted."""
-    if series.order[0] == time:
-        return series
-    return series.scan(_latest=max_before(time)).where(F.col("_latest").isNull() | (F.col(time) > F.col("_latest")))
+def _chain_ways(ways: DataFrame, order: Sequence[str], gap_us: int) -> DataFrame:
+    """Join the short ways inside each slice into ways through all of it."""
 
+    def chain(table: pa.Table, bounds: np.ndarray) -> pa.Table:
+        short = np.array([table[name].to_numpy() for name in _WAY])
+        long = [_end_to_end(*short[:, start:end], gap_us) for start, end in pairwise(bounds)]
+        slices = table[SLICE].take(np.repeat(bounds[:-1], [len(rows) for rows in long]))
+        return pa.table([slices, *np.concatenate(long).T], names=[SLICE, *_WAY])
 
-def _slice_entries(series: Series, time: str, gap_us: int) -> DataFrame:
-    """For each slice: the time from which it may accept a row, and how many were accepted before it."""
-    by, part = list(series.by), list(series.part)
-    part_schema = series.frame.select(*part).schema.toNullable().toDDL()
+    return map_groups(ways, [SLICE], order, chain, [], _bigints(SLICE, *_WAY))
 
-    def tabulate(table: pa.Table, bounds: np.ndarray) -> pa.Table:
-        times = epoch_micros(table[time])
-        outcomes = [_outcomes(times[start:end], gap_us) for start, end in pairwise(bounds)]
-        result = table.select(part).take(np.repeat(bounds[:-1], [len(rows) for rows in outcomes]))
-        for name, values in zip(("latest_entry", "due_after", "n_accepted"), np.concatenate(outcomes).T):
-            result = result.append_column(name, pa.array(values))
-        return result
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, due, count = None, AT_ONCE, 0
-        for table, bounds in whole_groups(batches, part):
-            slices = table.select(part).take(bounds[:-1])
-            latest_entry = table["latest_entry"].to_numpy()
-            entries = []
-            for slice_key, (start, end) in zip(slices.select(by).to_pylist(), pairwise(bounds.tolist())):
-                if slice_key != key:
-                    key, due, count = slice_key, AT_ONCE, 0
-                entries.append((due, count))
-                if (row := bisect_left(latest_entry, due, start, end)) < end:
-                    due, count = table["due_after"][row].as_py(), count + table["n_accepted"][row].as_py()
-            for name, values in zip(("_due", "_n_before"), zip(*entries)):
-                slices = slices.append_column(name, pa.array(values, pa.int64()))
-            yield from slices.to_batches()
-
-    return (
-        series.map_parts(tabulate, part, "latest_entry bigint, due_after bigint, n_accepted bigint")
-        .repartition(*by)
-        .sortWithinPartitions(*part, "latest_entry")
-        .mapInArrow(follow, f"{part_schema}, _due bigint, _n_before bigint")
-    )
-
-
-def _outcomes(times: np.ndarray, gap_us: int) -> np.ndarray:
-    """The ways through a slice of rising times, as rows of latest entry time, next due time and count.
-
-    A slice can only be entered within one gap of its start, and ways that meet stay together, so there are
-    far fewer outcomes than rows.
-    """
-    following = np.searchsorted(times, times + gap_us)
-    is_last = following == len(times)
-    reach, hops = np.where(is_last, np.arange(len(times)), following), (~is_last).astype(np.int64)
-    entries = slice(0, following[0] + 1)
+
+def _end_to_end(latest_entry: np.ndarray, due_after: np.ndarray, n_accepted: np.ndarray, gap_us: int) -> np.ndarray:
+    """Pointer doubling. A slice can only be entered within a gap of its start, and ways that meet stay together."""
+    following = np.searchsorted(latest_entry, due_after)
+    is_last = following == len(following)
+    reach, n_passed = np.where(is_last, np.arange(len(following)), following), np.where(is_last, 0, n_accepted)
+    entries = slice(0, np.searchsorted(latest_entry, latest_entry[0] + gap_us) + 1)
     while not is_last[reach[entries]].all():
-        reach, hops = reach[reach], hops + hops[reach]
-    ways = np.column_stack([times[entries], times[reach[entries]] + gap_us, hops[entries] + 1])
+        reach, n_passed = reach[reach], n_passed + n_passed[reach]
+    last = reach[entries]
+    ways = np.column_stack([latest_entry[entries], due_after[last], n_passed[entries] + n_accepted[last]])
     differs_from_next = np.append((ways[1:, 1:] != ways[:-1, 1:]).any(axis=1), True)
     return ways[differs_from_next]
+
+
+def _entries(ways: DataFrame, gap_us: int, numbers_per_key: int) -> DataFrame:
+    """``_due`` and ``_n_before`` of every slice that accepts a row.
+
+    Where a key sends so often that its ways are too many for one task, stretches of consecutive slices are
+    first treated as slices themselves.
+    """
+
+    def follow(table: pa.Table, bounds: np.ndarray) -> pa.Table:
+        member, latest_entry, due_after, n_accepted = (table[name].to_numpy() for name in ("member", *_WAY))
+        entries = []
+        for start, end, due, count in _entered_groups(table, bounds):
+            while (way := bisect_left(latest_entry, due, start, end)) < end:
+                entries.append((member[way], due, count))
+                due, count = due_after[way], count + n_accepted[way]
+        return pa.table(list(np.array(entries, dtype=np.int64).reshape(-1, len(_ENTRY)).T), names=list(_ENTRY))
+
+    ways = materialize(ways)
+    fits = numbers_per_key <= _SLICES_PER_STRETCH or ways.count() <= small_key_rows(ways.sparkSession)
+    stretch = floor_div(SLICE, numbers_per_key if fits else _SLICES_PER_STRETCH)
+    order = ["member", "latest_entry"]
+    stretches = ways.withColumns({"member": F.col(SLICE), SLICE: stretch})
+    if not fits:
+        entered = _entries(_chain_ways(stretches, order, gap_us), gap_us, numbers_per_key // _SLICES_PER_STRETCH)
+        stretches = stretches.join(F.broadcast(entered), SLICE)
+    return materialize(map_groups(stretches, [SLICE], order, follow, [], _bigints(*_ENTRY)))
+
+
+def _bigints(*names: str) -> str:
+    return ", ".join(f"{name} bigint" for name in names)

@@ -8,7 +8,8 @@ from roadbook.functions.values import present
 from roadbook.jobs import job
 from roadbook.operators.dedupe import each_record_once
 from roadbook.operators.ranking import min_median_max
-from roadbook.operators.series import Series, previous
+from roadbook.operators.scans import previous_row
+from roadbook.operators.series import Series
 from roadbook.sinks.tables import store
 from roadbook.sources.tables import read_table
 from roadbook.workspace import run_folder
@@ -22,8 +23,8 @@ def measure_travel_times(sightings: DataFrame, longest_s: float = 600.0) -> Data
     records = each_record_once(sightings.where(present(*columns)), *columns)
     seconds = seconds_between("before.event_time", "event_time")
     passages = (
-        Series.of(records, ["device_id"], ["event_time", "id"], costly=True)
-        .scan(before=previous(F.struct("camera_id", "event_time")))
+        Series.of(records, ["device_id"], ["event_time", "id"])
+        .scan(before=previous_row("camera_id", "event_time"))
         .rows.where((F.col("before.camera_id") != F.col("camera_id")) & (seconds > 0) & (seconds <= longest_s))
         .select("before.camera_id", "camera_id", seconds)
         .toDF("from_camera", "to_camera", "seconds")

@@ -7,7 +7,8 @@ from roadbook.functions.json_text import flatten_location
 from roadbook.functions.values import floor_div, present
 from roadbook.jobs import job
 from roadbook.operators.batching import in_order, json_array, json_batches, record_json
-from roadbook.operators.series import Series, running_count
+from roadbook.operators.scans import running_count
+from roadbook.operators.series import Series
 from roadbook.sinks.receivers import FolderReceiver, Receiver
 from roadbook.sinks.tables import store
 from roadbook.sources.tables import read_table

@@ -11,7 +11,8 @@ from roadbook.jobs import job
 from roadbook.operators.components import connected_components
 from roadbook.operators.dedupe import each_record_once
 from roadbook.operators.proximity import Nearness
-from roadbook.operators.series import Series, overall
+from roadbook.operators.scans import overall
+from roadbook.operators.series import Series
 from roadbook.sources.tables import read_table
 from roadbook.workspace import materialize
 

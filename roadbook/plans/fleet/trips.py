@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from roadbook.functions.geodesy import HERE, distance_m, position_in
 from roadbook.functions.places import has_fix, map_cell
 from roadbook.functions.times import MINUTE, micros, micros_between, seconds_between
-from roadbook.functions.values import known_speed, present
+from roadbook.functions.values import has_known_speed, known_speed, present
 from roadbook.jobs import job
 from roadbook.operators.dedupe import each_record_once
-from roadbook.operators.series import Series, previous, running_count
+from roadbook.operators.scans import next_row
+from roadbook.operators.series import Series
 from roadbook.operators.sessions import merge_spans
 from roadbook.sources.tables import read_table
 
@@ -25,20 +26,22 @@ def _usable(fixes: DataFrame) -> DataFrame:
 def summarise_trips(fixes: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) -> DataFrame:
     """One row per trip, numbered from 1 per device, with its span, distance and mean speed."""
     records = each_record_once(_usable(fixes), "device_id", "event_time", *HERE, "speed")
-    rides_on = (micros_between("before.event_time", "event_time") <= micros(longest_pause)).eqNullSafe(True)
-    return (
-        Series.of(records, ["device_id"], ["event_time", "id"], costly=True)
-        .scan(before=previous(F.struct("event_time", *HERE)))
-        .scan(trip_no=running_count(~rides_on))
-        .rows.groupBy("device_id", "trip_no")
-        .agg(
-            F.min("event_time").alias("start_time"),
-            F.max("event_time").alias("end_time"),
-            F.count("*").alias("n_fixes"),
-            F.sum(F.when(rides_on, distance_m(position_in("before"), HERE) / 1000).otherwise(0.0)).alias("distance_km"),
-            F.avg(known_speed()).alias("mean_speed"),
+    rides_on = micros_between("event_time", "after.event_time") <= micros(longest_pause)
+    trips = (
+        Series.of(records, ["device_id"], ["event_time", "id"])
+        .scan(after=next_row("event_time", *HERE))
+        .runs(
+            ends=~rides_on,
+            start_time=(F.min, "event_time"),
+            end_time=(F.max, "event_time"),
+            n_fixes=(F.sum, F.lit(1)),
+            distance_km=(F.sum, F.when(rides_on, distance_m(HERE, position_in("after")) / 1000).otherwise(0.0)),
+            speed_sum=(F.sum, known_speed()),
+            n_speeds=(F.sum, has_known_speed().cast("int")),
         )
     )
+    averaged = trips.withColumn("mean_speed", F.try_divide("speed_sum", "n_speeds")).drop("speed_sum", "n_speeds")
+    return averaged.withColumnRenamed("run_no", "trip_no")
 
 
 def count_flows(fixes: DataFrame, cells_per_degree: int = 100, longest_pause: timedelta = LONGEST_PAUSE) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from roadbook.functions.values import known_speed, or_unknown, present
 from roadbook.jobs import job
 from roadbook.operators.dedupe import each_record_once
-from roadbook.operators.series import Series, next_row, previous, running_count
+from roadbook.operators.scans import next_row
+from roadbook.operators.series import Series
 from roadbook.sinks.tables import store
 from roadbook.sources.tables import read_table
 from roadbook.workspace import run_folder
@@ -19,30 +20,35 @@ def profile_history(vehicles: DataFrame) -> DataFrame:
     """One row for each run of a device's records with the same vehicle; ``valid_to`` is null for the current."""
     complete = vehicles.where(present("device_id", "event_time", *_PROFILE))
     records = each_record_once(complete, "device_id", "event_time", *_PROFILE)
-    versions = (
-        Series.of(records, ["device_id"], ["event_time", "id"], costly=True)
-        .scan(last_profile=previous(F.struct(*_PROFILE)), after=next_row("event_time"))
-        .scan(version_no=running_count(~F.col("last_profile").eqNullSafe(F.struct(*_PROFILE))))
-    )
-    return versions.rows.groupBy("device_id", "version_no", *_PROFILE).agg(
-        F.min("event_time").alias("valid_from"),
-        F.when(F.every(present("after")), F.max("after.event_time")).alias("valid_to"),
-        F.count("*").alias("n_records"),
+    profile = F.struct(*_PROFILE)
+    is_refitted_next = F.col("after.profile") != profile
+    return (
+        Series.of(records, ["device_id"], ["event_time", "id"])
+        .scan(after=next_row("event_time", profile.alias("profile")))
+        .runs(
+            ends=is_refitted_next,
+            alike=_PROFILE,
+            valid_from=(F.min, "event_time"),
+            valid_to=(F.max, F.when(is_refitted_next, F.col("after.event_time"))),
+            n_records=(F.sum, F.lit(1)),
+        )
+        .withColumnRenamed("run_no", "version_no")
     )
 
 
 def report_fleet(vehicles: DataFrame) -> DataFrame:
     """Records, devices and speeds by fuel type, make and model, ignoring case and outer spaces, with subtotals."""
-    # Adding up per device first leaves far fewer rows to be repeated for every level.
+    # Adding up per device first leaves far fewer rows to be tidied, and to be repeated for every level.
     per_device = (
         each_record_once(vehicles, *_LEVELS, "device_id", known_speed().alias("speed"))
-        .groupBy(*(or_unknown(F.lower(level)).alias(level) for level in _LEVELS), "device_id")
+        .groupBy(*_LEVELS, "device_id")
         .agg(
             F.count("*").alias("n"),
             F.count("speed").alias("n_speeds"),
             F.sum("speed").alias("speed_sum"),
             F.max("speed").alias("top_speed"),
         )
+        .withColumns({level: or_unknown(F.lower(level)) for level in _LEVELS})
     )
     # A weightless row makes the grand total appear even for an empty fleet.
     nobody = vehicles.sparkSession.range(0, 1, numPartitions=1).toDF("n")

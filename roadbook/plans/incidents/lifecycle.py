@@ -7,7 +7,8 @@ from roadbook.functions.times import seconds_between
 from roadbook.functions.values import present
 from roadbook.jobs import job
 from roadbook.operators.dedupe import each_record_once
-from roadbook.operators.series import Series, overall, running_sum
+from roadbook.operators.scans import overall, running_sum
+from roadbook.operators.series import Series
 from roadbook.operators.slicing import ready_to_sample
 from roadbook.sources.tables import read_table
 

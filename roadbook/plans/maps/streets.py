@@ -13,7 +13,8 @@ from roadbook.functions.places import map_cell
 from roadbook.functions.times import seconds_between
 from roadbook.jobs import job
 from roadbook.operators.proximity import CircleIndex
-from roadbook.operators.series import Series, previous, running_count
+from roadbook.operators.scans import previous_row, running_count
+from roadbook.operators.series import Series
 from roadbook.plans.tracks.manoeuvres import find_bends, waypoints
 from roadbook.sources.tables import read_table
 from roadbook.workspace import materialize
@@ -55,10 +56,11 @@ def _spread(cells: DataFrame, reach: int) -> DataFrame:
 
 def match_to_streets(points: DataFrame) -> DataFrame:
     """One row for each passage of a track along a street, with the junctions at the street's ends."""
-    track = waypoints(points).scan(piece_no=running_count(F.col("leg_m").isNull())).stored()
+    track = waypoints(points).stored()
     turns = find_bends(track).where(F.col("manoeuvre").isin("left_turn", "right_turn"))
     junctions = materialize(locate_junctions(turns).withColumn("radius_m", F.lit(JUNCTION_RADIUS_M)))
-    return _passages(_junction_passes(_probes(track.rows), junctions))
+    holes = track.rows.where(F.col("leg_m").isNull()).select("track_id", "point_no", "odometer_m")
+    return _passages(_junction_passes(_probes(track.rows), junctions), holes)
 
 
 def _probes(track: DataFrame) -> DataFrame:
@@ -70,36 +72,45 @@ def _probes(track: DataFrame) -> DataFrame:
         return (F.col(column) - whole_leg * F.col("probe") / n_probes).alias(column)
 
     probes = track.withColumn("probe", F.explode(F.sequence(F.lit(0), n_probes - 1)))
-    return probes.select("track_id", "piece_no", "point_no", "point_time", *map(stepped_back, ("odometer_m", *HERE)))
+    return probes.select("track_id", "point_no", "point_time", *map(stepped_back, ("odometer_m", *HERE)))
 
 
 def _junction_passes(probes: DataFrame, junctions: DataFrame) -> DataFrame:
     """The probes that lie at a junction where enough of the passing tracks turn."""
     probes, junctions = (rows.withColumn("place", place()) for rows in (probes, junctions))
-    near = CircleIndex(junctions).match(probes, ["track_id", "odometer_m"], unordered=probes).drop("place")
-    near = materialize(near.withColumn("junction_id", F.col("circle.junction_id")))
-    traffic = near.groupBy("junction_id", "circle.n_turns").agg(F.count_distinct("track_id").alias("n_tracks"))
+    matches = CircleIndex(junctions).match(probes, ["track_id", "odometer_m"], unordered=probes)
+    centre = position_in("circle")
+    near = materialize(
+        matches.select(
+            *probes.drop("place", *HERE).columns,
+            "circle.junction_id",
+            "circle.n_turns",
+            F.struct(*centre).alias("centre"),
+            flat_distance_m(centre, HERE).alias("off_centre_m"),
+        )
+    )
+    traffic = near.groupBy("junction_id", "n_turns").agg(F.count_distinct("track_id").alias("n_tracks"))
     spurious = traffic.where(F.col("n_turns") < _LEAST_TURNING_SHARE * F.col("n_tracks")).select("junction_id")
     return near.join(materialize(spurious), "junction_id", "left_anti")
 
 
-def _passages(passes: DataFrame) -> DataFrame:
+def _passages(passes: DataFrame, holes: DataFrame) -> DataFrame:
     """The ways from the last probe at one junction to the first at another, with no hole in between."""
-    probe = F.struct("junction_id", "piece_no", "point_no", "point_time", "odometer_m", "circle", *HERE)
+    # A hole is at no junction, so no passage begins or ends there.
+    stations = passes.unionByName(holes, allowMissingColumns=True)
     arrivals = (
-        Series.of(passes, ["track_id"], ["odometer_m", "point_no", "junction_id"])
-        .scan(start=previous(probe))
-        .where((F.col("start.junction_id") != F.col("junction_id")) & (F.col("start.piece_no") == F.col("piece_no")))
+        Series.of(stations, ["track_id"], ["odometer_m", "point_no", "junction_id"])
+        .scan(start=previous_row("junction_id", "point_no", "point_time", "odometer_m", "centre", "off_centre_m"))
+        .narrow_to(F.col("start.junction_id") != F.col("junction_id"))
         .scan(passage_no=running_count())
     )
-    within_junctions = flat_distance_m(position_in("start.circle"), position_in("start"))
-    within_junctions += flat_distance_m(HERE, position_in("circle"))
+    within_junctions = F.col("start.off_centre_m") + F.col("off_centre_m")
     return arrivals.rows.select(
         "track_id",
         "passage_no",
         F.array_join(F.sort_array(F.array("start.junction_id", "junction_id")), " ").alias("street_id"),
-        *(F.col(f"start.circle.{axis}").alias(f"from_{axis}") for axis in HERE),
-        *(F.col(f"circle.{axis}").alias(f"to_{axis}") for axis in HERE),
+        *(F.col(f"start.centre.{axis}").alias(f"from_{axis}") for axis in HERE),
+        *(F.col(f"centre.{axis}").alias(f"to_{axis}") for axis in HERE),
         F.col("start.point_no").alias("first_point_no"),
         F.col("point_no").alias("last_point_no"),
         F.col("start.point_time").alias("entered_at"),

@@ -8,7 +8,7 @@ from roadbook.functions.times import micros_between
 from roadbook.functions.values import present
 from roadbook.jobs import job
 from roadbook.operators.ranking import min_median_max
-from roadbook.operators.series import next_row, previous
+from roadbook.operators.scans import next_row, previous_row
 from roadbook.operators.shortest_paths import least_costs
 from roadbook.plans.tracks.motion import along_tracks
 from roadbook.sources.tables import read_table
@@ -23,8 +23,8 @@ def learn_links(points: DataFrame) -> DataFrame:
     located = points.where(present("point_time") & on_globe()).withColumns(map_cell(CELLS_PER_DEGREE))
     arrivals = (
         along_tracks(located, "point_time", *_CELL)
-        .scan(last_cell=previous(F.struct(*_CELL)))
-        .where(~F.col("last_cell").eqNullSafe(F.struct(*_CELL)))
+        .scan(last_cell=previous_row(*_CELL))
+        .narrow_to(~F.col("last_cell").eqNullSafe(F.struct(*_CELL)))
     )
     moves = arrivals.scan(after=next_row("point_time", *_CELL)).rows.select(
         *_CELL,

@@ -11,7 +11,8 @@ from roadbook.functions.values import has_plausible_speed, is_finite, present
 from roadbook.jobs import job
 from roadbook.operators.dedupe import each_record_once
 from roadbook.operators.least_squares import fit_least_squares
-from roadbook.operators.series import Series, next_row, previous, running_count, running_sum
+from roadbook.operators.scans import next_row, previous, running_count, running_sum
+from roadbook.operators.series import Series
 from roadbook.plans.models import DEFAULT_CUT
 from roadbook.plans.tracks.motion import STANDING_KMH
 from roadbook.plans.weather.conditions import with_recent_weather

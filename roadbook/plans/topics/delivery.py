@@ -9,7 +9,8 @@ from roadbook.functions.json_text import json_string
 from roadbook.functions.times import micros, micros_between, parse_iso, seconds_between
 from roadbook.functions.values import present
 from roadbook.jobs import job
-from roadbook.operators.series import Series, max_before, next_row
+from roadbook.operators.scans import max_before, next_row
+from roadbook.operators.series import Series
 from roadbook.records import ALLOWED_LATENESS, WEATHER
 from roadbook.sources.messages import with_members
 from roadbook.sources.tables import read_table

@@ -8,7 +8,8 @@ from roadbook.functions.places import on_globe
 from roadbook.functions.times import seconds_between
 from roadbook.functions.values import KMH_PER_MS, has_plausible_speed, present
 from roadbook.jobs import job
-from roadbook.operators.series import Series, next_row, previous, running_count, running_sum
+from roadbook.operators.scans import next_row, previous_row, running_sum
+from roadbook.operators.series import Series
 from roadbook.plans.tracks.motion import HARSH_MS2, IMPOSSIBLE_KMH, STANDING_KMH, along_tracks, speed_changes
 from roadbook.sources.tables import read_table
 
@@ -35,29 +36,29 @@ def waypoints(points: DataFrame) -> Series:
     and ``bend_deg``, its change of heading to the right. The last two are null at a hole in the recording.
     """
     located = points.where(present("point_time") & on_globe())
+    step, odometer = F.col("step_m"), F.col("odometer_m")
     seconds = F.greatest(F.abs(seconds_between("earlier.point_time", "point_time")), F.lit(1.0))
-    jumps = flat_distance_m(position_in("earlier"), HERE) / seconds * KMH_PER_MS > IMPOSSIBLE_KMH
-    moving = (
-        along_tracks(located, "point_time", F.when(has_plausible_speed(), F.col("speed")).alias("speed"), *HERE)
-        .scan(earlier=previous(F.struct("point_time", *HERE)))
-        .where(~((F.col("speed") < STANDING_KMH) | jumps).eqNullSafe(True))
-        .scan(last_moving=previous(F.struct(*HERE)))
-    )
-
-    step = F.coalesce(flat_distance_m(position_in("last_moving"), HERE), F.lit(WAYPOINT_SPACING_M))
-    odometer = F.col("odometer_m")
+    is_noise = (F.col("speed") < STANDING_KMH) | (step / seconds * KMH_PER_MS > IMPOSSIBLE_KMH)
     thinned = (
-        moving.with_columns(step_m=step)
-        .scan(odometer_m=running_sum("step_m"))
-        .where(F.floor(odometer / WAYPOINT_SPACING_M) > F.floor((odometer - F.col("step_m")) / WAYPOINT_SPACING_M))
+        along_tracks(located, "point_time", F.when(has_plausible_speed(), F.col("speed")).alias("speed"), *HERE)
+        .scan(earlier=previous_row("point_time", *HERE))
+        .with_columns(step_m=F.coalesce(flat_distance_m(position_in("earlier"), HERE), F.lit(WAYPOINT_SPACING_M)))
+        .where(~is_noise.eqNullSafe(True))
+        .scan(odometer_m=running_sum(step))
+        .where(F.floor(odometer / WAYPOINT_SPACING_M) > F.floor((odometer - step) / WAYPOINT_SPACING_M))
     )
 
     point = ("point_no", "point_time", "speed", "odometer_m", *HERE)
-    leg_in, leg_out = odometer - F.col("before.odometer_m"), F.col("after.odometer_m") - odometer
-    bend = heading_deg(HERE, position_in("after")) - heading_deg(position_in("before"), HERE)
-    return thinned.scan(before=previous(F.struct(*point)), after=next_row(*point)).with_columns(
-        leg_m=F.when(leg_in <= LONGEST_LEG_M, leg_in),
-        bend_deg=F.when(F.greatest(leg_in, leg_out) <= LONGEST_LEG_M, F.pmod(bend + 180, F.lit(360)) - 180),
+    way_in, way_out = (position_in("before"), HERE), (HERE, position_in("after"))
+    leg_in, leg_out = flat_distance_m(*way_in), flat_distance_m(*way_out)
+    bend = F.pmod(heading_deg(*way_out) - heading_deg(*way_in) + 180, F.lit(360)) - 180
+    return (
+        thinned.select(*point)
+        .scan(before=previous_row(*point), after=next_row(*point))
+        .with_columns(
+            leg_m=F.when(leg_in <= LONGEST_LEG_M, leg_in),
+            bend_deg=F.when(F.greatest(leg_in, leg_out) <= LONGEST_LEG_M, bend),
+        )
     )
 
 
@@ -65,19 +66,18 @@ def find_bends(track: Series) -> DataFrame:
     """The turns, U-turns, loops and slaloms along `waypoints`, each placed at its sharpest point."""
     bend = F.col("bend_deg")
     # One straight waypoint may lie between two bends of a manoeuvre, as between the swings of a slalom.
-    goes_on = (F.col("last_bend.after.point_no") >= F.col("before.point_no")).eqNullSafe(True)
+    goes_on = (F.col("after.point_no") >= F.col("next_bend.before.point_no")).eqNullSafe(True)
     curves = (
-        track.where(F.abs(bend) >= _BEND_DEG)
-        .scan(last_bend=previous(F.struct("after", "bend_deg")))
-        .scan(run=running_count(~goes_on))
-        .rows.groupBy("track_id", "run")
-        .agg(
-            F.min("before").alias("entry"),
-            F.max("after").alias("exit"),
-            F.max_by(F.struct(*HERE), F.abs(bend)).alias("place"),
-            F.sum(bend).alias("turn_deg"),
-            F.sum(F.abs(bend)).alias("steered_deg"),
-            F.count_if(goes_on & (bend * F.col("last_bend.bend_deg") < 0)).alias("n_reversals"),
+        track.narrow_to(F.abs(bend) >= _BEND_DEG)
+        .scan(next_bend=next_row("before", "bend_deg"))
+        .runs(
+            ends=~goes_on,
+            entry=(F.min, "before"),
+            exit=(F.max, "after"),
+            place=(F.max, F.struct(F.abs(bend), *HERE)),
+            turn_deg=(F.sum, bend),
+            steered_deg=(F.sum, F.abs(bend)),
+            n_reversals=(F.sum, (goes_on & (bend * F.col("next_bend.bend_deg") < 0)).cast("int")),
         )
     )
     turned, reversals = F.abs("turn_deg"), F.col("n_reversals")
@@ -95,16 +95,11 @@ def find_bends(track: Series) -> DataFrame:
 def find_emergency_stops(points: DataFrame) -> DataFrame:
     """Unbroken braking from riding speed to a halt that is harsh on average, placed where it ends."""
     brakes = (F.col("acceleration") <= -_BRAKING_MS2).eqNullSafe(True)
-    brakings = (
-        speed_changes(points, longest_step_s=5)
-        .scan(run=running_count(~brakes))
-        .rows.where(brakes)
-        .groupBy("track_id", "run")
-        .agg(
-            F.min("before").alias("entry"),
-            F.max(F.struct("point_no", "point_time", "speed")).alias("exit"),
-            F.max_by(F.struct(*HERE), "point_no").alias("place"),
-        )
+    brakings = speed_changes(points, longest_step_s=5, keep=HERE).runs(
+        ends=~brakes,
+        among=brakes,
+        entry=(F.min, "before"),
+        exit=(F.max, F.struct("point_no", "point_time", "speed", *HERE)),
     )
     lost_ms = (F.col("entry.speed") - F.col("exit.speed")) / KMH_PER_MS
     stops = brakings.where(
@@ -112,7 +107,8 @@ def find_emergency_stops(points: DataFrame) -> DataFrame:
         & (F.col("exit.speed") < _STOPPED_KMH)
         & (lost_ms >= HARSH_MS2 * seconds_between("entry.point_time", "exit.point_time"))
     )
-    return _as_manoeuvres(stops.withColumns({"manoeuvre": F.lit("emergency_stop"), "turn_deg": F.lit(0.0)}))
+    named = {"manoeuvre": F.lit("emergency_stop"), "turn_deg": F.lit(0.0), "place": F.col("exit")}
+    return _as_manoeuvres(stops.withColumns(named))
 
 
 def _as_manoeuvres(runs: DataFrame) -> DataFrame:
@@ -126,7 +122,7 @@ def _as_manoeuvres(runs: DataFrame) -> DataFrame:
         "turn_deg",
         F.col("entry.speed").alias("entry_speed"),
         F.col("exit.speed").alias("exit_speed"),
-        "place.*",
+        *position_in("place"),
     )
 
 

@@ -1,21 +1,17 @@
 """Gaps, totals, spikes, stops and harsh riding, all read off a track's points in recorded order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbook.functions.geodesy import HERE, distance_m, position_in
 from roadbook.functions.places import on_globe
 from roadbook.functions.times import seconds_between
-from roadbook.functions.values import (
-    KMH_PER_MS,
-    finite,
-    has_known_speed,
-    has_plausible_speed,
-    known_speed,
-    present,
-)
+from roadbook.functions.values import KMH_PER_MS, finite, has_known_speed, has_plausible_speed, known_speed, present
 from roadbook.jobs import job
-from roadbook.operators.series import Series, next_row, previous, running_count, running_sum
+from roadbook.operators.scans import next_row, previous, previous_row, running_sum
+from roadbook.operators.series import Series
 from roadbook.sources.tables import read_table
 
 LONGEST_REPLAY_PAUSE_S = 2.0
@@ -73,11 +69,12 @@ def find_position_jumps(points: DataFrame, impossible_kmh: float = IMPOSSIBLE_KM
     speed = F.when(seconds > 0, distance_m(position_in("before"), HERE) / seconds * KMH_PER_MS)
     return (
         along_tracks(located, "point_time", *HERE)
-        .scan(before=previous(F.struct("point_time", *HERE)))
+        .scan(before=previous_row("point_no", "point_time", *HERE))
         .with_columns(speed_in=speed)
-        .scan(after=next_row("speed_in"))
-        .rows.select("track_id", "point_no", "speed_in", F.col("after.speed_in").alias("speed_out"))
-        .where((F.col("speed_in") > impossible_kmh) & (F.col("speed_out") > impossible_kmh))
+        .narrow_to(F.col("speed_in") > impossible_kmh)
+        .scan(after=next_row("before", "speed_in"))
+        .rows.where(F.col("after.before.point_no") == F.col("point_no"))
+        .select("track_id", "point_no", "speed_in", F.col("after.speed_in").alias("speed_out"))
     )
 
 
@@ -85,26 +82,25 @@ def find_stops(points: DataFrame, standing_kmh: float = STANDING_KMH, shortest_s
     """The runs of points below walking pace that last long enough to be a stop."""
     readable = points.where(present("point_time") & has_known_speed())
     is_moving = F.col("speed") >= standing_kmh
-    # The number of moving points so far stays the same throughout one stop, and so names it.
-    standing = along_tracks(readable, "point_time", "speed", *HERE).scan(run=running_count(is_moving))
-    started_at = F.min_by("point_time", "point_no")
-    return (
-        standing.rows.where(~is_moving)
-        .groupBy("track_id", "run")
-        .agg(
-            F.min("point_no").alias("first_point_no"),
-            F.max("point_no").alias("last_point_no"),
-            F.count("*").alias("n_points"),
-            started_at.alias("started_at"),
-            seconds_between(started_at, F.max_by("point_time", "point_no")).alias("duration_s"),
-            *(F.min_by(axis, "point_no").alias(axis) for axis in HERE),
-        )
-        .where(F.col("duration_s") >= shortest_s)
-        .drop("run")
+    standstills = along_tracks(readable, "point_time", "speed", *HERE).runs(
+        ends=is_moving,
+        among=~is_moving,
+        first=(F.min, F.struct("point_no", "point_time", *HERE)),
+        last=(F.max, F.struct("point_no", "point_time")),
+        n_points=(F.sum, F.lit(1)),
     )
-
-
-def speed_changes(points: DataFrame, longest_step_s: float) -> Series:
+    return standstills.select(
+        "track_id",
+        F.col("first.point_no").alias("first_point_no"),
+        F.col("last.point_no").alias("last_point_no"),
+        "n_points",
+        F.col("first.point_time").alias("started_at"),
+        seconds_between("first.point_time", "last.point_time").alias("duration_s"),
+        *position_in("first"),
+    ).where(F.col("duration_s") >= shortest_s)
+
+
+def speed_changes(points: DataFrame, longest_step_s: float, keep: Sequence[str] = ()) -> Series:
     """The points with a plausible speed, each with the one ``before`` and the ``acceleration`` since then.
 
     Acceleration is in m/s², and null where time stood still, stepped back or jumped too far to tell.
@@ -113,8 +109,8 @@ def speed_changes(points: DataFrame, longest_step_s: float) -> Series:
     seconds = seconds_between("before.point_time", "point_time")
     change = (F.col("speed") - F.col("before.speed")) / KMH_PER_MS
     return (
-        along_tracks(readable, "point_time", "speed", *HERE)
-        .scan(before=previous(F.struct("point_no", "point_time", "speed")))
+        along_tracks(readable, "point_time", "speed", *keep)
+        .scan(before=previous_row("point_no", "point_time", "speed"))
         .with_columns(acceleration=F.when((seconds > 0) & (seconds <= longest_step_s), change / seconds))
     )
 
@@ -123,22 +119,23 @@ def find_harsh_manoeuvres(points: DataFrame, harsh_ms2: float = HARSH_MS2) -> Da
     """The runs of consecutive steps of harsh acceleration, and those of harsh braking."""
     acceleration = F.col("acceleration")
     kind = F.when(acceleration >= harsh_ms2, "acceleration").when(acceleration <= -harsh_ms2, "braking")
-    # The number of steps of any other kind so far stays the same throughout one run, and so names it.
-    steps = speed_changes(points, longest_step_s=5).with_columns(kind=kind).scan(
-        not_accelerating=running_count(~F.col("kind").eqNullSafe("acceleration")),
-        not_braking=running_count(~F.col("kind").eqNullSafe("braking")),
-    )
-    run = F.when(F.col("kind") == "braking", F.col("not_braking")).otherwise(F.col("not_accelerating"))
-    return (
-        steps.rows.where(present("kind"))
-        .groupBy("track_id", "kind", run.alias("run"))
-        .agg(
-            F.min("before.point_no").alias("first_point_no"),
-            F.max("point_no").alias("last_point_no"),
-            F.min_by("before.point_time", "point_no").alias("started_at"),
-            F.max(F.abs(acceleration)).alias("peak_ms2"),
+    goes_on = (F.col("after.kind") == F.col("kind")) & (F.col("after.before.point_no") == F.col("point_no"))
+    manoeuvres = (
+        speed_changes(points, longest_step_s=5)
+        .with_columns(kind=kind)
+        .narrow_to(present("kind"))
+        .scan(after=next_row("kind", "before"))
+        .runs(
+            ends=~goes_on,
+            alike=["kind"],
+            entry=(F.min, "before"),
+            last_point_no=(F.max, "point_no"),
+            peak_ms2=(F.max, F.abs(acceleration)),
         )
-        .select("track_id", "first_point_no", "last_point_no", "kind", "started_at", "peak_ms2")
+    )
+    first_point_no, started_at = F.col("entry.point_no"), F.col("entry.point_time")
+    return manoeuvres.withColumns({"first_point_no": first_point_no, "started_at": started_at}).select(
+        "track_id", "first_point_no", "last_point_no", "kind", "started_at", "peak_ms2"
     )
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from roadbook.functions.places import map_cell, on_globe
 from roadbook.functions.values import present
 from roadbook.jobs import job
-from roadbook.operators.series import Series, previous
+from roadbook.operators.scans import previous_row
+from roadbook.operators.series import Series
 from roadbook.sources.tables import read_table
 from roadbook.workspace import materialize
 
@@ -65,9 +66,10 @@ def _neighbours_in_forest(cells: DataFrame, fewest_cells: int, n_trees: int) ->
         "n_cells",
     )
     track = F.struct("track_id", "n_cells")
-    forest = Series.of(leaves, ["tree", "root"], ["path", "leaf", "track_id"]).scan(neighbour=previous(track))
     return (
-        forest.rows.where(present("neighbour"))
+        Series.of(leaves, ["tree", "root"], ["path", "leaf", "track_id"])
+        .scan(neighbour=previous_row("track_id", "n_cells"))
+        .rows.where(present("neighbour"))
         .select(F.least(track, "neighbour").alias("first"), F.greatest(track, "neighbour").alias("second"))
         .select("first.*", "second.*")
         .toDF("track_id", "n_cells", "other_id", "other_n_cells")

@@ -11,7 +11,8 @@ from roadbook.functions.times import MINUTE, SECOND, micros
 from roadbook.functions.values import floor_div, present
 from roadbook.jobs import job
 from roadbook.operators.kalman import KalmanFilter
-from roadbook.operators.series import Series, next_row, previous
+from roadbook.operators.scans import next_row, previous_row
+from roadbook.operators.series import Series
 from roadbook.operators.simplify import simplify
 from roadbook.sources.tables import read_table
 
@@ -21,8 +22,8 @@ def in_time_order(points: DataFrame) -> Series:
     located = points.where(present("point_time") & on_globe()).select("track_id", "point_no", "point_time", *HERE)
     return (
         Series.of(located, ["track_id"], ["point_time", "point_no"])
-        .scan(last_time=previous("point_time"))
-        .where(~F.col("last_time").eqNullSafe(F.col("point_time")))
+        .scan(before=previous_row("point_time"))
+        .where(~F.col("before.point_time").eqNullSafe(F.col("point_time")))
     )
 
 

@@ -8,7 +8,8 @@ from roadbook.functions.places import map_cell, on_globe
 from roadbook.functions.times import seconds_between
 from roadbook.functions.values import KMH_PER_MS, has_plausible_speed, is_finite, present
 from roadbook.jobs import job
-from roadbook.operators.series import Series, overall, previous
+from roadbook.operators.scans import overall, previous_row
+from roadbook.operators.series import Series
 from roadbook.plans.tracks.motion import HARSH_MS2, IMPOSSIBLE_KMH, STANDING_KMH, along_tracks
 from roadbook.sources.tables import read_table
 from roadbook.workspace import materialize
@@ -56,7 +57,7 @@ def _against_itself(points: DataFrame) -> DataFrame:
     """The signs that show in a track's own steps."""
     speed = F.when(has_plausible_speed(), F.col("speed")).alias("speed")
     steps = along_tracks(points, "device_id", "point_time", *HERE, "elevation", speed)
-    steps = steps.scan(before=previous(F.struct("point_time", "speed", *HERE))).rows
+    steps = steps.scan(before=previous_row("point_time", "speed", *HERE)).rows
 
     seconds = seconds_between("before.point_time", "point_time")
     jumps = flat_distance_m(position_in("before"), HERE) * KMH_PER_MS > IMPOSSIBLE_KMH * seconds

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from roadbook.functions.values import present
 from roadbook.jobs import job
-from roadbook.operators.series import Series, overall
+from roadbook.operators.scans import overall
+from roadbook.operators.series import Series
 from roadbook.operators.slicing import ready_to_sample
 from roadbook.sinks.tables import store
 from roadbook.sources.gpx import RECORDER_NAMESPACE, count_track_points, parse_tracks

@@ -11,7 +11,8 @@ from roadbook.functions.values import floor_div, present
 from roadbook.jobs import job
 from roadbook.operators.asof import asof_join
 from roadbook.operators.dedupe import each_record_once
-from roadbook.operators.series import Series, next_row
+from roadbook.operators.scans import next_row
+from roadbook.operators.series import Series
 from roadbook.operators.slicing import ready_to_sample
 from roadbook.plans.incidents.lifecycle import first_reports, is_incident_report
 from roadbook.sources.tables import read_table
@@ -76,7 +77,7 @@ def measure_exposure(weather: DataFrame, lifetime: timedelta = READING_LIFETIME)
         .groupBy(*_TICK)
         .agg(F.max("air_quality_index").alias("air_quality_index"))
     )
-    spans = Series.of(readings, ["device_id"], ["event_time"], costly=True).scan(after=next_row("event_time"))
+    spans = Series.of(readings, ["device_id"], ["event_time"]).scan(after=next_row("event_time"))
     start = F.unix_micros("event_time")
     end = F.least(F.unix_micros("after.event_time"), start + micros(lifetime))
     days = F.sequence(floor_div(start, micros(DAY)), floor_div(end - 1, micros(DAY)))

@@ -8,7 +8,8 @@ from roadbook.functions.places import on_globe
 from roadbook.functions.values import is_finite
 from roadbook.jobs import job
 from roadbook.operators.proximity import CircleIndex
-from roadbook.operators.series import Series, held, next_row, previous, running_count
+from roadbook.operators.scans import held, next_row, previous, running_count
+from roadbook.operators.series import Series
 from roadbook.operators.slicing import ready_to_sample
 from roadbook.plans.tracks.motion import along_tracks
 from roadbook.sources.tables import read_table

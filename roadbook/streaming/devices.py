@@ -11,7 +11,8 @@ from roadbook.functions.times import MINUTE, micros, shifted, slot
 from roadbook.functions.values import present
 from roadbook.jobs import job
 from roadbook.operators.dedupe import latest_per_key
-from roadbook.operators.series import Series, next_row, overall, previous
+from roadbook.operators.scans import next_row, overall, previous
+from roadbook.operators.series import Series
 from roadbook.sinks.tables import VersionedTable
 from roadbook.sources.tables import stream_table
 from roadbook.streaming.runtime import LiveTable, for_each_batch, merge_into_table

@@ -100,7 +100,7 @@ def test_vehicle_messages_nest_the_location_and_spell_out_the_time(spark, sample
 
 def test_kafka_is_read_from_the_start_into_the_log_layout(spark):
     options = KafkaBroker("broker.invalid:9092").read_options(["a", "b"])
-    assert [options[name] for name in ("subscribe", "startingOffsets", "failOnDataLoss")] == ["a,b", "earliest", "false"]
+    assert options.items() >= {"subscribe": "a,b", "startingOffsets": "earliest", "failOnDataLoss": "false"}.items()
     source = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     assert from_kafka_layout(make_table(spark, source, [])).dtypes == make_table(spark, "topic_messages", []).dtypes
 

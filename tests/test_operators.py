@@ -3,6 +3,7 @@
 import random
 import statistics
 from datetime import timedelta
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roadbook.functions.geodesy import place
-from roadbook.operators import series
+from roadbook.operators import scans
 from roadbook.operators.asof import asof_join, trailing_summary
 from roadbook.operators.components import connected_components
 from roadbook.operators.least_squares import fit_least_squares
@@ -37,13 +38,13 @@ def test_scans_equal_plain_windows(spark, both_ways):
     data = [{"key": chance.choice(keys), "n": n, "v": chance.choice([None] * 9 + [n % 17])} for n in range(200)]
     rows = make_table(spark, "key string, n int, v int", [*data, {"key": "single", "n": 0, "v": 1}])
     scanned = Series.of(rows, ["key"], ["n"]).scan(
-        a=series.previous("v"),
-        b=series.held("v"),
-        c=series.next_row("v"),
-        d=series.max_before("v"),
-        e=series.running_max("v"),
-        f=series.running_count(F.col("v") > 3),
-        g=series.overall(F.sum, "v"),
+        a=scans.previous("v"),
+        b=scans.held("v"),
+        c=scans.next_row("v"),
+        d=scans.max_before("v"),
+        e=scans.running_max("v"),
+        f=scans.running_count(F.col("v") > 3),
+        g=scans.overall(F.sum, "v"),
     )
     window = Window.partitionBy("key").orderBy("n")
     before = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -60,6 +61,43 @@ def test_scans_equal_plain_windows(spark, both_ways):
     assert_same_rows(scanned.rows, expected)
 
 
+@pytest.mark.parametrize(("scan", "offset"), [(scans.previous_row, -1), (scans.next_row, 1)])
+@pytest.mark.parametrize("kept", ["true", "n % 50 < 3"])
+def test_neighbours_are_seen_across_cuts_and_emptied_slices(spark, both_ways, scan, offset, kept):
+    chance = random.Random(8)
+    data = [{"key": chance.choice(["hot"] * 5 + [None] * 3 + ["a"]), "n": n} for n in [None, *range(200)]]
+    rows = make_table(spark, "key string, n int", data)
+    ordered = Series.of(rows, ["key"], ["n"])
+    scanned = (ordered if kept == "true" else ordered.where(F.expr(kept))).scan(neighbour=scan("n"))
+    expected = F.lead(F.struct("n"), offset).over(Window.partitionBy("key").orderBy("n"))
+    assert_same_rows(scanned.rows, rows.where(kept).select("*", expected))
+
+
+@pytest.mark.parametrize("least", [0, 7])
+def test_runs_are_numbered_and_added_up_across_cuts(spark, both_ways, least):
+    chance = random.Random(9)
+    data = [{"key": skewed_key(chance), "n": n, "v": chance.randrange(10) if n % 100 < 50 else 1} for n in range(300)]
+    expected = []
+    for key, rows in grouped(data, "key", "n").items():
+        numbers = accumulate((row["v"] == 0 for row in rows), initial=1)
+        counted = [{**row, "run_no": number} for row, number in zip(rows, numbers) if row["v"] >= least]
+        for number, run in grouped(counted, "run_no", "n").items():
+            expected.append((key, number, run[0]["n"], sum(row["v"] for row in run)))
+
+    ordered = Series.of(make_table(spark, "key string, n int, v int", data), ["key"], ["n"])
+    among = F.col("v") >= least if least else None
+    assert_same_rows(ordered.runs(F.col("v") == 0, among, first=(F.min, "n"), total=(F.sum, "v")), expected)
+
+
+def test_the_sample_stays_bounded_however_many_rows_there_are(spark, small_key_rows, monkeypatch):
+    small_key_rows(100)
+    monkeypatch.setattr("roadbook.operators.slicing._MAX_SAMPLES", 400)
+    rows = spark.range(20_000).withColumn("key", F.lit(0))
+    ordered = Series.of(rows, ["key"], ["id"])
+    assert 20 < ordered.slices.count() <= 100
+    assert ordered.scan(place=scans.running_count()).rows.where("place = id + 1").count() == 20_000
+
+
 def test_only_an_oversized_key_is_cut_even_if_its_rows_share_one_time(spark):
     rows = spark.range(3_000_000).withColumns({"key": F.least(F.col("id") % 3000, F.lit(2000)), "t": F.lit(0)})
     assert not Series.of(rows.where("key < 2000"), ["key"], ["t", "id"]).is_sliced
@@ -195,7 +233,7 @@ def test_near_pairs_are_found_at_the_pole_and_across_the_date_line(spark, both_w
         for position in ring(centre, metres)
     ]
     nearness, others = Nearness(100.0, MINUTE), placed_table(spark, schema, others)
-    pairs = nearness.pairs(placed_table(spark, schema, rows), others, "party", nearness.crowds(others))
+    pairs = nearness.pairs(placed_table(spark, schema, rows), others, "party", nearness.crowds(others, "party"))
     assert_same_rows(pairs.select("other.party", "distance_m"), [("near", 99.99)] * 27)
 
 

@@ -52,7 +52,8 @@ def test_upserts_are_folded_into_snapshots(spark, tmp_path):
 def test_compaction_replaces_only_its_dates_and_can_read_its_own_output(spark, tmp_path):
     def fixes(speed):
         times = {"a": at(0), "b": at(86400), "c": None, None: at(0)}
-        return make_table(spark, GPS.name, [{"id": id_, "event_time": t, "speed": speed} for id_, t in times.items()] * 9)
+        rows = [{"id": id_, "event_time": time, "speed": speed} for id_, time in times.items()]
+        return make_table(spark, GPS.name, rows * 9)
 
     folder = str(tmp_path)
     compact_by_date(fixes(1.0), folder)

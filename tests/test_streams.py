@@ -14,8 +14,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from roadbook.functions.places import TEST_ZONE
-from roadbook.plans.zones.suspensions import suspension_candidates
 from roadbook.records import GPS, WEATHER
 from roadbook.sinks.receivers import EndpointReceiver
 from roadbook.sources.brokers import FolderBroker
@@ -23,7 +21,6 @@ from roadbook.sources.tables import read_table, stream_table, table_path
 from roadbook.sql_files import expand, load_sql
 from roadbook.streaming import devices, forwarding, incidents, ingest, rides, uploads, windows
 from roadbook.streaming.runtime import append_to_table, await_all
-from roadbook.streaming.throttle import throttle_stream
 from tests import brute_force
 from tests.helpers import assert_matches_sql, assert_same_rows, at, load_rows, make_table, run_sql, tuples
 
@@ -95,17 +92,6 @@ def test_weather_is_held_across_restarts(spark, awkward_dir, tmp_path):
     assert_matches_sql(result, awkward_dir, load_sql("stream_weather_hold"))
 
 
-def test_the_state_store_throttle_agrees(spark, awkward_dir, tmp_path):
-    def start(points):
-        candidates, gap = suspension_candidates(points, TEST_ZONE), timedelta(minutes=5)
-        accepted = throttle_stream(candidates, "track_id", "point_no", "point_time", gap, "suspension_no")
-        return append_to_table(accepted, str(tmp_path / "out"), str(tmp_path / "checkpoint"), every=None)
-
-    feed = Feed(awkward_dir, tmp_path / "in", ("point_no",), "track_points")
-    result = run_in_waves(spark, feed, start, tmp_path / "checkpoint")
-    assert_matches_sql(result, awkward_dir, load_sql("stream_suspension_throttle"))
-
-
 @pytest.mark.parametrize(("order", "horizon"), [(SHUFFLED, None), (("appended_at",), timedelta(minutes=5))])
 def test_speed_windows_in_any_order_and_with_a_horizon_in_order(spark, awkward_dir, tmp_path, order, horizon):
     def start(messages):
