@@ -47,6 +47,11 @@ def slot(time: Column | str, length: timedelta) -> Column:
     return floor_div(F.unix_micros(time), micros(length))
 
 
+def slot_start(time: Column | str, length: timedelta) -> Column:
+    """The instant at which the `slot` of ``time`` begins."""
+    return F.timestamp_micros(slot(time, length) * micros(length))
+
+
 def utc_date(time: Column | str) -> Column:
     """The date of an instant."""
     return F.date_from_unix_date(slot(time, DAY).cast("int"))

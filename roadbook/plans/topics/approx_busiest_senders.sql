@@ -1,13 +1,5 @@
-WITH $message_bodies,
-senders AS (
-    SELECT
-        topic,
-        [body ->> k FOR k IN if(topic = 'weather_data', ['id'], ['deviceId', 'deviceID'])
-            IF json_type(body, k) = 'VARCHAR'][1] AS device_id
-    FROM message_bodies
-)
+WITH $message_senders
 SELECT topic, device_id, count(*) AS est_messages, (sum(count(*)) OVER (PARTITION BY topic))::BIGINT AS topic_total
-FROM senders
-WHERE device_id IS NOT NULL
+FROM message_senders
 GROUP BY topic, device_id
 QUALIFY est_messages * 100 >= topic_total

@@ -1,24 +1,38 @@
-"""How messages arrive: lost offsets, late records and senders that flood a topic."""
+"""How messages arrive: their rate, lost offsets, late records and senders that flood a topic."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadbook.functions.json_text import json_string
-from roadbook.functions.times import micros, micros_between, parse_iso, seconds_between
+from roadbook.functions.times import HOUR, micros, micros_between, parse_iso, seconds_between, slot_start
 from roadbook.functions.values import present
 from roadbook.jobs import job
 from roadbook.operators.scans import max_before, next_row
 from roadbook.operators.series import Series
-from roadbook.records import ALLOWED_LATENESS, WEATHER
-from roadbook.sources.messages import with_members
+from roadbook.records import ALLOWED_LATENESS
+from roadbook.sources.messages import with_members, with_sender
 from roadbook.sources.tables import read_table
 from roadbook.workspace import materialize
 
 _PARTITION = ["topic", "partition_no"]
 
 
+def measure_throughput(messages: DataFrame) -> DataFrame:
+    """Messages and bytes per topic and hour of arrival, and the share of them that the busiest partition took."""
+    return (
+        messages.groupBy(*_PARTITION, slot_start("appended_at", HOUR).alias("hour_start"))
+        .agg(F.count("*").alias("n"), F.sum(F.octet_length("msg_value")).alias("size"))
+        .groupBy("topic", "hour_start")
+        .agg(
+            F.sum("n").alias("n_messages"),
+            F.zeroifnull(F.sum("size")).alias("n_bytes"),
+            F.count("*").alias("n_partitions"),
+            (F.max("n") / F.sum("n")).alias("busiest_share"),
+        )
+    )
+
+
 def find_offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets missing between neighbouring messages of a partition."""
     log = Series.of(messages.select(*_PARTITION, "offset_no", "appended_at"), _PARTITION, ["offset_no"])
@@ -55,15 +69,18 @@ def find_busiest_senders(messages: DataFrame, least_percent: float = 1.0) -> Dat
     The counts are exact. Map-side aggregation already shrinks a flooding sender to one row per task, so a
     sketch would save little.
     """
-    parsed, member = with_members(messages, dict.fromkeys(("id", "deviceId", "deviceID"), "variant"))
-    device = F.coalesce(json_string(member["deviceId"]), json_string(member["deviceID"]))
-    sender = F.when(F.col("topic") == WEATHER.name, json_string(member["id"])).otherwise(device)
-    counts = parsed.groupBy("topic", sender.alias("device_id")).agg(F.count("*").alias("est_messages"))
+    counts = with_sender(messages).groupBy("topic", "device_id").agg(F.count("*").alias("est_messages"))
     counts = materialize(counts).where(present("device_id"))
     totals = counts.groupBy("topic").agg(F.sum("est_messages").alias("topic_total"))
     return counts.join(totals, "topic").where(F.col("est_messages") * 100 >= F.col("topic_total") * least_percent)
 
 
+@job
+def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's hourly load and how evenly its partitions share it, to size the broker and the ingest."""
+    return measure_throughput(read_table(spark, data_dir, "topic_messages"))
+
+
 @job
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges lost from each topic partition, which the ingest passes over without a word."""

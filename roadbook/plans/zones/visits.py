@@ -1,14 +1,15 @@
-"""Every visit of any track to any zone."""
+"""Every visit of any track to any zone, and how busy that makes the zones."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbook.functions.geodesy import HERE, place
 from roadbook.functions.places import on_globe
+from roadbook.functions.times import seconds_between, utc_date
 from roadbook.functions.values import is_finite
 from roadbook.jobs import job
 from roadbook.operators.proximity import CircleIndex
-from roadbook.operators.scans import held, next_row, previous, running_count
+from roadbook.operators.scans import held, next_row, previous, running_count, running_sum
 from roadbook.operators.series import Series
 from roadbook.operators.slicing import ready_to_sample
 from roadbook.plans.tracks.motion import along_tracks
@@ -55,7 +56,36 @@ def find_visits(points: DataFrame, fences: DataFrame) -> DataFrame:
     )
 
 
+def measure_occupancy(visits: DataFrame) -> DataFrame:
+    """Per zone and date of entry: visits, their total length, and the most riders inside as one of them entered.
+
+    Visits that lack a time at either end, or whose clock stepped back, are left out.
+    """
+    stays = ready_to_sample(visits.where(F.col("entered_at") <= F.col("left_at")))
+    leaves = F.col("leaves")
+    passings = stays.withColumn("leaves", F.explode(F.lit([False, True]))).withColumn(
+        "passed_at", F.when(leaves, F.col("left_at")).otherwise(F.col("entered_at"))
+    )
+    return (
+        Series.of(passings, ["fence_id"], ["passed_at", "leaves", "track_id", "first_point_no"])
+        .scan(n_inside=running_sum(F.when(leaves, -1).otherwise(1)))
+        .rows.where(~leaves)
+        .groupBy("fence_id", utc_date("entered_at").alias("visit_date"))
+        .agg(
+            F.count("*").alias("n_visits"),
+            F.sum(seconds_between("entered_at", "left_at")).alias("stayed_s"),
+            F.max("n_inside").alias("peak_riders"),
+        )
+    )
+
+
 @job
 def geofence_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay of a track inside a zone, with its entry and exit."""
     return find_visits(read_table(spark, data_dir, "track_points"), read_table(spark, data_dir, "geofences"))
+
+
+@job
+def zone_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each zone is used day by day and how crowded it gets, to plan lessons and exams."""
+    return measure_occupancy(geofence_visits(spark, data_dir))

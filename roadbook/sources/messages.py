@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadbook.functions.json_text import json_string, with_json_object
 from roadbook.functions.times import parse_iso
-from roadbook.records import Field, Record
+from roadbook.records import WEATHER, Field, Record
 
 
 def with_body(messages: DataFrame, schema: str) -> DataFrame:
@@ -31,6 +31,15 @@ def with_record_id(messages: DataFrame) -> DataFrame:
     return with_body(messages, "struct<id: variant>").withColumn("id", json_string(F.col("body.id"))).drop("body")
 
 
+def with_sender(messages: DataFrame) -> DataFrame:
+    """Add the ``device_id`` and ``event_time`` that a message of any topic names, else null."""
+    types = {**dict.fromkeys(("id", "deviceId", "deviceID"), "variant"), "timestamp": "string"}
+    parsed, member = with_members(messages, types)
+    device = F.coalesce(json_string(member["deviceId"]), json_string(member["deviceID"]))
+    sender = F.when(F.col("topic") == WEATHER.name, json_string(member["id"])).otherwise(device)
+    return parsed.withColumns({"device_id": sender, "event_time": parse_iso(member["timestamp"])}).drop("body")
+
+
 def decode(messages: DataFrame, record: Record, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per message, after the message columns in ``keep``.
 
