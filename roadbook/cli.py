@@ -2,25 +2,30 @@
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadbook.functions.places import TEST_ZONE, Zone
 from roadbook.jobs import all_jobs
 from roadbook.plans.dashboard.push import BATCH_SIZE, push_table
+from roadbook.plans.storage.compaction import compact_by_date, read_compacted
 from roadbook.plans.storage.registration import describe_tables, register_tables
 from roadbook.plans.uploads.files import load_points
-from roadbook.plans.uploads.publish import publish_failure_records, publish_weather
+from roadbook.plans.uploads.publish import publish_failure_records, publish_positions, publish_weather
 from roadbook.plans.weather.hold import REFRESH_INTERVAL
 from roadbook.plans.zones.suspensions import SUSPENSION_INTERVAL
-from roadbook.records import FAILURES, RECORDS, TELEMETRY, WEATHER
+from roadbook.records import FAILURES, GPS, IDENTIFIED, RECORDS, TELEMETRY, VEHICLE, WEATHER
 from roadbook.session import build_session
-from roadbook.sinks.receivers import EndpointReceiver, FolderReceiver, http_post
+from roadbook.sinks.receivers import EndpointReceiver, FolderReceiver, Receiver, http_post
+from roadbook.sinks.tables import store
 from roadbook.sources.brokers import Broker, FolderBroker, KafkaBroker
 from roadbook.sources.gpx import GPX_1_1_NAMESPACE, RECORDER_NAMESPACE, count_track_points, read_gpx_folder
-from roadbook.sources.tables import read_table, table_path
+from roadbook.sources.tables import read_table, stream_table, table_path
+from roadbook.streaming.forwarding import push_new_records
 from roadbook.streaming.ingest import ingest_topics, summarise_tables
+from roadbook.streaming.live import LIVE_TABLES, Sources
+from roadbook.streaming.runtime import LiveTable, run_all
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
@@ -28,11 +33,7 @@ Command = Callable[[SparkSession, Arguments], DataFrame]
 
 def run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made job on a data folder."""
-    result = all_jobs()[args.job](spark, args.data)
-    if args.out is None:
-        return result
-    result.write.parquet(args.out)
-    return spark.read.parquet(args.out)
+    return _kept(all_jobs()[args.job](spark, args.data), args.out)
 
 
 def ingest(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -52,6 +53,12 @@ def count_points(spark: SparkSession, args: Arguments) -> DataFrame:
     return counts.select("file_name", "n_points", "error")
 
 
+def send_positions(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish a position fix for every point of a folder of track files."""
+    files = read_gpx_folder(spark, args.gpx, args.device)
+    return publish_positions(files, _broker(args), args.out, args.topic, args.vehicle_type)
+
+
 def send_weather(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish a weather message for every point of a folder of track files."""
     files, responses = read_gpx_folder(spark, args.gpx, args.device), read_table(spark, args.data, "api_responses")
@@ -73,11 +80,32 @@ def register(spark: SparkSession, args: Arguments) -> DataFrame:
 def push(spark: SparkSession, args: Arguments) -> DataFrame:
     """Deliver a table to the dashboard in JSON batches."""
     rows = spark.table(args.table) if args.table else spark.read.parquet(args.path)
-    if args.url:
-        receiver = EndpointReceiver(http_post(args.url), args.pause, connections=args.connections)
-    else:
-        receiver = FolderReceiver(args.folder)
-    return push_table(rows, receiver, args.log, args.batch_size).groupBy("delivered", "error").count()
+    return push_table(rows, _receiver(args), args.log, args.batch_size).groupBy("delivered", "error").count()
+
+
+def push_new(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Deliver the vehicle records that were stored since the last run."""
+    log = push_new_records(stream_table(spark, args.data, VEHICLE.name), _receiver(args), args.state)
+    run_all([log], args.every)
+    return log.read().groupBy("delivered", "error").count()
+
+
+def watch(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Bring a live table up to date, or keep it so."""
+    table = _live_table(spark, args)
+    run_all([table], args.every)
+    return table.read()
+
+
+def show(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read a live table as it is, also while another process keeps it."""
+    return _kept(_live_table(spark, args).read(), args.out)
+
+
+def compact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rewrite a stored table by date, in few files and without repeats."""
+    compact_by_date(read_table(spark, args.data, args.table), args.into, args.dates)
+    return read_compacted(spark, args.into, RECORDS[args.table]).groupBy("event_date").count().orderBy("event_date")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -93,19 +121,20 @@ def build_parser() -> argparse.ArgumentParser:
             add_shared(options)
         return options
 
-    options = add(run, _data_option)
-    options.add_argument("job", choices=all_jobs(), metavar="job")
-    options.add_argument("--out", help="a new folder for the result, as Parquet")
+    add(run, _data_option, _result_option).add_argument("job", choices=all_jobs(), metavar="job")
 
-    options = add(ingest, _data_option, _broker_options, _tables_option)
+    options = add(ingest, _data_option, _broker_options, _tables_option, _trigger_option)
     options.add_argument("--topic", nargs=2, action="append", default=[], metavar=("TABLE", "TOPIC"))
-    options.add_argument("--every", help="keep running with this trigger interval, such as '1 minute'")
 
     options = add(load_tracks, _track_options, _out_option)
     options.add_argument("--extension-namespace", default=RECORDER_NAMESPACE)
 
     add(count_points, _track_options).add_argument("--namespace", default=GPX_1_1_NAMESPACE)
 
+    options = add(send_positions, _track_options, _broker_options, _out_option)
+    options.add_argument("--topic", default=GPS.name)
+    options.add_argument("--vehicle-type", default="private")
+
     options = add(send_weather, _track_options, _data_option, _broker_options, _out_option)
     options.add_argument("--topic", default=WEATHER.name)
     options.add_argument("--minutes", type=_minutes, default=REFRESH_INTERVAL, help="between refreshes")
@@ -118,16 +147,21 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(register, _data_option, _tables_option).add_argument("--database", default="telemetry")
 
-    options = add(push)
-    source, target = (options.add_mutually_exclusive_group(required=True) for _ in range(2))
+    options = add(compact, _data_option)
+    options.add_argument("--table", choices=IDENTIFIED, default=GPS.name)
+    options.add_argument("--into", required=True, help="the compact table's folder, the same for every run")
+    options.add_argument("--dates", nargs="+", type=date.fromisoformat, help="rewrite only these dates")
+
+    options = add(push, _receiver_options)
+    source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--table", help="a table in the catalog")
     source.add_argument("--path", help="a Parquet folder")
-    target.add_argument("--url", help="the dashboard's push address")
-    target.add_argument("--folder", help="a folder that collects the batches")
     options.add_argument("--log", required=True, help="a new folder for the outcome of every batch")
     options.add_argument("--batch-size", type=int, default=BATCH_SIZE)
-    options.add_argument("--pause", type=float, default=1.0, help="seconds after each request")
-    options.add_argument("--connections", type=int, help="how many tasks may send at once")
+
+    add(push_new, _data_option, _receiver_options, _state_option, _trigger_option)
+    add(watch, _live_options, _trigger_option)
+    add(show, _live_options, _result_option)
     return parser
 
 
@@ -149,6 +183,33 @@ def _out_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--out", required=True, help="a new folder for the run's tables")
 
 
+def _result_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--out", help="a new folder for the result, as Parquet")
+
+
+def _state_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--state", required=True, help="the stream's own folder, the same for every run")
+
+
+def _trigger_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--every", help="keep running with this trigger interval, such as '1 minute'")
+
+
+def _live_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("name", choices=LIVE_TABLES)
+    _data_option(options)
+    _state_option(options)
+    _broker_options(options, required=False)
+
+
+def _receiver_options(options: argparse.ArgumentParser) -> None:
+    target = options.add_mutually_exclusive_group(required=True)
+    target.add_argument("--url", help="the dashboard's push address")
+    target.add_argument("--folder", help="a folder that collects the batches")
+    options.add_argument("--pause", type=float, default=1.0, help="seconds after each request")
+    options.add_argument("--connections", type=int, help="how many tasks may send at once")
+
+
 def _tables_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--tables", nargs="+", choices=RECORDS, default=[record.name for record in TELEMETRY])
 
@@ -158,14 +219,30 @@ def _track_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--device", help="the device of all files; by default, the name of each file's folder")
 
 
-def _broker_options(options: argparse.ArgumentParser) -> None:
-    broker = options.add_mutually_exclusive_group(required=True)
+def _broker_options(options: argparse.ArgumentParser, required: bool = True) -> None:
+    broker = options.add_mutually_exclusive_group(required=required)
     broker.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
     broker.add_argument("--topic-folder", help="a Parquet folder that stands in for Kafka")
 
 
 def _broker(args: Arguments) -> Broker:
-    return KafkaBroker(args.kafka) if args.kafka else FolderBroker(args.topic_folder)
+    if args.kafka:
+        return KafkaBroker(args.kafka)
+    return FolderBroker(args.topic_folder) if args.topic_folder else FolderBroker.in_data_folder(args.data)
+
+
+def _receiver(args: Arguments) -> Receiver:
+    if args.url:
+        return EndpointReceiver(http_post(args.url), args.pause, connections=args.connections)
+    return FolderReceiver(args.folder)
+
+
+def _live_table(spark: SparkSession, args: Arguments) -> LiveTable:
+    return LIVE_TABLES[args.name](Sources(spark, args.data, _broker(args)), args.state)
+
+
+def _kept(result: DataFrame, folder: str | None) -> DataFrame:
+    return result if folder is None else store(result, folder)
 
 
 def _minutes(text: str) -> timedelta:

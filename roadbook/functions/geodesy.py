@@ -22,6 +22,8 @@ NEAR_M = 5000.0
 REGIONAL_M = 300_000.0
 # The length of a degree on flat maps.
 METRES_PER_DEGREE = 111_320.0
+# The directions that position records name, clockwise.
+COMPASS_POINTS = ("North", "North-East", "East", "South-East", "South", "South-West", "West", "North-West")
 
 _A = f"{EQUATOR_RADIUS_M}D"
 _B = f"{EQUATOR_RADIUS_M * (1 - FLATTENING)}D"
@@ -76,6 +78,13 @@ def heading_deg(start: Position, end: Position) -> Column:
     return F.degrees(F.atan2(*_degrees_east_and_north(start, end)))
 
 
+def compass_point(start: Position, end: Position) -> Column:
+    """The name of a short step's direction; null if it goes nowhere."""
+    n_points = len(COMPASS_POINTS)
+    index = F.pmod(F.floor(heading_deg(start, end) / 360 * n_points + 0.5), F.lit(n_points)).cast("int")
+    return F.when(flat_distance_m(start, end) > 0, F.get(F.lit(list(COMPASS_POINTS)), index))
+
+
 def _degrees_east_and_north(start: Position, end: Position) -> tuple[Column, Column]:
     east = f"(pmod({end[1]} - {start[1]} + 180, 360) - 180) * cos(radians({start[0]}))"
     return F.expr(east), F.expr(f"{end[0]} - {start[0]}")

@@ -1,7 +1,9 @@
 """Count every record once. In the stored tables, rows that share an ``id`` are copies of each other."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,3 +24,20 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     others = [column for column in rows.columns if column not in (*keys, *order)]
     latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_latest"))
     return latest.select(*keys, "_latest.*").select(*rows.columns)
+
+
+def thin_copies(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Keep one row per key in each batch of a task, without a shuffle; all columns are the key by default.
+
+    On a stream, ``dropDuplicates`` shuffles first, so every copy of a record that a sender repeats without end
+    would go to one task. This is the partial step that it lacks.
+    """
+    keys = list(keys or rows.columns)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(thin, rows.schema)

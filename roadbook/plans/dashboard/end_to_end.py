@@ -19,7 +19,7 @@ from roadbook.workspace import run_folder
 
 def refresh_dashboard(spark: SparkSession, broker: Broker, root: str, receiver: Receiver) -> DataFrame:
     """Store the vehicle topic's new messages, then deliver the whole table and return its dashboard rows."""
-    ingest_topic(spark, broker, VEHICLE, root).finish()
+    ingest_topic(spark, broker, VEHICLE, root).catch_up()
     table = register_external_table(spark, database_for(spark, root), VEHICLE.name, table_path(root, VEHICLE.name))
     rows = dashboard_rows(spark.table(table))
     push_table(rows, receiver, f"{root}/delivery_logs/{uuid.uuid4().hex}")

@@ -1,5 +1,7 @@
 """A health check of the stored tables."""
 
+import operator
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,53 +12,69 @@ from roadbook.records import RECORDS
 from roadbook.sources.tables import read_table
 
 _DIGEST_LENGTH = 64
-_COLUMN = ("table_name", "column_name")
 _TABLE_FIGURES = ("n_rows", "n_blank_rows", "n_repeats")
+# A cell keeps its value in the one of these columns that has its type, as turning numbers into text is slow.
+_VALUE_TYPES = {"text": "string", "whole": "bigint", "decimal": "double"}
 
 
-def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
+def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For every column its nulls and exact distinct values, beside its table's blank and repeated rows.
 
     Each table is read once. The table's figures are sums that ride along with every column's values.
     """
-    cells = reduce(DataFrame.unionByName, (_cells(name, rows) for name, rows in tables.items()))
+    columns = [(name, column) for name, rows in tables.items() for column in rows.columns]
+    cells = (_cells(rows, columns.index((name, rows.columns[0]))) for name, rows in tables.items())
+    table_name, column_name = (F.lit(list(names))[F.col("column_no")] for names in zip(*columns))
     table_figures = [F.sum(figure).alias(figure) for figure in _TABLE_FIGURES]
     return (
-        cells.groupBy(*_COLUMN, "value")
+        reduce(DataFrame.unionByName, cells)
+        .groupBy("column_no", *_VALUE_TYPES)
         .agg(*table_figures)
-        .groupBy(*_COLUMN)
+        .groupBy("column_no")
         .agg(
+            table_name.alias("table_name"),
+            column_name.alias("column_name"),
             *table_figures,
-            F.sum(F.when(F.col("value").isNull(), F.col("n_rows"))).alias("n_null"),
-            F.count("value").alias("n_distinct"),
+            F.sum(F.when(_all_null(_VALUE_TYPES), F.col("n_rows"))).alias("n_null"),
+            F.count_if(~_all_null(_VALUE_TYPES)).alias("n_distinct"),
         )
+        .drop("column_no")
     )
 
 
-def _cells(name: str, rows: DataFrame) -> DataFrame:
+def _cells(rows: DataFrame, first_column_no: int) -> DataFrame:
     """One row for each column of each distinct row, plus weightless nulls so that no column goes missing."""
+    values = rows.select(*(_compact(column, kind).alias(column) for column, kind in rows.dtypes))
+    stacked = []
+    for column_no, (column, kind) in enumerate(values.dtypes, first_column_no):
+        slots = (F.col(column) if kind == wanted else F.lit(None).cast(wanted) for wanted in _VALUE_TYPES.values())
+        stacked += [F.lit(column_no), *slots]
     copies = F.col("n_rows")
-    distinct_rows = (
-        rows.groupBy(*rows.columns)
+    return (
+        values.groupBy(*values.columns)
         .agg(F.count("*").alias("n_rows"))
         .unionByName(rows.sparkSession.range(0, 1, numPartitions=1).toDF("n_rows"), allowMissingColumns=True)
-        .select("n_rows", *(_as_text(column, kind).alias(column) for column, kind in rows.dtypes))
-        .withColumns(
-            {
-                "table_name": F.lit(name),
-                "n_blank_rows": F.when(F.coalesce(*rows.columns).isNull(), copies).otherwise(0),
-                "n_repeats": F.greatest(copies - 1, F.lit(0)),
-            }
+        .select(
+            copies,
+            F.when(_all_null(values.columns), copies).otherwise(0).alias("n_blank_rows"),
+            F.greatest(copies - 1, F.lit(0)).alias("n_repeats"),
+            F.stack(F.lit(len(values.columns)), *stacked).alias("column_no", *_VALUE_TYPES),
         )
     )
-    return distinct_rows.unpivot(["table_name", *_TABLE_FIGURES], rows.columns, "column_name", "value")
 
 
-def _as_text(column: str, kind: str) -> Column:
-    """Short text that is equal just where the values are; a snapshot is represented by its SHA-256."""
-    if kind == "string":
-        return F.when(F.octet_length(column) >= _DIGEST_LENGTH, F.sha2(column, 256)).otherwise(F.col(column))
-    return (F.unix_micros(column) if kind == "timestamp" else F.col(column)).cast("string")
+def _compact(column: str, kind: str) -> Column:
+    """A short value that is equal just where the column's values are; a snapshot is represented by its SHA-256."""
+    if kind == "double":
+        return F.col(column)
+    if kind in ("int", "bigint", "timestamp"):
+        return F.unix_micros(column) if kind == "timestamp" else F.col(column).cast("bigint")
+    text = F.col(column).cast("string")
+    return F.when(F.octet_length(text) >= _DIGEST_LENGTH, F.sha2(text, 256)).otherwise(text)
+
+
+def _all_null(columns: Iterable[str]) -> Column:
+    return reduce(operator.and_, map(F.isnull, columns))
 
 
 @job

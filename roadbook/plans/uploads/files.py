@@ -9,10 +9,12 @@ from roadbook.operators.scans import overall
 from roadbook.operators.series import Series
 from roadbook.operators.slicing import ready_to_sample
 from roadbook.sinks.tables import store
-from roadbook.sources.gpx import RECORDER_NAMESPACE, count_track_points, parse_tracks
+from roadbook.sources.gpx import POINT_VALUES, RECORDER_NAMESPACE, count_track_points, read_point_texts, typed_values
 from roadbook.sources.tables import read_table
 from roadbook.workspace import run_folder
 
+_RIDE_VALUES = ("latitude", "longitude", "point_time")
+
 
 def load_points(files: DataFrame, folder: str, extension_namespace: str = RECORDER_NAMESPACE) -> DataFrame:
     """Store the files' points as a table and return them; ``point_no`` counts from 0 in each file.
@@ -20,11 +22,12 @@ def load_points(files: DataFrame, folder: str, extension_namespace: str = RECORD
     The points go to ``content=points``. In the same pass, every file that is not well-formed is reported
     with its ``error`` in ``content=unreadable``.
     """
-    tracks = parse_tracks(files.select("file_id", "device_id", "gpx_xml"), extension_namespace)
+    tracks = read_point_texts(files.select("file_id", "device_id", "gpx_xml"), POINT_VALUES, extension_namespace)
     rows = (
         tracks.select("file_id", "device_id", "error", F.posexplode_outer("points").alias("point_no", "point"))
         .where(present("point_no") | present("error"))
-        .select("file_id", F.col("point_no").cast("bigint"), "device_id", "point.*", "error")
+        .withColumns(typed_values(F.col("point")))
+        .select("file_id", F.col("point_no").cast("bigint"), "device_id", *POINT_VALUES, "error")
         .withColumn("content", F.when(present("error"), "unreadable").otherwise("points"))
     )
     return store(rows, folder, ["content"]).where(F.col("content") == "points").drop("error", "content")
@@ -34,12 +37,13 @@ def find_repeated_uploads(files: DataFrame) -> DataFrame:
     """The files whose positions and times equal those of an earlier upload. Only digests are shuffled."""
 
     def reading(point: Column) -> Column:
+        latitude, longitude, time = typed_values(point, _RIDE_VALUES).values()
         # Adding zero turns -0.0 into 0.0.
-        return F.struct(point["latitude"] + 0.0, point["longitude"] + 0.0, F.unix_micros(point["point_time"]))
+        return F.struct(latitude + 0.0, longitude + 0.0, F.unix_micros(time))
 
     uploads = files.select("file_id", "uploaded_at", F.sha2("gpx_xml", 256).alias("text_digest"), "gpx_xml")
     rides = ready_to_sample(
-        parse_tracks(uploads).select(
+        read_point_texts(uploads, _RIDE_VALUES).select(
             "file_id",
             "uploaded_at",
             "text_digest",

@@ -1,15 +1,17 @@
-"""From track files to the weather and failures topics, one message for each point."""
+"""From track files to the position, weather and failures topics, one message for each point."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadbook.functions.geodesy import HERE
+from roadbook.functions.geodesy import HERE, compass_point, position_in
 from roadbook.functions.places import TEST_ZONE, Zone, on_globe
 from roadbook.functions.values import present, stable_uuid
 from roadbook.jobs import job
 from roadbook.operators.asof import asof_join
+from roadbook.operators.scans import previous_row
+from roadbook.operators.series import Series
 from roadbook.operators.throttle import throttle
 from roadbook.plans.uploads.files import load_points
 from roadbook.plans.weather.hold import (
@@ -21,7 +23,7 @@ from roadbook.plans.weather.hold import (
     successes,
 )
 from roadbook.plans.zones.suspensions import SUSPENSION_INTERVAL
-from roadbook.records import FAILURES, WEATHER
+from roadbook.records import FAILURES, GPS, WEATHER
 from roadbook.sinks.messages import encode
 from roadbook.sinks.tables import store
 from roadbook.sources.brokers import Broker, FolderBroker
@@ -43,6 +45,27 @@ MOST_FAULTS = 10
 _POINT = ["file_id", "point_no"]
 
 
+def publish_positions(
+    files: DataFrame, broker: Broker, folder: str, topic: str = GPS.name, vehicle_type: str = "private"
+) -> DataFrame:
+    """Publish a position fix for every timed point, heading the way that it came from the point before.
+
+    ``folder`` gets the run's ``points`` with the unreadable files, and a copy of its ``messages``, which is
+    returned.
+    """
+    points = load_points(files, f"{folder}/points").where(present("point_time") & on_globe())
+    steps = Series.of(points, ["file_id"], ["point_no"]).scan(before=previous_row(*HERE))
+    records = steps.rows.withColumns(
+        {
+            "id": _point_uuid("position"),
+            "event_time": F.col("point_time"),
+            "direction": compass_point(position_in("before"), HERE),
+            "vehicle_type": F.lit(vehicle_type),
+        }
+    )
+    return _send(encode(records, GPS).select(*_POINT, "msg_key", "msg_value"), broker, topic, folder)
+
+
 def publish_weather(
     files: DataFrame,
     responses: DataFrame,
@@ -67,9 +90,7 @@ def publish_weather(
         .select(*_POINT, "device_id", F.col("point_time").alias("event_time"), *HELD_VALUES)
     )
     values = records.drop(*_POINT, "device_id").columns
-    messages = store(encode(records, WEATHER).select(*_POINT, "msg_key", *values, "msg_value"), f"{folder}/messages")
-    broker.publish(messages, topic)
-    return messages
+    return _send(encode(records, WEATHER).select(*_POINT, "msg_key", *values, "msg_value"), broker, topic, folder)
 
 
 def publish_failure_records(
@@ -92,9 +113,7 @@ def publish_failure_records(
 
     records = failure_records(marked.withColumn("suspended", present("suspension_no")))
     columns = (*_POINT, "device_id", "event_time", "suspended", "num_failures", "description")
-    messages = store(encode(records, FAILURES).select(*columns, "msg_key", "msg_value"), f"{folder}/messages")
-    broker.publish(messages, topic)
-    return messages
+    return _send(encode(records, FAILURES).select(*columns, "msg_key", "msg_value"), broker, topic, folder)
 
 
 def failure_records(points: DataFrame) -> DataFrame:
@@ -107,11 +126,10 @@ def failure_records(points: DataFrame) -> DataFrame:
     draw = F.xxhash64(*_POINT)
     faults = (F.pmod(draw, F.lit(MOST_FAULTS)) + 1).cast("int")
     reason = F.get(F.lit(list(SUSPENSION_REASONS)), F.pmod(F.hash(draw), F.lit(len(SUSPENSION_REASONS))))
-    identity = ("device_id", *_POINT, F.unix_micros("point_time"))
     return points.withColumns(
         {
-            "id": stable_uuid("record", *identity),
-            "incident_id": stable_uuid("incident", *identity),
+            "id": _point_uuid("record"),
+            "incident_id": _point_uuid("incident"),
             "incident_type": F.lit(SUSPENSION_TYPE),
             "event_time": F.col("point_time"),
             "location_json": F.struct(*HERE),
@@ -121,6 +139,24 @@ def failure_records(points: DataFrame) -> DataFrame:
     )
 
 
+def _point_uuid(purpose: str) -> Column:
+    return stable_uuid(purpose, "device_id", *_POINT, F.unix_micros("point_time"))
+
+
+def _send(messages: DataFrame, broker: Broker, topic: str, folder: str) -> DataFrame:
+    """Keep a copy of the messages, and publish from that."""
+    kept = store(messages, f"{folder}/messages")
+    broker.publish(kept, topic)
+    return kept
+
+
+@job
+def gpx_position_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the track files as position fixes, so that uploaded rides reach the same tables as live ones."""
+    folder = run_folder(spark, "position-publish")
+    return publish_positions(read_table(spark, data_dir, "gpx_files"), FolderBroker(f"{folder}/topics"), folder)
+
+
 @job
 def gpx_weather_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the track files, refresh weather and air every ten minutes, and publish a message per point."""

@@ -120,3 +120,5 @@ FAILURES = Record(
 # What every vehicle sends while it rides; failure records only come from test drives.
 TELEMETRY = (VEHICLE, GPS, TRAFFIC, WEATHER, EMERGENCY)
 RECORDS = {record.name: record for record in (*TELEMETRY, FAILURES)}
+# The names of the records that have an id of their own, by which their repeats can be told.
+IDENTIFIED = tuple(name for name, record in RECORDS.items() if _ID in record.fields)

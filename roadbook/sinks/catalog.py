@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from roadbook.workspace import qualified
+
 
 def quoted(*name_parts: str) -> str:
     """A database or table name that is safe to use in SQL."""
@@ -17,11 +19,17 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
 def register_external_table(spark: SparkSession, database: str, table: str, path: str) -> str:
     """Make a Parquet folder queryable, with the schema in its files, and return the table's full name.
 
-    Dropping the table leaves the files. A table that exists already is kept and sees any new files.
+    Dropping the table leaves the files. A table that exists already is kept and sees any new files; if it
+    stands for another folder, that is an error.
     """
     name = quoted(database, table)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {_literal(path)}")
-    spark.catalog.refreshTable(name)
+    if spark.catalog.tableExists(name):
+        details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if "Location" not in details or qualified(spark, details["Location"]) != qualified(spark, path):
+            raise ValueError(f"{name} exists already and is not the folder {path}")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {_literal(qualified(spark, path))}")
     return name
 
 

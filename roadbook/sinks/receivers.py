@@ -83,7 +83,7 @@ class FolderReceiver:
         spark = batches.sparkSession
         delivery = next_version(spark, self.path)
         write_version(batches.write, self.path, delivery)
-        arrived = scan_paths(spark, BATCH_SCHEMA, [complete_versions(spark, self.path)[delivery]])
+        arrived = scan_paths(spark, BATCH_SCHEMA, [complete_versions(spark, self.path, delivery)[delivery]])
         return arrived.select(
             "batch_no", "n_records", F.lit(True).alias("delivered"), F.lit(None).cast("string").alias("error")
         )

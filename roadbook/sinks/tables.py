@@ -22,9 +22,10 @@ def write_version(writer: DataFrameWriter, folder: str, version: int) -> None:
     writer.parquet(f"{folder}/{version:012d}-{uuid.uuid4().hex}")
 
 
-def complete_versions(spark: SparkSession, folder: str) -> dict[int, str]:
-    """The subfolder of each completely written version, oldest first."""
-    paths = (marker.removesuffix("/_SUCCESS") for marker in matching_paths(spark, folder, "*/_SUCCESS"))
+def complete_versions(spark: SparkSession, folder: str, only: int | None = None) -> dict[int, str]:
+    """The subfolder of each completely written version, oldest first, or ``only`` of one."""
+    number = "*" if only is None else f"{only:012d}"
+    paths = (marker.removesuffix("/_SUCCESS") for marker in matching_paths(spark, folder, f"{number}-*/_SUCCESS"))
     return {int(path.rpartition("/")[2].partition("-")[0]): path for path in paths}
 
 
@@ -57,7 +58,7 @@ class VersionedTable:
 
     def commit(self, version: int, changes: DataFrame) -> bool:
         """Add a version, or return False if the table has it already. Columns that it lacks are left out."""
-        if version in self._versions("changes"):
+        if complete_versions(self.spark, f"{self.path}/changes", version):
             return False
         write_version(changes.to(StructType.fromDDL(self.schema)).write, f"{self.path}/changes", version)
         if self.merge and version - max(self._versions("snapshots"), default=-1) >= self.fold_every:
@@ -80,11 +81,15 @@ class VersionedTable:
 
     def read_changes(self, version: int) -> DataFrame:
         """What one version added; nothing if there is no such version."""
-        path = self._versions("changes").get(version)
-        return scan_paths(self.spark, self.schema, [path] if path else [])
+        paths = complete_versions(self.spark, f"{self.path}/changes", version)
+        return scan_paths(self.spark, self.schema, list(paths.values()))
+
+    def read_history(self) -> DataFrame:
+        """All rows that were ever committed, without merging them."""
+        return scan_paths(self.spark, self.schema, list(self._versions("changes").values()))
 
     def superseded(self) -> list[str]:
-        """The subfolders that neither readers nor a replayed batch need any more, for a retention job to remove."""
+        """The subfolders that only `read_history` still needs, for a retention job to remove."""
         kept_from = ([0, 0, *self._versions("snapshots")])[-2]
         return [path for kind in ("snapshots", "changes") for path in self._versions(kind, kept_from).values()]
 

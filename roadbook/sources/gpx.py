@@ -4,7 +4,7 @@ Spark's XML reader goes by prefix instead of namespace and takes what it can fro
 small Python step finds the elements of each document, and Spark gives their text its types.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -21,8 +21,9 @@ GPX_1_1_NAMESPACE = "http://www.topografix.com/GPX/1/1"
 TRACK_NAMESPACE = "http://gpx.example/1/1"
 RECORDER_NAMESPACE = "http://recorder.example/1/0"
 
-_NUMBERS = ("latitude", "longitude", "elevation", "speed", "step_km")
-_POINT_TEXTS = T.StructType([T.StructField(name, T.StringType()) for name in ("point_time", *_NUMBERS)])
+POINT_VALUES = ("point_time", "latitude", "longitude", "elevation", "speed", "step_km")
+# The elements that count whatever their namespace is.
+_ANY_NAMESPACE = ("trkpt", "time", "ele", "extensions")
 
 
 def read_gpx_folder(spark: SparkSession, path: str, device_id: str | None = None) -> DataFrame:
@@ -42,35 +43,35 @@ def read_gpx_folder(spark: SparkSession, path: str, device_id: str | None = None
     )
 
 
-def parse_tracks(files: DataFrame, extension_namespace: str = RECORDER_NAMESPACE) -> DataFrame:
-    """Replace ``gpx_xml`` by ``points``, the typed track points in document order, and ``error``.
+def read_point_texts(
+    files: DataFrame, values: Sequence[str] = POINT_VALUES, extension_namespace: str = RECORDER_NAMESPACE
+) -> DataFrame:
+    """Replace ``gpx_xml`` by ``points``, the text of these values of each track point in order, and ``error``.
 
-    For a document that is not well-formed, ``points`` is null and ``error`` says why. A missing or unreadable
-    value is null and its point stays.
+    For a document that is not well-formed, ``points`` is null and ``error`` says why.
     """
     speed_tag, length_tag = f"{{{extension_namespace}}}speed", f"{{{extension_namespace}}}length"
+    finders = {
+        "point_time": lambda point: point.findtext("time"),
+        "latitude": lambda point: point.get("lat"),
+        "longitude": lambda point: point.get("lon"),
+        "elevation": lambda point: point.findtext("ele"),
+        "speed": lambda point: _extension_text(point, speed_tag),
+        "step_km": lambda point: _extension_text(point, length_tag),
+    }
 
-    def point_texts(point: ElementTree.Element) -> tuple[str | None, ...]:
-        children, extensions = {}, {}
-        for child in point:
-            name = _local_name(child)
-            children.setdefault(name, child.text)
-            if name == "extensions":
-                for extension in child:
-                    extensions.setdefault(extension.tag, extension.text)
-        texts = (children.get("time"), point.get("lat"), point.get("lon"), children.get("ele"))
-        texts += (extensions.get(speed_tag), extensions.get(length_tag))
-        return tuple([text and text.strip() for text in texts])
+    def columns(root: ElementTree.Element) -> dict[str, list[str | None]]:
+        points = _track_points(root)
+        return {value: [text and text.strip() for text in map(finders[value], points)] for value in values}
 
-    def all_points(root: ElementTree.Element) -> list[tuple[str | None, ...]]:
-        return [point_texts(element) for element in root.iter() if _local_name(element) == "trkpt"]
+    by_value = T.StructType([T.StructField(value, T.ArrayType(T.StringType())) for value in values])
+    texts = _read_documents(files, columns, T.StructField("points", by_value))
+    return texts.withColumn("points", F.arrays_zip(*(f"points.{value}" for value in values)))
 
-    def typed(point: Column) -> Column:
-        numbers = (parse_number(point[name]).alias(name) for name in _NUMBERS)
-        return F.struct(parse_iso(point["point_time"]).alias("point_time"), *numbers)
 
-    texts = _read_documents(files, all_points, T.StructField("points", T.ArrayType(_POINT_TEXTS)))
-    return texts.withColumn("points", F.transform("points", typed))
+def typed_values(point: Column, values: Sequence[str] = POINT_VALUES) -> dict[str, Column]:
+    """The time and numbers of a point from `read_point_texts`. What is missing or unreadable is null."""
+    return {value: (parse_iso if value == "point_time" else parse_number)(point[value]) for value in values}
 
 
 def count_track_points(files: DataFrame, namespace: str = TRACK_NAMESPACE) -> DataFrame:
@@ -86,8 +87,20 @@ def count_track_points(files: DataFrame, namespace: str = TRACK_NAMESPACE) -> Da
     return _read_documents(files, count, T.StructField("n_points", T.LongType()))
 
 
-def _local_name(element: ElementTree.Element) -> str:
-    return element.tag.rpartition("}")[2]
+def _track_points(root: ElementTree.Element) -> list[ElementTree.Element]:
+    """The points in document order, with the namespace taken off them and their standard children."""
+    for tag in {element.tag for element in root.iter()}:
+        if (name := tag.rpartition("}")[2]) in _ANY_NAMESPACE:
+            for element in root.iter(tag):
+                element.tag = name
+    return list(root.iter("trkpt"))
+
+
+def _extension_text(point: ElementTree.Element, tag: str) -> str | None:
+    for block in point.findall("extensions"):
+        if (text := block.findtext(tag)) is not None:
+            return text
+    return None
 
 
 def _read_documents(

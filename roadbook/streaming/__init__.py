@@ -1,5 +1,5 @@
 """Streaming jobs. Each starts from its checkpoint, and its result does not depend on how the stream is cut.
 
-A job works off what is there and stops, or keeps running when it is given a trigger interval ``every``.
+Each is a `roadbook.streaming.runtime.LiveTable`, which can catch up and stop, keep running, or just be read.
 A ``.sql`` file beside a job states its final result for DuckDB, for the tests.
 """

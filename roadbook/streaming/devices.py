@@ -26,14 +26,14 @@ _LAST_SEEN_SCHEMA = "device_id string, last_seen timestamp"
 _last_fix = partial(latest_per_key, keys=["device_id"], order=_FIX_ORDER)
 
 
-def track_latest_positions(fixes: DataFrame, folder: str, every: str | None = None) -> LiveTable:
+def track_latest_positions(fixes: DataFrame, folder: str) -> LiveTable:
     """Keep each device's newest fix. A late or repeated fix never replaces a newer one."""
     usable = fixes.where(present("id", "device_id", "event_time") & has_fix())
     positions = usable.select("device_id", "id", "event_time", "latitude", "longitude", "speed", "direction")
-    return merge_into_table(positions, _last_fix, folder, every)
+    return merge_into_table(positions, _last_fix, folder)
 
 
-def report_crossings(fixes: DataFrame, folder: str, zone: Zone = TEST_ZONE, every: str | None = None) -> LiveTable:
+def report_crossings(fixes: DataFrame, folder: str, zone: Zone = TEST_ZONE) -> LiveTable:
     """Append the fixes at which a device enters or leaves a zone. Every device starts outside.
 
     A device's last fix goes in front of its new ones. Fixes that are not newer, such as repeats, are ignored.
@@ -48,7 +48,7 @@ def report_crossings(fixes: DataFrame, folder: str, zone: Zone = TEST_ZONE, ever
 
     usable = fixes.where(present("id", "device_id", "event_time") & has_fix())
     located = usable.select("id", "device_id", "event_time", zone.contains().alias("inside"))
-    return LiveTable(for_each_batch(located, handle, folder, every), crossings.read)
+    return LiveTable(for_each_batch(located, handle, folder), crossings.read)
 
 
 def _crossings(fixes: DataFrame, known: DataFrame) -> DataFrame:
@@ -63,9 +63,7 @@ def _crossings(fixes: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def alert_on_silence(
-    fixes: DataFrame, folder: str, longest: timedelta = LONGEST_SILENCE, every: str | None = None
-) -> LiveTable:
+def alert_on_silence(fixes: DataFrame, folder: str, longest: timedelta = LONGEST_SILENCE) -> LiveTable:
     """Append an alert for every silence of more than ``longest``, for fixes that arrive in time order.
 
     The clock is the newest time in the stream, so a silence is noticed without the device sending again. The
@@ -88,25 +86,25 @@ def alert_on_silence(
         watched.commit(batch_no, spaced.where(F.col("after").isNull() & ~is_silence))
 
     heard = fixes.where(present("device_id", "event_time")).select("device_id", "event_time")
-    return LiveTable(for_each_batch(heard, handle, folder, every), alerts.read)
+    return LiveTable(for_each_batch(heard, handle, folder), alerts.read)
 
 
 @job
 def stream_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every device's last known position for the live map."""
     fixes = stream_table(spark, data_dir, "gps_data")
-    return track_latest_positions(fixes, run_folder(spark, "positions")).finish()
+    return track_latest_positions(fixes, run_folder(spark, "positions")).catch_up()
 
 
 @job
 def stream_fence_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report when a device enters or leaves the test zone."""
     fixes = stream_table(spark, data_dir, "gps_data", keep_order=True)
-    return report_crossings(fixes, run_folder(spark, "crossings")).finish()
+    return report_crossings(fixes, run_folder(spark, "crossings")).catch_up()
 
 
 @job
 def stream_silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a device sends no fix for more than five minutes."""
     fixes = stream_table(spark, data_dir, "gps_data", keep_order=True)
-    return alert_on_silence(fixes, run_folder(spark, "silences")).finish()
+    return alert_on_silence(fixes, run_folder(spark, "silences")).catch_up()

@@ -4,52 +4,57 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from roadbook.functions.json_text import flatten_location
 from roadbook.functions.values import present
 from roadbook.jobs import job
+from roadbook.operators.dedupe import thin_copies
 from roadbook.plans.dashboard.push import push_table
-from roadbook.records import RECORDS, WEATHER
-from roadbook.sinks.receivers import FolderReceiver, Receiver
+from roadbook.records import IDENTIFIED
+from roadbook.sinks.receivers import OUTCOME_SCHEMA, FolderReceiver, Receiver
+from roadbook.sinks.tables import scan_paths
 from roadbook.sources.brokers import FolderBroker
 from roadbook.sources.messages import with_record_id
 from roadbook.sources.tables import stream_table
-from roadbook.streaming.runtime import LiveTable, append_to_table, await_all, for_each_batch
-from roadbook.workspace import run_folder
+from roadbook.streaming.runtime import LiveTable, append_to_table, for_each_batch, run_all
+from roadbook.workspace import matching_paths, run_folder
 
 
 class DeliveryError(RuntimeError):
     """The dashboard did not take all batches of a micro-batch."""
 
 
-def store_distinct_messages(messages: DataFrame, folder: str, every: str | None = None) -> LiveTable:
+def store_distinct_messages(messages: DataFrame, folder: str) -> LiveTable:
     """Append one message for each topic and record id. Ids are never forgotten, as repeats come days late."""
-    first_seen = with_record_id(messages).where(present("id")).dropDuplicates(["topic", "id"])
-    return append_to_table(first_seen, f"{folder}/messages", f"{folder}/checkpoint", every)
+    record = ["topic", "id"]
+    first_seen = thin_copies(with_record_id(messages).where(present("id")), record).dropDuplicates(record)
+    return append_to_table(first_seen, f"{folder}/messages", f"{folder}/checkpoint")
 
 
-def push_new_records(records: DataFrame, receiver: Receiver, folder: str, every: str | None = None) -> StreamingQuery:
-    """Deliver records as they land, each at least once.
+def push_new_records(records: DataFrame, receiver: Receiver, folder: str) -> LiveTable:
+    """Deliver records as they land, each at least once. The table logs the outcome of every batch.
 
     If a batch still fails after the receiver's own retries, the stream stops without moving its checkpoint,
     and the next start sends that micro-batch again.
     """
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        outcomes = push_table(batch, receiver, f"{folder}/logs/{batch_no}-{uuid.uuid4().hex}")
+        outcomes = push_table(batch, receiver, f"{folder}/log/micro_batch={batch_no}/attempt={uuid.uuid4().hex}")
         if failure := outcomes.where(~F.col("delivered")).first():
             raise DeliveryError(f"micro-batch {batch_no} was not fully delivered: {failure.error}")
 
-    return for_each_batch(records.where(present("id")), handle, folder, every)
+    def read_log() -> DataFrame:
+        schema = f"{OUTCOME_SCHEMA}, micro_batch bigint, attempt string"
+        return scan_paths(records.sparkSession, schema, matching_paths(records.sparkSession, folder, "log"))
+
+    return LiveTable(for_each_batch(records.where(present("id")), handle, folder), read_log)
 
 
 @job
 def stream_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each record of the live topics once, however often it is delivered."""
-    topics = [name for name in RECORDS if name != WEATHER.name]
-    messages = FolderBroker.in_data_folder(data_dir).subscribe(spark, topics)
-    kept = store_distinct_messages(messages, run_folder(spark, "distinct-records")).finish()
+    messages = FolderBroker.in_data_folder(data_dir).subscribe(spark, IDENTIFIED)
+    kept = store_distinct_messages(messages, run_folder(spark, "distinct-records")).catch_up()
     return kept.select("topic", "id", "partition_no", "offset_no")
 
 
@@ -60,5 +65,5 @@ def stream_dashboard_push(spark: SparkSession, data_dir: str) -> DataFrame:
     receiver = FolderReceiver(f"{folder}/received")
     vehicles = stream_table(spark, data_dir, "vehicle_data")
     shown = vehicles.select("id", "device_id", "event_time", "speed", "location_json")
-    await_all([push_new_records(shown, receiver, folder)])
+    run_all([push_new_records(shown, receiver, folder)])
     return receiver.records(spark, flatten_location(shown).schema).drop("batch_no").dropDuplicates(["id"])

@@ -23,7 +23,7 @@ _RECORD = ("id", "device_id", "event_time")
 _RECORD_SCHEMA = "id string, device_id string, event_time timestamp"
 
 
-def keep_incident_board(reports: DataFrame, folder: str, every: str | None = None) -> LiveTable:
+def keep_incident_board(reports: DataFrame, folder: str) -> LiveTable:
     """Keep the incidents whose newest report is active; at the same instant, a resolved report wins.
 
     Resolved incidents stay in the table, hidden, so that an older active report cannot bring them back.
@@ -40,12 +40,12 @@ def keep_incident_board(reports: DataFrame, folder: str, every: str | None = Non
         "id",
     )
     deciding = partial(latest_per_key, keys=["incident_id"], order=["event_time", "is_resolved", "id"])
-    board = merge_into_table(verdicts, deciding, folder, every)
-    return LiveTable(board.query, lambda: board.read().where(~F.col("is_resolved")).drop("is_resolved", "id"))
+    board = merge_into_table(verdicts, deciding, folder)
+    return LiveTable(board.writer, lambda: board.read().where(~F.col("is_resolved")).drop("is_resolved", "id"))
 
 
 def measure_speed_before_accidents(
-    reports: DataFrame, fixes: DataFrame, folder: str, run_up: timedelta = RUN_UP, every: str | None = None
+    reports: DataFrame, fixes: DataFrame, folder: str, run_up: timedelta = RUN_UP
 ) -> LiveTable:
     """Keep for each active accident report the number, top speed and last speed of the fixes just before it.
 
@@ -76,7 +76,7 @@ def measure_speed_before_accidents(
         .where(present(*_RECORD))
         .withColumn("slot", slot("event_time", run_up))
     )
-    return LiveTable(for_each_batch(events, handle, folder, every), speeds.read)
+    return LiveTable(for_each_batch(events, handle, folder), speeds.read)
 
 
 def _run_ups(events: DataFrame, news: DataFrame, run_up: timedelta) -> DataFrame:
@@ -98,11 +98,11 @@ def _run_ups(events: DataFrame, news: DataFrame, run_up: timedelta) -> DataFrame
 def stream_incident_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the board of incidents that are active right now."""
     reports = stream_table(spark, data_dir, "emergency_data")
-    return keep_incident_board(reports, run_folder(spark, "incident-board")).finish()
+    return keep_incident_board(reports, run_folder(spark, "incident-board")).catch_up()
 
 
 @job
 def stream_incident_speed_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how fast a rider went in the two minutes before each accident report."""
     reports, fixes = stream_table(spark, data_dir, "emergency_data"), stream_table(spark, data_dir, "gps_data")
-    return measure_speed_before_accidents(reports, fixes, run_folder(spark, "accident-speeds")).finish()
+    return measure_speed_before_accidents(reports, fixes, run_folder(spark, "accident-speeds")).catch_up()

@@ -12,18 +12,12 @@ from roadbook.records import ALLOWED_LATENESS, EMERGENCY, FAILURES, GPS, TELEMET
 from roadbook.sources.brokers import Broker, FolderBroker
 from roadbook.sources.messages import decode
 from roadbook.sources.tables import table_path
-from roadbook.streaming.runtime import LiveTable, append_to_table, await_all
+from roadbook.streaming.runtime import LiveTable, append_to_table, run_all
 from roadbook.workspace import run_folder
 
 
 def ingest_topic(
-    spark: SparkSession,
-    broker: Broker,
-    record: Record,
-    root: str,
-    topic: str | None = None,
-    keep: Sequence[str] = (),
-    every: str | None = None,
+    spark: SparkSession, broker: Broker, record: Record, root: str, topic: str | None = None, keep: Sequence[str] = ()
 ) -> LiveTable:
     """Append a topic's messages to their table in the data folder ``root``, each exactly once.
 
@@ -32,7 +26,7 @@ def ingest_topic(
     """
     rows = decode(broker.subscribe(spark, [topic or record.name]), record, keep)
     rows = rows.withWatermark("event_time", interval_text(ALLOWED_LATENESS))
-    return append_to_table(rows, table_path(root, record.name), f"{root}/checkpoints/{record.name}", every)
+    return append_to_table(rows, table_path(root, record.name), f"{root}/checkpoints/{record.name}")
 
 
 def ingest_topics(
@@ -47,16 +41,10 @@ def ingest_topics(
 
     ``topics`` gives the topic of each record whose topic is not called like its table.
     """
-    streams = {}
-    try:
-        for record in records:
-            topic = (topics or {}).get(record.name)
-            streams[record.name] = ingest_topic(spark, broker, record, root, topic, every=every)
-        await_all([stream.query for stream in streams.values()])
-    finally:
-        for stream in streams.values():
-            stream.query.stop()
-    return {name: stream.read() for name, stream in streams.items()}
+    topics = topics or {}
+    tables = {record.name: ingest_topic(spark, broker, record, root, topics.get(record.name)) for record in records}
+    run_all(tables.values(), every)
+    return {name: table.read() for name, table in tables.items()}
 
 
 def summarise_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -75,7 +63,7 @@ def summarise_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _ingest_logged_topic(spark: SparkSession, data_dir: str, record: Record) -> DataFrame:
-    return ingest_topic(spark, FolderBroker.in_data_folder(data_dir), record, run_folder(spark, "ingest")).finish()
+    return ingest_topic(spark, FolderBroker.in_data_folder(data_dir), record, run_folder(spark, "ingest")).catch_up()
 
 
 @job

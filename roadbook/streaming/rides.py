@@ -6,6 +6,7 @@ holds most of the points is still divided among tasks.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,29 +45,22 @@ def resume_throttle(points: DataFrame, last_accepted: DataFrame, gap: timedelta,
 
 
 def raise_suspensions(
-    points: DataFrame,
-    folder: str,
-    zone: Zone = TEST_ZONE,
-    interval: timedelta = SUSPENSION_INTERVAL,
-    every: str | None = None,
+    points: DataFrame, folder: str, zone: Zone = TEST_ZONE, interval: timedelta = SUSPENSION_INTERVAL
 ) -> LiveTable:
-    """Append each track's suspensions to a table, which is all the memory that the job needs."""
-    table = VersionedTable(points.sparkSession, f"{folder}/suspensions", f"{_POINT_SCHEMA}, suspension_no bigint")
+    """Append each track's suspensions to a table. Folded to a track's last one, it is also the job's memory."""
+    schema = f"{_POINT_SCHEMA}, suspension_no bigint"
+    last_of_track = partial(latest_per_key, keys=["track_id"], order=["point_no"])
+    table = VersionedTable(points.sparkSession, f"{folder}/suspensions", schema, last_of_track)
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        earlier = table.read(before=batch_no, keys=batch.select("track_id"))
-        last = latest_per_key(earlier, ["track_id"], ["point_no"])
+        last = table.read(before=batch_no, keys=batch.select("track_id"))
         table.commit(batch_no, resume_throttle(batch, last, interval, "suspension_no"))
 
-    return LiveTable(for_each_batch(suspension_candidates(points, zone), handle, folder, every), table.read)
+    return LiveTable(for_each_batch(suspension_candidates(points, zone), handle, folder), table.read_history)
 
 
 def enrich_with_weather(
-    points: DataFrame,
-    responses: DataFrame,
-    folder: str,
-    interval: timedelta = REFRESH_INTERVAL,
-    every: str | None = None,
+    points: DataFrame, responses: DataFrame, folder: str, interval: timedelta = REFRESH_INTERVAL
 ) -> LiveTable:
     """Append every timed point with the values that its track holds, once it holds both services."""
     enriched = VersionedTable(points.sparkSession, f"{folder}/points", _ENRICHED_SCHEMA)
@@ -84,7 +78,7 @@ def enrich_with_weather(
         tracks.commit(batch_no, refreshes)
 
     timed = points.where(present("point_time")).select(*POINT_COLUMNS)
-    return LiveTable(for_each_batch(timed, handle, folder, every), enriched.read)
+    return LiveTable(for_each_batch(timed, handle, folder), enriched.read)
 
 
 def _last_refresh(refreshes: DataFrame) -> DataFrame:
@@ -100,7 +94,7 @@ def _last_refresh(refreshes: DataFrame) -> DataFrame:
 def stream_suspension_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise suspensions during test drives: in the test zone, at most one in five minutes."""
     points = stream_table(spark, data_dir, "track_points", keep_order=True)
-    return raise_suspensions(points, run_folder(spark, "suspensions")).finish()
+    return raise_suspensions(points, run_folder(spark, "suspensions")).catch_up()
 
 
 @job
@@ -108,4 +102,4 @@ def stream_weather_hold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich live track points with weather and air, refreshed every ten minutes and held through failures."""
     points = stream_table(spark, data_dir, "track_points", keep_order=True)
     responses = read_table(spark, data_dir, "api_responses")
-    return enrich_with_weather(points, responses, run_folder(spark, "weather-hold")).finish()
+    return enrich_with_weather(points, responses, run_folder(spark, "weather-hold")).catch_up()

@@ -1,6 +1,6 @@
-"""Starting streams and waiting for them."""
+"""Describing streams, starting them and waiting for them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,46 +13,52 @@ _POLL_S = 0.05
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A started stream and the table that it keeps, which can be read at any time."""
+    """A table and the stream that keeps it. Any process can ``read`` it, whether or not the stream runs."""
 
-    query: StreamingQuery
+    writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
-    def finish(self) -> DataFrame:
-        """Wait for the stream to end, and read the table."""
-        await_all([self.query])
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Resume from the checkpoint, with a trigger ``every`` so often, or else until it has caught up."""
+        trigger = {"availableNow": True} if every is None else {"processingTime": every}
+        return self.writer.trigger(**trigger).start()
+
+    def catch_up(self) -> DataFrame:
+        """Take in all that has arrived, and read the table."""
+        run_all([self])
         return self.read()
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Start a stream that is triggered ``every`` so often, or that ends once it has caught up."""
-    trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+def run_all(tables: Iterable[LiveTable], every: str | None = None) -> None:
+    """Run streams side by side until all end. The first to fail stops the others and raises its error."""
+    queries = []
+    try:
+        for table in tables:
+            queries.append(table.start(every))
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_S)]
+    finally:
+        for query in queries:
+            query.stop()
 
 
-def append_to_table(rows: DataFrame, path: str, checkpoint: str, every: str | None) -> LiveTable:
+def append_to_table(rows: DataFrame, path: str, checkpoint: str) -> LiveTable:
     """Append a stream to a Parquet folder, exactly once. Spark's readers see only finished batches."""
-    query = start(rows.writeStream.format("parquet").outputMode("append").option("path", path), checkpoint, every)
-    return LiveTable(query, lambda: rows.sparkSession.read.schema(rows.schema.toDDL()).parquet(path))
+    writer = rows.writeStream.format("parquet").outputMode("append").options(path=path, checkpointLocation=checkpoint)
+    return LiveTable(writer, lambda: rows.sparkSession.read.schema(rows.schema.toDDL()).parquet(path))
 
 
 def for_each_batch(
-    rows: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    folder: str,
-    every: str | None,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Start a stream into ``handle``, which gets a batch again, under the same number, if it was cut short."""
-    return start(rows.writeStream.outputMode(output_mode).foreachBatch(handle), f"{folder}/checkpoint", every)
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, output_mode: str = "append"
+) -> DataStreamWriter:
+    """Lead a stream into ``handle``, which gets a batch again, under the same number, if it was cut short."""
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
+    return writer.option("checkpointLocation", f"{folder}/checkpoint")
 
 
 def merge_into_table(
-    rows: DataFrame,
-    merge: Callable[[DataFrame], DataFrame],
-    folder: str,
-    every: str | None,
-    output_mode: str = "append",
+    rows: DataFrame, merge: Callable[[DataFrame], DataFrame], folder: str, output_mode: str = "append"
 ) -> LiveTable:
     """Upsert a stream into a `VersionedTable`. In update mode the rows are aggregates, merged already."""
     table = VersionedTable(rows.sparkSession, f"{folder}/table", rows.schema.toNullable().toDDL(), merge)
@@ -62,15 +68,4 @@ def merge_into_table(
             # The table is ahead of the checkpoint, but the stream's own state still has to take the batch in.
             batch.write.format("noop").mode("append").save()
 
-    return LiveTable(for_each_batch(rows, handle, folder, every, output_mode), table.read)
-
-
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for all streams. The first to fail, whichever it is, stops the others and raises its error."""
-    try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_S)]
-    finally:
-        for query in queries:
-            query.stop()
+    return LiveTable(for_each_batch(rows, handle, folder, output_mode), table.read)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadbook.functions.times import utc_date
+from roadbook.functions.times import parse_iso, utc_date
 from roadbook.functions.values import present
 from roadbook.jobs import job
 from roadbook.sinks.tables import VersionedTable
-from roadbook.sources.gpx import parse_tracks
+from roadbook.sources.gpx import read_point_texts
 from roadbook.sources.tables import stream_table
 from roadbook.streaming.runtime import LiveTable, for_each_batch
 from roadbook.workspace import run_folder
@@ -17,21 +17,22 @@ _LOG_SCHEMA = (
 )
 
 
-def keep_riding_log(files: DataFrame, folder: str, every: str | None = None) -> LiveTable:
+def keep_riding_log(files: DataFrame, folder: str) -> LiveTable:
     """Keep files, points and first and last time per device and date. An unreadable file adds nothing."""
     log = VersionedTable(files.sparkSession, f"{folder}/log", _LOG_SCHEMA, _add_up)
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         log.commit(batch_no, _add_up(_entries(batch)))
 
-    return LiveTable(for_each_batch(files.select("file_id", "device_id", "gpx_xml"), handle, folder, every), log.read)
+    return LiveTable(for_each_batch(files.select("file_id", "device_id", "gpx_xml"), handle, folder), log.read)
 
 
 def _entries(files: DataFrame) -> DataFrame:
     """One log entry for each file and date."""
     return (
-        parse_tracks(files)
+        read_point_texts(files, ["point_time"])
         .select("file_id", "device_id", F.explode_outer("points.point_time").alias("time"))
+        .withColumn("time", parse_iso(F.col("time")))
         .where(present("time"))
         .groupBy("file_id", "device_id", utc_date("time").alias("ride_date"))
         .agg(
@@ -55,4 +56,4 @@ def _add_up(entries: DataFrame) -> DataFrame:
 @job
 def stream_gpx_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick up track files as they are uploaded, and keep each device's daily riding log."""
-    return keep_riding_log(stream_table(spark, data_dir, "gpx_files"), run_folder(spark, "riding-log")).finish()
+    return keep_riding_log(stream_table(spark, data_dir, "gpx_files"), run_folder(spark, "riding-log")).catch_up()

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbook.functions.json_text import json_string
-from roadbook.functions.times import MINUTE, interval_text, micros, micros_between, parse_iso
+from roadbook.functions.times import MINUTE, interval_text, micros, micros_between, parse_iso, slot_start
 from roadbook.functions.values import present
 from roadbook.jobs import job
-from roadbook.operators.dedupe import latest_per_key
+from roadbook.operators.dedupe import latest_per_key, thin_copies
 from roadbook.operators.sessions import merge_spans
 from roadbook.records import ALLOWED_LATENESS, GPS
 from roadbook.sources.brokers import FolderBroker
@@ -22,6 +22,8 @@ from roadbook.sources.tables import stream_table
 from roadbook.streaming.runtime import LiveTable, merge_into_table
 from roadbook.workspace import run_folder
 
+FLOW_WINDOW = 15 * MINUTE
+FLOW_STEP = 5 * MINUTE
 # The shortest break that ends a training session.
 SESSION_BREAK = 10 * MINUTE
 
@@ -31,9 +33,7 @@ def _within_horizon(rows: DataFrame, horizon: timedelta | None) -> DataFrame:
     return rows if horizon is None else rows.withWatermark("event_time", interval_text(horizon))
 
 
-def keep_speed_windows(
-    messages: DataFrame, folder: str, horizon: timedelta | None = None, every: str | None = None
-) -> LiveTable:
+def keep_speed_windows(messages: DataFrame, folder: str, horizon: timedelta | None = None) -> LiveTable:
     """Keep five-minute speed figures per device from raw position messages, each fix once.
 
     A fix counts if its time is within two minutes of its arrival at the broker. Unlike a watermark, that test
@@ -51,28 +51,32 @@ def keep_speed_windows(
     is_on_time = F.abs(micros_between("event_time", "appended_at")) <= micros(ALLOWED_LATENESS)
     fixes = parsed.withColumns(fix).where(present("id", "device_id") & (F.col("speed") >= 0) & is_on_time)
     figures = (
-        _within_horizon(fixes.select(*fix), horizon)
+        _within_horizon(thin_copies(fixes.select(*fix)), horizon)
         .dropDuplicates()
         .groupBy("device_id", F.window("event_time", "5 minutes"))
         .agg(F.count("*").alias("n_fixes"), F.avg("speed").alias("mean_speed"), F.max("speed").alias("max_speed"))
         .select("device_id", F.col("window.start").alias("window_start"), "n_fixes", "mean_speed", "max_speed")
     )
     newest = partial(latest_per_key, keys=["device_id", "window_start"], order=["n_fixes"])
-    return merge_into_table(figures, newest, folder, every, output_mode="update")
+    return merge_into_table(figures, newest, folder, output_mode="update")
 
 
-def keep_camera_flow(
-    sightings: DataFrame, folder: str, horizon: timedelta | None = None, every: str | None = None
-) -> LiveTable:
+def keep_camera_flow(sightings: DataFrame, folder: str, horizon: timedelta | None = None) -> LiveTable:
     """Keep sightings and exact distinct devices per camera, in 15-minute windows that start every 5 minutes.
 
     Streams have no distinct count. So each record and each device is let into a window once, and then counted.
     """
-    usable = _within_horizon(sightings.where(present("id", "camera_id", "event_time")), horizon)
-    windowed = usable.select("camera_id", F.window("event_time", "15 minutes", "5 minutes"), "id", "device_id")
-    figures = (
-        windowed.unpivot(["camera_id", "window"], ["id", "device_id"], "kind", "name")
+    # All sightings of one five-minute step fall into the same windows, so its start can stand for their times.
+    names = (
+        sightings.where(present("id", "camera_id", "event_time"))
+        .withColumn("event_time", slot_start("event_time", FLOW_STEP))
+        .unpivot(["camera_id", "event_time"], ["id", "device_id"], "kind", "name")
         .where(present("name"))
+    )
+    window = F.window("event_time", interval_text(FLOW_WINDOW), interval_text(FLOW_STEP))
+    figures = (
+        _within_horizon(thin_copies(names), horizon)
+        .select("camera_id", window, "kind", "name")
         .dropDuplicates()
         .groupBy("camera_id", "window")
         .agg(
@@ -82,17 +86,15 @@ def keep_camera_flow(
         .select("camera_id", F.col("window.start").alias("window_start"), "n_sightings", "n_devices")
     )
     newest = partial(latest_per_key, keys=["camera_id", "window_start"], order=["n_sightings"])
-    return merge_into_table(figures, newest, folder, every, output_mode="update")
+    return merge_into_table(figures, newest, folder, output_mode="update")
 
 
-def keep_training_sessions(
-    failures: DataFrame, folder: str, horizon: timedelta | None = None, every: str | None = None
-) -> LiveTable:
+def keep_training_sessions(failures: DataFrame, folder: str, horizon: timedelta | None = None) -> LiveTable:
     """Keep each device's sessions of test ticks. Every new tick is a session of its own until it is merged."""
     tick = ("id", "device_id", "event_time")
     faults = F.greatest("num_failures", F.lit(0)).cast("bigint")
     sessions = (
-        _within_horizon(failures.where(present(*tick)).select(*tick, "num_failures"), horizon)
+        _within_horizon(thin_copies(failures.where(present(*tick)).select(*tick, "num_failures"), ["id"]), horizon)
         .dropDuplicates(["id", "event_time"])
         .select(
             "device_id",
@@ -103,7 +105,7 @@ def keep_training_sessions(
             faults.alias("n_faults"),
         )
     )
-    return merge_into_table(sessions, _merge_sessions, folder, every)
+    return merge_into_table(sessions, _merge_sessions, folder)
 
 
 def _merge_sessions(sessions: DataFrame) -> DataFrame:
@@ -115,18 +117,18 @@ def _merge_sessions(sessions: DataFrame) -> DataFrame:
 def stream_speed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep five-minute speed figures for each device from the raw position topic."""
     messages = FolderBroker.in_data_folder(data_dir).subscribe(spark, [GPS.name])
-    return keep_speed_windows(messages, run_folder(spark, "speed-windows")).finish()
+    return keep_speed_windows(messages, run_folder(spark, "speed-windows")).catch_up()
 
 
 @job
 def stream_camera_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a sliding fifteen-minute count of the traffic at every camera."""
     sightings = stream_table(spark, data_dir, "traffic_data")
-    return keep_camera_flow(sightings, run_folder(spark, "camera-flow")).finish()
+    return keep_camera_flow(sightings, run_folder(spark, "camera-flow")).catch_up()
 
 
 @job
 def stream_training_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a view of training sessions with their suspensions and faults."""
     failures = stream_table(spark, data_dir, "failures_data")
-    return keep_training_sessions(failures, run_folder(spark, "sessions")).finish()
+    return keep_training_sessions(failures, run_folder(spark, "sessions")).catch_up()

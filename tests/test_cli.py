@@ -6,7 +6,11 @@ import pytest
 
 from roadbook.cli import main
 from roadbook.jobs import all_jobs
-from tests.helpers import load_rows, tuples
+from roadbook.plans.storage.compaction import read_compacted
+from roadbook.records import GPS
+from roadbook.sources.tables import read_table
+from roadbook.streaming.live import LIVE_TABLES
+from tests.helpers import assert_same_rows, load_rows, tuples
 
 
 @pytest.fixture
@@ -53,3 +57,31 @@ def test_from_track_files_to_the_dashboard(spark, sample_dir, command, tmp_path)
 def test_track_files_are_loaded_and_counted(command):
     assert "step_km" in command("load-tracks --gpx TMP/gpx --device one --out TMP/points")
     assert "n_points" in command("count-points --gpx TMP/gpx --namespace http://gpx.example/1/1")
+
+
+def test_replayed_positions_reach_the_live_map_and_the_compact_table(spark, command, tmp_path):
+    command("send-positions --gpx TMP/gpx --topic-folder TMP/topics --out TMP/fixes")
+    command("ingest --topic-folder TMP/topics --data TMP/lake --tables gps_data")
+    fixes = read_table(spark, str(tmp_path / "lake"), "gps_data")
+
+    command("watch positions --data TMP/lake --state TMP/map")
+    command("show positions --data TMP/lake --state TMP/map --out TMP/now")
+    newest = fixes.groupBy("device_id").agg({"event_time": "max"})
+    assert_same_rows(spark.read.parquet(str(tmp_path / "now")).select("device_id", "event_time"), newest)
+
+    command("compact --data TMP/lake --into TMP/compact")
+    assert_same_rows(read_compacted(spark, str(tmp_path / "compact"), GPS).drop("event_date"), fixes)
+
+
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_a_live_table_fills_when_it_is_watched(spark, command, tmp_path, name):
+    command(f"watch {name} --data SAMPLE --state TMP/state")
+    command(f"show {name} --data SAMPLE --state TMP/state --out TMP/now")
+    assert spark.read.parquet(str(tmp_path / "now")).count() > 0
+
+
+def test_records_are_pushed_only_while_they_are_new(spark, sample_dir, command, tmp_path):
+    for _ in range(2):
+        command("push-new --data SAMPLE --folder TMP/dashboard --state TMP/state")
+    n_received = spark.read.parquet(str(tmp_path / "dashboard" / "*")).groupBy().sum("n_records").first()[0]
+    assert n_received == sum(row["id"] is not None for row in load_rows(sample_dir, "vehicle_data"))

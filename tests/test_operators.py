@@ -14,6 +14,7 @@ from roadbook.functions.geodesy import place
 from roadbook.operators import scans
 from roadbook.operators.asof import asof_join, trailing_summary
 from roadbook.operators.components import connected_components
+from roadbook.operators.dedupe import thin_copies
 from roadbook.operators.least_squares import fit_least_squares
 from roadbook.operators.proximity import CircleIndex, Nearness
 from roadbook.operators.ranking import min_median_max
@@ -166,6 +167,13 @@ def test_trailing_summary_includes_both_ends(spark, both_ways):
     assert_same_rows(trailing_summary(left, right, ["key"], "t", "id", MINUTE), expected)
 
 
+def test_thinning_keeps_every_key_and_few_of_its_copies(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") % 10 == 0, F.col("id")).alias("key"), "id")
+    keys = [row["key"] for row in dicts(thin_copies(rows, ["key"]))]
+    assert set(keys) == {None, *range(0, 3000, 10)}
+    assert keys.count(None) < 100
+
+
 def test_median_is_exact(spark, both_ways):
     chance = random.Random(4)
     groups = {"one": [5], "two": [1, 4], "ties": [2, 2, 2, 9], "many": [chance.randrange(60) for _ in range(100)]}

@@ -43,6 +43,7 @@ def test_upserts_are_folded_into_snapshots(spark, tmp_path):
 
     assert_same_rows(table.read(), [(n, n) for n in range(7)])
     assert_same_rows(table.read(before=5, keys=spark.range(3, 6)), [(3, 3), (4, 4), (5, 4)])
+    assert table.read_history().count() == 28
     in_use = [Path(file).parent.name for rows in (table.read(), table.read(before=5)) for file in rows.inputFiles()]
     assert len(set(in_use)) == 4
     assert len(table.superseded()) == 4
@@ -103,6 +104,16 @@ def test_dropping_a_registered_table_leaves_its_files(spark, tmp_path):
     assert spark.read.parquet(path).count() == 3
 
 
+def test_registering_again_shows_new_files_but_never_another_folder(spark, tmp_path):
+    path = str(tmp_path / "100% of the rides")
+    for n_rows in (3, 6):
+        spark.range(3).write.mode("append").parquet(path)
+        register_tables(spark, "analysts", {"rides": path})
+        assert spark.table("analysts.rides").count() == n_rows
+    with pytest.raises(ValueError, match="exists already"):
+        register_tables(spark, "analysts", {"rides": str(tmp_path / "elsewhere")})
+
+
 def test_work_goes_to_the_configured_folder(spark):
     assert run_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 

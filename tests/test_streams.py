@@ -20,7 +20,7 @@ from roadbook.sources.brokers import FolderBroker
 from roadbook.sources.tables import read_table, stream_table, table_path
 from roadbook.sql_files import expand, load_sql
 from roadbook.streaming import devices, forwarding, incidents, ingest, rides, uploads, windows
-from roadbook.streaming.runtime import append_to_table, await_all
+from roadbook.streaming.runtime import append_to_table
 from tests import brute_force
 from tests.helpers import assert_matches_sql, assert_same_rows, at, load_rows, make_table, run_sql, tuples
 
@@ -58,7 +58,7 @@ def forget_last_commit(checkpoint: Path) -> None:
 def run_in_waves(spark, feed: Feed, start, checkpoint: Path):
     for wave in range(N_WAVES):
         feed.land(wave)
-        result = start(*(stream_table(spark, feed.data_dir, name) for name in feed.waves)).finish()
+        result = start(*(stream_table(spark, feed.data_dir, name) for name in feed.waves)).catch_up()
         if wave == 1:
             forget_last_commit(checkpoint)
     return result
@@ -111,8 +111,10 @@ def test_speed_windows_in_any_order_and_with_a_horizon_in_order(spark, awkward_d
 )
 def test_a_horizon_frees_the_state(spark, sample_dir, tmp_path, name, start, table):
     live = start(stream_table(spark, sample_dir, table), str(tmp_path), horizon=timedelta(hours=1))
-    assert_matches_sql(live.finish(), sample_dir, load_sql(name))
-    assert all(state.numRowsTotal < state.numRowsRemoved / 5 for state in live.query.lastProgress.stateOperators)
+    query = live.start()
+    query.awaitTermination()
+    assert_matches_sql(live.read(), sample_dir, load_sql(name))
+    assert all(state.numRowsTotal < state.numRowsRemoved / 5 for state in query.lastProgress.stateOperators)
 
 
 def test_silence_is_noticed_without_the_device_and_only_once(spark, tmp_path):
@@ -120,7 +122,7 @@ def test_silence_is_noticed_without_the_device_and_only_once(spark, tmp_path):
         rows = [{"device_id": device, "event_time": at(seconds)} for device, seconds in heard]
         make_table(spark, GPS.name, rows).write.mode("append").parquet(table_path(str(tmp_path), GPS.name))
         fixes = stream_table(spark, str(tmp_path), GPS.name, keep_order=True)
-        return tuples(devices.alert_on_silence(fixes, str(tmp_path)).finish())
+        return tuples(devices.alert_on_silence(fixes, str(tmp_path)).catch_up())
 
     assert alerts_after(("a", 0), ("b", 300)) == []
     assert alerts_after(("b", 300.000001)) == [("a", at(0), at(300))]
@@ -164,11 +166,11 @@ def test_ingest_keeps_late_messages_and_stores_each_once(spark, awkward_dir, tmp
     # A file of a batch that never finished, and then a run with nothing new.
     table = Path(table_path(str(tmp_path), GPS.name))
     shutil.copy(next(table.glob("*.parquet")), table / "unfinished.parquet")
-    assert_matches_sql(start().finish(), awkward_dir, load_sql("ingest_gps_topic"))
+    assert_matches_sql(start().catch_up(), awkward_dir, load_sql("ingest_gps_topic"))
     assert_matches_sql(read_table(spark, str(tmp_path), GPS.name), awkward_dir, load_sql("ingest_gps_topic"))
     stored = stream_table(spark, str(tmp_path), GPS.name)
-    copied = append_to_table(stored, str(tmp_path / "copy"), str(tmp_path / "copying"), every=None)
-    assert_matches_sql(copied.finish(), awkward_dir, load_sql("ingest_gps_topic"))
+    copied = append_to_table(stored, str(tmp_path / "copy"), str(tmp_path / "copying"))
+    assert_matches_sql(copied.catch_up(), awkward_dir, load_sql("ingest_gps_topic"))
 
 
 def test_one_failing_topic_stops_an_ingest_that_would_run_for_ever(spark, sample_dir, tmp_path):
@@ -195,7 +197,7 @@ def test_a_failed_delivery_is_made_up_for_and_nothing_older_is_sent_again(spark,
     def push(wave):
         feed.land(wave)
         vehicles = stream_table(spark, feed.data_dir, "vehicle_data")
-        await_all([forwarding.push_new_records(vehicles, EndpointReceiver(send, pause_s=0), str(tmp_path))])
+        return forwarding.push_new_records(vehicles, EndpointReceiver(send, pause_s=0), str(tmp_path)).catch_up()
 
     feed = Feed(str(data_root / "sf0.001"), tmp_path / "in", SHUFFLED, "vehicle_data")
     push(0)
@@ -203,7 +205,8 @@ def test_a_failed_delivery_is_made_up_for_and_nothing_older_is_sent_again(spark,
     with pytest.raises(StreamingQueryException, match="dashboard is down"):
         push(1)
     outage.unlink()
-    push(2)
+    log = push(2).select("micro_batch", "delivered").distinct()
+    assert_same_rows(log, [(0, True), (1, False), (1, True), (2, True)])
 
     received = [record["id"] for line in inbox.read_text().splitlines() for record in json.loads(line)]
     assert sorted(received) == sorted(pa.concat_tables(feed.waves["vehicle_data"])["id"].drop_null().to_pylist())

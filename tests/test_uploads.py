@@ -1,6 +1,7 @@
 """Track files against a walk through their documents, one point at a time."""
 
 import json
+import math
 import re
 import uuid
 from datetime import UTC, datetime, timedelta
@@ -13,8 +14,13 @@ from roadbook.plans.uploads.files import (
     gpx_unreadable_files,
     load_points,
 )
-from roadbook.plans.uploads.publish import SUSPENSION_REASONS, gpx_suspension_publish, publish_weather
-from roadbook.records import WEATHER
+from roadbook.plans.uploads.publish import (
+    SUSPENSION_REASONS,
+    gpx_suspension_publish,
+    publish_positions,
+    publish_weather,
+)
+from roadbook.records import GPS, WEATHER
 from roadbook.sources.brokers import FolderBroker
 from roadbook.sources.gpx import count_track_points, read_gpx_folder
 from roadbook.sources.tables import read_table
@@ -97,6 +103,28 @@ def test_repeated_uploads(spark, large_dir):
     assert_same_rows(gpx_repeated_uploads(spark, large_dir), expected)
 
 
+def test_published_positions_can_be_ingested(spark, sample_dir, tmp_path):
+    def direction(before, point):
+        east = (point["longitude"] - before["longitude"]) * math.cos(math.radians(before["latitude"]))
+        north = point["latitude"] - before["latitude"]
+        least = math.hypot(east, north) * math.sin(math.pi / 8)
+        ways = {"North": north, "South": -north, "East": east, "West": -east}
+        return "-".join(name for name, length in ways.items() if length > least) or None
+
+    expected = []
+    for file, points in files_with_points(sample_dir):
+        usable = [point for point in points or [] if point["point_time"] and is_on_globe(point)]
+        for before, point in zip(usable[:1] + usable, usable):
+            motion = (point["speed"], direction(before, point), point["latitude"], point["longitude"])
+            expected.append((file["device_id"], point["point_time"], *motion, "training"))
+
+    broker = FolderBroker(str(tmp_path / "topics"))
+    publish_positions(read_table(spark, sample_dir, "gpx_files"), broker, str(tmp_path), vehicle_type="training")
+    fixes = ingest_topic(spark, broker, GPS, str(tmp_path)).catch_up()
+    assert_same_rows(fixes.drop("id"), expected)
+    assert fixes.select("id").distinct().count() == len(expected)
+
+
 def test_weather_is_refreshed_held_published_and_can_be_ingested(spark, data_dir, tmp_path):
     answers = run_sql(data_dir, expand("WITH $service_answers FROM service_answers")).to_pylist()
     answers = grouped(answers, "device_id", "requested_at", "response_id")
@@ -121,7 +149,7 @@ def test_weather_is_refreshed_held_published_and_can_be_ingested(spark, data_dir
     assert_same_rows(publish_weather(files, responses, broker, str(tmp_path)).drop("msg_value"), expected)
     reported = spark.read.parquet(str(tmp_path / "failed_refreshes"))
     assert_same_rows(reported.select("file_id", "point_no", "service", "http_status"), failures)
-    assert_same_rows(ingest_topic(spark, broker, WEATHER, str(tmp_path)).finish(), [row[2:] for row in expected])
+    assert_same_rows(ingest_topic(spark, broker, WEATHER, str(tmp_path)).catch_up(), [row[2:] for row in expected])
 
 
 def test_every_point_gives_a_failure_record_and_some_a_suspension(spark, sample_dir):
