@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 ISO_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_NUMBER = r"-?(?:0|[1-9]\d{0,20}+)(?:\.\d{1,30}+)?"
+_PLAIN_LOCATION = rf'\A\{{"latitude":{_NUMBER},"longitude":{_NUMBER}\}}\z'
 # The kinds of JSON value, by the type that a variant gives them.
 _KINDS = {
     "STRING": "string",
@@ -48,9 +50,24 @@ def json_kind(value: Column) -> Column:
     return kinds[F.regexp_extract(type_name, "[A-Z]+", 0)]
 
 
+def is_plain_location(text: Column) -> Column:
+    """True for the form that nearly all stored locations have, which takes no JSON parser to read."""
+    return text.rlike(_PLAIN_LOCATION)
+
+
 def flatten_location(rows: DataFrame, column: str = "location_json") -> DataFrame:
     """Replace a JSON location by ``latitude`` and ``longitude``; rows without the column pass through."""
     if column not in rows.columns:
         return rows
-    parsed = with_json_object(rows, "_location", column, "struct<latitude: double, longitude: double>")
-    return parsed.select(*rows.drop(column).columns, "_location.latitude", "_location.longitude")
+    text, is_plain = F.col(column), F.col("_is_plain")
+    plain = {
+        "latitude": F.substring_index(F.substring_index(text, ",", 1), ":", -1),
+        "longitude": F.substring_index(F.substring_index(text, ":", -1), "}", 1),
+    }
+    marked = rows.withColumn("_is_plain", is_plain_location(text))
+    parsed = with_json_object(marked, "_parsed", F.when(~is_plain, text), "struct<latitude: double, longitude: double>")
+    axes = (
+        F.when(is_plain, digits.try_cast("double")).otherwise(F.col(f"_parsed.{axis}")).alias(axis)
+        for axis, digits in plain.items()
+    )
+    return parsed.select(*rows.drop(column).columns, *axes)

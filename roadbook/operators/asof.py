@@ -15,20 +15,24 @@ _IS_ROW = "_is_row"
 
 
 def asof_join(
-    rows: DataFrame, readings: DataFrame, by: Sequence[str], at: str, identity: Sequence[str] = ()
+    rows: DataFrame,
+    readings: DataFrame,
+    by: Sequence[str],
+    at: str,
+    identity: Sequence[str] = (),
+    has_copies: bool = False,
 ) -> DataFrame:
     """Give each row, for every other column of ``readings``, its latest non-null value at or before ``at``.
 
-    ``by`` and ``at`` identify a reading, and together with ``identity`` a row. Put values that must come from
+    ``by`` and ``at`` identify a reading, and together with ``identity`` a row. With ``has_copies`` they need
+    not: repeated rows count once, and of simultaneous values the greatest wins. Put values that must come from
     the same reading into one struct.
     """
     values = [column for column in readings.columns if column not in (*by, at)]
-    merged = _merge(rows, readings)
-    series = Series.of(merged, by, [at, _IS_ROW, *identity])
+    order = [at, _IS_ROW, *identity, *(values if has_copies else ())]
+    series = Series.of(_merge(rows, readings), by, order, has_copies)
     scanned = series.scan(**{f"_held_{value}": held(value) for value in values}).rows
-    return scanned.where(_IS_ROW).select(
-        *rows.columns, *(F.col(f"_held_{value}").alias(value) for value in values)
-    )
+    return scanned.where(_IS_ROW).select(*rows.columns, *(F.col(f"_held_{value}").alias(value) for value in values))
 
 
 def trailing_summary(

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadbook.operators.slicing import task_share
+from roadbook.operators.sizing import task_share
 from roadbook.workspace import materialize
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadbook.operators.slicing import hash_sample, small_key_rows
+from roadbook.operators.sizing import hash_sample, small_key_rows
 from roadbook.session import parallelism
 
 # The most buckets that get lanes. Any other bucket then has less than this part of the rows.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadbook.functions.values import present
+from roadbook.operators.series import Series
 
 
 def each_record_once(records: DataFrame, *columns: Column | str) -> DataFrame:
@@ -19,6 +20,13 @@ def each_record_once(records: DataFrame, *columns: Column | str) -> DataFrame:
     return records.where(present("id")).select("id", *columns).distinct()
 
 
+def along_devices(records: DataFrame, *columns: Column | str) -> Series:
+    """The given columns of each device's timed records, by time and then by id, each record once."""
+    identity = ("device_id", "event_time", "id")
+    timed = records.where(present(*identity)).select(*identity, *columns)
+    return Series.of(timed, ["device_id"], ["event_time", "id"], has_copies=True)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in the given order. As an aggregation, it shrinks a busy key before the shuffle."""
     others = [column for column in rows.columns if column not in (*keys, *order)]

@@ -17,7 +17,7 @@ from roadbook.functions.geodesy import EQUATOR_RADIUS_M, is_within, place_distan
 from roadbook.functions.times import micros, micros_between
 from roadbook.functions.values import present
 from roadbook.operators.crowds import find_crowds, join_in_lanes, lane_by
-from roadbook.operators.slicing import can_broadcast
+from roadbook.operators.sizing import can_broadcast
 
 # Covers the floating-point error of Earth-centred coordinates.
 _SLACK_M = 0.001

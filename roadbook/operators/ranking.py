@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadbook.operators.scans import held, overall, previous, running_count, running_sum
 from roadbook.operators.series import Series
-from roadbook.operators.slicing import ready_to_sample
+from roadbook.operators.sizing import ready_to_sample
 
 
 def min_median_max(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:

@@ -27,7 +27,7 @@ class Scan:
     combine: Callable[[Column, Column], Column] = F.coalesce
     # -1 or 1 if the function looks at nothing but the row before or the row after.
     neighbour: int | None = None
-    # The rows that can change a summary, if not all can.
+    # For a summary that only picks a value, and so is not changed by copies: the rows that it can pick from.
     heeds: Column | None = None
 
 

@@ -31,18 +31,27 @@ class Series:
     by: tuple[str, ...]
     order: tuple[str, ...]
     slices: DataFrame | None = None
+    has_copies: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], costly: bool = False) -> "Series":
+    def of(
+        cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], has_copies: bool = False, costly: bool = False
+    ) -> "Series":
         """Order ``rows``, which ``by`` and ``order`` together must identify. Large inputs are sampled right away.
 
+        With ``has_copies``, rows can be repeated and count once. Copies sort side by side, so dropping them takes
+        no shuffle of its own, unless the sample shows a heap of them that has to shrink before it is shuffled.
+
         A scan that carries values between slices reads the rows once more. Say ``costly`` if they come from a
         shuffle or from parsing, and they are then stored first.
         """
-        sliced = cut_large_keys(rows, by, order)
+        sliced = cut_large_keys(rows, by, order, has_copies)
         if sliced is None:
-            return cls(rows, tuple(by), tuple(order))
-        return cls(materialize(sliced.rows) if costly else sliced.rows, tuple(by), tuple(order), sliced.slices)
+            return cls(rows, tuple(by), tuple(order), has_copies=has_copies)
+        if has_copies and sliced.has_heap:
+            return cls.of(rows.distinct(), by, order, costly=costly)
+        frame = materialize(sliced.rows) if costly else sliced.rows
+        return cls(frame, tuple(by), tuple(order), sliced.slices, has_copies)
 
     @property
     def is_sliced(self) -> bool:
@@ -52,7 +61,7 @@ class Series:
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.frame.drop(SLICE, ENDS_SLICE) if self.is_sliced else self.frame
+        return self._distinct.drop(SLICE, ENDS_SLICE) if self.is_sliced else self._distinct
 
     @property
     def part(self) -> tuple[str, ...]:
@@ -102,7 +111,7 @@ class Series:
 
         carried = self._scan_parts(scans).with_carried(materialize(self._carries(scans)))
         combined = {name: scan.combine(F.col(name), F.col(_carried(name))) for name, scan in scans.items()}
-        return replace(self, frame=carried.frame.withColumns(combined).drop(*map(_carried, scans)))
+        return replace(carried, frame=carried.frame.withColumns(combined).drop(*map(_carried, scans)))
 
     def runs(
         self,
@@ -116,7 +125,7 @@ class Series:
         With ``among``, only those rows are added up, and runs without any are left out. ``alike`` names further
         columns to return, which do not change within a run.
         """
-        numbered = self.frame.withColumns(
+        numbered = self._distinct.withColumns(
             {
                 "run_no": F.count_if(ends).over(rows_before(self._window)) + 1,
                 "_counts": F.lit(True) if among is None else among,
@@ -144,7 +153,7 @@ class Series:
 
     def map_parts(self, kernel: Kernel, keep: Sequence[str], added: str = "") -> DataFrame:
         """Run sequential logic that no window can express, on each part; see `map_groups`."""
-        return map_groups(self.frame, self.part, self.order, kernel, keep, added)
+        return map_groups(self._distinct, self.part, self.order, kernel, keep, added)
 
     @property
     def _window(self) -> WindowSpec:
@@ -154,12 +163,22 @@ class Series:
     def _slice_window(self) -> WindowSpec:
         return Window.partitionBy(*self.by).orderBy(SLICE)
 
+    @property
+    def _distinct(self) -> DataFrame:
+        """The frame without copies. They are dropped as late as this, so that filters and sharing come first."""
+        if not self.has_copies:
+            return self.frame
+        position = F.struct(*self.order)
+        is_first = ~F.lag(position).over(self._window).eqNullSafe(position)
+        return self.frame.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+
     def _moved_on(self, frame: DataFrame) -> "Series":
         """Once rows are filtered or shuffled, those at the cuts can no longer be shared."""
         return replace(self, frame=frame.drop(ENDS_SLICE) if self.is_sliced else frame)
 
     def _scan_parts(self, scans: Mapping[str, Scan]) -> "Series":
-        return self._moved_on(self.frame.withColumns({name: scan.within(self._window) for name, scan in scans.items()}))
+        scanned = self._distinct.withColumns({name: scan.within(self._window) for name, scan in scans.items()})
+        return replace(self._moved_on(scanned), has_copies=False)
 
     def _scan_overlapping(self, scans: Mapping[str, Scan], looks_ahead: bool) -> "Series":
         """A row at a cut is at home in the slice of the neighbour it looks at, and a guest in the other."""
@@ -167,13 +186,15 @@ class Series:
         copies = self.with_columns(_is_guest=F.explode(F.when(at_cut, F.lit([False, True])).otherwise(F.lit([False]))))
         crosses = at_cut & (is_guest != looks_ahead)
         scanned = copies.with_columns(**{SLICE: F.col(SLICE) + crosses.cast("int")})._scan_parts(scans)
-        return replace(self, frame=scanned.frame.where(~is_guest).drop("_is_guest"))
+        return replace(scanned, frame=scanned.frame.where(~is_guest).drop("_is_guest"))
 
     def _carries(self, scans: Mapping[str, Scan]) -> DataFrame:
         """For each slice, the value that every scan carries into it."""
-        rows = self.cut_keys().frame
+        cut = self.cut_keys()
         if all(scan.heeds is not None for scan in scans.values()):
-            rows = rows.where(reduce(operator.or_, (scan.heeds for scan in scans.values())))
+            rows = cut.frame.where(reduce(operator.or_, (scan.heeds for scan in scans.values())))
+        else:
+            rows = cut._distinct
         position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         summaries = rows.groupBy(SLICE).agg(*(scan.summary(position).alias(name) for name, scan in scans.items()))
         carries = (scan.carry(F.col(name), self._slice_window).alias(_carried(name)) for name, scan in scans.items())

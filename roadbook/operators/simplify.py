@@ -12,7 +12,7 @@ from roadbook.functions.values import floor_div
 from roadbook.operators.groups import map_groups
 from roadbook.operators.scans import overall, running_count
 from roadbook.operators.series import Series
-from roadbook.operators.slicing import can_broadcast, small_key_rows, task_share
+from roadbook.operators.sizing import can_broadcast, small_key_rows, task_share
 from roadbook.sinks.tables import store
 from roadbook.workspace import materialize, run_folder
 

@@ -9,22 +9,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadbook.operators.groups import group_bounds
-from roadbook.session import parallelism
+from roadbook.operators.sizing import estimated_bytes, hash_sample, is_small, small_key_rows, task_share
 from roadbook.workspace import materialize
 
 SLICE = "_slice"
 ENDS_SLICE = "_ends_slice"
 
-# Session setting: a key with no more rows than this is never worth dividing among tasks.
-SMALL_KEY_SETTING = "spark.roadbook.smallKeyRows"
-_SMALL_KEY_ROWS = 200_000
-_LARGE_KEY_ROWS = 2_000_000
-_STORED_BYTES_PER_ROW = 32
-_BROADCAST_SMALL_KEYS = 2
 # The bound on the sample, and with that on the number of slices and on everything that is broadcast for them.
 _MAX_SAMPLES = 2**20
 # Each key numbers its slices from a multiple of this.
@@ -42,44 +36,16 @@ class Sliced(NamedTuple):
     rows: DataFrame
     # The key and the `SLICE` of every slice.
     slices: DataFrame
+    # Whether one position has more rows than a slice should, which no cut can divide.
+    has_heap: bool
 
 
-def small_key_rows(spark: SparkSession) -> int:
-    """The number of rows that one key may always bring to one task."""
-    return int(spark.conf.get(SMALL_KEY_SETTING, str(_SMALL_KEY_ROWS)))
-
-
-def task_share(spark: SparkSession, total: float) -> int:
-    """How many of ``total`` rows one task may be given as a single group."""
-    return int(max(small_key_rows(spark), min(total / parallelism(spark), _LARGE_KEY_ROWS)))
-
-
-def can_broadcast(spark: SparkSession, n_rows: int) -> bool:
-    """Whether so many narrow rows may be sent to every executor."""
-    return n_rows <= _BROADCAST_SMALL_KEYS * small_key_rows(spark)
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all rows together would make a small key."""
-    return _estimated_bytes(rows) <= _STORED_BYTES_PER_ROW * small_key_rows(rows.sparkSession)
-
-
-def ready_to_sample(rows: DataFrame) -> DataFrame:
-    """Store rows of which even a sample takes the whole computation. Small inputs are never sampled."""
-    return rows if is_small(rows) else materialize(rows)
-
-
-def hash_sample(rows: DataFrame, identity: Sequence[str], rate: float) -> DataFrame:
-    """A repeatable sample that contains all smaller ones. As a plain filter, it is pushed below aggregations."""
-    return rows if rate >= 1 else rows.where(F.xxhash64(*identity) < int((2 * rate - 1) * 2**63))
-
-
-def cut_large_keys(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Sliced | None:
+def cut_large_keys(rows: DataFrame, by: Sequence[str], order: Sequence[str], has_copies: bool) -> Sliced | None:
     """Cut the keys that hold more than a task's share of the rows; None if there are none."""
     spark, positions = rows.sparkSession, rows.select(*by, *order)
     if is_small(positions):
         return None
-    sample, rate = _sorted_sample(positions)
+    sample, rate = _sorted_sample(positions, has_copies)
     share = task_share(spark, sample.num_rows / rate) * rate
     stride = max(int(share / _SLICES_PER_SHARE), _FEWEST_SAMPLES_PER_SLICE)
     bounds = group_bounds(sample, by)
@@ -98,24 +64,25 @@ def cut_large_keys(rows: DataFrame, by: Sequence[str], order: Sequence[str]) ->
     )
     numbers = F.sequence("_first_slice", F.col("_first_slice") + F.size("_cuts"))
     slices = cuts.coalesce(1).select(*by, F.explode(numbers).alias(SLICE))
-    return Sliced(_locate(rows, cuts, by, order, n_halvings=max(n_cuts).bit_length()), slices)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size estimate that Spark plans its joins with."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    has_heap = bool(np.diff(group_bounds(sample, ["_position_hash"])).max() > stride)
+    return Sliced(_locate(rows, cuts, by, order, n_halvings=max(n_cuts).bit_length()), slices, has_heap)
 
 
-def _sorted_sample(positions: DataFrame) -> tuple[pa.Table, float]:
+def _sorted_sample(positions: DataFrame, has_copies: bool) -> tuple[pa.Table, float]:
     """A sample of bounded size and its rate, from one pass over the input."""
-    columns = positions.columns
+    position_hash = F.xxhash64(*positions.columns)
+    # Copies have the same hash, so by that alone even a heap of them would be sampled whole or not at all.
+    drawn = positions.withColumn("_lot", F.monotonically_increasing_id() if has_copies else position_hash)
     rate = min(_SAMPLES_PER_SMALL_KEY / small_key_rows(positions.sparkSession), 1.0)
-    sample = hash_sample(positions, columns, rate)
-    if _estimated_bytes(positions) * rate > _MAX_SAMPLES:
+    sample = hash_sample(drawn, ["_lot"], rate)
+    if estimated_bytes(positions) * rate > _MAX_SAMPLES:
         sample = materialize(sample)
         rate /= max(2 * sample.count() / _MAX_SAMPLES, 1.0)
-        sample = hash_sample(sample, columns, rate)
-    return sample.limit(_MAX_SAMPLES).orderBy(*columns).toArrow(), rate
+        sample = hash_sample(sample, ["_lot"], rate)
+    in_order = sample.limit(_MAX_SAMPLES).orderBy(*positions.columns)
+    # Arrow cannot hand back a null struct whose fields are declared as required.
+    nullable = (F.col(field.name).cast(field.dataType) for field in positions.schema.toNullable())
+    return in_order.select(*nullable, position_hash.alias("_position_hash")).toArrow(), rate
 
 
 def _locate(rows: DataFrame, cuts: DataFrame, by: Sequence[str], order: Sequence[str], n_halvings: int) -> DataFrame:

@@ -21,7 +21,8 @@ from roadbook.functions.values import floor_div
 from roadbook.operators.groups import epoch_micros, map_groups
 from roadbook.operators.scans import max_before
 from roadbook.operators.series import Series
-from roadbook.operators.slicing import NUMBERS_PER_KEY, SLICE, small_key_rows
+from roadbook.operators.sizing import small_key_rows
+from roadbook.operators.slicing import NUMBERS_PER_KEY, SLICE
 from roadbook.workspace import materialize
 
 _AT_ONCE = -(2**63)

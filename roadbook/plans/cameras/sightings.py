@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from roadbook.functions.times import seconds_between
 from roadbook.functions.values import present
 from roadbook.jobs import job
-from roadbook.operators.dedupe import each_record_once
+from roadbook.operators.dedupe import along_devices, each_record_once
 from roadbook.operators.ranking import min_median_max
 from roadbook.operators.scans import previous_row
-from roadbook.operators.series import Series
 from roadbook.sinks.tables import store
 from roadbook.sources.tables import read_table
 from roadbook.workspace import run_folder
@@ -19,11 +18,9 @@ _BASE64 = r"\A[A-Za-z0-9+/]++={0,2}\z"
 
 def measure_travel_times(sightings: DataFrame, longest_s: float = 600.0) -> DataFrame:
     """The times that devices took from one camera to the next, for each ordered pair of cameras."""
-    columns = ("device_id", "camera_id", "event_time")
-    records = each_record_once(sightings.where(present(*columns)), *columns)
     seconds = seconds_between("before.event_time", "event_time")
     passages = (
-        Series.of(records, ["device_id"], ["event_time", "id"])
+        along_devices(sightings.where(present("camera_id")), "camera_id")
         .scan(before=previous_row("camera_id", "event_time"))
         .rows.where((F.col("before.camera_id") != F.col("camera_id")) & (seconds > 0) & (seconds <= longest_s))
         .select("before.camera_id", "camera_id", seconds)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbook.functions.json_text import flatten_location
-from roadbook.functions.values import floor_div, present
+from roadbook.functions.values import floor_div
 from roadbook.jobs import job
 from roadbook.operators.batching import in_order, json_array, json_batches, record_json
+from roadbook.operators.dedupe import along_devices
 from roadbook.operators.scans import running_count
-from roadbook.operators.series import Series
 from roadbook.sinks.receivers import FolderReceiver, Receiver
 from roadbook.sinks.tables import store
 from roadbook.sources.tables import read_table
@@ -24,10 +24,12 @@ def push_table(rows: DataFrame, receiver: Receiver, log_path: str, batch_size: i
 
 def batch_by_device(vehicles: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Each device's records in time order, cut into payloads that come out the same on every run."""
-    records = flatten_location(vehicles.where(present("id", "device_id", "event_time")).distinct())
-    numbered = Series.of(records, ["device_id"], ["event_time", "id"], costly=True).scan(place=running_count())
+    others = vehicles.drop("id", "device_id", "event_time").columns
+    numbered = along_devices(vehicles, *others).scan(place=running_count()).rows.select(*vehicles.columns, "place")
+    # Adding zero turns -0.0 into 0.0, as dropping a heap of copies would.
+    records = flatten_location(numbered).withColumn("speed", F.col("speed") + 0.0)
     return (
-        numbered.rows.withColumn("record", record_json(records))
+        records.withColumn("record", record_json(records.drop("place")))
         .groupBy("device_id", floor_div(F.col("place") - 1, batch_size).alias("batch_no"))
         .agg(
             F.count("*").cast("int").alias("n_records"),

@@ -10,9 +10,8 @@ from roadbook.functions.places import has_fix
 from roadbook.functions.times import DAY, MINUTE, micros, micros_between
 from roadbook.functions.values import present
 from roadbook.jobs import job
-from roadbook.operators.dedupe import each_record_once
+from roadbook.operators.dedupe import along_devices
 from roadbook.operators.scans import previous_row
-from roadbook.operators.series import Series
 from roadbook.records import ALLOWED_LATENESS
 from roadbook.sources.messages import with_sender
 from roadbook.sources.tables import read_table
@@ -30,12 +29,10 @@ def find_shared_ids(fixes: DataFrame, fewest_leaps: int = 10, least_share: float
     Any receiver has the odd spike. An id ``is_shared`` if leaps are a large part of its steps of up to a minute,
     as when units in different towns take turns to report under it.
     """
-    usable = fixes.where(present("device_id", "event_time") & has_fix())
-    records = each_record_once(usable, "device_id", "event_time", *HERE)
     leaps = distance_m(position_in("before"), HERE, exact_up_to_m=LEAP_M) > LEAP_M
     n_leaps = F.col("n_leaps")
     return (
-        Series.of(records, ["device_id"], ["event_time", "id"])
+        along_devices(fixes.where(has_fix()), *HERE)
         .scan(before=previous_row("event_time", *HERE))
         .rows.where(micros_between("before.event_time", "event_time") <= micros(LEAP_TIME))
         .groupBy("device_id")

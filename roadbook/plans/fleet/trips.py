@@ -10,25 +10,19 @@ from roadbook.functions.places import has_fix, map_cell
 from roadbook.functions.times import MINUTE, micros, micros_between, seconds_between
 from roadbook.functions.values import has_known_speed, known_speed, present
 from roadbook.jobs import job
-from roadbook.operators.dedupe import each_record_once
+from roadbook.operators.dedupe import along_devices
 from roadbook.operators.scans import next_row
-from roadbook.operators.series import Series
 from roadbook.operators.sessions import merge_spans
 from roadbook.sources.tables import read_table
 
 LONGEST_PAUSE = 10 * MINUTE
 
 
-def _usable(fixes: DataFrame) -> DataFrame:
-    return fixes.where(present("id", "device_id", "event_time") & has_fix())
-
-
 def summarise_trips(fixes: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) -> DataFrame:
     """One row per trip, numbered from 1 per device, with its span, distance and mean speed."""
-    records = each_record_once(_usable(fixes), "device_id", "event_time", *HERE, "speed")
     rides_on = micros_between("event_time", "after.event_time") <= micros(longest_pause)
     trips = (
-        Series.of(records, ["device_id"], ["event_time", "id"])
+        along_devices(fixes.where(has_fix()), *HERE, "speed")
         .scan(after=next_row("event_time", *HERE))
         .runs(
             ends=~rides_on,
@@ -51,7 +45,8 @@ def count_flows(fixes: DataFrame, cells_per_degree: int = 100, longest_pause: ti
     """
     lat, lon = map_cell(cells_per_degree).values()
     time, stop = F.col("event_time"), F.struct("event_time", "id", lat.alias("lat"), lon.alias("lon"))
-    spans = _usable(fixes).withColumns({"start_time": time, "end_time": time, "from": stop, "to": stop})
+    usable = fixes.where(present("id", "device_id", "event_time") & has_fix())
+    spans = usable.withColumns({"start_time": time, "end_time": time, "from": stop, "to": stop})
     trips = merge_spans(spans, "device_id", longest_pause, F.min("from").alias("from"), F.max("to").alias("to"))
     cells = (F.col(f"{end}.{axis}").alias(f"{end}_{axis}") for end in ("from", "to") for axis in ("lat", "lon"))
     return (

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from roadbook.functions.values import known_speed, or_unknown, present
 from roadbook.jobs import job
-from roadbook.operators.dedupe import each_record_once
+from roadbook.operators.dedupe import along_devices, each_record_once
 from roadbook.operators.scans import next_row
-from roadbook.operators.series import Series
 from roadbook.sinks.tables import store
 from roadbook.sources.tables import read_table
 from roadbook.workspace import run_folder
@@ -18,12 +17,10 @@ _LEVELS = ("fuel_type", "make", "model")
 
 def profile_history(vehicles: DataFrame) -> DataFrame:
     """One row for each run of a device's records with the same vehicle; ``valid_to`` is null for the current."""
-    complete = vehicles.where(present("device_id", "event_time", *_PROFILE))
-    records = each_record_once(complete, "device_id", "event_time", *_PROFILE)
     profile = F.struct(*_PROFILE)
     is_refitted_next = F.col("after.profile") != profile
     return (
-        Series.of(records, ["device_id"], ["event_time", "id"])
+        along_devices(vehicles.where(present(*_PROFILE)), *_PROFILE)
         .scan(after=next_row("event_time", profile.alias("profile")))
         .runs(
             ends=is_refitted_next,

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from roadbook.functions.times import seconds_between
 from roadbook.functions.values import present
 from roadbook.jobs import job
-from roadbook.operators.dedupe import each_record_once
 from roadbook.operators.scans import overall, running_sum
 from roadbook.operators.series import Series
-from roadbook.operators.slicing import ready_to_sample
+from roadbook.operators.sizing import ready_to_sample
 from roadbook.sources.tables import read_table
 
 ACTIVE = "Active"
@@ -34,12 +33,11 @@ def first_reports(reports: DataFrame, *columns: str) -> DataFrame:
 
 def fold_incidents(reports: DataFrame) -> DataFrame:
     """One row per incident. It opens with its first active report and is resolved by the next resolved one."""
-    records = each_record_once(
-        reports.where(is_incident_report()), "incident_id", "event_time", "incident_type", "incident_status"
-    )
+    columns = ("id", "incident_id", "event_time", "incident_type", "incident_status")
+    records = reports.where(is_incident_report()).select(*columns)
     time, status = F.col("event_time"), F.col("incident_status")
     active_at = F.when(status == ACTIVE, time)
-    opened = Series.of(records, ["incident_id"], ["id"], costly=True).scan(opened_at=overall(F.min, active_at))
+    opened = Series.of(records, ["incident_id"], ["id"], has_copies=True).scan(opened_at=overall(F.min, active_at))
     incidents = opened.rows.groupBy("incident_id", "opened_at").agg(
         F.count("*").alias("n_reports"),
         F.max(F.struct("event_time", "id", "incident_type", "incident_status")).alias("last"),

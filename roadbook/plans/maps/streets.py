@@ -22,6 +22,7 @@ from roadbook.workspace import materialize
 JUNCTION_RADIUS_M = 25.0
 # Cells of about 28 m. Two junctions lie at least three cells apart.
 _CELLS_PER_DEGREE = 4000
+_PEAK_REACH = 2
 # Where fewer of the passing tracks turn, the turns are noise or a driveway.
 _LEAST_TURNING_SHARE = 0.05
 _PROBE_SPACING_M = 20.0
@@ -35,16 +36,14 @@ def locate_junctions(turns: DataFrame) -> DataFrame:
     cells = turns.withColumns({**map_cell(_CELLS_PER_DEGREE), "n_turns": F.lit(1)}).groupBy(*_CELL).agg(*sums)
     smoothed = _spread(cells, reach=1).groupBy(*_CELL).agg(*sums)
 
-    name = F.concat_ws("/", *_CELL)
-    candidates = smoothed.select(*_CELL, F.struct("n_turns", name.alias("junction_id"), *HERE).alias("candidate"))
-    centre = ((F.col(f"best.{axis}") / F.col("best.n_turns")).alias(axis) for axis in HERE)
-    return (
-        _spread(candidates, reach=2)
-        .groupBy(*_CELL)
-        .agg(F.max("candidate").alias("best"))
-        .where(F.col("best.junction_id") == name)
-        .select("best.junction_id", *centre, "best.n_turns")
-    )
+    # No two cells within reach of the same cell are equally strong.
+    width = 2 * _PEAK_REACH + 1
+    row, column = (F.pmod(axis, F.lit(width)) for axis in _CELL)
+    candidates = materialize(smoothed.withColumn("strength", (F.col("n_turns") * width + row) * width + column))
+    around = _spread(candidates.select(*_CELL, "strength"), _PEAK_REACH)
+    peaks = candidates.join(around.groupBy(*_CELL).agg(F.max("strength").alias("strength")), [*_CELL, "strength"])
+    centre = ((F.col(axis) / F.col("n_turns")).alias(axis) for axis in HERE)
+    return peaks.select(F.concat_ws("/", *_CELL).alias("junction_id"), *centre, "n_turns")
 
 
 def _spread(cells: DataFrame, reach: int) -> DataFrame:

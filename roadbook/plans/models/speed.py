@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from roadbook.functions.times import seconds_between
 from roadbook.functions.values import has_plausible_speed, is_finite, present
 from roadbook.jobs import job
-from roadbook.operators.dedupe import each_record_once
+from roadbook.operators.dedupe import along_devices
 from roadbook.operators.least_squares import fit_least_squares
-from roadbook.operators.scans import next_row, previous, running_count, running_sum
-from roadbook.operators.series import Series
+from roadbook.operators.scans import next_row, previous_row, running_count, running_sum
 from roadbook.plans.models import DEFAULT_CUT
 from roadbook.plans.tracks.motion import STANDING_KMH
 from roadbook.plans.weather.conditions import with_recent_weather
@@ -26,18 +25,13 @@ _TERM_SCHEMA = "term string, coefficient double, n_fixes bigint, r_squared doubl
 _HALF_TRUST_FIXES = 10
 
 
-def _fixes_with_speed(fixes: DataFrame) -> DataFrame:
-    usable = fixes.where(present("device_id", "event_time") & has_plausible_speed())
-    return each_record_once(usable, "device_id", "event_time", "speed")
-
-
 def predict_next_speed(fixes: DataFrame, cut: datetime = DEFAULT_CUT) -> DataFrame:
     """For each fix from ``cut`` on that is soon followed by another, the predicted and the true next speed.
 
     The features are the speed now and just before, whether the rider stands, and the device's mean so far.
     """
-    history = Series.of(_fixes_with_speed(fixes), ["device_id"], ["event_time", "id"], costly=True).scan(
-        before=previous(F.struct("event_time", "speed")),
+    history = along_devices(fixes.where(has_plausible_speed()), "speed").scan(
+        before=previous_row("event_time", "speed"),
         after=next_row("event_time", "speed"),
         n_fixes=running_count(),
         speed_sum=running_sum("speed"),
@@ -65,7 +59,8 @@ def predict_next_speed(fixes: DataFrame, cut: datetime = DEFAULT_CUT) -> DataFra
 def regress_speed_on_weather(fixes: DataFrame, weather: DataFrame) -> DataFrame:
     """The least-squares coefficients of speed on the recent weather; null unless they are unique."""
     complete = weather.where(present("humidity") & is_finite("temperature") & is_finite("wind_speed"))
-    matched = with_recent_weather(_fixes_with_speed(fixes), complete, F.max(F.struct(*_WEATHER_TERMS)))
+    speeds = fixes.where(has_plausible_speed()).select("id", "device_id", "event_time", "speed").dropna()
+    matched = with_recent_weather(speeds, complete, F.struct(*_WEATHER_TERMS))
     fit = fit_least_squares(matched.where(present("reading")).select("speed", "reading.*"), _WEATHER_TERMS, "speed")
 
     is_meaningful = fit.is_unique and fit.r_squared is not None

@@ -13,7 +13,6 @@ from roadbook.functions.times import MINUTE, micros, micros_between
 from roadbook.functions.values import finite, has_plausible_speed, present
 from roadbook.jobs import job
 from roadbook.operators.asof import asof_join
-from roadbook.operators.dedupe import each_record_once
 from roadbook.plans.models import DEFAULT_CUT
 from roadbook.plans.weather.conditions import READING_LIFETIME
 from roadbook.sources.tables import read_table
@@ -28,8 +27,8 @@ _GALE_MS = 20.0
 
 def describe_ticks(failures: DataFrame, fixes: DataFrame, weather: DataFrame) -> DataFrame:
     """Every tick with ``suspended`` and an array of ``features``, made only of what was known by its time."""
-    ticks = each_record_once(
-        flatten_location(failures.where(present(*_TICK, "num_failures"))),
+    ticks = flatten_location(failures.where(present("id", *_TICK, "num_failures"))).select(
+        "id",
         *_TICK,
         (F.col("num_failures") > 0).alias("suspended"),
         TEST_ZONE.contains().alias("in_test_zone"),
@@ -37,12 +36,7 @@ def describe_ticks(failures: DataFrame, fixes: DataFrame, weather: DataFrame) ->
     is_poor = F.lower(F.trim("weather_condition")).isin(*POOR_WEATHER).alias("is_poor")
     motion = fixes.where(has_plausible_speed()).select(*_TICK, F.struct("event_time", "speed").alias("fix"))
     sky = weather.select(*_TICK, F.struct("event_time", is_poor, finite("wind_speed").alias("wind")).alias("sky"))
-    readings = (
-        motion.unionByName(sky, allowMissingColumns=True)
-        .where(present(*_TICK))
-        .groupBy(*_TICK)
-        .agg(F.max("fix").alias("fix"), F.max("sky").alias("sky"))
-    )
+    readings = motion.unionByName(sky, allowMissingColumns=True).where(present(*_TICK))
 
     def recent(reading: str, lifetime: timedelta) -> Column:
         return F.when(micros_between(f"{reading}.event_time", "event_time") <= micros(lifetime), F.col(reading))
@@ -50,7 +44,7 @@ def describe_ticks(failures: DataFrame, fixes: DataFrame, weather: DataFrame) ->
     fix, outside = recent("fix", _FIX_LIFETIME), recent("sky", READING_LIFETIME)
     wind = F.least(F.greatest(outside["wind"], F.lit(0.0)), F.lit(_GALE_MS))
     features = (fix["speed"], fix.isNull(), outside["is_poor"], wind, F.col("in_test_zone"))
-    return asof_join(ticks, readings, ["device_id"], "event_time", ["id"]).select(
+    return asof_join(ticks, readings, ["device_id"], "event_time", ["id"], has_copies=True).select(
         "id",
         "event_time",
         "suspended",

@@ -10,6 +10,7 @@ from roadbook.functions.json_text import json_kind, json_string
 from roadbook.functions.times import parse_iso
 from roadbook.functions.values import present
 from roadbook.jobs import job
+from roadbook.operators.sizing import on_every_core
 from roadbook.records import RECORDS, WEATHER
 from roadbook.sinks.tables import store
 from roadbook.sources.messages import with_body, with_members
@@ -30,7 +31,7 @@ _NUMBER_KINDS = {
 def with_rejection_reason(messages: DataFrame) -> DataFrame:
     """Add ``reason``: the first rule that a message breaks, or null if it is sound."""
     keys = ("id", "deviceId", "deviceID", "timestamp", *_NUMBER_KINDS)
-    parsed, member = with_members(messages, dict.fromkeys(keys, "variant"))
+    parsed, member = with_members(on_every_core(messages, "offset_no"), dict.fromkeys(keys, "variant"))
     device = F.coalesce(json_string(member["deviceId"]), json_string(member["deviceID"]))
     wrong_numbers = (~json_kind(member[key]).isin(*kinds) for key, kinds in _NUMBER_KINDS.items())
     reason = (
@@ -59,7 +60,7 @@ def sort_out_messages(messages: DataFrame, folder: str) -> DataFrame:
 def find_schema_drift(messages: DataFrame) -> DataFrame:
     """Every top-level key by topic and kind of value. A schema key that nobody sends has kind ``absent``."""
     seen = (
-        with_body(messages, "map<string, variant>")
+        with_body(on_every_core(messages, "offset_no"), "map<string, variant>")
         .select("topic", "appended_at", F.inline(_last_entries(F.col("body"))))
         .groupBy("topic", F.col("key").alias("json_key"), json_kind(F.col("value")).alias("json_kind"))
         .agg(

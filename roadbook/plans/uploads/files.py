@@ -7,7 +7,7 @@ from roadbook.functions.values import present
 from roadbook.jobs import job
 from roadbook.operators.scans import overall
 from roadbook.operators.series import Series
-from roadbook.operators.slicing import ready_to_sample
+from roadbook.operators.sizing import ready_to_sample
 from roadbook.sinks.tables import store
 from roadbook.sources.gpx import POINT_VALUES, RECORDER_NAMESPACE, count_track_points, read_point_texts, typed_values
 from roadbook.sources.tables import read_table

@@ -10,10 +10,9 @@ from roadbook.functions.times import DAY, MINUTE, micros, micros_between
 from roadbook.functions.values import floor_div, present
 from roadbook.jobs import job
 from roadbook.operators.asof import asof_join
-from roadbook.operators.dedupe import each_record_once
 from roadbook.operators.scans import next_row
 from roadbook.operators.series import Series
-from roadbook.operators.slicing import ready_to_sample
+from roadbook.operators.sizing import ready_to_sample
 from roadbook.plans.incidents.lifecycle import first_reports, is_incident_report
 from roadbook.sources.tables import read_table
 
@@ -26,22 +25,19 @@ _TICK = ("device_id", "event_time")
 def with_recent_weather(
     rows: DataFrame,
     weather: DataFrame,
-    choice: Column,
+    reading: Column,
     identity: Sequence[str] = ("id",),
     lifetime: timedelta = READING_LIFETIME,
 ) -> DataFrame:
     """Add ``weather_time`` and ``reading`` from the device's latest weather, null if older than ``lifetime``.
 
-    ``choice`` is the aggregate that makes one reading of the weather rows that share device and time.
+    Repeated rows count once. Of readings that share device and time, the greatest wins.
     """
-    readings = (
-        weather.where(present(*_TICK))
-        .groupBy(*_TICK)
-        .agg(F.struct(F.col("event_time").alias("weather_time"), choice.alias("reading")).alias("latest"))
-    )
+    latest = F.struct(F.col("event_time").alias("weather_time"), reading.alias("reading"))
+    readings = weather.where(present(*_TICK)).select(*_TICK, latest.alias("latest"))
     is_recent = micros_between("latest.weather_time", "event_time") <= micros(lifetime)
     return (
-        asof_join(rows, readings, ["device_id"], "event_time", identity)
+        asof_join(rows, readings, ["device_id"], "event_time", identity, has_copies=True)
         .withColumn("latest", F.when(is_recent, F.col("latest")))
         .select(*rows.columns, "latest.*")
     )
@@ -49,7 +45,7 @@ def with_recent_weather(
 
 def attach_weather(fixes: DataFrame, weather: DataFrame) -> DataFrame:
     """Every fix with its device's recent reading; of simultaneous readings, the greatest."""
-    matched = with_recent_weather(each_record_once(fixes, *_TICK), weather, F.max(F.struct(*WEATHER_VALUES)))
+    matched = with_recent_weather(fixes.where(present("id")).select("id", *_TICK), weather, F.struct(*WEATHER_VALUES))
     return matched.select("id", *_TICK, "weather_time", "reading.*")
 
 
@@ -57,13 +53,13 @@ def rate_incidents(reports: DataFrame, fixes: DataFrame, weather: DataFrame) ->
     """Fixes and incidents by the weather condition they happened in; null stands for no recent reading."""
     incidents = first_reports(reports.where(is_incident_report() & present("device_id")), "device_id")
     events = (
-        each_record_once(fixes.where(present(*_TICK)), *_TICK)
-        .withColumn("is_incident", F.lit(False))
+        fixes.where(present("id", *_TICK))
+        .select("id", *_TICK, F.lit(False).alias("is_incident"))
         .unionByName(ready_to_sample(incidents.select("id", *_TICK, F.lit(True).alias("is_incident"))))
     )
-    described = weather.where(present("weather_condition"))
+    skies = weather.where(present("weather_condition")).groupBy(*_TICK).agg(F.min("weather_condition").alias("least"))
     return (
-        with_recent_weather(events, described, F.min("weather_condition"), identity=("is_incident", "id"))
+        with_recent_weather(events, skies, F.col("least"), identity=("is_incident", "id"))
         .groupBy(F.col("reading").alias("weather_condition"))
         .agg(F.count_if(~F.col("is_incident")).alias("n_fixes"), F.count_if("is_incident").alias("n_incidents"))
         .withColumn("per_1000_fixes", F.try_divide(1000.0 * F.col("n_incidents"), "n_fixes"))
@@ -71,19 +67,20 @@ def rate_incidents(reports: DataFrame, fixes: DataFrame, weather: DataFrame) ->
 
 
 def measure_exposure(weather: DataFrame, lifetime: timedelta = READING_LIFETIME) -> DataFrame:
-    """Seconds per device, date and air quality index. A reading holds until the next, or for its lifetime."""
-    readings = (
-        weather.where(present(*_TICK, "air_quality_index"))
-        .groupBy(*_TICK)
-        .agg(F.max("air_quality_index").alias("air_quality_index"))
-    )
-    spans = Series.of(readings, ["device_id"], ["event_time"]).scan(after=next_row("event_time"))
+    """Seconds per device, date and air quality index. A reading holds until the next, or for its lifetime.
+
+    Of simultaneous readings the worst comes last, so the others hold for no time.
+    """
+    order = ["event_time", "air_quality_index"]
+    readings = weather.select("device_id", *order).dropna()
+    spans = Series.of(readings, ["device_id"], order, has_copies=True).scan(after=next_row("event_time"))
     start = F.unix_micros("event_time")
     end = F.least(F.unix_micros("after.event_time"), start + micros(lifetime))
     days = F.sequence(floor_div(start, micros(DAY)), floor_div(end - 1, micros(DAY)))
     midnight = F.col("day") * micros(DAY)
     return (
-        spans.rows.withColumn("day", F.explode(days))
+        spans.rows.where(end > start)
+        .withColumn("day", F.explode(days))
         .withColumn("exposure_date", F.date_from_unix_date(F.col("day").cast("int")))
         .groupBy("device_id", "exposure_date", "air_quality_index")
         .agg((F.sum(F.least(end, midnight + micros(DAY)) - F.greatest(start, midnight)) / 1e6).alias("exposure_s"))

@@ -13,7 +13,7 @@ from roadbook.functions.times import MINUTE
 from roadbook.functions.values import present
 from roadbook.jobs import job
 from roadbook.operators.asof import asof_join
-from roadbook.operators.slicing import ready_to_sample
+from roadbook.operators.sizing import ready_to_sample
 from roadbook.operators.throttle import throttle
 from roadbook.sources.responses import SERVICES, parse_responses
 from roadbook.sources.tables import read_table

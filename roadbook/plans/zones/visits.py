@@ -11,7 +11,7 @@ from roadbook.jobs import job
 from roadbook.operators.proximity import CircleIndex
 from roadbook.operators.scans import held, next_row, previous, running_count, running_sum
 from roadbook.operators.series import Series
-from roadbook.operators.slicing import ready_to_sample
+from roadbook.operators.sizing import ready_to_sample
 from roadbook.plans.tracks.motion import along_tracks
 from roadbook.sources.tables import read_table
 

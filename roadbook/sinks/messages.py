@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadbook.functions.json_text import with_json_object
+from roadbook.functions.json_text import is_plain_location, with_json_object
 from roadbook.functions.times import iso_text
 from roadbook.functions.values import finite
 from roadbook.records import Field, Record
@@ -24,9 +24,11 @@ def encode(records: DataFrame, record: Record) -> DataFrame:
     # The stored text is spliced in as it is, so that the order of its members survives.
     others = _json_object([field for field in record.fields if field.key != "location"])
     nested = F.concat(F.lit('{"location":'), "location_json", F.lit(","), F.substr(others, F.lit(2)))
-    checked = with_json_object(records, "_location", "location_json", "struct<latitude: string>")
-    value = F.when(F.col("_location").isNotNull(), nested).otherwise(value)
-    return checked.withColumns({"msg_key": key, "msg_value": value}).drop("_location")
+    text, is_plain = F.col("location_json"), F.col("_is_plain")
+    marked = records.withColumn("_is_plain", is_plain_location(text))
+    checked = with_json_object(marked, "_location", F.when(~is_plain, text), "struct<latitude: string>")
+    value = F.when(is_plain | F.col("_location").isNotNull(), nested).otherwise(value)
+    return checked.withColumns({"msg_key": key, "msg_value": value}).drop("_is_plain", "_location")
 
 
 def _json_object(fields: Sequence[Field]) -> Column:

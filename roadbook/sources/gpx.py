@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from roadbook.functions.times import parse_iso
 from roadbook.functions.values import parse_number
+from roadbook.operators.sizing import on_every_core
 
 # The namespaces of standard files, of the fleet's own files and of its recorders' extensions.
 GPX_1_1_NAMESPACE = "http://www.topografix.com/GPX/1/1"
@@ -126,12 +127,4 @@ def _read_documents(
             )
 
     schema = T.StructType([*files.drop("gpx_xml").schema, result]).add("error", T.StringType())
-    return _on_every_core(files).mapInArrow(read_all, schema)
-
-
-def _on_every_core(files: DataFrame) -> DataFrame:
-    """XML packs so well that minutes of parsing fit into one file split. Larger inputs are left alone."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.isStreaming or files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores, "file_id")
+    return on_every_core(files, "file_id").mapInArrow(read_all, schema)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadbook.functions.json_text import json_string, with_json_object
 from roadbook.functions.times import parse_iso
+from roadbook.operators.sizing import on_every_core
 from roadbook.records import WEATHER, Field, Record
 
 
@@ -34,7 +35,7 @@ def with_record_id(messages: DataFrame) -> DataFrame:
 def with_sender(messages: DataFrame) -> DataFrame:
     """Add the ``device_id`` and ``event_time`` that a message of any topic names, else null."""
     types = {**dict.fromkeys(("id", "deviceId", "deviceID"), "variant"), "timestamp": "string"}
-    parsed, member = with_members(messages, types)
+    parsed, member = with_members(on_every_core(messages, "offset_no"), types)
     device = F.coalesce(json_string(member["deviceId"]), json_string(member["deviceID"]))
     sender = F.when(F.col("topic") == WEATHER.name, json_string(member["id"])).otherwise(device)
     return parsed.withColumns({"device_id": sender, "event_time": parse_iso(member["timestamp"])}).drop("body")

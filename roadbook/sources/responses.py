@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadbook.functions.json_text import json_string, with_json_object
 from roadbook.functions.values import present
+from roadbook.operators.sizing import on_every_core
 
 READING_TYPES = {
     "weather": "temperature double, weather_condition string, wind_speed double, humidity int",
@@ -26,23 +27,24 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     the right types.
     """
     successful_body = F.when(F.col("http_status") == 200, F.col("body_json"))
-    parsed = with_json_object(responses, "body", successful_body, _BODY_SCHEMA)
-    condition = F.try_variant_get(F.get("body.weather", 0), "$.main", "variant")
-    index = F.try_variant_get(F.get("body.list", 0), "$.main.aqi", "variant")
+    parsed = with_json_object(on_every_core(responses, "response_id"), "body", successful_body, _BODY_SCHEMA)
+    firsts = {
+        "condition": F.try_variant_get(F.get("body.weather", 0), "$.main", "variant"),
+        "index": F.try_variant_get(F.get("body.list", 0), "$.main.aqi", "variant"),
+    }
     fields = {
         "weather": {
             "temperature": F.col("body.main.temp"),
-            "weather_condition": json_string(condition),
+            "weather_condition": json_string(F.col("condition")),
             "wind_speed": F.col("body.wind.speed"),
             "humidity": F.col("body.main.humidity"),
         },
-        "air": {"air_quality_index": F.when(F.schema_of_variant(index) == "BIGINT", index.try_cast("int"))},
+        "air": {"air_quality_index": F.when(F.schema_of_variant("index") == "BIGINT", F.col("index").try_cast("int"))},
     }
+    # As columns, the values are worked out once, however often they are named below.
+    parsed = parsed.withColumns(firsts).withColumns({**fields["weather"], **fields["air"]})
     readings = (
-        F.when(
-            (F.col("service") == service) & present(*values.values()),
-            F.struct(*(value.alias(name) for name, value in values.items())),
-        ).alias(service)
+        F.when((F.col("service") == service) & present(*values), F.struct(*values)).alias(service)
         for service, values in fields.items()
     )
     return parsed.select(*responses.drop("body_json").columns, *readings)

@@ -53,9 +53,9 @@ def report_crossings(fixes: DataFrame, folder: str, zone: Zone = TEST_ZONE) -> L
 
 def _crossings(fixes: DataFrame, known: DataFrame) -> DataFrame:
     position = F.struct(*_FIX_ORDER)
-    merged = fixes.distinct().unionByName(known.withColumn("known", position), allowMissingColumns=True)
+    merged = fixes.unionByName(known.withColumn("known", position), allowMissingColumns=True)
     return (
-        Series.of(merged, ["device_id"], _FIX_ORDER, costly=True)
+        Series.of(merged, ["device_id"], [*_FIX_ORDER, "known"], has_copies=True)
         .scan(was_inside=previous("inside"), known_up_to=overall(F.max, "known"))
         .rows.where(F.col("known_up_to").isNull() | (position > F.col("known_up_to")))
         .where(F.col("inside") != F.col("was_inside").eqNullSafe(True))

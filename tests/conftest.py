@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from roadbook.operators.slicing import SMALL_KEY_SETTING
+from roadbook.operators.sizing import SMALL_KEY_SETTING
 from roadbook.session import local_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 

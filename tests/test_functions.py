@@ -105,6 +105,9 @@ def test_stable_uuids_are_valid_and_differ_by_row_and_purpose(spark):
 
 def test_location_gives_only_json_numbers(spark):
     expected = {
+        '{"latitude":36.123456789012345,"longitude":-4}': (36.123456789012345, -4.0),
+        '{"latitude":1e-3,"longitude":-0.5}': (0.001, -0.5),
+        '{"latitude":036.5,"longitude":4.}': (None, None),
         '{"longitude": -4, "latitude": 36.5, "accuracy": 3}': (36.5, -4.0),
         '{"latitude": "36.5", "longitude": -4.5}': (None, -4.5),
         '{"Latitude": 1, "longitude": {"latitude": 2}}': (None, None),

@@ -74,6 +74,19 @@ def test_neighbours_are_seen_across_cuts_and_emptied_slices(spark, both_ways, sc
     assert_same_rows(scanned.rows, rows.where(kept).select("*", expected))
 
 
+@pytest.mark.parametrize("heap", [0, 400])
+@pytest.mark.parametrize("scan", ["next_row", "previous_row", "running_sum", "held"])
+def test_copies_count_once_and_a_heap_of_them_shrinks_before_the_window(spark, small_key_rows, scan, heap):
+    small_key_rows(8)
+    data = [{"key": "hot", "n": n} for n in range(150) for _ in range(1 + n % 3)] + [{"key": "hot", "n": 70}] * heap
+    rows, seen = make_table(spark, "key string, n int", data), getattr(scans, scan)("n")
+    ordered = Series.of(rows, ["key"], ["n"], has_copies=True)
+    assert ordered.is_sliced
+    assert ordered.frame.where("n = 70").count() <= 2
+    expected = rows.distinct().select("*", seen.within(Window.partitionBy("key").orderBy("n")))
+    assert_same_rows(ordered.scan(seen=seen).rows, expected)
+
+
 @pytest.mark.parametrize("least", [0, 7])
 def test_runs_are_numbered_and_added_up_across_cuts(spark, both_ways, least):
     chance = random.Random(9)

@@ -38,7 +38,12 @@ def test_the_zone_filter_reaches_the_scan_and_reads_no_spare_column(plan_of):
         ("track_smooth", 1),
         ("track_simplify", 1),
         ("weather_refresh_points", 1),
-        ("device_trips", 2),
+        ("track_stops", 1),
+        ("track_position_jumps", 1),
+        ("device_trips", 1),
+        ("device_payload_batches", 1),
+        ("air_quality_exposure", 1),
+        ("incident_lifecycle", 1),
     ],
 )
 def test_ordered_steps_share_one_shuffle(plan_of, name, n_shuffles):
@@ -47,6 +52,18 @@ def test_ordered_steps_share_one_shuffle(plan_of, name, n_shuffles):
     assert count_nodes(plan, "Scan parquet") == 1
 
 
+@pytest.mark.parametrize(("name", "n_tables"), [("next_point_gap", 1), ("gps_with_weather", 2)])
+def test_cutting_large_keys_adds_no_shuffle(plan_of, small_key_rows, spark, name, n_tables):
+    small_key_rows(50)
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        plan = plan_of(name)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert "_slice" in plan
+    assert (count_nodes(plan, "Exchange"), count_nodes(plan, "Scan parquet")) == (1, n_tables)
+
+
 @pytest.mark.parametrize("name", ["late_message_audit", "response_failure_report", "topic_schema_drift"])
 def test_json_is_parsed_once(plan_of, name):
     assert plan_of(name).count("from_json(") == 1
