@@ -25,7 +25,8 @@ from roadbook.sources.tables import read_table, stream_table, table_path
 from roadbook.streaming.forwarding import push_new_records
 from roadbook.streaming.ingest import ingest_topics, summarise_tables
 from roadbook.streaming.live import LIVE_TABLES, Sources
-from roadbook.streaming.runtime import LiveTable, run_all
+from roadbook.streaming.runtime import LiveTable
+from roadbook.streaming.uploads import ingest_track_files
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
@@ -42,6 +43,12 @@ def ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     return summarise_tables(ingest_topics(spark, _broker(args), args.data, records, dict(args.topic), args.every))
 
 
+def ingest_tracks(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add the track files that are new in a folder to the track points."""
+    files = read_gpx_folder(spark, args.gpx, args.device, as_stream=True)
+    return ingest_track_files(files, args.data, args.extension_namespace).catch_up(args.every)
+
+
 def load_tracks(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store the points of a folder of track files."""
     return load_points(read_gpx_folder(spark, args.gpx, args.device), args.out, args.extension_namespace)
@@ -86,15 +93,12 @@ def push(spark: SparkSession, args: Arguments) -> DataFrame:
 def push_new(spark: SparkSession, args: Arguments) -> DataFrame:
     """Deliver the vehicle records that were stored since the last run."""
     log = push_new_records(stream_table(spark, args.data, VEHICLE.name), _receiver(args), args.state)
-    run_all([log], args.every)
-    return log.read().groupBy("delivered", "error").count()
+    return log.catch_up(args.every).groupBy("delivered", "error").count()
 
 
 def watch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Bring a live table up to date, or keep it so."""
-    table = _live_table(spark, args)
-    run_all([table], args.every)
-    return table.read()
+    return _live_table(spark, args).catch_up(args.every)
 
 
 def show(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -126,9 +130,8 @@ def build_parser() -> argparse.ArgumentParser:
     options = add(ingest, _data_option, _broker_options, _tables_option, _trigger_option)
     options.add_argument("--topic", nargs=2, action="append", default=[], metavar=("TABLE", "TOPIC"))
 
-    options = add(load_tracks, _track_options, _out_option)
-    options.add_argument("--extension-namespace", default=RECORDER_NAMESPACE)
-
+    add(ingest_tracks, _track_options, _extension_option, _data_option, _trigger_option)
+    add(load_tracks, _track_options, _extension_option, _out_option)
     add(count_points, _track_options).add_argument("--namespace", default=GPX_1_1_NAMESPACE)
 
     options = add(send_positions, _track_options, _broker_options, _out_option)
@@ -219,6 +222,10 @@ def _track_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--device", help="the device of all files; by default, the name of each file's folder")
 
 
+def _extension_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--extension-namespace", default=RECORDER_NAMESPACE, help="that of speed and length")
+
+
 def _broker_options(options: argparse.ArgumentParser, required: bool = True) -> None:
     broker = options.add_mutually_exclusive_group(required=required)
     broker.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")

@@ -9,7 +9,7 @@ from roadbook.operators.scans import overall
 from roadbook.operators.series import Series
 from roadbook.operators.sizing import ready_to_sample
 from roadbook.sinks.tables import store
-from roadbook.sources.gpx import POINT_VALUES, RECORDER_NAMESPACE, count_track_points, read_point_texts, typed_values
+from roadbook.sources.gpx import RECORDER_NAMESPACE, count_track_points, read_point_texts, read_points, typed_values
 from roadbook.sources.tables import read_table
 from roadbook.workspace import run_folder
 
@@ -22,14 +22,8 @@ def load_points(files: DataFrame, folder: str, extension_namespace: str = RECORD
     The points go to ``content=points``. In the same pass, every file that is not well-formed is reported
     with its ``error`` in ``content=unreadable``.
     """
-    tracks = read_point_texts(files.select("file_id", "device_id", "gpx_xml"), POINT_VALUES, extension_namespace)
-    rows = (
-        tracks.select("file_id", "device_id", "error", F.posexplode_outer("points").alias("point_no", "point"))
-        .where(present("point_no") | present("error"))
-        .withColumns(typed_values(F.col("point")))
-        .select("file_id", F.col("point_no").cast("bigint"), "device_id", *POINT_VALUES, "error")
-        .withColumn("content", F.when(present("error"), "unreadable").otherwise("points"))
-    )
+    content = F.when(present("error"), "unreadable").otherwise("points")
+    rows = read_points(files, extension_namespace).withColumn("content", content)
     return store(rows, folder, ["content"]).where(F.col("content") == "points").drop("error", "content")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from roadbook.functions.times import parse_iso
-from roadbook.functions.values import parse_number
+from roadbook.functions.values import parse_number, present
 from roadbook.operators.sizing import on_every_core
 
 # The namespaces of standard files, of the fleet's own files and of its recorders' extensions.
@@ -23,17 +23,19 @@ TRACK_NAMESPACE = "http://gpx.example/1/1"
 RECORDER_NAMESPACE = "http://recorder.example/1/0"
 
 POINT_VALUES = ("point_time", "latitude", "longitude", "elevation", "speed", "step_km")
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # The elements that count whatever their namespace is.
 _ANY_NAMESPACE = ("trkpt", "time", "ele", "extensions")
 
 
-def read_gpx_folder(spark: SparkSession, path: str, device_id: str | None = None) -> DataFrame:
+def read_gpx_folder(spark: SparkSession, path: str, device_id: str | None = None, as_stream: bool = False) -> DataFrame:
     """The ``.gpx`` files below a folder, in the layout of ``gpx_files``.
 
     Without ``device_id``, each file belongs to the device that its own folder is named after. ``gpx_xml``
     stays binary, so that the encoding a document declares is honoured.
     """
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.[gG][pP][xX]", recursiveFileLookup=True)
+    reader = (spark.readStream if as_stream else spark.read).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    files = reader.options(pathGlobFilter="*.[gG][pP][xX]", recursiveFileLookup=True).load(path)
     parts = F.split("path", "/")
     return files.select(
         F.xxhash64("path").alias("file_id"),
@@ -75,6 +77,17 @@ def typed_values(point: Column, values: Sequence[str] = POINT_VALUES) -> dict[st
     return {value: (parse_iso if value == "point_time" else parse_number)(point[value]) for value in values}
 
 
+def read_points(files: DataFrame, extension_namespace: str = RECORDER_NAMESPACE) -> DataFrame:
+    """One typed row for each point, numbered from 0 in its file, and one with an ``error`` for each broken file."""
+    return (
+        read_point_texts(files.select("file_id", "device_id", "gpx_xml"), POINT_VALUES, extension_namespace)
+        .select("file_id", "device_id", "error", F.posexplode_outer("points").alias("point_no", "point"))
+        .where(present("point_no") | present("error"))
+        .withColumns(typed_values(F.col("point")))
+        .select("file_id", F.col("point_no").cast("bigint"), "device_id", *POINT_VALUES, "error")
+    )
+
+
 def count_track_points(files: DataFrame, namespace: str = TRACK_NAMESPACE) -> DataFrame:
     """Replace ``gpx_xml`` by ``n_points`` and ``error``.
 

@@ -23,9 +23,9 @@ class LiveTable:
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return self.writer.trigger(**trigger).start()
 
-    def catch_up(self) -> DataFrame:
-        """Take in all that has arrived, and read the table."""
-        run_all([self])
+    def catch_up(self, every: str | None = None) -> DataFrame:
+        """Take in all that has arrived, again ``every`` so often until stopped if asked to, and read the table."""
+        run_all([self], every)
         return self.read()
 
 

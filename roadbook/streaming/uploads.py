@@ -1,4 +1,4 @@
-"""A riding log that grows as track files are uploaded."""
+"""Tables that grow as track files are uploaded: the track points, and a riding log."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,9 +7,9 @@ from roadbook.functions.times import parse_iso, utc_date
 from roadbook.functions.values import present
 from roadbook.jobs import job
 from roadbook.sinks.tables import VersionedTable
-from roadbook.sources.gpx import read_point_texts
-from roadbook.sources.tables import stream_table
-from roadbook.streaming.runtime import LiveTable, for_each_batch
+from roadbook.sources.gpx import RECORDER_NAMESPACE, read_point_texts, read_points
+from roadbook.sources.tables import stream_table, table_path
+from roadbook.streaming.runtime import LiveTable, append_to_table, for_each_batch
 from roadbook.workspace import run_folder
 
 _LOG_SCHEMA = (
@@ -17,6 +17,13 @@ _LOG_SCHEMA = (
 )
 
 
+def ingest_track_files(files: DataFrame, root: str, extension_namespace: str = RECORDER_NAMESPACE) -> LiveTable:
+    """Append each readable file, once and as one track, to ``track_points`` in the data folder ``root``."""
+    points = read_points(files, extension_namespace).where(present("point_no")).drop("error")
+    tracks = points.withColumnRenamed("file_id", "track_id")
+    return append_to_table(tracks, table_path(root, "track_points"), f"{root}/checkpoints/track_points")
+
+
 def keep_riding_log(files: DataFrame, folder: str) -> LiveTable:
     """Keep files, points and first and last time per device and date. An unreadable file adds nothing."""
     log = VersionedTable(files.sparkSession, f"{folder}/log", _LOG_SCHEMA, _add_up)

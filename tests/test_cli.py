@@ -7,6 +7,7 @@ import pytest
 from roadbook.cli import main
 from roadbook.jobs import all_jobs
 from roadbook.plans.storage.compaction import read_compacted
+from roadbook.plans.uploads.files import gpx_load_points
 from roadbook.records import GPS
 from roadbook.sources.tables import read_table
 from roadbook.streaming.live import LIVE_TABLES
@@ -59,6 +60,15 @@ def test_track_files_are_loaded_and_counted(command):
     assert "n_points" in command("count-points --gpx TMP/gpx --namespace http://gpx.example/1/1")
 
 
+def test_new_track_files_join_the_track_points_once(spark, sample_dir, command, tmp_path):
+    sizes = tuples(gpx_load_points(spark, sample_dir).groupBy("file_id").count().drop("file_id"))
+    command("ingest-tracks --gpx TMP/gpx --data TMP/lake")
+    (tmp_path / "gpx" / "late upload.gpx").write_text('<gpx><trk><trkseg><trkpt lat="1" lon="2"/></trkseg></trk></gpx>')
+    command("ingest-tracks --gpx TMP/gpx --data TMP/lake")
+    summaries = all_jobs()["track_summary"](spark, str(tmp_path / "lake"))
+    assert_same_rows(summaries.select("n_points"), [*sizes, (1,)])
+
+
 def test_replayed_positions_reach_the_live_map_and_the_compact_table(spark, command, tmp_path):
     command("send-positions --gpx TMP/gpx --topic-folder TMP/topics --out TMP/fixes")
     command("ingest --topic-folder TMP/topics --data TMP/lake --tables gps_data")

@@ -1,5 +1,8 @@
 """Every job against the DuckDB statement beside it, and on tables without rows."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from roadbook.jobs import all_jobs
@@ -23,3 +26,8 @@ def test_job_copes_with_empty_tables(spark, empty_dir, name):
         assert_matches_sql(result, empty_dir, load_sql(name))
     else:
         assert len(result.collect()) == ROWS_WHEN_EMPTY.get(name, 0)
+
+
+def test_the_list_of_jobs_is_complete():
+    text = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"(?m)^\| `(\w+)` \|", text)) == list(JOBS)
