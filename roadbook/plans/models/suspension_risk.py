@@ -27,11 +27,8 @@ _GALE_MS = 20.0
 
 def describe_ticks(failures: DataFrame, fixes: DataFrame, weather: DataFrame) -> DataFrame:
     """Every tick with ``suspended`` and an array of ``features``, made only of what was known by its time."""
-    ticks = flatten_location(failures.where(present("id", *_TICK, "num_failures"))).select(
-        "id",
-        *_TICK,
-        (F.col("num_failures") > 0).alias("suspended"),
-        TEST_ZONE.contains().alias("in_test_zone"),
+    ticks = failures.where(present("id", *_TICK, "num_failures")).select(
+        "id", *_TICK, (F.col("num_failures") > 0).alias("suspended"), "location_json"
     )
     is_poor = F.lower(F.trim("weather_condition")).isin(*POOR_WEATHER).alias("is_poor")
     motion = fixes.where(has_plausible_speed()).select(*_TICK, F.struct("event_time", "speed").alias("fix"))
@@ -43,8 +40,8 @@ def describe_ticks(failures: DataFrame, fixes: DataFrame, weather: DataFrame) ->
 
     fix, outside = recent("fix", _FIX_LIFETIME), recent("sky", READING_LIFETIME)
     wind = F.least(F.greatest(outside["wind"], F.lit(0.0)), F.lit(_GALE_MS))
-    features = (fix["speed"], fix.isNull(), outside["is_poor"], wind, F.col("in_test_zone"))
-    return asof_join(ticks, readings, ["device_id"], "event_time", ["id"], has_copies=True).select(
+    features = (fix["speed"], fix.isNull(), outside["is_poor"], wind, TEST_ZONE.contains())
+    return flatten_location(asof_join(ticks, readings, ["device_id"], "event_time", ["id"], has_copies=True)).select(
         "id",
         "event_time",
         "suspended",

@@ -59,7 +59,7 @@ def rate_incidents(reports: DataFrame, fixes: DataFrame, weather: DataFrame) ->
     )
     skies = weather.where(present("weather_condition")).groupBy(*_TICK).agg(F.min("weather_condition").alias("least"))
     return (
-        with_recent_weather(events, skies, F.col("least"), identity=("is_incident", "id"))
+        with_recent_weather(events, ready_to_sample(skies), F.col("least"), identity=("is_incident", "id"))
         .groupBy(F.col("reading").alias("weather_condition"))
         .agg(F.count_if(~F.col("is_incident")).alias("n_fixes"), F.count_if("is_incident").alias("n_incidents"))
         .withColumn("per_1000_fixes", F.try_divide(1000.0 * F.col("n_incidents"), "n_fixes"))

@@ -46,8 +46,8 @@ def fetch_answers(refreshes: DataFrame, responses: DataFrame, identity: Sequence
         for service in SERVICES
     )
     by_instant = parse_responses(responses).groupBy("device_id", F.col("requested_at").alias("point_time"))
-    fetched = asof_join(ready_to_sample(refreshes), by_instant.agg(*answers), ["device_id"], "point_time", identity)
-    return materialize(fetched)
+    sides = map(ready_to_sample, (refreshes, by_instant.agg(*answers)))
+    return materialize(asof_join(*sides, ["device_id"], "point_time", identity))
 
 
 def successes() -> list[Column]:

@@ -6,16 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadbook.functions.times import MINUTE, slot
+from roadbook.functions.times import DAY, MINUTE, shifted, slot
 from roadbook.functions.values import has_known_speed, present
 from roadbook.jobs import job
 from roadbook.operators.asof import trailing_summary
 from roadbook.operators.dedupe import latest_per_key
 from roadbook.plans.incidents.lifecycle import ACTIVE, RESOLVED, is_incident_report
-from roadbook.sinks.tables import VersionedTable
+from roadbook.sinks.tables import VersionedTable, scan_paths
 from roadbook.sources.tables import stream_table
 from roadbook.streaming.runtime import LiveTable, for_each_batch, merge_into_table
-from roadbook.workspace import materialize, run_folder
+from roadbook.workspace import matching_paths, materialize, run_folder
 
 RUN_UP = 2 * MINUTE
 
@@ -50,10 +50,9 @@ def measure_speed_before_accidents(
     """Keep for each active accident report the number, top speed and last speed of the fixes just before it.
 
     A stream-stream join would list every pair of report and fix, and would drop what is behind its watermark.
-    Here both streams are logged by time slot, and a batch works out anew only the reports whose run-up it
-    touches.
+    Here both streams are logged by day, and a batch works out anew only the reports whose run-up it touches.
+    A replayed batch is logged twice, which is as harmless as any other repeat.
     """
-    log = VersionedTable(reports.sparkSession, f"{folder}/log", f"{_RECORD_SCHEMA}, speed double, slot bigint")
     speeds = VersionedTable(
         reports.sparkSession,
         f"{folder}/speeds",
@@ -62,10 +61,8 @@ def measure_speed_before_accidents(
     )
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        log.commit(batch_no, batch)
-        news = log.read_changes(batch_no)
-        first, last = news.agg(F.min("slot") - 1, F.max("slot") + 1).first()
-        speeds.commit(batch_no, _run_ups(log.read().where(F.col("slot").between(first, last)), news, run_up))
+        batch.withColumn("day", slot("event_time", DAY)).write.parquet(f"{folder}/log", "append", partitionBy="day")
+        speeds.commit(batch_no, _run_ups(_logged_around(batch, f"{folder}/log", 3 * run_up), batch, run_up))
 
     is_accident = (F.col("incident_type") == "Accident") & (F.col("incident_status") == ACTIVE)
     # In the merged stream, a report is a record without a speed.
@@ -79,6 +76,14 @@ def measure_speed_before_accidents(
     return LiveTable(for_each_batch(events, handle, folder), speeds.read)
 
 
+def _logged_around(news: DataFrame, log: str, reach: timedelta) -> DataFrame:
+    """The log's days within reach of any of the news. One wrong clock opens one day, not all in between."""
+    first, last = (slot(shifted("event_time", by), DAY) for by in (-reach, reach))
+    wanted = {str(day) for (day,) in news.select(F.explode(F.sequence(first, last))).distinct().collect()}
+    paths = [path for path in matching_paths(news.sparkSession, log, "day=*") if path.rpartition("=")[2] in wanted]
+    return scan_paths(news.sparkSession, news.schema.toNullable().toDDL(), paths)
+
+
 def _run_ups(events: DataFrame, news: DataFrame, run_up: timedelta) -> DataFrame:
     """The figures of every logged report that the news can have changed."""
 

@@ -23,7 +23,7 @@ from roadbook.sinks.tables import VersionedTable
 from roadbook.sources.responses import READING_TYPES, SERVICES
 from roadbook.sources.tables import read_table, stream_table
 from roadbook.streaming.runtime import LiveTable, for_each_batch
-from roadbook.workspace import run_folder
+from roadbook.workspace import materialize, run_folder
 
 _POINT = ["track_id", "point_no"]
 _POINT_SCHEMA = "track_id bigint, point_no bigint, device_id string, point_time timestamp"
@@ -70,7 +70,8 @@ def enrich_with_weather(
     def handle(batch: DataFrame, batch_no: int) -> None:
         known = tracks.read(before=batch_no, keys=batch.select("track_id"))
         due = resume_throttle(batch, known, interval, "refresh_no")
-        refreshes = fetch_answers(due, responses, _POINT).select(*due.columns, *successes()).to(known.schema)
+        asked = responses.join(materialize(batch.select("device_id").distinct()), "device_id", "left_semi")
+        refreshes = fetch_answers(due, asked, _POINT).select(*due.columns, *successes()).to(known.schema)
         marks = known.unionByName(refreshes).select(*_POINT, F.col("point_no").alias("refreshed_at"), *SERVICES)
         held = asof_join(batch.select(*_POINT), marks, ["track_id"], "point_no").where(present(*SERVICES))
         refreshed = (F.col("refreshed_at") == F.col("point_no")).alias("refreshed")

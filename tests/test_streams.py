@@ -129,6 +129,22 @@ def test_silence_is_noticed_without_the_device_and_only_once(spark, tmp_path):
     assert alerts_after(("a", 500)) == [("a", at(0), at(300))]
 
 
+def test_a_late_fix_from_before_midnight_reaches_a_report_after_it(spark, tmp_path):
+    data = str(tmp_path)
+
+    def figures_after(name, **row):
+        make_table(spark, name, [{"device_id": "a", **row}]).write.mode("append").parquet(table_path(data, name))
+        reports, fixes = (stream_table(spark, data, table) for table in ("emergency_data", GPS.name))
+        speeds = incidents.measure_speed_before_accidents(reports, fixes, data).catch_up()
+        return tuples(speeds.select("n_fixes", "max_speed", "last_speed"))
+
+    midnight, accident = 14 * 3600, {"incident_type": "Accident", "incident_status": "Active"}
+    Path(table_path(data, GPS.name)).mkdir()
+    assert figures_after("emergency_data", id="r", event_time=at(midnight + 60), **accident) == [(0, None, None)]
+    assert figures_after(GPS.name, id="1", event_time=at(midnight - 60), speed=80.0) == [(1, 80.0, 80.0)]
+    assert figures_after(GPS.name, id="2", event_time=at(midnight + 30), speed=20.0) == [(2, 80.0, 20.0)]
+
+
 def test_repeats_are_recognised_after_a_restart(spark, awkward_dir, tmp_path):
     def start(messages):
         return forwarding.store_distinct_messages(messages.where(F.col("topic") != WEATHER.name), str(tmp_path))
