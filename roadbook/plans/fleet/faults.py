@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadbook.functions.geodesy import HERE, distance_m, position_in
 from roadbook.functions.places import has_fix
-from roadbook.functions.times import DAY, MINUTE, micros, micros_between
+from roadbook.functions.times import DAY, MINUTE, micros, micros_between, slot
 from roadbook.functions.values import present
 from roadbook.jobs import job
 from roadbook.operators.dedupe import along_devices
@@ -23,22 +23,23 @@ LEAP_TIME = MINUTE
 LONGEST_DELAY = 365 * DAY
 
 
-def find_shared_ids(fixes: DataFrame, fewest_leaps: int = 10, least_share: float = 0.1) -> DataFrame:
+def find_shared_ids(fixes: DataFrame, period: timedelta = 10 * MINUTE, most_spikes: int = 2) -> DataFrame:
     """The devices with leaps: consecutive fixes at most a minute but more than five kilometres apart.
 
-    Any receiver has the odd spike. An id ``is_shared`` if leaps are a large part of its steps of up to a minute,
-    as when units in different towns take turns to report under it.
+    Any receiver has the odd spike, which is two leaps. Units that ride in different places under one id leap at
+    nearly every fix. So an id ``is_shared`` if some ``period`` has more leaps than ``most_spikes`` explain.
     """
-    leaps = distance_m(position_in("before"), HERE, exact_up_to_m=LEAP_M) > LEAP_M
-    n_leaps = F.col("n_leaps")
+    is_sudden = micros_between("before.event_time", "event_time") <= micros(LEAP_TIME)
+    is_far = distance_m(position_in("before"), HERE, exact_up_to_m=LEAP_M) > LEAP_M
     return (
         along_devices(fixes.where(has_fix()), *HERE)
         .scan(before=previous_row("event_time", *HERE))
-        .rows.where(micros_between("before.event_time", "event_time") <= micros(LEAP_TIME))
+        .rows.where(is_sudden & is_far)
+        .groupBy("device_id", slot("event_time", period))
+        .count()
         .groupBy("device_id")
-        .agg(F.count("*").alias("n_steps"), F.count_if(leaps).alias("n_leaps"))
-        .where(n_leaps > 0)
-        .withColumn("is_shared", (n_leaps >= fewest_leaps) & (n_leaps / F.col("n_steps") >= least_share))
+        .agg(F.sum("count").alias("n_leaps"), F.max("count").alias("most_in_period"))
+        .withColumn("is_shared", F.col("most_in_period") > 2 * most_spikes)
     )
 
 

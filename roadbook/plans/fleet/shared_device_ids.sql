@@ -6,9 +6,11 @@ legs AS (
     QUALIFY event_time <= lag(event_time) OVER w + INTERVAL 1 MINUTE
 ),
 $measured_legs
-SELECT
-    device_id, count(*) AS n_steps, count(*) FILTER (metres > 5000) AS n_leaps,
-    n_leaps >= 10 AND n_leaps * 10 >= n_steps AS is_shared
-FROM measured_legs
+SELECT device_id, sum(n)::BIGINT AS n_leaps, max(n) AS most_in_period, most_in_period > 4 AS is_shared
+FROM (
+    SELECT device_id, time_bucket(INTERVAL 10 MINUTE, event_time), count(*) AS n
+    FROM measured_legs
+    WHERE metres > 5000
+    GROUP BY ALL
+)
 GROUP BY device_id
-HAVING n_leaps > 0

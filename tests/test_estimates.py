@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from roadbook.plans.fleet.faults import shared_device_ids
 from roadbook.plans.maps.cells import approx_active_devices, approx_speed_percentiles, estimate_active_devices
 from roadbook.plans.models import DEFAULT_CUT
 from roadbook.plans.models.camera_volume import camera_volume_forecast, forecast_volumes
@@ -64,6 +65,10 @@ def test_large_device_counts_are_close(spark):
     assert estimate_active_devices(fixes).first()[-2:] == pytest.approx((200_000, 200_000), rel=0.03)
 
 
+def test_only_the_default_id_is_taken_for_shared(spark, large_dir):
+    assert tuples(shared_device_ids(spark, large_dir).where("is_shared").select("device_id")) == [("unit-0000000",)]
+
+
 def test_regression_equals_numpy(spark, data_dir):
     statement = f"""
         SELECT speed, 1, temperature, wind_speed, humidity
