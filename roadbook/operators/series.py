@@ -183,9 +183,9 @@ class Series:
     def _scan_overlapping(self, scans: Mapping[str, Scan], looks_ahead: bool) -> "Series":
         """A row at a cut is at home in the slice of the neighbour it looks at, and a guest in the other."""
         at_cut, is_guest = F.col(ENDS_SLICE), F.col("_is_guest")
-        copies = self.with_columns(_is_guest=F.explode(F.when(at_cut, F.lit([False, True])).otherwise(F.lit([False]))))
+        shared = self.with_columns(_is_guest=F.explode(F.when(at_cut, F.lit([False, True])).otherwise(F.lit([False]))))
         crosses = at_cut & (is_guest != looks_ahead)
-        scanned = copies.with_columns(**{SLICE: F.col(SLICE) + crosses.cast("int")})._scan_parts(scans)
+        scanned = shared.with_columns(**{SLICE: F.col(SLICE) + crosses.cast("int")})._scan_parts(scans)
         return replace(scanned, frame=scanned.frame.where(~is_guest).drop("_is_guest"))
 
     def _carries(self, scans: Mapping[str, Scan]) -> DataFrame:
@@ -195,7 +195,7 @@ class Series:
             rows = cut.frame.where(reduce(operator.or_, (scan.heeds for scan in scans.values())))
         else:
             rows = cut._distinct
-        position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+        position = F.struct(*self.order)
         summaries = rows.groupBy(SLICE).agg(*(scan.summary(position).alias(name) for name, scan in scans.items()))
         carries = (scan.carry(F.col(name), self._slice_window).alias(_carried(name)) for name, scan in scans.items())
         return self.slices.join(F.broadcast(summaries), SLICE, "left").select(SLICE, *carries)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roadbook.functions.values import present
 from roadbook.jobs import job
+from roadbook.operators.series import Series
 from roadbook.sinks.tables import store
 from roadbook.sources.tables import read_table
 from roadbook.workspace import run_folder
@@ -25,7 +26,7 @@ _CONTRIBUTIONS = {
 def assemble_ticks(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per device and time; where a table has several records for it, the least id speaks.
 
-    A union and an aggregation do what would otherwise take three full outer joins.
+    A union and one shuffle do what would otherwise take three full outer joins.
     """
     parts = (
         tables[name]
@@ -34,8 +35,10 @@ def assemble_ticks(tables: Mapping[str, DataFrame]) -> DataFrame:
         for name, columns in _CONTRIBUTIONS.items()
     )
     records = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    ticks = records.groupBy(*_TICK).agg(
-        *(F.min(name).alias(name) for name in _CONTRIBUTIONS), F.count_distinct("source", "id").alias("n_records")
+    ticks = (
+        Series.of(records, _TICK, ["source", "id"], has_copies=True)
+        .rows.groupBy(*_TICK)
+        .agg(*(F.min(name).alias(name) for name in _CONTRIBUTIONS), F.count("*").alias("n_records"))
     )
     values = (
         F.col(f"{name}.{column}").alias(wide_name)
