@@ -13,6 +13,7 @@ from roadbook.plans.storage.compaction import compact_by_date, read_compacted
 from roadbook.plans.storage.registration import describe_tables, register_tables
 from roadbook.plans.uploads.files import load_points
 from roadbook.plans.uploads.publish import publish_failure_records, publish_positions, publish_weather
+from roadbook.plans.weather.calls import land_answers
 from roadbook.plans.weather.hold import REFRESH_INTERVAL
 from roadbook.plans.zones.suspensions import SUSPENSION_INTERVAL
 from roadbook.records import FAILURES, GPS, IDENTIFIED, RECORDS, TELEMETRY, VEHICLE, WEATHER
@@ -21,6 +22,8 @@ from roadbook.sinks.receivers import EndpointReceiver, FolderReceiver, Receiver,
 from roadbook.sinks.tables import store
 from roadbook.sources.brokers import Broker, FolderBroker, KafkaBroker
 from roadbook.sources.gpx import GPX_1_1_NAMESPACE, RECORDER_NAMESPACE, count_track_points, read_gpx_folder
+from roadbook.sources.responses import SERVICES
+from roadbook.sources.services import Services
 from roadbook.sources.tables import read_table, stream_table, table_path
 from roadbook.streaming.forwarding import push_new_records
 from roadbook.streaming.ingest import ingest_topics, summarise_tables
@@ -66,6 +69,13 @@ def send_positions(spark: SparkSession, args: Arguments) -> DataFrame:
     return publish_positions(files, _broker(args), args.out, args.topic, args.vehicle_type)
 
 
+def fetch_weather(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Ask the weather and air services along a folder of track files, and store their answers."""
+    services = Services({"weather": args.weather_url, "air": args.air_url}, args.connections)
+    responses = land_answers(read_gpx_folder(spark, args.gpx, args.device), services, args.data, args.minutes)
+    return responses.groupBy("service", "http_status").count()
+
+
 def send_weather(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish a weather message for every point of a folder of track files."""
     files, responses = read_gpx_folder(spark, args.gpx, args.device), read_table(spark, args.data, "api_responses")
@@ -138,9 +148,13 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--topic", default=GPS.name)
     options.add_argument("--vehicle-type", default="private")
 
-    options = add(send_weather, _track_options, _data_option, _broker_options, _out_option)
+    options = add(fetch_weather, _track_options, _data_option, _refresh_option)
+    for service in SERVICES:
+        options.add_argument(f"--{service}-url", required=True, help="with {latitude} and {longitude} in it")
+    options.add_argument("--connections", type=int, default=Services.connections, help="how many tasks may call")
+
+    options = add(send_weather, _track_options, _data_option, _refresh_option, _broker_options, _out_option)
     options.add_argument("--topic", default=WEATHER.name)
-    options.add_argument("--minutes", type=_minutes, default=REFRESH_INTERVAL, help="between refreshes")
 
     options = add(send_failures, _track_options, _broker_options, _out_option)
     options.add_argument("--topic", default=FAILURES.name)
@@ -226,6 +240,10 @@ def _extension_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--extension-namespace", default=RECORDER_NAMESPACE, help="that of speed and length")
 
 
+def _refresh_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--minutes", type=_minutes, default=REFRESH_INTERVAL, help="between refreshes")
+
+
 def _broker_options(options: argparse.ArgumentParser, required: bool = True) -> None:
     broker = options.add_mutually_exclusive_group(required=required)
     broker.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")

@@ -38,6 +38,12 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether a path is a single file."""
     file_system, path = _resolve(spark, location)
