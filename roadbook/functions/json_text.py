@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadbook.functions.values import with_computed
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 ISO_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _NUMBER = r"-?(?:0|[1-9]\d{0,20}+)(?:\.\d{1,30}+)?"
@@ -29,8 +31,7 @@ def with_json_object(rows: DataFrame, name: str, text: Column | str, schema: str
     # The parser stops after the first value. Inside an envelope it has to read to the end of the text.
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
     parsed = F.from_json(envelope, f"values array<{schema}>, closed boolean, flawed string", _STRICT)
-    # Filters cannot move below a generator, so they don't parse the text again for each member they test.
-    rows = rows.withColumn(name, F.explode(F.array(parsed)))
+    rows = with_computed(rows, {name: parsed})
     values, closed, flawed = (F.col(name)[field] for field in ("values", "closed", "flawed"))
     # Bad syntax inside a member is forgiven like a wrong type, so the few texts with either are checked again.
     is_well_formed = closed & (flawed.isNull() | F.json_object_keys(flawed).isNotNull())
@@ -66,8 +67,8 @@ def flatten_location(rows: DataFrame, column: str = "location_json") -> DataFram
     }
     marked = rows.withColumn("_is_plain", is_plain_location(text))
     parsed = with_json_object(marked, "_parsed", F.when(~is_plain, text), "struct<latitude: double, longitude: double>")
-    axes = (
-        F.when(is_plain, digits.try_cast("double")).otherwise(F.col(f"_parsed.{axis}")).alias(axis)
+    axes = {
+        axis: F.when(is_plain, digits.try_cast("double")).otherwise(F.col(f"_parsed.{axis}"))
         for axis, digits in plain.items()
-    )
-    return parsed.select(*rows.drop(column).columns, *axes)
+    }
+    return with_computed(parsed.drop(*axes), axes).drop(column, "_is_plain", "_parsed")

@@ -2,9 +2,10 @@
 
 import math
 import operator
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KMH_PER_MS = 3.6
@@ -17,6 +18,15 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns that are worked out once per row.
+
+    The optimizer pastes a column's whole expression into a filter wherever the filter names it. It cannot do
+    so with the output of a generator.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
 def present(*values: Column | str) -> Column:
     """True where none of the values is null."""
     return reduce(operator.and_, (as_column(value).isNotNull() for value in values))

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadbook.functions.values import with_computed
 from roadbook.operators.groups import group_bounds
 from roadbook.operators.sizing import estimated_bytes, hash_sample, is_small, small_key_rows, task_share
 from roadbook.workspace import materialize
@@ -97,9 +98,7 @@ def _locate(rows: DataFrame, cuts: DataFrame, by: Sequence[str], order: Sequence
     for bit in reversed(range(n_halvings)):
         is_past = position > F.get("_cuts", n_passed.bitwiseOR(2**bit - 1))
         located = located.withColumn("_n_passed", F.when(is_past, n_passed.bitwiseOR(2**bit)).otherwise(n_passed))
-    found = F.struct(
-        (F.col("_first_slice") + n_passed).alias(SLICE),
-        (position == F.get("_cuts", n_passed)).eqNullSafe(True).alias(ENDS_SLICE),
-    )
-    # Filters cannot move below a generator. Moved through the search, one would triple in size with every step.
-    return located.select(*rows.columns, F.inline(F.array(found)))
+    is_cut = (position == F.get("_cuts", n_passed)).eqNullSafe(True)
+    # Pasted into a filter, the search would triple in size with every step.
+    found = with_computed(located, {SLICE: F.col("_first_slice") + n_passed, ENDS_SLICE: is_cut})
+    return found.select(*rows.columns, SLICE, ENDS_SLICE)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadbook.functions.geodesy import HERE, distance_m, position_in
 from roadbook.functions.places import has_fix
 from roadbook.functions.times import DAY, MINUTE, micros, micros_between, slot
-from roadbook.functions.values import present
+from roadbook.functions.values import present, with_computed
 from roadbook.jobs import job
 from roadbook.operators.dedupe import along_devices
 from roadbook.operators.scans import previous_row
@@ -48,11 +48,12 @@ def find_clock_faults(messages: DataFrame, tolerance: timedelta = ALLOWED_LATENE
 
     A clock that is ahead by more than a watermark's delay makes every other device's records late.
     """
-    sent = with_sender(messages).where(present("device_id", "event_time"))
-    ahead = micros_between("appended_at", "event_time")
+    sent = with_computed(with_sender(messages), {"ahead": micros_between("appended_at", "event_time")})
+    ahead = F.col("ahead")
     is_ahead, is_reset = ahead > micros(tolerance), ahead < -micros(LONGEST_DELAY)
     return (
-        sent.groupBy("device_id")
+        sent.where(present("device_id", ahead))
+        .groupBy("device_id")
         .agg(
             F.count("*").alias("n_messages"),
             F.count_if(is_ahead).alias("n_ahead"),

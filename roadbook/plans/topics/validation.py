@@ -1,8 +1,5 @@
 """What senders really put into their messages: rejects, and drift from the fixed schemas."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,20 +17,21 @@ from roadbook.workspace import run_folder
 QUARANTINE = "quarantine"
 
 _KINDS_FOR_TYPE = {"double": ("integer", "decimal", "null"), "int": ("integer", "null")}
-_NUMBER_KINDS = {
-    field.key: _KINDS_FOR_TYPE[field.type]
-    for record in RECORDS.values()
-    for field in record.fields
-    if field.type in _KINDS_FOR_TYPE
+_NUMBER_TYPES = {
+    field.key: field.type for record in RECORDS.values() for field in record.fields if field.type in _KINDS_FOR_TYPE
 }
 
 
 def with_rejection_reason(messages: DataFrame) -> DataFrame:
     """Add ``reason``: the first rule that a message breaks, or null if it is sound."""
-    keys = ("id", "deviceId", "deviceID", "timestamp", *_NUMBER_KINDS)
+    keys = ("id", "deviceId", "deviceID", "timestamp", *_NUMBER_TYPES)
     parsed, member = with_members(on_every_core(messages, "offset_no"), dict.fromkeys(keys, "variant"))
     device = F.coalesce(json_string(member["deviceId"]), json_string(member["deviceID"]))
-    wrong_numbers = (~json_kind(member[key]).isin(*kinds) for key, kinds in _NUMBER_KINDS.items())
+
+    def has_wrong(number_type: str) -> Column:
+        values = F.array(*(member[key] for key, wanted in _NUMBER_TYPES.items() if wanted == number_type))
+        return F.exists(values, lambda value: ~json_kind(value).isin(*_KINDS_FOR_TYPE[number_type]))
+
     reason = (
         F.when(~F.col("topic").isin(*RECORDS), "unknown_topic")
         .when(F.col("msg_value").isNull() | (F.length("msg_value") == 0), "empty")
@@ -41,7 +39,7 @@ def with_rejection_reason(messages: DataFrame) -> DataFrame:
         .when(json_string(member["id"]).isNull(), "no_id")
         .when((F.col("topic") != WEATHER.name) & device.isNull(), "no_device")
         .when(parse_iso(F.col("time_text")).isNull(), "bad_time")
-        .when(reduce(operator.or_, wrong_numbers), "bad_number")
+        .when(has_wrong("double") | has_wrong("int"), "bad_number")
     )
     timed = parsed.withColumn("time_text", json_string(member["timestamp"]))
     return timed.select(*messages.columns, reason.alias("reason"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadbook.functions.json_text import json_string
 from roadbook.functions.times import MINUTE, interval_text, micros, micros_between, parse_iso, slot_start
-from roadbook.functions.values import present
+from roadbook.functions.values import present, with_computed
 from roadbook.jobs import job
 from roadbook.operators.dedupe import latest_per_key, thin_copies
 from roadbook.operators.sessions import merge_spans
@@ -49,7 +49,7 @@ def keep_speed_windows(messages: DataFrame, folder: str, horizon: timedelta | No
         "speed": member["speed"] + 0.0,
     }
     is_on_time = F.abs(micros_between("event_time", "appended_at")) <= micros(ALLOWED_LATENESS)
-    fixes = parsed.withColumns(fix).where(present("id", "device_id") & (F.col("speed") >= 0) & is_on_time)
+    fixes = with_computed(parsed, fix).where(present("id", "device_id") & (F.col("speed") >= 0) & is_on_time)
     figures = (
         _within_horizon(thin_copies(fixes.select(*fix)), horizon)
         .dropDuplicates()
