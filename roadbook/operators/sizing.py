@@ -4,12 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from roadbook.session import parallelism
 from roadbook.workspace import materialize
 
 # Session setting: a key with no more rows than this is never worth dividing among tasks.
 SMALL_KEY_SETTING = "spark.roadbook.smallKeyRows"
+# Session setting: the most bytes of measured rows that are sent to every executor.
+BROADCAST_SETTING = "spark.roadbook.broadcastBytes"
+_BROADCAST_BYTES = 32 * 2**20
 _SMALL_KEY_ROWS = 200_000
 _LARGE_KEY_ROWS = 2_000_000
 _STORED_BYTES_PER_ROW = 32
@@ -35,6 +39,16 @@ def can_broadcast(spark: SparkSession, n_rows: int) -> bool:
     return n_rows <= _BROADCAST_SMALL_KEYS * small_key_rows(spark)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether stored rows of any width may be sent to every executor. This reads them once."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+    width = F.lit(8 * (len(rows.columns) + 1))
+    for field in rows.schema:
+        if not isinstance(field.dataType, NumericType):
+            width += F.coalesce(F.octet_length(rows[field.name].cast("string")), F.lit(0))
+    return (rows.agg(F.sum(width)).first()[0] or 0) <= limit
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size estimate that Spark plans its joins with."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
