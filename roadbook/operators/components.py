@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         n_tasks = max(math.ceil(n_edges / task_share(edges.sparkSession, n_edges)), 1)
         # Naming components by a fresh hash order shrinks even a long chain by a steady factor.
         ranked = edges.select("a", "b", *(F.xxhash64(end, F.lit(pass_no)).alias(f"{end}_rank") for end in "ab"))
-        names = materialize(ranked.repartitionByRange(n_tasks, "a", "b").mapInArrow(_name_components, schema))
+        shares = ranked.repartitionByRange(n_tasks, "a", "b") if n_tasks > 1 else ranked.coalesce(1)
+        names = materialize(shares.mapInArrow(_name_components, schema))
         if n_tasks == 1:
             break
         # A node has at most one name for each task.
