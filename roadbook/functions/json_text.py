@@ -3,52 +3,56 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadbook.functions.values import with_computed
+from roadbook.functions.values import as_column, with_computed
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 ISO_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _NUMBER = r"-?(?:0|[1-9]\d{0,20}+)(?:\.\d{1,30}+)?"
 _PLAIN_LOCATION = rf'\A\{{"latitude":{_NUMBER},"longitude":{_NUMBER}\}}\z'
-# The kinds of JSON value, by the type that a variant gives them.
-_KINDS = {
-    "STRING": "string",
-    "BIGINT": "integer",
-    "DECIMAL": "decimal",
-    "DOUBLE": "decimal",
-    "BOOLEAN": "boolean",
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "VOID": "null",
-}
+# A string's content with its closing quote, and what follows it unless the string is a key.
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)(?=\s*+([,\]}]?))'
+_MARKS = (",", "]", "}")
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column | str, schema: str) -> DataFrame:
+def with_json_object(rows: DataFrame, name: str, text: Column | str, schema: str, marked: bool = False) -> DataFrame:
     """Add column ``name``: the text read by a struct or map schema, null unless it is one complete object.
 
-    A member of the wrong type is null and leaves the others alone. A string member takes any value, as
-    compact JSON text if it is no string; declare it ``variant`` and use `json_string` to tell these apart.
+    A member of the wrong type is null and leaves the others alone. A string member takes any value, as compact
+    JSON text if it is no string. To tell these apart with `json_string` and `json_kind`, ask for ``marked`` members:
+    every true string then starts with the comma or bracket that follows it, as no JSON text can.
     """
+    rows, text = with_computed(rows, {"_json": as_column(text)}), F.col("_json")
+    content = F.regexp_replace(text, _STRING, '"$2$1') if marked else text
     # The parser stops after the first value. Inside an envelope it has to read to the end of the text.
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    envelope = F.concat(F.lit('{"values":['), content, F.lit('],"closed":true}'))
     parsed = F.from_json(envelope, f"values array<{schema}>, closed boolean, flawed string", _STRICT)
     rows = with_computed(rows, {name: parsed})
     values, closed, flawed = (F.col(name)[field] for field in ("values", "closed", "flawed"))
     # Bad syntax inside a member is forgiven like a wrong type, so the few texts with either are checked again.
     is_well_formed = closed & (flawed.isNull() | F.json_object_keys(flawed).isNotNull())
-    return rows.withColumn(name, F.when(is_well_formed & (F.size(values) == 1), F.get(values, 0)))
+    # A bracket that closes the envelope's array cannot also close an object.
+    stays_inside = ~text.contains("]") | F.json_object_keys(F.concat(F.lit('{"":'), text, F.lit("}"))).isNotNull()
+    is_one_object = is_well_formed & (F.size(values) == 1) & stays_inside
+    return rows.withColumn(name, F.when(is_one_object, F.get(values, 0))).drop("_json")
 
 
-def json_string(value: Column) -> Column:
-    """The text of a variant that is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def json_string(member: Column) -> Column:
+    """The text of a marked member that is a JSON string, else null."""
+    return F.when(F.substring(member, 1, 1).isin(*_MARKS), F.substr(member, F.lit(2)))
 
 
-def json_kind(value: Column) -> Column:
-    """How a variant was written: string, integer, decimal, boolean, object, array or null."""
-    # An integer too long for BIGINT is held as a decimal.
-    type_name = F.regexp_replace(F.schema_of_variant(value), r"\ADECIMAL\((19|[23]\d),0\)", "BIGINT")
-    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
-    return kinds[F.regexp_extract(type_name, "[A-Z]+", 0)]
+def json_kind(member: Column) -> Column:
+    """How a marked member was written: string, integer, decimal, boolean, object, array or null (also if missing)."""
+    first = F.substring(member, 1, 1)
+    return (
+        F.when(member.isNull(), "null")
+        .when(first.isin(*_MARKS), "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .when(member.rlike(r"\A-?\d++\z"), "integer")
+        .otherwise("decimal")
+    )
 
 
 def is_plain_location(text: Column) -> Column:

@@ -11,10 +11,16 @@ SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+# Records can be days late, but one that seems older than this comes from a clock that lost its setting.
+CLOCK_RESET = 365 * DAY
 
-_ISO_LOCAL = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d"
-_ISO_SECONDS = r":\d\d(\.\d+)?"
-_ISO_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
+_ISO_USUAL = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
+_ISO_ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"
+# Also without separators, without seconds, or with a comma before the fraction.
+_ISO_ANY = (
+    r"\A(?=\d{8}T\d{4}(?!:)|\d{4}-\d\d-\d\dT\d\d:\d\d(?!\d))"
+    rf"(\d{{4}})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?{_ISO_ZONE}?\z"
+)
 
 
 def micros(length: timedelta) -> int:
@@ -90,10 +96,10 @@ def parse_iso(text: Column) -> Column:
 
     A bare cast would also take ``2024`` or ``12:30``, and would read the text in the session's zone.
     """
+    respelt = F.replace(F.regexp_replace(text, _ISO_ANY, r"$1-$2-$3T$4:$5:$6.$7\0$8"), F.lit(":."), F.lit(":00."))
     zoned = (
-        F.when(text.rlike(rf"{_ISO_LOCAL}{_ISO_SECONDS}{_ISO_ZONE}\z"), text)
-        .when(text.rlike(rf"{_ISO_LOCAL}{_ISO_SECONDS}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"{_ISO_LOCAL}{_ISO_ZONE}\z"), F.regexp_replace(text, _ISO_LOCAL, "$0:00"))
-        .when(text.rlike(rf"{_ISO_LOCAL}\z"), F.concat(text, F.lit(":00Z")))
+        F.when(text.rlike(rf"{_ISO_USUAL}{_ISO_ZONE}\z"), text)
+        .when(text.rlike(rf"{_ISO_USUAL}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(_ISO_ANY), F.regexp_replace(respelt, r"\.\d+\z", "$0Z"))
     )
     return zoned.try_cast("timestamp")

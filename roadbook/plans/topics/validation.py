@@ -25,7 +25,7 @@ _NUMBER_TYPES = {
 def with_rejection_reason(messages: DataFrame) -> DataFrame:
     """Add ``reason``: the first rule that a message breaks, or null if it is sound."""
     keys = ("id", "deviceId", "deviceID", "timestamp", *_NUMBER_TYPES)
-    parsed, member = with_members(on_every_core(messages, "offset_no"), dict.fromkeys(keys, "variant"))
+    parsed, member = with_members(on_every_core(messages, "offset_no"), dict.fromkeys(keys, "string"), marked=True)
     device = F.coalesce(json_string(member["deviceId"]), json_string(member["deviceID"]))
 
     def has_wrong(number_type: str) -> Column:
@@ -58,7 +58,7 @@ def sort_out_messages(messages: DataFrame, folder: str) -> DataFrame:
 def find_schema_drift(messages: DataFrame) -> DataFrame:
     """Every top-level key by topic and kind of value. A schema key that nobody sends has kind ``absent``."""
     seen = (
-        with_body(on_every_core(messages, "offset_no"), "map<string, variant>")
+        with_body(on_every_core(messages, "offset_no"), "map<string, string>", marked=True)
         .select("topic", "appended_at", F.inline(_last_entries(F.col("body"))))
         .groupBy("topic", F.col("key").alias("json_key"), json_kind(F.col("value")).alias("json_kind"))
         .agg(

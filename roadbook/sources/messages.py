@@ -7,54 +7,67 @@ from pyspark.sql import functions as F
 
 from roadbook.functions.json_text import json_string, with_json_object
 from roadbook.functions.times import parse_iso
+from roadbook.functions.values import with_computed
 from roadbook.operators.sizing import on_every_core
 from roadbook.records import WEATHER, Field, Record
 
 
-def with_body(messages: DataFrame, schema: str) -> DataFrame:
-    """Add ``body``: the value read by a struct or map schema; null unless it is a UTF-8 JSON object."""
-    return with_json_object(messages, "body", F.try_validate_utf8(F.col("msg_value").cast("string")), schema)
+def with_body(messages: DataFrame, schema: str, marked: bool = False) -> DataFrame:
+    """Add ``body``: the value read as `with_json_object` does; null unless it is a UTF-8 JSON object."""
+    return with_json_object(messages, "body", F.try_validate_utf8(F.col("msg_value").cast("string")), schema, marked)
 
 
-def with_members(messages: DataFrame, types: Mapping[str, str]) -> tuple[DataFrame, dict[str, Column]]:
+def with_members(
+    messages: DataFrame, types: Mapping[str, str], marked: bool = False
+) -> tuple[DataFrame, dict[str, Column]]:
     """Add a ``body`` of the given top-level keys and types, and name the column of each key.
 
     JSON keys can differ in case alone, which Spark's field names cannot, so the fields are numbered.
     """
     by_key = ", ".join(f"`{key}`: {kind}" for key, kind in types.items())
     by_number = ", ".join(f"member{number}: {kind}" for number, kind in enumerate(types.values()))
-    parsed = with_body(messages, f"struct<{by_key}>").withColumn("body", F.col("body").cast(f"struct<{by_number}>"))
-    return parsed, {key: F.col(f"body.member{number}") for number, key in enumerate(types)}
+    parsed = with_body(messages, f"struct<{by_key}>", marked)
+    numbered = parsed.withColumn("body", F.col("body").cast(f"struct<{by_number}>"))
+    return numbered, {key: F.col(f"body.member{number}") for number, key in enumerate(types)}
 
 
 def with_record_id(messages: DataFrame) -> DataFrame:
     """Add ``id``: the JSON string under that top-level key, else null. The message key is not trusted."""
-    return with_body(messages, "struct<id: variant>").withColumn("id", json_string(F.col("body.id"))).drop("body")
+    parsed = with_body(messages, "struct<id: string>", marked=True)
+    return parsed.withColumn("id", json_string(F.col("body.id"))).drop("body")
 
 
 def with_sender(messages: DataFrame) -> DataFrame:
     """Add the ``device_id`` and ``event_time`` that a message of any topic names, else null."""
-    types = {**dict.fromkeys(("id", "deviceId", "deviceID"), "variant"), "timestamp": "string"}
-    parsed, member = with_members(on_every_core(messages, "offset_no"), types)
-    device = F.coalesce(json_string(member["deviceId"]), json_string(member["deviceID"]))
-    sender = F.when(F.col("topic") == WEATHER.name, json_string(member["id"])).otherwise(device)
-    return parsed.withColumns({"device_id": sender, "event_time": parse_iso(member["timestamp"])}).drop("body")
+    types = dict.fromkeys(("id", "deviceId", "deviceID", "timestamp"), "string")
+    parsed, members = with_members(on_every_core(messages, "offset_no"), types, marked=True)
+    text = {key: json_string(member) for key, member in members.items()}
+    device = F.coalesce(text["deviceId"], text["deviceID"])
+    sender = F.when(F.col("topic") == WEATHER.name, text["id"]).otherwise(device)
+    return parsed.withColumns({"device_id": sender, "event_time": parse_iso(text["timestamp"])}).drop("body")
 
 
-def decode(messages: DataFrame, record: Record, keep: Sequence[str] = ()) -> DataFrame:
+def decode(messages: DataFrame, record: Record, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """One typed row per message, after the message columns in ``keep``.
 
-    No message is dropped: a missing or ill-typed field is null, and an unreadable value gives only nulls.
+    No message is dropped: a missing or ill-typed field is null, and an unreadable value gives only nulls. A text
+    field takes any value as JSON text. If ``strict``, it takes only a string, and the location only an object.
     """
-    types = {
-        key: "string" if field.type == "timestamp" else field.type
-        for field in record.fields
-        for key in (field.key, *field.other_spellings)
-    }
-    parsed, member = with_members(messages, types)
+
+    def read_as(field: Field) -> str:
+        if strict and field.key == "location":
+            return "struct<latitude: double, longitude: double>"
+        return "string" if field.type == "timestamp" else field.type
+
+    types = {key: read_as(field) for field in record.fields for key in (field.key, *field.other_spellings)}
+    parsed, member = with_members(messages, types, marked=strict)
+    if strict:
+        member |= {key: json_string(member[key]) for key in types if types[key] == "string"}
+        member |= {key: F.to_json(member[key]) for key in types if key == "location"}
 
     def typed(field: Field) -> Column:
         value = F.coalesce(*(member[key] for key in (field.key, *field.other_spellings)))
-        return (parse_iso(value) if field.type == "timestamp" else value).alias(field.column)
+        return parse_iso(value) if field.type == "timestamp" else value
 
-    return parsed.select(*keep, *map(typed, record.fields))
+    columns = {field.column: typed(field) for field in record.fields}
+    return with_computed(parsed, columns).select(*keep, *columns)

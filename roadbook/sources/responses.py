@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadbook.functions.json_text import json_string, with_json_object
+from roadbook.functions.json_text import json_kind, json_string, with_json_object
 from roadbook.functions.values import present
 from roadbook.operators.sizing import on_every_core
 
@@ -16,7 +16,7 @@ SERVICES = tuple(READING_TYPES)
 # Only the first element of each list is read, so the others are left untyped and can be anything.
 _BODY_SCHEMA = """struct<
     main: struct<temp: double, humidity: int>, wind: struct<speed: double>,
-    weather: array<variant>, list: array<variant>
+    weather: array<string>, list: array<string>
 >"""
 
 
@@ -27,10 +27,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     the right types.
     """
     successful_body = F.when(F.col("http_status") == 200, F.col("body_json"))
-    parsed = with_json_object(on_every_core(responses, "response_id"), "body", successful_body, _BODY_SCHEMA)
+    spread = on_every_core(responses, "response_id")
+    parsed = with_json_object(spread, "body", successful_body, _BODY_SCHEMA, marked=True)
     firsts = {
-        "condition": F.try_variant_get(F.get("body.weather", 0), "$.main", "variant"),
-        "index": F.try_variant_get(F.get("body.list", 0), "$.main.aqi", "variant"),
+        "condition": F.get_json_object(F.get("body.weather", 0), "$.main"),
+        "index": F.get_json_object(F.get("body.list", 0), "$.main.aqi"),
     }
     fields = {
         "weather": {
@@ -39,7 +40,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
             "wind_speed": F.col("body.wind.speed"),
             "humidity": F.col("body.main.humidity"),
         },
-        "air": {"air_quality_index": F.when(F.schema_of_variant("index") == "BIGINT", F.col("index").try_cast("int"))},
+        "air": {"air_quality_index": F.when(json_kind(F.col("index")) == "integer", F.col("index").try_cast("int"))},
     }
     # As columns, the values are worked out once, however often they are named below.
     parsed = parsed.withColumns(firsts).withColumns({**fields["weather"], **fields["air"]})

@@ -17,14 +17,20 @@ from roadbook.workspace import run_folder
 
 
 def ingest_topic(
-    spark: SparkSession, broker: Broker, record: Record, root: str, topic: str | None = None, keep: Sequence[str] = ()
+    spark: SparkSession,
+    broker: Broker,
+    record: Record,
+    root: str,
+    topic: str | None = None,
+    keep: Sequence[str] = (),
+    strict: bool = False,
 ) -> LiveTable:
     """Append a topic's messages to their table in the data folder ``root``, each exactly once.
 
-    ``keep`` names message columns to store as well, such as ``offset_no``. The watermark only reports
-    progress in event time: late rows are stored like any others.
+    ``keep`` names message columns to store as well, such as ``offset_no``; for ``strict``, see `decode`. The
+    watermark only reports progress in event time: late rows are stored like any others.
     """
-    rows = decode(broker.subscribe(spark, [topic or record.name]), record, keep)
+    rows = decode(broker.subscribe(spark, [topic or record.name]), record, keep, strict)
     rows = rows.withWatermark("event_time", interval_text(ALLOWED_LATENESS))
     return append_to_table(rows, table_path(root, record.name), f"{root}/checkpoints/{record.name}")
 

@@ -76,6 +76,10 @@ def test_times_are_utc_unless_they_name_an_offset(spark):
         "2024-06-03T14:00+02": noon,
         "2024-06-03T08:30:00-03:30": noon,
         "2024-06-03T12:00:00.99800Z": noon.replace(microsecond=998000),
+        "2024-06-03T12:00:00,5Z": noon.replace(microsecond=500000),
+        "20240603T120000Z": noon,
+        "20240603T1330+0130": noon,
+        "20240603T12:00:00": None,
         **dict.fromkeys(["2024", "12:00:00", "2024-02-30T12:00:00", "03/06/2024 12.00", "now", "", None]),
     }
     assert evaluate(spark, "string", expected, parse_iso(F.col("value"))) == [(time,) for time in expected.values()]
@@ -135,6 +139,7 @@ def test_damaged_json_is_an_object_just_where_python_finds_one(spark, objects):
     # Made-up damage: every text is cut off at, and loses, each of its characters in turn.
     whole = [json.dumps(value, ensure_ascii=False) for value in objects]
     texts = [text[:cut] + rest for text in whole for cut in range(len(text) + 1) for rest in ("", text[cut + 1 :])]
+    texts += [text + rest for text in whole for rest in ('],"x":[', '],"closed":true}', '],"values":[{}', ",{}", "}")]
 
     def expected(text):
         try:
@@ -145,6 +150,6 @@ def test_damaged_json_is_an_object_just_where_python_finds_one(spark, objects):
         return text, is_object, value["a"] if is_object and isinstance(value.get("a"), str) else None
 
     rows = make_table(spark, "text string", [{"text": text} for text in texts])
-    parsed = with_json_object(rows, "body", "text", "struct<a: variant, b: string, c: int>")
+    parsed = with_json_object(rows, "body", "text", "struct<a: string, b: string, c: int>", marked=True)
     found = parsed.select("text", F.col("body").isNotNull(), json_string(F.col("body.a")))
     assert tuples(found) == [expected(text) for text in texts]
