@@ -6,18 +6,17 @@ Windows are upserted as they change, not held back for a watermark, so the newes
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadbook.functions.json_text import json_string
-from roadbook.functions.times import MINUTE, interval_text, micros, micros_between, parse_iso, slot_start
-from roadbook.functions.values import present, with_computed
+from roadbook.functions.times import MINUTE, micros, micros_between, shifted, slot_start
+from roadbook.functions.values import present
 from roadbook.jobs import job
 from roadbook.operators.dedupe import latest_per_key, thin_copies
 from roadbook.operators.sessions import merge_spans
 from roadbook.records import ALLOWED_LATENESS, GPS
 from roadbook.sources.brokers import FolderBroker
-from roadbook.sources.messages import with_members
+from roadbook.sources.messages import decode
 from roadbook.sources.tables import stream_table
 from roadbook.streaming.runtime import LiveTable, merge_into_table
 from roadbook.workspace import run_folder
@@ -28,30 +27,18 @@ FLOW_STEP = 5 * MINUTE
 SESSION_BREAK = 10 * MINUTE
 
 
-def _within_horizon(rows: DataFrame, horizon: timedelta | None) -> DataFrame:
-    """With a horizon, state is dropped that far behind the newest record, and so is what arrives later still."""
-    return rows if horizon is None else rows.withWatermark("event_time", interval_text(horizon))
-
-
-def keep_speed_windows(messages: DataFrame, folder: str, horizon: timedelta | None = None) -> LiveTable:
+def keep_speed_windows(messages: DataFrame, folder: str) -> LiveTable:
     """Keep five-minute speed figures per device from raw position messages, each fix once.
 
     A fix counts if its time is within two minutes of its arrival at the broker. Unlike a watermark, that test
     gives the same answer on a replay, and one fast clock cannot make the whole fleet late.
     """
-    types = {"id": "variant", "deviceId": "variant", "timestamp": "string", "speed": "double"}
-    parsed, member = with_members(messages, types)
-    fix = {
-        "id": json_string(member["id"]),
-        "device_id": json_string(member["deviceId"]),
-        "event_time": parse_iso(member["timestamp"]),
-        # The state store compares bytes; adding zero turns -0.0 into 0.0.
-        "speed": member["speed"] + 0.0,
-    }
+    decoded = decode(messages, GPS, keep=["appended_at"], strict=True)
     is_on_time = F.abs(micros_between("event_time", "appended_at")) <= micros(ALLOWED_LATENESS)
-    fixes = with_computed(parsed, fix).where(present("id", "device_id") & (F.col("speed") >= 0) & is_on_time)
+    fixes = decoded.where(present("id", "device_id") & (F.col("speed") >= 0) & is_on_time)
+    # The state store compares bytes; adding zero turns -0.0 into 0.0.
     figures = (
-        _within_horizon(thin_copies(fixes.select(*fix)), horizon)
+        thin_copies(fixes.select("id", "device_id", "event_time", (F.col("speed") + 0.0).alias("speed")))
         .dropDuplicates()
         .groupBy("device_id", F.window("event_time", "5 minutes"))
         .agg(F.count("*").alias("n_fixes"), F.avg("speed").alias("mean_speed"), F.max("speed").alias("max_speed"))
@@ -61,41 +48,40 @@ def keep_speed_windows(messages: DataFrame, folder: str, horizon: timedelta | No
     return merge_into_table(figures, newest, folder, output_mode="update")
 
 
-def keep_camera_flow(sightings: DataFrame, folder: str, horizon: timedelta | None = None) -> LiveTable:
+def keep_camera_flow(sightings: DataFrame, folder: str) -> LiveTable:
     """Keep sightings and exact distinct devices per camera, in 15-minute windows that start every 5 minutes.
 
-    Streams have no distinct count. So each record and each device is let into a window once, and then counted.
+    Streams have no distinct count. So each device is let into a window once, and then counted. A record is
+    remembered only once, and goes to its windows after that.
     """
-    # All sightings of one five-minute step fall into the same windows, so its start can stand for their times.
+    is_record, start = F.col("kind") == "id", F.col("window_start")
+    all_windows = F.array(*(shifted(start, -steps * FLOW_STEP) for steps in range(FLOW_WINDOW // FLOW_STEP)))
+
+    def into_windows(rows: DataFrame, which: Column) -> DataFrame:
+        return rows.withColumn("window_start", F.explode(F.when(which, all_windows).otherwise(F.array(start))))
+
     names = (
         sightings.where(present("id", "camera_id", "event_time"))
-        .withColumn("event_time", slot_start("event_time", FLOW_STEP))
-        .unpivot(["camera_id", "event_time"], ["id", "device_id"], "kind", "name")
+        .withColumn("window_start", slot_start("event_time", FLOW_STEP))
+        .unpivot(["camera_id", "window_start"], ["id", "device_id"], "kind", "name")
         .where(present("name"))
     )
-    window = F.window("event_time", interval_text(FLOW_WINDOW), interval_text(FLOW_STEP))
     figures = (
-        _within_horizon(thin_copies(names), horizon)
-        .select("camera_id", window, "kind", "name")
-        .dropDuplicates()
-        .groupBy("camera_id", "window")
-        .agg(
-            F.count_if(F.col("kind") == "id").alias("n_sightings"),
-            F.count_if(F.col("kind") == "device_id").alias("n_devices"),
-        )
-        .select("camera_id", F.col("window.start").alias("window_start"), "n_sightings", "n_devices")
+        into_windows(into_windows(thin_copies(names), ~is_record).dropDuplicates(), is_record)
+        .groupBy("camera_id", "window_start")
+        .agg(F.count_if(is_record).alias("n_sightings"), F.count_if(~is_record).alias("n_devices"))
     )
     newest = partial(latest_per_key, keys=["camera_id", "window_start"], order=["n_sightings"])
     return merge_into_table(figures, newest, folder, output_mode="update")
 
 
-def keep_training_sessions(failures: DataFrame, folder: str, horizon: timedelta | None = None) -> LiveTable:
+def keep_training_sessions(failures: DataFrame, folder: str) -> LiveTable:
     """Keep each device's sessions of test ticks. Every new tick is a session of its own until it is merged."""
     tick = ("id", "device_id", "event_time")
     faults = F.greatest("num_failures", F.lit(0)).cast("bigint")
     sessions = (
-        _within_horizon(thin_copies(failures.where(present(*tick)).select(*tick, "num_failures"), ["id"]), horizon)
-        .dropDuplicates(["id", "event_time"])
+        thin_copies(failures.where(present(*tick)).select(*tick, "num_failures"), ["id"])
+        .dropDuplicates(["id"])
         .select(
             "device_id",
             F.col("event_time").alias("start_time"),
