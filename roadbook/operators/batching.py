@@ -1,14 +1,11 @@
 """Pack rows into numbered JSON arrays of a fixed size."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadbook.functions.json_text import ISO_TIMES
 from roadbook.functions.values import finite, floor_div
-from roadbook.workspace import materialize
-
-# monotonically_increasing_id keeps a row's number within its partition in this many low bits.
-_ROW_BITS = 33
+from roadbook.operators.numbering import number_in_place
 
 
 def record_json(rows: DataFrame) -> Column:
@@ -28,23 +25,9 @@ def json_array(record: str, position: str) -> Column:
 
 
 def json_batches(rows: DataFrame, size: int) -> DataFrame:
-    """``batch_no``, ``n_records`` and ``payload``: full batches but for the last, numbered from 0.
-
-    Rows are numbered without a global sort, by their place in their partition plus the rows of the partitions
-    before. The places are stored first, so a retried task cannot number a row differently.
-    """
-    placed = materialize(
-        rows.select(record_json(rows).alias("record"), F.monotonically_increasing_id().alias("row_id"))
-    ).withColumn("partition_no", F.shiftright("row_id", _ROW_BITS))
-    # One row for each partition, however many records there are.
-    offsets = (
-        placed.groupBy("partition_no")
-        .count()
-        .withColumn("n_before", F.sum("count").over(Window.orderBy("partition_no")) - F.col("count"))
-    )
-    position = F.col("n_before") + F.col("row_id").bitwiseAND(2**_ROW_BITS - 1)
+    """``batch_no``, ``n_records`` and ``payload``: full batches but for the last, numbered from 0."""
     return (
-        placed.join(F.broadcast(offsets), "partition_no")
-        .groupBy(floor_div(position, size).alias("batch_no"))
-        .agg(F.count("*").cast("int").alias("n_records"), json_array("record", "row_id").alias("payload"))
+        number_in_place(rows.select(record_json(rows).alias("record")), "place")
+        .groupBy(floor_div("place", size).alias("batch_no"))
+        .agg(F.count("*").cast("int").alias("n_records"), json_array("record", "place").alias("payload"))
     )

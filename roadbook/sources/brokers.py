@@ -7,7 +7,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadbook.operators.numbering import number_in_place
+from roadbook.session import parallelism
 from roadbook.sources.tables import SCHEMAS, stream_parquet, table_path
+from roadbook.workspace import exists
 
 _LOG_SCHEMA = SCHEMAS["topic_messages"]
 
@@ -30,19 +33,21 @@ class KafkaBroker:
     max_offsets_per_trigger: int = 50_000_000
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read_options(self, topics: Sequence[str]) -> dict[str, str]:
-        """The source's options. Offsets that retention has already removed do not stop a job."""
+    def read_options(self, topics: Sequence[str], n_tasks: int) -> dict[str, str]:
+        """The source's options. A busy partition is divided among tasks, and lost offsets do not stop a job."""
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": ",".join(topics),
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
             "maxOffsetsPerTrigger": str(self.max_offsets_per_trigger),
+            "minPartitions": str(n_tasks),
             **self.options,
         }
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
-        return from_kafka_layout(spark.readStream.format("kafka").options(**self.read_options(topics)).load())
+        options = self.read_options(topics, parallelism(spark))
+        return from_kafka_layout(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, topic: str) -> None:
         options = {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
@@ -51,9 +56,13 @@ class KafkaBroker:
 
 @dataclass(frozen=True)
 class FolderBroker:
-    """Topics as Parquet files in the layout of ``topic_messages``. What it publishes has no offsets."""
+    """Topics as Parquet files in the layout of ``topic_messages``.
+
+    A message's key picks its partition, whose offsets go on without a gap. A topic has one publisher at a time.
+    """
 
     path: str
+    n_partitions: int = 4
 
     @classmethod
     def in_data_folder(cls, data_dir: str) -> "FolderBroker":
@@ -64,13 +73,22 @@ class FolderBroker:
         return stream_parquet(spark, self.path, _LOG_SCHEMA).where(F.col("topic").isin(*topics))
 
     def publish(self, messages: DataFrame, topic: str) -> None:
-        stamped = _as_bytes(messages, topic).withColumn("appended_at", F.current_timestamp())
-        stamped.write.mode("append").parquet(self.path)
+        keyed = _as_bytes(messages, topic).withColumn("partition_no", F.pmod(F.xxhash64("msg_key"), self.n_partitions))
+        first_free = F.lit(self._next_offsets(messages.sparkSession, topic))[F.col("partition_no")]
+        stamps = {"offset_no": first_free + F.col("offset_no"), "appended_at": F.current_timestamp()}
+        number_in_place(keyed, "offset_no", ["partition_no"]).withColumns(stamps).write.parquet(self.path, "append")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
         return spark.read.schema(_LOG_SCHEMA).parquet(self.path)
 
+    def _next_offsets(self, spark: SparkSession, topic: str) -> list[int]:
+        last = {}
+        if exists(spark, self.path):
+            own = self.read(spark).where((F.col("topic") == topic) & (F.col("partition_no") < self.n_partitions))
+            last = dict(own.groupBy("partition_no").max("offset_no").collect())
+        return [last.get(partition, -1) + 1 for partition in range(self.n_partitions)]
+
 
 def from_kafka_layout(records: DataFrame) -> DataFrame:
     """Rename the Kafka source's columns to those of ``topic_messages``."""

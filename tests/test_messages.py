@@ -6,14 +6,17 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from roadbook.plans.topics.delivery import topic_offset_gaps
 from roadbook.plans.topics.publish import publish_records, vehicle_publish_messages
 from roadbook.plans.topics.validation import find_schema_drift, sort_out_messages, with_rejection_reason
 from roadbook.plans.weather.readings import land_readings
 from roadbook.records import FAILURES, RECORDS, VEHICLE
+from roadbook.sinks.messages import encode
 from roadbook.sources.brokers import FolderBroker, KafkaBroker, from_kafka_layout
 from roadbook.sources.messages import decode
+from roadbook.sources.responses import parse_responses
 from roadbook.sources.tables import read_table
-from tests.helpers import START, assert_same_rows, dicts, load_rows, make_table, tuples
+from tests.helpers import START, assert_same_rows, dicts, grouped, load_rows, make_table, tuples
 
 
 def messages(spark, topic, values):
@@ -99,8 +102,9 @@ def test_vehicle_messages_nest_the_location_and_spell_out_the_time(spark, sample
 
 
 def test_kafka_is_read_from_the_start_into_the_log_layout(spark):
-    options = KafkaBroker("broker.invalid:9092").read_options(["a", "b"])
+    options = KafkaBroker("broker.invalid:9092").read_options(["a", "b"], n_tasks=64)
     assert options.items() >= {"subscribe": "a,b", "startingOffsets": "earliest", "failOnDataLoss": "false"}.items()
+    assert options["minPartitions"] == "64"
     source = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     assert from_kafka_layout(make_table(spark, source, [])).dtypes == make_table(spark, "topic_messages", []).dtypes
 
@@ -125,3 +129,40 @@ def test_responses_without_a_whole_reading_are_reported_with_their_status(spark,
     assert tuples(readings.select("response_id", "air_quality_index")) == [(0, 9)]
     failed = spark.read.parquet(str(tmp_path / "air")).where(F.col("outcome") == "failed")
     assert_same_rows(failed.select("http_status"), [(status,) for status, _ in answers[1:]])
+
+
+def test_repeated_keys_elsewhere_in_a_response_do_no_harm(spark):
+    weather = '{"weather":[{"id":1,"id":2,"main":"Rain"}],"main":{"temp":3,"humidity":4},"wind":{"speed":5}}'
+    bodies = {"air": '{"list":[{"main":{"aqi":2}},{"x":1,"x":2}]}', "weather": weather}
+    rows = [{"service": service, "http_status": 200, "body_json": body} for service, body in bodies.items()]
+    readings = parse_responses(make_table(spark, "api_responses", rows)).select("air.*", "weather.*")
+    assert tuples(readings) == [(2, None, None, None, None), (None, 3.0, "Rain", 5.0, 4)]
+
+
+def test_text_that_only_looks_whole_inside_brackets_is_no_object(spark):
+    text = '{"id":"a","deviceId":"d","timestamp":"2024-06-03T10:00:00"}],"x":['
+    sent = messages(spark, VEHICLE.name, [text.encode()])
+    assert with_rejection_reason(sent).first().reason == "not_object"
+    assert [filled(row) for row in dicts(decode(sent, VEHICLE))] == [{}]
+    published = encode(make_table(spark, VEHICLE.name, [{"id": "a", "location_json": text}]), VEHICLE)
+    assert json.loads(published.first().msg_value)["location"] == text
+
+
+def test_a_number_is_an_integer_by_how_it_is_written(spark):
+    value = b'{"a": %s, "b": 10000000000000000000.0, "c": -0, "d": 1e999, "e": "7"}' % (b"9" * 40)
+    drift = find_schema_drift(messages(spark, "stray", [value])).where("topic = 'stray'")
+    kinds = ["integer", "decimal", "integer", "decimal", "string"]
+    assert_same_rows(drift.select("json_key", "json_kind"), zip("abcde", kinds))
+
+
+def test_published_messages_get_gapless_offsets_in_the_partition_of_their_key(spark, tmp_path):
+    broker = FolderBroker.in_data_folder(str(tmp_path))
+    for topic, start in [("a", 0), ("b", 100), ("a", 200)]:
+        rows = spark.range(start, start + 100, numPartitions=3)
+        broker.publish(rows.selectExpr("string(id % 9) AS msg_key", "string(id) AS msg_value"), topic)
+    log = dicts(broker.read(spark).where("topic = 'a'"))
+    for partition in grouped(log, "partition_no", "offset_no").values():
+        assert [message["offset_no"] for message in partition] == list(range(len(partition)))
+        assert partition == sorted(partition, key=lambda message: int(message["msg_value"]))
+    assert len(log) == 200 and len({(message["msg_key"], message["partition_no"]) for message in log}) == 9
+    assert topic_offset_gaps(spark, str(tmp_path)).isEmpty()
