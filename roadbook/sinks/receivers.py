@@ -4,9 +4,11 @@ import time
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import Protocol
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,41 +27,57 @@ class Receiver(Protocol):
         """The outcome of every batch. Evaluating it may be what sends them, so write it exactly once."""
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How fast a whole push may go: ``batches_per_s`` in all, shared evenly by ``connections`` tasks."""
+
+    batches_per_s: float = 1.0
+    connections: int = 1
+
+    def deal(self, batches: DataFrame) -> DataFrame:
+        """Share the batches out among the sending tasks."""
+        return batches.repartition(self.connections)
+
+    def turns(self) -> Iterator[None]:
+        """Inside a task: wait for each of its turns. The tasks start one after another, so that they take turns."""
+        time.sleep((TaskContext.get().partitionId() + 1) / self.batches_per_s)
+        while True:
+            due = time.monotonic() + self.connections / self.batches_per_s
+            yield
+            time.sleep(max(due - time.monotonic(), 0))
+
+
 @dataclass(frozen=True)
 class EndpointReceiver:
     """Sends each payload from the executors. A batch that fails is tried again and never stops the others.
 
-    At most ``connections`` tasks send at a time, each waiting ``pause_s`` after every request; None uses all
-    tasks. Delivery is at least once: a lost task sends its batches again.
+    Every request, repeated or not, keeps to the ``pace``. Delivery is at least once: a lost task sends its
+    batches again.
     """
 
     send: Callable[[str], None]
-    pause_s: float = 1.0
+    pace: Pace = Pace()
     attempts: int = 3
-    connections: int | None = None
 
     def deliver(self, batches: DataFrame) -> DataFrame:
-        if self.connections:
-            batches = batches.repartition(self.connections, "batch_no")
-        return batches.mapInArrow(self._send_all, OUTCOME_SCHEMA)
+        return self.pace.deal(batches).mapInArrow(self._send_all, OUTCOME_SCHEMA)
 
     def _send_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turns = self.pace.turns()
         for batch in batches:
-            errors = pa.array([self._send_one(text) for text in batch["payload"].to_pylist()], pa.string())
+            errors = pa.array([self._send_one(text, turns) for text in batch["payload"].to_pylist()], pa.string())
             outcome = batch.select(["batch_no", "n_records"]).append_column("delivered", errors.is_null())
             yield outcome.append_column("error", errors)
 
-    def _send_one(self, payload: str) -> str | None:
+    def _send_one(self, payload: str, turns: Iterator[None]) -> str | None:
         """None once the payload is through, else the last error."""
         failure = "not attempted"
-        for _ in range(self.attempts):
+        for _ in islice(turns, self.attempts):
             try:
                 self.send(payload)
                 return None
             except Exception as error:
                 failure = f"{type(error).__name__}: {error}"
-            finally:
-                time.sleep(self.pause_s)
         return failure
 
 
@@ -75,12 +93,18 @@ def http_post(url: str, timeout_s: float = 30.0) -> Callable[[str], None]:
 
 @dataclass(frozen=True)
 class FolderReceiver:
-    """Keeps the payloads in Parquet files, one subfolder per delivery, for a dashboard that pulls."""
+    """Keeps the payloads in Parquet files, one subfolder per delivery, for a dashboard that pulls.
+
+    Without a ``pace``, all tasks write as fast as they can.
+    """
 
     path: str
+    pace: Pace | None = None
 
     def deliver(self, batches: DataFrame) -> DataFrame:
         spark = batches.sparkSession
+        if self.pace:
+            batches = self.pace.deal(batches).mapInArrow(self._one_by_one, batches.schema)
         delivery = next_version(spark, self.path)
         write_version(batches.write, self.path, delivery)
         arrived = scan_paths(spark, BATCH_SCHEMA, [complete_versions(spark, self.path, delivery)[delivery]])
@@ -92,3 +116,7 @@ class FolderReceiver:
         """Every record received so far, read out of its payload, with its ``batch_no``."""
         batches = scan_paths(spark, BATCH_SCHEMA, list(complete_versions(spark, self.path).values()))
         return batches.select("batch_no", F.inline(F.from_json("payload", T.ArrayType(schema), ISO_TIMES)))
+
+    def _one_by_one(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (batch.slice(number, 1) for batch in batches for number in range(batch.num_rows))
+        return (row for row, _ in zip(rows, self.pace.turns()))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadbook.functions.json_text import flatten_location
 from roadbook.plans.dashboard.end_to_end import refresh_dashboard
 from roadbook.plans.dashboard.push import dashboard_push, device_payload_batches, push_table
-from roadbook.sinks.receivers import EndpointReceiver, FolderReceiver, http_post
+from roadbook.sinks.receivers import EndpointReceiver, FolderReceiver, Pace, http_post
 from roadbook.sources.brokers import FolderBroker
 from roadbook.sources.tables import read_table
 from roadbook.sql_files import load_sql
@@ -35,7 +35,7 @@ def test_a_failed_batch_is_tried_again_logged_and_stops_no_other(spark, tmp_path
         if {"id": 15} in json.loads(payload):
             raise OSError("refused")
 
-    receiver = EndpointReceiver(send, pause_s=0.05, attempts=2, connections=1)
+    receiver = EndpointReceiver(send, Pace(batches_per_s=10), attempts=2)
     log = push_table(spark.range(0, 34, numPartitions=5), receiver, str(tmp_path / "log"))
     expected = [(0, 10, True, None), (1, 10, False, "OSError: refused"), (2, 10, True, None), (3, 4, True, None)]
     assert_same_rows(log, expected)
@@ -44,6 +44,16 @@ def test_a_failed_batch_is_tried_again_logged_and_stops_no_other(spark, tmp_path
     assert float(times[-1]) - float(times[0]) >= 4 * 0.05
 
 
+def test_all_connections_share_one_pace(spark, tmp_path):
+    def send(payload):
+        with (tmp_path / "times").open("a") as file:
+            file.write(f"{time.monotonic()}\n")
+
+    push_table(spark.range(240), EndpointReceiver(send, Pace(batches_per_s=10, connections=4)), str(tmp_path / "log"))
+    times = sorted(map(float, (tmp_path / "times").read_text().split()))
+    assert len(times) == 24 and times[-1] - times[0] >= 1.95
+
+
 def test_a_payload_is_posted_as_json(monkeypatch, tmp_path):
     requests = []
 
