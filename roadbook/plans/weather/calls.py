@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from roadbook.functions.geodesy import HERE
 from roadbook.functions.places import on_globe
 from roadbook.plans.weather.hold import REFRESH_INTERVAL, plan_refreshes
-from roadbook.sinks.tables import scan_paths
+from roadbook.sinks.tables import scan_if_present
 from roadbook.sources.gpx import read_points
 from roadbook.sources.services import Services
 from roadbook.sources.tables import SCHEMAS, read_table, table_path
-from roadbook.workspace import exists, materialize
+from roadbook.workspace import materialize
 
 
 def land_answers(
@@ -23,7 +23,7 @@ def land_answers(
     An answer is filed under the time of its point, which is where the weather jobs look for it.
     """
     spark, path = files.sparkSession, table_path(data_dir, "api_responses")
-    landed = scan_paths(spark, SCHEMAS["api_responses"], [path] if exists(spark, path) else [])
+    landed = scan_if_present(spark, SCHEMAS["api_responses"], path)
     points = materialize(read_points(files).select("file_id", "point_no", "device_id", "point_time", *HERE))
     calls = (
         plan_refreshes(points, ["file_id"], ["point_no"], interval)

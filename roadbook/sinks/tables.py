@@ -1,13 +1,19 @@
 """Parquet tables that stay readable when a job stops midway. Nothing here overwrites or removes a file."""
 
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadbook.workspace import matching_paths
+from roadbook.workspace import exists, matching_paths
+
+# Up to this many keys are named one by one in a filter for the Parquet reader, which skips pages of so many rows.
+_MOST_NAMED_KEYS = 1000
+_PAGE_ROWS = 1000
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -16,6 +22,11 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def by_date(rows: DataFrame) -> DataFrameWriter:
+    """A writer that partitions by ``event_date``. A small date gets one file, and a large one many tasks."""
+    return rows.hint("rebalance", "event_date").write.partitionBy("event_date")
+
+
 def write_version(writer: DataFrameWriter, folder: str, version: int) -> None:
     """Write one numbered version. Every attempt gets its own subfolder, which counts once it is complete."""
     writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -41,58 +52,105 @@ def scan_paths(spark: SparkSession, schema: str, paths: Sequence[str], **options
     return spark.read.schema(schema).options(**options).parquet(*paths)
 
 
+def scan_if_present(spark: SparkSession, schema: str, path: str) -> DataFrame:
+    """Read a Parquet folder that may not have been written yet."""
+    return scan_paths(spark, schema, [path] if exists(spark, path) else [])
+
+
+def around_keys(keys: DataFrame, column: str) -> Column:
+    """A filter that a Parquet scan can skip by, and that lets through at least the non-null keys in this column."""
+    named = [key for (key,) in keys.select(column).distinct().limit(_MOST_NAMED_KEYS + 1).collect()]
+    if len(named) <= _MOST_NAMED_KEYS:
+        return F.col(column).isin(named)
+    return F.col(column).between(*keys.agg(F.min(column), F.max(column)).first())
+
+
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table that takes numbered sets of changes, such as micro-batches, each exactly once.
+    """A table that takes sets of changes numbered from 0, such as micro-batches, each exactly once.
 
-    Without ``merge``, changes are appended. With it they are upserts: ``merge`` folds any rows of the table
-    into their current state, and must also accept its own output. A commit writes only its changes, and
-    after ``fold_every`` of them a folded snapshot is written so that reading stays cheap.
+    Without ``merge``, changes are appended. With it they are upserts: ``merge`` folds any rows of the table into
+    their current state, and must also accept its own output. Every ``fold_every`` folders of one level are folded
+    into one of the next. So a row is rewritten, and a reader opens folders, only logarithmically often. Files are
+    sorted by the column ``sorted_by``, so that a reader of a few of its values skips the rest.
     """
 
     spark: SparkSession
     path: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    fold_every: int = 16
+    sorted_by: str | None = None
+    fold_every: int = 8
 
     def commit(self, version: int, changes: DataFrame) -> bool:
         """Add a version, or return False if the table has it already. Columns that it lacks are left out."""
-        if complete_versions(self.spark, f"{self.path}/changes", version):
-            return False
-        write_version(changes.to(StructType.fromDDL(self.schema)).write, f"{self.path}/changes", version)
-        if self.merge and version - max(self._versions("snapshots"), default=-1) >= self.fold_every:
-            write_version(self.read().write, f"{self.path}/snapshots", version)
-        return True
+        n_versions = self._cover()[1]
+        if version > n_versions:
+            raise ValueError(f"{self.path} lacks version {n_versions}, so it cannot take version {version}")
+        if version == n_versions:
+            self._write(changes, 0, version)
+        level, n_runs = 0, version + 1
+        while version >= n_versions - 1 and n_runs % self.fold_every == 0:
+            if not self._find(level + 1, n_runs // self.fold_every - 1):
+                paths = [self._find(level, number) for number in range(n_runs - self.fold_every, n_runs)]
+                self._write(self._merged(self._scan(paths)), level + 1, n_runs // self.fold_every - 1)
+            level, n_runs = level + 1, n_runs // self.fold_every
+        return version == n_versions
+
+    def has(self, version: int) -> bool:
+        """Whether a version was committed."""
+        return version < self._cover()[1]
 
     def append(self, changes: DataFrame) -> None:
         """Add the next version. A table has one writer at a time."""
-        self.commit(next_version(self.spark, f"{self.path}/changes"), changes)
+        self.commit(self._cover()[1], changes)
 
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+    def read(self, before: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before a version; only those that match ``keys`` if given."""
-        snapshots = self._versions("snapshots", before)
-        base = max(snapshots, default=-1)
-        paths = [path for version, path in self._versions("changes", before).items() if version > base]
-        rows = scan_paths(self.spark, self.schema, [snapshots[base], *paths] if snapshots else paths)
-        if keys is not None:
-            rows = rows.join(keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
-        return self.merge(rows).select(*rows.columns) if self.merge else rows
+        paths = self._cover(before)[0]
+        rows = self._scan(paths)
+        if keys is not None and paths:
+            nearby = rows.where(around_keys(keys, self.sorted_by)) if self.sorted_by else rows
+            rows = nearby.join(keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+        return self._merged(rows)
 
     def read_changes(self, version: int) -> DataFrame:
         """What one version added; nothing if there is no such version."""
-        paths = complete_versions(self.spark, f"{self.path}/changes", version)
-        return scan_paths(self.spark, self.schema, list(paths.values()))
-
-    def read_history(self) -> DataFrame:
-        """All rows that were ever committed, without merging them."""
-        return scan_paths(self.spark, self.schema, list(self._versions("changes").values()))
+        return self._scan([path] if (path := self._find(0, version)) else [])
 
     def superseded(self) -> list[str]:
-        """The subfolders that only `read_history` still needs, for a retention job to remove."""
-        kept_from = ([0, 0, *self._versions("snapshots")])[-2]
-        return [path for kind in ("snapshots", "changes") for path in self._versions(kind, kept_from).values()]
-
-    def _versions(self, kind: str, before: int | None = None) -> dict[int, str]:
-        versions = complete_versions(self.spark, f"{self.path}/{kind}")
-        return {version: path for version, path in versions.items() if before is None or version < before}
+        """The subfolders that neither readers nor a repeat of the last version need, for a retention job to remove."""
+        markers = matching_paths(self.spark, self.path, "level-*/*/*/_SUCCESS")
+        current, n_versions = self._cover()
+        needed = {*current, *self._cover(n_versions - 1)[0], *(self._find(0, n_versions - back) for back in (1, 2))}
+        return sorted({marker.removesuffix("/_SUCCESS") for marker in markers} - needed)
+
+    def _cover(self, before: float = math.inf) -> tuple[list[str], int]:
+        """The fewest subfolders that hold all versions before one, and the number of those versions."""
+        paths, number = [], 0
+        for level in reversed(range(len(matching_paths(self.spark, self.path, "level-*")))):
+            number *= self.fold_every
+            while (number + 1) * self.fold_every**level <= before and (path := self._find(level, number)):
+                paths.append(path)
+                number += 1
+        return paths, number
+
+    def _find(self, level: int, number: int) -> str | None:
+        return complete_versions(self.spark, self._folder(level, number), number).get(number)
+
+    def _folder(self, level: int, number: int) -> str:
+        """Subfolders that are folded together lie together, so no long listing is needed to find one."""
+        return f"{self.path}/level-{level}/{number // self.fold_every}"
+
+    def _write(self, rows: DataFrame, level: int, number: int) -> None:
+        rows = rows.to(StructType.fromDDL(self.schema))
+        if self.sorted_by:
+            rows = (rows.repartitionByRange(self.sorted_by) if level else rows).sortWithinPartitions(self.sorted_by)
+        writer = rows.write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        write_version(writer, self._folder(level, number), number)
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        return scan_paths(self.spark, self.schema, paths)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows).select(*rows.columns) if self.merge else rows

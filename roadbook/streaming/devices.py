@@ -15,7 +15,7 @@ from roadbook.operators.scans import next_row, overall, previous
 from roadbook.operators.series import Series
 from roadbook.sinks.tables import VersionedTable
 from roadbook.sources.tables import stream_table
-from roadbook.streaming.runtime import LiveTable, for_each_batch, merge_into_table
+from roadbook.streaming.runtime import LiveTable, for_each_range, merge_into_table
 from roadbook.workspace import materialize, run_folder
 
 LONGEST_SILENCE = 5 * MINUTE
@@ -39,7 +39,8 @@ def report_crossings(fixes: DataFrame, folder: str, zone: Zone = TEST_ZONE) -> L
     A device's last fix goes in front of its new ones. Fixes that are not newer, such as repeats, are ignored.
     """
     crossings = VersionedTable(fixes.sparkSession, f"{folder}/crossings", f"{_FIX_SCHEMA}, crossing string")
-    sides = VersionedTable(fixes.sparkSession, f"{folder}/sides", f"{_FIX_SCHEMA}, inside boolean", _last_fix)
+    side_schema = f"{_FIX_SCHEMA}, inside boolean"
+    sides = VersionedTable(fixes.sparkSession, f"{folder}/sides", side_schema, _last_fix, sorted_by="device_id")
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         known = sides.read(before=batch_no, keys=batch.select("device_id"))
@@ -48,7 +49,7 @@ def report_crossings(fixes: DataFrame, folder: str, zone: Zone = TEST_ZONE) -> L
 
     usable = fixes.where(present("id", "device_id", "event_time") & has_fix())
     located = usable.select("id", "device_id", "event_time", zone.contains().alias("inside"))
-    return LiveTable(for_each_batch(located, handle, folder), crossings.read)
+    return LiveTable(for_each_range(located, F.unix_micros("event_time"), handle, folder), crossings.read)
 
 
 def _crossings(fixes: DataFrame, known: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def alert_on_silence(fixes: DataFrame, folder: str, longest: timedelta = LONGEST
         watched.commit(batch_no, spaced.where(F.col("after").isNull() & ~is_silence))
 
     heard = fixes.where(present("device_id", "event_time")).select("device_id", "event_time")
-    return LiveTable(for_each_batch(heard, handle, folder), alerts.read)
+    return LiveTable(for_each_range(heard, F.unix_micros("event_time"), handle, folder), alerts.read)
 
 
 @job

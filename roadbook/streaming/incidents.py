@@ -6,21 +6,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadbook.functions.times import DAY, MINUTE, shifted, slot
+from roadbook.functions.times import MINUTE, slot
 from roadbook.functions.values import has_known_speed, present
 from roadbook.jobs import job
 from roadbook.operators.asof import trailing_summary
 from roadbook.operators.dedupe import latest_per_key
 from roadbook.plans.incidents.lifecycle import ACTIVE, RESOLVED, is_incident_report
-from roadbook.sinks.tables import VersionedTable, scan_paths
+from roadbook.sinks.tables import VersionedTable
 from roadbook.sources.tables import stream_table
 from roadbook.streaming.runtime import LiveTable, for_each_batch, merge_into_table
-from roadbook.workspace import matching_paths, materialize, run_folder
+from roadbook.workspace import materialize, run_folder
 
 RUN_UP = 2 * MINUTE
 
 _RECORD = ("id", "device_id", "event_time")
 _RECORD_SCHEMA = "id string, device_id string, event_time timestamp"
+_EVENT_SCHEMA = f"{_RECORD_SCHEMA}, speed double, slot bigint"
 
 
 def keep_incident_board(reports: DataFrame, folder: str) -> LiveTable:
@@ -50,8 +51,8 @@ def measure_speed_before_accidents(
     """Keep for each active accident report the number, top speed and last speed of the fixes just before it.
 
     A stream-stream join would list every pair of report and fix, and would drop what is behind its watermark.
-    Here both streams are logged by day, and a batch works out anew only the reports whose run-up it touches.
-    A replayed batch is logged twice, which is as harmless as any other repeat.
+    Here each stream is logged in the order of its time slots. A batch works out anew only the reports whose run-up
+    it touches, and reads only the slots of those.
     """
     speeds = VersionedTable(
         reports.sparkSession,
@@ -59,10 +60,16 @@ def measure_speed_before_accidents(
         f"{_RECORD_SCHEMA}, n_fixes bigint, max_speed double, last_speed double",
         partial(latest_per_key, keys=["id"], order=["n_fixes"]),
     )
+    report_log, fix_log = (
+        VersionedTable(reports.sparkSession, f"{folder}/{name}", _EVENT_SCHEMA, sorted_by="slot")
+        for name in ("reports", "fixes")
+    )
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        batch.withColumn("day", slot("event_time", DAY)).write.parquet(f"{folder}/log", "append", partitionBy="day")
-        speeds.commit(batch_no, _run_ups(_logged_around(batch, f"{folder}/log", 3 * run_up), batch, run_up))
+        report_log.commit(batch_no, batch.where(F.col("speed").isNull()))
+        fix_log.commit(batch_no, batch.where(present("speed")))
+        touched = _in_slots(report_log, of=batch, neighbour=1)
+        speeds.commit(batch_no, _run_ups(touched, _in_slots(fix_log, of=touched, neighbour=-1), run_up))
 
     is_accident = (F.col("incident_type") == "Accident") & (F.col("incident_status") == ACTIVE)
     # In the merged stream, a report is a record without a speed.
@@ -76,23 +83,13 @@ def measure_speed_before_accidents(
     return LiveTable(for_each_batch(events, handle, folder), speeds.read)
 
 
-def _logged_around(news: DataFrame, log: str, reach: timedelta) -> DataFrame:
-    """The log's days within reach of any of the news. One wrong clock opens one day, not all in between."""
-    first, last = (slot(shifted("event_time", by), DAY) for by in (-reach, reach))
-    wanted = {str(day) for (day,) in news.select(F.explode(F.sequence(first, last))).distinct().collect()}
-    paths = [path for path in matching_paths(news.sparkSession, log, "day=*") if path.rpartition("=")[2] in wanted]
-    return scan_paths(news.sparkSession, news.schema.toNullable().toDDL(), paths)
-
-
-def _run_ups(events: DataFrame, news: DataFrame, run_up: timedelta) -> DataFrame:
-    """The figures of every logged report that the news can have changed."""
+def _in_slots(log: VersionedTable, of: DataFrame, neighbour: int) -> DataFrame:
+    """Each logged record that shares its device, and its own or a neighbouring slot, with one of some rows."""
+    slots = of.select("device_id", F.explode(F.array("slot", F.col("slot") + neighbour)).alias("slot"))
+    return materialize(log.read(keys=slots).distinct())
 
-    def in_slots(rows: DataFrame, of: DataFrame, neighbour: int) -> DataFrame:
-        slots = of.select("device_id", F.explode(F.array("slot", F.col("slot") + neighbour)).alias("slot"))
-        return materialize(rows.join(slots.distinct(), ["device_id", "slot"], "left_semi").distinct())
 
-    reports = in_slots(events.where(F.col("speed").isNull()), of=news, neighbour=1)
-    fixes = in_slots(events.where(present("speed")), of=reports, neighbour=-1)
+def _run_ups(reports: DataFrame, fixes: DataFrame, run_up: timedelta) -> DataFrame:
     last = F.struct("event_time", "id", "speed").alias("last")
     readings = fixes.select(*_RECORD, F.col("speed").alias("max_speed"), last)
     summary = trailing_summary(reports.select(*_RECORD), readings, ["device_id"], "event_time", "id", run_up)

@@ -5,6 +5,7 @@ points. That way a batch is handled by the same operators as a whole table, and
 holds most of the points is still divided among tasks.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -12,17 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbook.functions.places import TEST_ZONE, Zone
+from roadbook.functions.times import DAY, shifted
 from roadbook.functions.values import present
 from roadbook.jobs import job
 from roadbook.operators.asof import asof_join
 from roadbook.operators.dedupe import latest_per_key
+from roadbook.operators.lookup import look_up
 from roadbook.operators.throttle import throttle
 from roadbook.plans.weather.hold import HELD_VALUES, REFRESH_INTERVAL, fetch_answers, successes
 from roadbook.plans.zones.suspensions import POINT_COLUMNS, SUSPENSION_INTERVAL, suspension_candidates
 from roadbook.sinks.tables import VersionedTable
 from roadbook.sources.responses import READING_TYPES, SERVICES
 from roadbook.sources.tables import read_table, stream_table
-from roadbook.streaming.runtime import LiveTable, for_each_batch
+from roadbook.streaming.runtime import LiveTable, for_each_range
 from roadbook.workspace import materialize, run_folder
 
 _POINT = ["track_id", "point_no"]
@@ -47,31 +50,35 @@ def resume_throttle(points: DataFrame, last_accepted: DataFrame, gap: timedelta,
 def raise_suspensions(
     points: DataFrame, folder: str, zone: Zone = TEST_ZONE, interval: timedelta = SUSPENSION_INTERVAL
 ) -> LiveTable:
-    """Append each track's suspensions to a table. Folded to a track's last one, it is also the job's memory."""
+    """Append each track's suspensions to a table. The table is also the job's memory."""
     schema = f"{_POINT_SCHEMA}, suspension_no bigint"
-    last_of_track = partial(latest_per_key, keys=["track_id"], order=["point_no"])
-    table = VersionedTable(points.sparkSession, f"{folder}/suspensions", schema, last_of_track)
+    table = VersionedTable(points.sparkSession, f"{folder}/suspensions", schema, sorted_by="track_id")
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        last = table.read(before=batch_no, keys=batch.select("track_id"))
+        last = latest_per_key(table.read(before=batch_no, keys=batch.select("track_id")), ["track_id"], ["point_no"])
         table.commit(batch_no, resume_throttle(batch, last, interval, "suspension_no"))
 
-    return LiveTable(for_each_batch(suspension_candidates(points, zone), handle, folder), table.read_history)
+    return LiveTable(for_each_range(suspension_candidates(points, zone), F.col("point_no"), handle, folder), table.read)
 
 
 def enrich_with_weather(
-    points: DataFrame, responses: DataFrame, folder: str, interval: timedelta = REFRESH_INTERVAL
+    points: DataFrame, responses: Callable[[], DataFrame], folder: str, interval: timedelta = REFRESH_INTERVAL
 ) -> LiveTable:
-    """Append every timed point with the values that its track holds, once it holds both services."""
+    """Append every timed point with the values that its track holds, once it holds both services.
+
+    ``responses`` reads the landed answers. It is called for every micro-batch, so new answers are used at once.
+    """
     enriched = VersionedTable(points.sparkSession, f"{folder}/points", _ENRICHED_SCHEMA)
     state_schema = f"{_POINT_SCHEMA}, refresh_no bigint, {_HELD_SCHEMA}"
-    tracks = VersionedTable(points.sparkSession, f"{folder}/tracks", state_schema, _last_refresh)
+    tracks = VersionedTable(points.sparkSession, f"{folder}/tracks", state_schema, _last_refresh, "track_id")
 
     def handle(batch: DataFrame, batch_no: int) -> None:
+        if tracks.has(batch_no):
+            return
         known = tracks.read(before=batch_no, keys=batch.select("track_id"))
-        due = resume_throttle(batch, known, interval, "refresh_no")
-        asked = responses.join(materialize(batch.select("device_id").distinct()), "device_id", "left_semi")
-        refreshes = fetch_answers(due, asked, _POINT).select(*due.columns, *successes()).to(known.schema)
+        due = materialize(resume_throttle(batch, known, interval, "refresh_no"))
+        fetched = fetch_answers(due, _responses_for(due, responses()), _POINT)
+        refreshes = fetched.select(*due.columns, *successes()).to(known.schema)
         marks = known.unionByName(refreshes).select(*_POINT, F.col("point_no").alias("refreshed_at"), *SERVICES)
         held = asof_join(batch.select(*_POINT), marks, ["track_id"], "point_no").where(present(*SERVICES))
         refreshed = (F.col("refreshed_at") == F.col("point_no")).alias("refreshed")
@@ -79,7 +86,25 @@ def enrich_with_weather(
         tracks.commit(batch_no, refreshes)
 
     timed = points.where(present("point_time")).select(*POINT_COLUMNS)
-    return LiveTable(for_each_batch(timed, handle, folder), enriched.read)
+    return LiveTable(for_each_range(timed, F.col("point_no"), handle, folder), enriched.read)
+
+
+def _responses_for(refreshes: DataFrame, responses: DataFrame, recent: timedelta = DAY) -> DataFrame:
+    """The few responses that can answer the refreshes, found before any is parsed.
+
+    Nearly always these are ``recent``, and the scan skips all older files. Only for a device that has no such
+    answer to its first refresh does it go back, to pick the last one.
+    """
+    ends = (F.unix_micros(end("point_time")) for end in (F.min, F.max))
+    start, end = (F.timestamp_micros(F.lit(instant).cast("bigint")) for instant in refreshes.agg(*ends).first())
+    since, asked, asker = shifted(start, -recent), F.col("requested_at"), ["device_id", "service"]
+    firsts = refreshes.groupBy("device_id").agg(F.min("point_time").alias("first_due"))
+    firsts = firsts.withColumn("service", F.explode(F.lit(list(SERVICES))))
+
+    new = materialize(look_up(responses.where(asked.between(since, end)), firsts, asker, spread_by=["response_id"]))
+    unanswered = firsts.join(new.where(asked <= F.col("first_due")).select(*asker).distinct(), asker, "left_anti")
+    old = look_up(responses.where(asked < since), unanswered, asker, spread_by=["response_id"])
+    return materialize(new.unionByName(latest_per_key(old, asker, ["requested_at", "response_id"])).drop("first_due"))
 
 
 def _last_refresh(refreshes: DataFrame) -> DataFrame:
@@ -102,5 +127,5 @@ def stream_suspension_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weather_hold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich live track points with weather and air, refreshed every ten minutes and held through failures."""
     points = stream_table(spark, data_dir, "track_points", keep_order=True)
-    responses = read_table(spark, data_dir, "api_responses")
+    responses = partial(read_table, spark, data_dir, "api_responses")
     return enrich_with_weather(points, responses, run_folder(spark, "weather-hold")).catch_up()

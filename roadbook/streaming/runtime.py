@@ -3,12 +3,16 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from roadbook.operators.sizing import is_small, small_key_rows
 from roadbook.sinks.tables import VersionedTable
 
 _POLL_S = 0.05
+# An ordered backlog is committed in ranges that give each core about this many small keys' worth of rows.
+_SMALL_KEYS_PER_RANGE = 50
 
 
 @dataclass(frozen=True)
@@ -57,6 +61,34 @@ def for_each_batch(
     return writer.option("checkpointLocation", f"{folder}/checkpoint")
 
 
+def for_each_range(
+    rows: DataFrame, order: Column, handle: Callable[[DataFrame, int], None], folder: str
+) -> DataStreamWriter:
+    """`for_each_batch` for a stream that takes its whole backlog at once, because its job depends on an integer order.
+
+    A large batch reaches ``handle`` as ranges of that order, each under a number of its own. The cuts are stored
+    first, so after a failure the ranges are the same, and those that were committed are not written again.
+    """
+    spark = rows.sparkSession
+    cuts = VersionedTable(spark, f"{folder}/cuts", "batch_no bigint, cut bigint")
+
+    def handle_ranges(batch: DataFrame, batch_no: int) -> None:
+        known = cuts.read().collect()
+        if not is_small(batch) and all(row.batch_no != batch_no for row in known):
+            range_rows = _SMALL_KEYS_PER_RANGE * small_key_rows(spark) * spark.sparkContext.defaultParallelism
+            if n_cuts := batch.count() // range_rows:
+                quantiles = F.percentile_approx(order, [(n + 1) / (n_cuts + 1) for n in range(n_cuts)])
+                cuts.append(batch.select(F.lit(batch_no).alias("batch_no"), F.explode(quantiles).alias("cut")))
+                known = cuts.read().collect()
+        number = batch_no + sum(row.batch_no < batch_no for row in known)
+        for cut in sorted(row.cut for row in known if row.batch_no == batch_no):
+            handle(batch.where(order <= cut), number)
+            batch, number = batch.where(order > cut), number + 1
+        handle(batch, number)
+
+    return for_each_batch(rows, handle_ranges, folder)
+
+
 def merge_into_table(
     rows: DataFrame, merge: Callable[[DataFrame], DataFrame], folder: str, output_mode: str = "append"
 ) -> LiveTable:
