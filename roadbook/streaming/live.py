@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadbook.records import GPS, IDENTIFIED
 from roadbook.sources.brokers import Broker
 from roadbook.sources.tables import read_table, stream_table
+from roadbook.streaming.congestion import alert_on_congestion
 from roadbook.streaming.devices import alert_on_silence, report_crossings, track_latest_positions
 from roadbook.streaming.forwarding import store_distinct_messages
 from roadbook.streaming.incidents import keep_incident_board, measure_speed_before_accidents
@@ -48,7 +49,7 @@ LIVE_TABLES: dict[str, Callable[[Sources, str], LiveTable]] = {
     "silences": lambda read, folder: alert_on_silence(read.in_order("gps_data"), folder),
     "suspensions": lambda read, folder: raise_suspensions(read.in_order("track_points"), folder),
     "ride-weather": lambda read, folder: enrich_with_weather(
-        read.in_order("track_points"), read.table("api_responses"), folder
+        read.in_order("track_points"), lambda: read.table("api_responses"), folder
     ),
     "incident-board": lambda read, folder: keep_incident_board(read.stream("emergency_data"), folder),
     "accident-speeds": lambda read, folder: measure_speed_before_accidents(
@@ -58,5 +59,6 @@ LIVE_TABLES: dict[str, Callable[[Sources, str], LiveTable]] = {
     "training-sessions": lambda read, folder: keep_training_sessions(read.stream("failures_data"), folder),
     "riding-log": lambda read, folder: keep_riding_log(read.stream("gpx_files"), folder),
     "speed-windows": lambda read, folder: keep_speed_windows(read.topics([GPS.name]), folder),
+    "congestion": lambda read, folder: alert_on_congestion(read.topics([GPS.name]), read.table(GPS.name), folder),
     "distinct-messages": lambda read, folder: store_distinct_messages(read.topics(IDENTIFIED), folder),
 }

@@ -4,7 +4,6 @@ import json
 import random
 import shutil
 from collections import defaultdict
-from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -14,12 +13,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from roadbook.plans.topics.publish import publish_records
 from roadbook.records import GPS, WEATHER
-from roadbook.sinks.receivers import EndpointReceiver
+from roadbook.sinks.receivers import EndpointReceiver, Pace
 from roadbook.sources.brokers import FolderBroker
 from roadbook.sources.tables import read_table, stream_table, table_path
 from roadbook.sql_files import expand, load_sql
-from roadbook.streaming import devices, forwarding, incidents, ingest, rides, uploads, windows
+from roadbook.streaming import congestion, devices, forwarding, incidents, ingest, rides, runtime, uploads, windows
+from roadbook.streaming.live import LIVE_TABLES, Sources
 from roadbook.streaming.runtime import append_to_table
 from tests import brute_force
 from tests.helpers import assert_matches_sql, assert_same_rows, at, load_rows, make_table, run_sql, tuples
@@ -84,37 +85,77 @@ def test_the_result_does_not_depend_on_cuts_or_restarts(spark, awkward_dir, tmp_
     assert_matches_sql(result, awkward_dir, load_sql(name))
 
 
+@pytest.mark.parametrize(
+    ("name", "start", "table"),
+    [
+        ("stream_suspension_throttle", rides.raise_suspensions, "track_points"),
+        ("stream_silent_devices", devices.alert_on_silence, "gps_data"),
+    ],
+)
+def test_a_large_backlog_is_committed_in_ranges(spark, sample_dir, tmp_path, monkeypatch, name, start, table):
+    monkeypatch.setattr(runtime, "is_small", lambda batch: False)
+    monkeypatch.setattr(runtime, "small_key_rows", lambda spark: 3)
+    start(stream_table(spark, sample_dir, table, keep_order=True), str(tmp_path)).catch_up()
+    forget_last_commit(tmp_path / "checkpoint")
+    result = start(stream_table(spark, sample_dir, table, keep_order=True), str(tmp_path)).catch_up()
+    assert len({Path(file).parent for file in result.inputFiles()}) > 1
+    assert_matches_sql(result, sample_dir, load_sql(name))
+
+
 def test_weather_is_held_across_restarts(spark, awkward_dir, tmp_path):
-    responses = read_table(spark, awkward_dir, "api_responses")
+    responses = partial(read_table, spark, awkward_dir, "api_responses")
     start = partial(rides.enrich_with_weather, responses=responses, folder=str(tmp_path))
     feed = Feed(awkward_dir, tmp_path / "in", ("point_no",), "track_points")
     result = run_in_waves(spark, feed, start, tmp_path / "checkpoint")
     assert_matches_sql(result, awkward_dir, load_sql("stream_weather_hold"))
 
 
-@pytest.mark.parametrize(("order", "horizon"), [(SHUFFLED, None), (("appended_at",), timedelta(minutes=5))])
-def test_speed_windows_in_any_order_and_with_a_horizon_in_order(spark, awkward_dir, tmp_path, order, horizon):
+def test_a_response_that_lands_while_the_stream_runs_is_used(spark, tmp_path):
+    def land(name, row):
+        make_table(spark, name, [{"device_id": "a", **row}]).write.parquet(table_path(data, name), "append")
+
+    def ride(point_no, seconds, temperature):
+        weather = {"main": {"temp": temperature, "humidity": 1}, "weather": [{"main": "Clear"}], "wind": {"speed": 1}}
+        answer = {"requested_at": at(seconds), "http_status": 200, "body_json": json.dumps(weather)}
+        land("api_responses", {"response_id": point_no, "service": "weather", **answer})
+        land("track_points", {"track_id": 1, "point_no": point_no, "point_time": at(seconds)})
+
+    data, old_air = str(tmp_path), {"requested_at": at(-(10**7)), "body_json": '{"list": [{"main": {"aqi": 2}}]}'}
+    land("api_responses", {"response_id": -1, "service": "air", "http_status": 200, **old_air})
+    ride(0, 0, temperature=10)
+    live = LIVE_TABLES["ride-weather"](Sources(spark, data, FolderBroker(data)), data)
+    query = live.start(every="1 second")
+    try:
+        query.processAllAvailable()
+        ride(1, 600, temperature=30)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(live.read().select("point_no", "temperature", "air_quality_index"), [(0, 10.0, 2), (1, 30.0, 2)])
+
+
+def test_speed_windows_in_any_order(spark, awkward_dir, tmp_path):
     def start(messages):
-        return windows.keep_speed_windows(messages.where(F.col("topic") == GPS.name), str(tmp_path), horizon)
+        return windows.keep_speed_windows(messages.where(F.col("topic") == GPS.name), str(tmp_path))
 
-    feed = Feed(awkward_dir, tmp_path / "in", order, "topic_messages")
+    feed = Feed(awkward_dir, tmp_path / "in", SHUFFLED, "topic_messages")
     result = run_in_waves(spark, feed, start, tmp_path / "checkpoint")
     assert_matches_sql(result, awkward_dir, load_sql("stream_speed_windows"))
 
 
-@pytest.mark.parametrize(
-    ("name", "start", "table"),
-    [
-        ("stream_camera_flow", windows.keep_camera_flow, "traffic_data"),
-        ("stream_training_sessions", windows.keep_training_sessions, "failures_data"),
-    ],
-)
-def test_a_horizon_frees_the_state(spark, sample_dir, tmp_path, name, start, table):
-    live = start(stream_table(spark, sample_dir, table), str(tmp_path), horizon=timedelta(hours=1))
-    query = live.start()
-    query.awaitTermination()
-    assert_matches_sql(live.read(), sample_dir, load_sql(name))
-    assert all(state.numRowsTotal < state.numRowsRemoved / 5 for state in query.lastProgress.stateOperators)
+def test_a_congestion_alert_is_raised_changed_and_withdrawn(spark, tmp_path):
+    place, broker = {"latitude": 36.715, "longitude": -4.465}, FolderBroker(str(tmp_path / "topics"))
+    stored = [{"id": str(n), "device_id": "old", "event_time": at(-n), "speed": 40.0, **place} for n in range(20)]
+
+    def alerts_after(*fixes):
+        rows = [{"id": id_, "device_id": id_[0], "event_time": at(s), "speed": kmh, **place} for id_, s, kmh in fixes]
+        publish_records(make_table(spark, GPS.name, rows), GPS, broker)
+        live, history = broker.subscribe(spark, [GPS.name]), make_table(spark, GPS.name, stored)
+        return tuples(congestion.alert_on_congestion(live, history, str(tmp_path)).catch_up())
+
+    assert alerts_after(("a1", 0, 5.0), ("b1", 899, 15.0), ("c1", 900, 0.0)) == [(3671, -447, at(0), 2, 10.0, 40.0)]
+    assert alerts_after(("a1", 0, 5.0), ("a2", 9, 25.0)) == [(3671, -447, at(0), 2, 15.0, 40.0)]
+    assert alerts_after(("c2", 1, 35.0)) == []
 
 
 def test_silence_is_noticed_without_the_device_and_only_once(spark, tmp_path):
@@ -213,7 +254,7 @@ def test_a_failed_delivery_is_made_up_for_and_nothing_older_is_sent_again(spark,
     def push(wave):
         feed.land(wave)
         vehicles = stream_table(spark, feed.data_dir, "vehicle_data")
-        return forwarding.push_new_records(vehicles, EndpointReceiver(send, pause_s=0), str(tmp_path)).catch_up()
+        return forwarding.push_new_records(vehicles, EndpointReceiver(send, Pace(1e6)), str(tmp_path)).catch_up()
 
     feed = Feed(str(data_root / "sf0.001"), tmp_path / "in", SHUFFLED, "vehicle_data")
     push(0)
