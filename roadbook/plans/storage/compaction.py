@@ -1,9 +1,7 @@
 """From the many small files that a stream appends to a few large ones for each date."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,37 +10,28 @@ from roadbook.functions.times import utc_date
 from roadbook.functions.values import present
 from roadbook.jobs import job
 from roadbook.records import GPS, Record
-from roadbook.sinks.tables import complete_versions, next_version, scan_paths, write_version
+from roadbook.sinks.tables import by_date, scan_if_present
 from roadbook.sources.tables import read_table
-from roadbook.workspace import matching_paths, run_folder
+from roadbook.workspace import run_folder
 
 
 def compact_by_date(records: DataFrame, folder: str, dates: Sequence[date] | None = None) -> None:
-    """Write each record once, partitioned by ``event_date``; only the given dates, if any are given.
+    """Bring a plain Parquet table partitioned by ``event_date`` to hold each record once; of some dates, if given.
 
-    A run adds a new version to ``folder`` and replaces its dates all at once, when it is complete.
+    A record never changes, so only those that the table lacks are written. Running again, after a stop or on the
+    table itself, therefore repeats nothing, and no reader ever finds a date missing or doubled.
     """
-    dated = records.where(present("id")).withColumn("event_date", utc_date("event_time"))
-    if dates is not None:
-        dated = dated.where(F.col("event_date").isin(*dates))
-    # Rebalancing gives a small date one file and divides a large one among as many tasks as it needs.
-    compact = dated.dropDuplicates(["id"]).hint("rebalance", "event_date")
-    write_version(compact.write.partitionBy("event_date"), folder, next_version(records.sparkSession, folder))
+    is_wanted = F.lit(True) if dates is None else F.col("event_date").isin(*dates)
+    dated = records.where(present("id")).withColumn("event_date", utc_date("event_time")).where(is_wanted)
+    stored = scan_if_present(records.sparkSession, "id string, event_date date", folder).where(is_wanted)
+    # An outer join, because the optimizer would move an anti join below the step that gathers repeats.
+    compared = dated.dropDuplicates(["id"]).join(stored.select("id", F.lit(True).alias("is_stored")), "id", "left")
+    by_date(compared.where(F.col("is_stored").isNull()).drop("is_stored")).parquet(folder, "append")
 
 
 def read_compacted(spark: SparkSession, folder: str, record: Record) -> DataFrame:
-    """The compacted table: every date as the last complete run wrote it. Date filters prune its folders."""
-    newest = {}
-    for version in complete_versions(spark, folder).values():
-        for partition in matching_paths(spark, version, "event_date=*"):
-            newest[partition.rpartition("/")[2]] = version
-    partitions = defaultdict(list)
-    for partition, version in newest.items():
-        partitions[version].append(f"{version}/{partition}")
-
-    schema = f"{record.schema}, event_date date"
-    parts = (scan_paths(spark, schema, paths, basePath=version) for version, paths in partitions.items())
-    return reduce(DataFrame.unionByName, parts, scan_paths(spark, schema, []))
+    """The compacted table. Date filters prune its folders."""
+    return scan_if_present(spark, f"{record.schema}, event_date date", folder)
 
 
 @job

@@ -1,8 +1,15 @@
 """External tables, so that analysts can query stored folders by name."""
 
+import warnings
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
-from roadbook.workspace import qualified
+from roadbook.workspace import exists, qualified
+
+
+class TemporaryCatalogWarning(UserWarning):
+    """The session's catalog ends with its process."""
 
 
 def quoted(*name_parts: str) -> str:
@@ -11,27 +18,52 @@ def quoted(*name_parts: str) -> str:
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Create a database if it is missing, in the warehouse folder unless a location is given."""
+    """Create a database if it is missing, in the warehouse folder unless a location is given.
+
+    Warns if no later process will find it.
+    """
+    has_metastore = spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+    if not has_metastore and spark.conf.get(f"spark.sql.catalog.{spark.catalog.currentCatalog()}") == "builtin":
+        message = "the catalog will not outlive this process; set spark.sql.catalogImplementation=hive and a metastore"
+        warnings.warn(message, TemporaryCatalogWarning, stacklevel=2)
     clause = f"LOCATION {_literal(location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {clause}")
 
 
-def register_external_table(spark: SparkSession, database: str, table: str, path: str) -> str:
-    """Make a Parquet folder queryable, with the schema in its files, and return the table's full name.
+def register_external_table(
+    spark: SparkSession, database: str, table: str, path: str, schema: str = "", partitioned_by: str = ""
+) -> str:
+    """Make a Parquet folder queryable, and return the table's full name.
 
-    Dropping the table leaves the files. A table that exists already is kept and sees any new files; if it
-    stands for another folder, that is an error.
+    Schema and partitions are those of its files; they only have to be given for a folder that may have none yet.
+    Dropping the table leaves the files. A table that exists already is kept and sees any new files and partitions;
+    if it stands for another folder, that is an error.
     """
     name = quoted(database, table)
     if spark.catalog.tableExists(name):
-        details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        details = _details(spark, name)
         if "Location" not in details or qualified(spark, details["Location"]) != qualified(spark, path):
             raise ValueError(f"{name} exists already and is not the folder {path}")
         spark.catalog.refreshTable(name)
     else:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {_literal(qualified(spark, path))}")
+        columns = schema and f"({schema})"
+        layout = partitioned_by and f"PARTITIONED BY ({quoted(partitioned_by)})"
+        location = _literal(qualified(spark, path))
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {columns} USING parquet {layout} LOCATION {location}")
+    if "# Partition Information" in _details(spark, name) and exists(spark, path):
+        spark.catalog.recoverPartitions(name)
     return name
 
 
+def forget_partitions(spark: SparkSession, name: str, column: str, values: Iterable[str]) -> None:
+    """Take partitions out of an external table. Their files, if they still have any, stay."""
+    if partitions := ", ".join(f"PARTITION ({quoted(column)} = {_literal(value)})" for value in values):
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partitions}")
+
+
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
