@@ -50,6 +50,13 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on its file system. That path must be free: nothing is ever replaced."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if file_system.exists(new) or not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A path in full, with its file system, so that two spellings of it compare equal."""
     file_system, path = _resolve(spark, location)

@@ -5,20 +5,23 @@ from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from roadbook.operators.dedupe import latest_per_key
+from roadbook.plans.storage import archive
 from roadbook.plans.storage.compaction import compact_by_date, read_compacted
 from roadbook.plans.storage.merge import merge_messages, open_target
 from roadbook.plans.storage.profile import stored_table_profile
 from roadbook.plans.storage.registration import catalog_register_tables, register_tables
 from roadbook.records import GPS, RECORDS, TELEMETRY, VEHICLE
+from roadbook.sinks.catalog import TemporaryCatalogWarning
 from roadbook.sinks.tables import VersionedTable
 from roadbook.sources.tables import read_table
 from roadbook.sql_files import load_sql
-from roadbook.workspace import run_folder, shared_root
+from roadbook.workspace import move, run_folder, shared_root
 from tests.helpers import assert_matches_sql, assert_same_rows, at, load_rows, make_table
 
 
@@ -35,37 +38,61 @@ def test_a_failed_or_repeated_commit_changes_nothing(spark, tmp_path):
     assert_same_rows(table.read(before=1), [(0,), (1,)])
 
 
-def test_upserts_are_folded_into_snapshots(spark, tmp_path):
+def test_upserts_are_folded_level_by_level(spark, tmp_path):
     newest = partial(latest_per_key, keys=["id"], order=["version"])
-    table = VersionedTable(spark, str(tmp_path), "id bigint, version int", newest, fold_every=2)
+    table = VersionedTable(spark, str(tmp_path), "id bigint, version int", newest, sorted_by="id", fold_every=2)
     for version in range(7):
         table.commit(version, spark.range(version, 7).withColumn("version", F.lit(version)))
 
     assert_same_rows(table.read(), [(n, n) for n in range(7)])
     assert_same_rows(table.read(before=5, keys=spark.range(3, 6)), [(3, 3), (4, 4), (5, 4)])
-    assert table.read_history().count() == 28
-    in_use = [Path(file).parent.name for rows in (table.read(), table.read(before=5)) for file in rows.inputFiles()]
-    assert len(set(in_use)) == 4
-    assert len(table.superseded()) == 4
-    assert not {Path(path).name for path in table.superseded()} & set(in_use)
+    assert_same_rows(table.read(keys=spark.range(5, 5000)), [(5, 5), (6, 6)])
+    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert len(in_use) == 3
+    assert len(table.superseded()) == 7
+    assert not {Path(path).name for path in table.superseded()} & in_use
+    with pytest.raises(ValueError, match="lacks version 7"):
+        table.commit(8, table.read())
 
 
-def test_compaction_replaces_only_its_dates_and_can_read_its_own_output(spark, tmp_path):
-    def fixes(speed):
-        times = {"a": at(0), "b": at(86400), "c": None, None: at(0)}
-        rows = [{"id": id_, "event_time": time, "speed": speed} for id_, time in times.items()]
-        return make_table(spark, GPS.name, rows * 9)
-
-    folder = str(tmp_path)
-    compact_by_date(fixes(1.0), folder)
-    compact_by_date(fixes(2.0), folder, dates=[date(2024, 5, 7)])
-    expected = [("a", 1.0, date(2024, 5, 6)), ("b", 2.0, date(2024, 5, 7)), ("c", 1.0, None)]
-    assert_same_rows(read_compacted(spark, folder, GPS).select("id", "speed", "event_date"), expected)
+def test_a_compacted_table_has_each_id_once_for_any_reader_after_any_reruns(spark, tmp_path):
+    def fixes(**days):
+        rows = [{"id": id_, "event_time": None if day is None else at(86400 * day)} for id_, day in days.items()]
+        return make_table(spark, GPS.name, [*rows, {"event_time": at(0)}] * 9)
 
+    folder = str(tmp_path / "compact")
+    for _ in range(2):
+        compact_by_date(fixes(a=0, b=1, c=None), folder)
+        register_tables(spark, "analysts", {"compact": folder})
+    compact_by_date(fixes(b=1, skipped=0, late=2), folder, dates=[date(2024, 5, 7), date(2024, 5, 8)])
     compact_by_date(read_compacted(spark, folder, GPS), folder)
-    compacted = read_compacted(spark, folder, GPS)
-    assert_same_rows(compacted.select("id", "speed", "event_date"), expected)
-    assert len(compacted.inputFiles()) == 3
+    with pytest.warns(TemporaryCatalogWarning):
+        register_tables(spark, "analysts", {"compact": folder})
+
+    expected = [("a", date(2024, 5, 6)), ("b", date(2024, 5, 7)), ("c", None), ("late", date(2024, 5, 8))]
+    for rows in (read_compacted(spark, folder, GPS), spark.read.parquet(folder), spark.table("analysts.compact")):
+        assert_same_rows(rows.select("id", "event_date"), expected)
+        assert len(rows.inputFiles()) == 4
+
+
+def test_archiving_survives_a_stop_and_takes_late_rows_and_a_later_cut(spark, tmp_path, monkeypatch):
+    def archive_before(day, *new_days):
+        rows = [{"device_id": "a", "event_time": None if day is None else at(86400 * day)} for day in new_days]
+        make_table(spark, GPS.name, rows).write.parquet(str(tmp_path / "gps_data.parquet"), "append")
+        tiers = archive.archive_tables(spark, str(tmp_path), str(tmp_path), "tiers", date(2024, 5, day), [GPS.name])
+        return tiers.select("tier", F.day("event_date"), "n_rows")
+
+    def move_once_and_stop(*paths):
+        move(*paths)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(PySparkException, match="stopped"):
+        patched.setattr(archive, "move", move_once_and_stop)
+        archive_before(7, 0, 0, 1, 2, None)
+    assert_same_rows(archive_before(7), [("archive", 6, 2), ("live", 7, 1), ("live", 8, 1), ("live", None, 1)])
+    assert_same_rows(archive_before(8, 0), [("archive", 6, 3), ("archive", 7, 1), ("live", 8, 1), ("live", None, 1)])
+    assert [pq.read_table(tmp_path / tier / GPS.name).num_rows for tier in archive.TIERS] == [2, 4]
+    assert spark.sql("SHOW PARTITIONS tiers.gps_data_live").count() == 2
 
 
 def test_merging_again_inserts_nothing(spark, sample_dir, tmp_path):
