@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadbook.functions.geodesy import HERE, distance_m, position_in
 from roadbook.functions.places import has_fix
-from roadbook.functions.times import DAY, MINUTE, micros, micros_between, slot
+from roadbook.functions.times import CLOCK_RESET, MINUTE, micros, micros_between, slot
 from roadbook.functions.values import present, with_computed
 from roadbook.jobs import job
 from roadbook.operators.dedupe import along_devices
@@ -19,15 +19,13 @@ from roadbook.sources.tables import read_table
 # Five kilometres in a minute are 300 km/h.
 LEAP_M = 5000.0
 LEAP_TIME = MINUTE
-# Messages can be days late, but a record that seems older than this comes from a clock that lost its setting.
-LONGEST_DELAY = 365 * DAY
 
 
 def find_shared_ids(fixes: DataFrame, period: timedelta = 10 * MINUTE, most_spikes: int = 2) -> DataFrame:
-    """The devices with leaps: consecutive fixes at most a minute but more than five kilometres apart.
+    """The shared ids with their leaps: consecutive fixes at most a minute but more than five kilometres apart.
 
     Any receiver has the odd spike, which is two leaps. Units that ride in different places under one id leap at
-    nearly every fix. So an id ``is_shared`` if some ``period`` has more leaps than ``most_spikes`` explain.
+    nearly every fix. So an id is shared if some ``period`` has more leaps than ``most_spikes`` explain.
     """
     is_sudden = micros_between("before.event_time", "event_time") <= micros(LEAP_TIME)
     is_far = distance_m(position_in("before"), HERE, exact_up_to_m=LEAP_M) > LEAP_M
@@ -39,7 +37,7 @@ def find_shared_ids(fixes: DataFrame, period: timedelta = 10 * MINUTE, most_spik
         .count()
         .groupBy("device_id")
         .agg(F.sum("count").alias("n_leaps"), F.max("count").alias("most_in_period"))
-        .withColumn("is_shared", F.col("most_in_period") > 2 * most_spikes)
+        .where(F.col("most_in_period") > 2 * most_spikes)
     )
 
 
@@ -50,7 +48,7 @@ def find_clock_faults(messages: DataFrame, tolerance: timedelta = ALLOWED_LATENE
     """
     sent = with_computed(with_sender(messages), {"ahead": micros_between("appended_at", "event_time")})
     ahead = F.col("ahead")
-    is_ahead, is_reset = ahead > micros(tolerance), ahead < -micros(LONGEST_DELAY)
+    is_ahead, is_reset = ahead > micros(tolerance), ahead < -micros(CLOCK_RESET)
     return (
         sent.where(present("device_id", ahead))
         .groupBy("device_id")

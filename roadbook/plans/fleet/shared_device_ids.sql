@@ -6,7 +6,7 @@ legs AS (
     QUALIFY event_time <= lag(event_time) OVER w + INTERVAL 1 MINUTE
 ),
 $measured_legs
-SELECT device_id, sum(n)::BIGINT AS n_leaps, max(n) AS most_in_period, most_in_period > 4 AS is_shared
+SELECT device_id, sum(n)::BIGINT AS n_leaps, max(n) AS most_in_period
 FROM (
     SELECT device_id, time_bucket(INTERVAL 10 MINUTE, event_time), count(*) AS n
     FROM measured_legs
@@ -14,3 +14,4 @@ FROM (
     GROUP BY ALL
 )
 GROUP BY device_id
+HAVING most_in_period > 4

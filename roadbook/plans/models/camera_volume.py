@@ -16,43 +16,49 @@ from roadbook.workspace import materialize
 WEEK = 7
 
 
-def forecast_volumes(sightings: DataFrame, cut: date, history_days: int = 8 * WEEK) -> DataFrame:
-    """``predicted`` and ``actual`` sightings on the seven dates from ``cut``, for each camera seen before."""
-    day = F.col("day")
+def forecast_volumes(sightings: DataFrame, cut: date) -> DataFrame:
+    """``predicted`` and ``actual`` sightings on the seven dates from ``cut``, for each camera seen before.
+
+    All sightings before the cut are learnt from. A date counts by how busy the whole network was on it, so the years
+    between a faulty clock's date and the true ones do not water the levels down.
+    """
+    day, n = F.col("day"), F.col("n")
     days_from_cut = F.datediff(utc_date("event_time"), F.lit(cut)).alias("day")
     records = each_record_once(sightings.where(present("camera_id", "event_time")), "camera_id", days_from_cut)
     daily = materialize(records.where(day < WEEK).groupBy("camera_id", "day").agg(F.count("*").alias("n")))
 
-    in_history = day.between(-history_days, -1)
-    # One row for each day of the history.
-    totals = dict(daily.where(in_history).groupBy("day").sum("n").collect())
-    days = range(min(totals, default=-1), 0)
-    learnt = F.when(in_history, F.col("n").cast("double")).otherwise(0.0)
-    actuals = (F.sum(F.when(day == ahead, F.col("n")).otherwise(0)) for ahead in range(WEEK))
+    n_days, factors = _network_pattern(daily.where(day < 0))
+    learnt = F.when(day < 0, n.cast("double"))
+    actuals = (F.sum(F.when(day == ahead, n).otherwise(0)) for ahead in range(WEEK))
     cameras = (
         daily.groupBy("camera_id")
         .agg(
-            F.min(day).alias("first_day"),
-            (F.sum(learnt) / len(days)).alias("mean"),
-            (F.sum(learnt * learnt) / len(days)).alias("mean_square"),
+            (F.sum(learnt) / n_days).alias("mean"),
+            (F.sum(learnt * learnt) / n_days).alias("mean_square"),
             F.array(*actuals).alias("actuals"),
         )
-        .where(F.col("first_day") < 0)
+        .where(present("mean"))
     )
-    predicted = _credible_level(cameras, len(days)) * F.lit(_weekday_factors(totals, days))[F.col("ahead")]
+    predicted = _credible_level(cameras, n_days) * F.lit(factors)[F.col("ahead")]
     return cameras.select("*", F.posexplode("actuals").alias("ahead", "actual")).select(
         "camera_id", F.date_add(F.lit(cut), "ahead").alias("forecast_date"), "actual", predicted.alias("predicted")
     )
 
 
-def _weekday_factors(totals: dict[int, int], days: range) -> list[float]:
-    """How each of the next seven days compares with the mean day; 1 for a weekday that was never seen."""
-    mean_day = sum(totals.values()) / len(days)
-    alike = ([totals.get(day, 0) for day in days if day % WEEK == ahead] for ahead in range(WEEK))
-    return [sum(counts) / len(counts) / mean_day if counts and mean_day else 1.0 for counts in alike]
+def _network_pattern(history: DataFrame) -> tuple[float, list[float]]:
+    """How many usual days the history is worth, and each coming day's ratio to one; 1 for a weekday never seen."""
+    total = F.col("total")
+    totals = history.groupBy("day").agg(F.sum("n").cast("double").alias("total"))
+    weekdays = totals.groupBy(F.pmod("day", F.lit(WEEK))).agg(F.sum(total), F.sum(total * total)).collect()
+    if not weekdays:
+        return 1.0, [1.0] * WEEK
+    _, n_sightings, sum_of_squares = map(sum, zip(*weekdays))
+    usual_day = sum_of_squares / n_sightings
+    usual_by_weekday = {weekday: squares / count for weekday, count, squares in weekdays}
+    return n_sightings / usual_day, [usual_by_weekday.get(ahead, usual_day) / usual_day for ahead in range(WEEK)]
 
 
-def _credible_level(cameras: DataFrame, n_days: int) -> Column:
+def _credible_level(cameras: DataFrame, n_days: float) -> Column:
     """A camera's daily mean, drawn towards that of all cameras as far as their differences are only noise."""
     day_to_day = F.avg(F.col("mean_square") - F.col("mean") ** 2)
     overall, between, within = cameras.agg(F.avg("mean"), F.var_pop("mean"), day_to_day).first()

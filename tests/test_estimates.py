@@ -16,7 +16,7 @@ from roadbook.plans.models.riding_styles import TRAITS, riding_style_clusters
 from roadbook.plans.models.speed import next_speed_model, predict_next_speed, speed_weather_regression
 from roadbook.plans.models.suspension_risk import score_suspension_risk, suspension_risk_model
 from roadbook.sources.tables import read_table
-from tests.helpers import START, assert_same_rows, is_on_globe, load_rows, run_sql, tuples
+from tests.helpers import START, assert_same_rows, is_on_globe, load_rows, make_table, run_sql, tuples
 
 PLAUSIBLE_FIXES = """
     SELECT DISTINCT id, device_id, event_time, speed FROM gps_data
@@ -66,7 +66,7 @@ def test_large_device_counts_are_close(spark):
 
 
 def test_only_the_default_id_is_taken_for_shared(spark, large_dir):
-    assert tuples(shared_device_ids(spark, large_dir).where("is_shared").select("device_id")) == [("unit-0000000",)]
+    assert tuples(shared_device_ids(spark, large_dir).select("device_id")) == [("unit-0000000",)]
 
 
 def test_regression_equals_numpy(spark, data_dir):
@@ -146,6 +146,13 @@ def test_camera_forecast_does_not_look_ahead(spark, awkward_dir):
     assert_same_rows(*(forecast_volumes(rows, DEFAULT_CUT.date()).drop("actual") for rows in (sightings, past)))
 
 
+def test_old_sightings_are_learnt_from_and_a_reset_clock_does_little_harm(spark):
+    times = [START + timedelta(hours=hour) for hour in range(-10, 14 * 24 - 10)] + [START.replace(year=1999)]
+    rows = [{"id": str(number), "camera_id": "old", "event_time": time} for number, time in enumerate(times)]
+    forecast = forecast_volumes(make_table(spark, "traffic_data", rows), (START + timedelta(days=400)).date())
+    assert [row.predicted for row in forecast.collect()] == pytest.approx([24] * 7, rel=0.03)
+
+
 def test_riding_traits(spark, awkward_dir):
     statement = """
         SELECT track_id, avg(speed), max(speed), avg(change / seconds) FILTER (seconds > 0 AND seconds <= 10)
