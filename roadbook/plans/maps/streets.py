@@ -1,8 +1,8 @@
 """A street map drawn from the tracks alone, and every track matched to it.
 
 The method is intersection linking (Karagiorgou and Pfoser, 2012): junctions are the places where riders turn,
-and a street joins two junctions that some track passed one after the other. The stretches of a ride before its
-first and after its last junction belong to no street.
+and a street joins two nodes that some track passed one after the other. Besides the junctions, the nodes are the
+loose ends: the places away from any junction where a recording starts, stops or has a hole.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from roadbook.functions.geodesy import HERE, flat_distance_m, place, position_in
 from roadbook.functions.places import map_cell
 from roadbook.functions.times import seconds_between
+from roadbook.functions.values import present
 from roadbook.jobs import job
 from roadbook.operators.proximity import CircleIndex
-from roadbook.operators.scans import previous_row, running_count
+from roadbook.operators.scans import next_row, previous_row, running_count
 from roadbook.operators.series import Series
-from roadbook.plans.tracks.manoeuvres import find_bends, waypoints
+from roadbook.plans.tracks.manoeuvres import LONGEST_LEG_M, find_bends, waypoints
 from roadbook.sources.tables import read_table
 from roadbook.workspace import materialize
 
@@ -26,6 +27,8 @@ _PEAK_REACH = 2
 # Where fewer of the passing tracks turn, the turns are noise or a driveway.
 _LEAST_TURNING_SHARE = 0.05
 _PROBE_SPACING_M = 20.0
+# Loose ends in the same cell of about 110 m are one node.
+_END_CELLS_PER_DEGREE = 1000
 
 _CELL = ("cell_lat", "cell_lon")
 
@@ -54,12 +57,18 @@ def _spread(cells: DataFrame, reach: int) -> DataFrame:
 
 
 def match_to_streets(points: DataFrame) -> DataFrame:
-    """One row for each passage of a track along a street, with the junctions at the street's ends."""
+    """One row for each passage of a track along a street, with the nodes at the street's ends.
+
+    A track's passages follow each other without a gap from its first point to its last. The street is null across a
+    hole in the recording and for a track that never moves. The duration is null where the clock does not tell it.
+    """
     track = waypoints(points).stored()
     turns = find_bends(track).where(F.col("manoeuvre").isin("left_turn", "right_turn"))
     junctions = materialize(locate_junctions(turns).withColumn("radius_m", F.lit(JUNCTION_RADIUS_M)))
-    holes = track.rows.where(F.col("leg_m").isNull()).select("track_id", "point_no", "odometer_m")
-    return _passages(_junction_passes(_probes(track.rows), junctions), holes)
+    probes = _probes(track.rows)
+    passes = _junction_passes(probes, junctions).withColumnRenamed("junction_id", "node_id")
+    loose_ends = probes.where("is_end").join(passes.where("is_end"), ["track_id", "odometer_m"], "left_anti")
+    return _passages(passes.unionByName(_as_nodes(loose_ends), allowMissingColumns=True), points)
 
 
 def _probes(track: DataFrame) -> DataFrame:
@@ -71,7 +80,15 @@ def _probes(track: DataFrame) -> DataFrame:
         return (F.col(column) - whole_leg * F.col("probe") / n_probes).alias(column)
 
     probes = track.withColumn("probe", F.explode(F.sequence(F.lit(0), n_probes - 1)))
-    return probes.select("track_id", "point_no", "point_time", *map(stepped_back, ("odometer_m", *HERE)))
+    breaks_off = ~(flat_distance_m(HERE, position_in("after")) <= LONGEST_LEG_M).eqNullSafe(True)
+    return probes.select(
+        "track_id",
+        "point_no",
+        "point_time",
+        (F.col("leg_m").isNull() & present("before")).alias("ends_hole"),
+        ((F.col("probe") == 0) & (F.col("leg_m").isNull() | breaks_off)).alias("is_end"),
+        *map(stepped_back, ("odometer_m", *HERE)),
+    )
 
 
 def _junction_passes(probes: DataFrame, junctions: DataFrame) -> DataFrame:
@@ -93,35 +110,49 @@ def _junction_passes(probes: DataFrame, junctions: DataFrame) -> DataFrame:
     return near.join(materialize(spurious), "junction_id", "left_anti")
 
 
-def _passages(passes: DataFrame, holes: DataFrame) -> DataFrame:
-    """The ways from the last probe at one junction to the first at another, with no hole in between."""
-    # A hole is at no junction, so no passage begins or ends there.
-    stations = passes.unionByName(holes, allowMissingColumns=True)
+def _as_nodes(loose_ends: DataFrame) -> DataFrame:
+    cell = map_cell(_END_CELLS_PER_DEGREE).values()
+    centre = (((number + 0.5) / _END_CELLS_PER_DEGREE).alias(axis) for number, axis in zip(cell, HERE))
+    node = {"node_id": F.concat_ws("/", F.lit("end"), *cell), "centre": F.struct(*centre), "off_centre_m": F.lit(0.0)}
+    return loose_ends.withColumns(node).drop(*HERE)
+
+
+def _passages(at_nodes: DataFrame, points: DataFrame) -> DataFrame:
+    """The ways from the last probe at a node to the first at the next, or at the same one after a loop."""
+    # A track's very first and last point go before and after its probes, to show how far its passages must reach.
+    limits = points.groupBy("track_id").agg(F.create_map(F.lit(-1), F.min("point_no"), F.lit(1), F.max("point_no")))
+    limits = limits.toDF("track_id", "by_side").select("track_id", F.explode("by_side").alias("side", "point_no"))
+    stations = at_nodes.withColumn("side", F.lit(0)).unionByName(limits, allowMissingColumns=True)
+
+    ridden, seconds = F.col("odometer_m") - F.col("start.odometer_m"), seconds_between("start.point_time", "point_time")
+    has_left = (F.col("start.node_id") != F.col("node_id")) | (ridden > 2 * JUNCTION_RADIUS_M)
+    arrives = F.col("arrives")
     arrivals = (
-        Series.of(stations, ["track_id"], ["odometer_m", "point_no", "junction_id"])
-        .scan(start=previous_row("junction_id", "point_no", "point_time", "odometer_m", "centre", "off_centre_m"))
-        .narrow_to(F.col("start.junction_id") != F.col("junction_id"))
-        .scan(passage_no=running_count())
+        Series.of(stations, ["track_id"], ["side", "odometer_m", "point_no", "node_id"])
+        .scan(start=previous_row("node_id", "is_end", "point_time", "odometer_m", "centre", "off_centre_m"))
+        .with_columns(arrives=(has_left | F.col("start.is_end") & F.col("is_end")).eqNullSafe(True))
+        .narrow_to(arrives | (F.col("side") != 0))
+        .scan(station_no=running_count(), earlier=previous_row("point_no"), later=next_row("point_no", "side"))
     )
-    within_junctions = F.col("start.off_centre_m") + F.col("off_centre_m")
-    return arrivals.rows.select(
+    street = F.array_join(F.sort_array(F.array("start.node_id", "node_id")), " ")
+    return arrivals.rows.where(arrives | (F.col("station_no") == 2)).select(
         "track_id",
-        "passage_no",
-        F.array_join(F.sort_array(F.array("start.junction_id", "junction_id")), " ").alias("street_id"),
+        (F.col("station_no") - 1).alias("passage_no"),
+        F.when(arrives & ~F.col("ends_hole"), street).alias("street_id"),
         *(F.col(f"start.centre.{axis}").alias(f"from_{axis}") for axis in HERE),
         *(F.col(f"centre.{axis}").alias(f"to_{axis}") for axis in HERE),
-        F.col("start.point_no").alias("first_point_no"),
-        F.col("point_no").alias("last_point_no"),
+        F.col("earlier.point_no").alias("first_point_no"),
+        F.when(F.col("later.side") == 1, F.col("later.point_no")).otherwise(F.col("point_no")).alias("last_point_no"),
         F.col("start.point_time").alias("entered_at"),
-        seconds_between("start.point_time", "point_time").alias("duration_s"),
-        (F.col("odometer_m") - F.col("start.odometer_m") + within_junctions).alias("ridden_m"),
+        F.when(seconds >= 0, seconds).alias("duration_s"),
+        (ridden + F.col("start.off_centre_m") + F.col("off_centre_m")).alias("ridden_m"),
     )
 
 
 def list_streets(passages: DataFrame) -> DataFrame:
     """The network behind `match_to_streets`: one row for each street and direction in which it was ridden."""
     ends = (f"{end}_{axis}" for end in ("from", "to") for axis in HERE)
-    return passages.groupBy("street_id", *ends).agg(
+    return passages.where(present("street_id")).groupBy("street_id", *ends).agg(
         F.count("*").alias("n_passages"),
         F.percentile_approx("ridden_m", 0.5).alias("length_m"),
         F.percentile_approx("duration_s", 0.5).alias("usual_s"),

@@ -1,6 +1,6 @@
 """Named manoeuvres: turns, U-turns, loops and slaloms from a track's shape, emergency stops from its speed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbook.functions.geodesy import HERE, flat_distance_m, heading_deg, position_in
@@ -18,6 +18,8 @@ WAYPOINT_SPACING_M = 12.0
 # Nothing is known about the way between waypoints that lie farther apart.
 LONGEST_LEG_M = 150.0
 
+# How long a step is taken to last if a time is missing.
+_UNTIMED_STEP_S = 5.0
 _BEND_DEG = 15.0
 _TURN_DEG = 50.0
 _U_TURN_DEG = 145.0
@@ -35,9 +37,10 @@ def waypoints(points: DataFrame) -> Series:
     A waypoint has ``odometer_m``, its neighbours ``before`` and ``after``, the ``leg_m`` from the one before,
     and ``bend_deg``, its change of heading to the right. The last two are null at a hole in the recording.
     """
-    located = points.where(present("point_time") & on_globe())
+    located = points.where(on_globe())
     step, odometer = F.col("step_m"), F.col("odometer_m")
-    seconds = F.greatest(F.abs(seconds_between("earlier.point_time", "point_time")), F.lit(1.0))
+    seconds = F.abs(seconds_between("earlier.point_time", "point_time"))
+    seconds = F.greatest(F.coalesce(seconds, F.lit(_UNTIMED_STEP_S)), F.lit(1.0))
     is_noise = (F.col("speed") < STANDING_KMH) | (step / seconds * KMH_PER_MS > IMPOSSIBLE_KMH)
     thinned = (
         along_tracks(located, "point_time", F.when(has_plausible_speed(), F.col("speed")).alias("speed"), *HERE)
@@ -67,6 +70,9 @@ def find_bends(track: Series) -> DataFrame:
     bend = F.col("bend_deg")
     # One straight waypoint may lie between two bends of a manoeuvre, as between the swings of a slalom.
     goes_on = (F.col("after.point_no") >= F.col("next_bend.before.point_no")).eqNullSafe(True)
+    # Of two bends in a row, the second accounts for the leg between them.
+    shares_leg = (F.col("point_no") == F.col("next_bend.before.point_no")).eqNullSafe(True)
+    way_out_s = F.when(shares_leg, 0).otherwise(_forward_seconds("point_time", "after.point_time"))
     curves = (
         track.narrow_to(F.abs(bend) >= _BEND_DEG)
         .scan(next_bend=next_row("before", "bend_deg"))
@@ -75,6 +81,7 @@ def find_bends(track: Series) -> DataFrame:
             entry=(F.min, "before"),
             exit=(F.max, "after"),
             place=(F.max, F.struct(F.abs(bend), *HERE)),
+            duration_s=(F.sum, _forward_seconds("before.point_time", "point_time") + way_out_s),
             turn_deg=(F.sum, bend),
             steered_deg=(F.sum, F.abs(bend)),
             n_reversals=(F.sum, (goes_on & (bend * F.col("next_bend.bend_deg") < 0)).cast("int")),
@@ -102,15 +109,20 @@ def find_emergency_stops(points: DataFrame) -> DataFrame:
         exit=(F.max, F.struct("point_no", "point_time", "speed", *HERE)),
     )
     lost_ms = (F.col("entry.speed") - F.col("exit.speed")) / KMH_PER_MS
-    stops = brakings.where(
+    stops = brakings.withColumn("duration_s", seconds_between("entry.point_time", "exit.point_time")).where(
         (F.col("entry.speed") >= _STOP_FROM_KMH)
         & (F.col("exit.speed") < _STOPPED_KMH)
-        & (lost_ms >= HARSH_MS2 * seconds_between("entry.point_time", "exit.point_time"))
+        & (lost_ms >= HARSH_MS2 * F.col("duration_s"))
     )
     named = {"manoeuvre": F.lit("emergency_stop"), "turn_deg": F.lit(0.0), "place": F.col("exit")}
     return _as_manoeuvres(stops.withColumns(named))
 
 
+def _forward_seconds(start: str, end: str) -> Column:
+    """A step on which the clock was set back takes no time."""
+    return F.greatest(seconds_between(start, end), F.lit(0))
+
+
 def _as_manoeuvres(runs: DataFrame) -> DataFrame:
     return runs.select(
         "track_id",
@@ -118,7 +130,7 @@ def _as_manoeuvres(runs: DataFrame) -> DataFrame:
         F.col("exit.point_no").alias("last_point_no"),
         "manoeuvre",
         F.col("entry.point_time").alias("started_at"),
-        seconds_between("entry.point_time", "exit.point_time").alias("duration_s"),
+        "duration_s",
         "turn_deg",
         F.col("entry.speed").alias("entry_speed"),
         F.col("exit.speed").alias("exit_speed"),
@@ -128,7 +140,7 @@ def _as_manoeuvres(runs: DataFrame) -> DataFrame:
 
 def recognise_manoeuvres(points: DataFrame) -> DataFrame:
     """One row for each manoeuvre of each track. What lies between them is plain riding or standing."""
-    return find_bends(waypoints(points)).unionByName(find_emergency_stops(points))
+    return find_bends(waypoints(points.where(present("point_time")))).unionByName(find_emergency_stops(points))
 
 
 @job

@@ -5,9 +5,10 @@ import math
 import random
 import statistics
 from collections import defaultdict
+from datetime import timedelta
 from itertools import groupby, pairwise
 
-from roadbook.plans.maps.streets import list_streets, match_to_streets
+from roadbook.plans.maps.streets import list_streets, match_to_streets, street_map_inference
 from roadbook.plans.maps.travel_times import travel_time_from_fences
 from roadbook.plans.tracks.manoeuvres import recognise_manoeuvres
 from roadbook.plans.tracks.routes import match_routes, similar_routes
@@ -124,10 +125,13 @@ def test_manoeuvres_of_a_scripted_lesson(spark):
         places.append(places[-1] + cmath.rect(metres, heading))
     points = recorded(1, places)
     points[7]["latitude"] += 0.02
+    for point in points[17:]:
+        point["point_time"] -= timedelta(minutes=8)
 
     found = recognise_manoeuvres(make_table(spark, "track_points", points)).orderBy("first_point_no")
     names = [row["manoeuvre"] for row in dicts(found)]
     assert names == ["left_turn", "right_turn", "u_turn", "slalom", "emergency_stop", "loop"]
+    assert all(0 < row["duration_s"] < 30 for row in dicts(found))
 
 
 def test_unusual_rides_stand_out_for_the_right_reason(spark):
@@ -166,3 +170,33 @@ def test_the_streets_of_a_known_town_are_recovered(spark):
     streets = dicts(list_streets(passages))
     assert len({street["street_id"] for street in streets}) == 24
     assert all(290 < street["length_m"] < 320 for street in streets)
+
+
+def assert_matched_from_end_to_end(passages, points):
+    matched, tracks = grouped(passages, "track_id", "passage_no"), grouped(points, "track_id", "point_no")
+    assert matched.keys() == tracks.keys()
+    for track, rows in matched.items():
+        firsts, lasts = ([row[end] for row in rows] for end in ("first_point_no", "last_point_no"))
+        assert [*firsts, tracks[track][-1]["point_no"]] == [tracks[track][0]["point_no"], *lasts]
+        assert [row["passage_no"] for row in rows] == list(range(1, len(rows) + 1))
+
+
+def test_every_sample_track_is_matched_from_its_first_point_to_its_last(spark, data_dir):
+    passages = dicts(street_map_inference(spark, data_dir))
+    assert_matched_from_end_to_end(passages, load_rows(data_dir, "track_points"))
+
+
+def test_rides_without_a_junction_have_streets_too_but_holes_and_standstills_have_none(spark):
+    straight = [10 * n for n in range(60)]
+    rides = [
+        *recorded(1, straight, 0),
+        *({**point, "point_time": None} for point in recorded(2, straight, 0)),
+        *(point for point in recorded(3, straight, 0) if not 20 < point["point_no"] < 40),
+        *recorded(4, [0, 0, 0], 0),
+    ]
+    passages = dicts(match_to_streets(make_table(spark, "track_points", rides)))
+    assert_matched_from_end_to_end(passages, rides)
+    by_track = grouped(passages, "track_id", "passage_no")
+    streets = {track: [row["street_id"] for row in rows] for track, rows in by_track.items()}
+    assert streets[1] == streets[2] != [None] == streets[4]
+    assert [street is None for street in streets[3]] == [False, True, False]
