@@ -5,44 +5,24 @@ from pyspark.sql import functions as F
 
 from roadbook.functions.geodesy import HERE, place
 from roadbook.functions.places import on_globe
-from roadbook.functions.times import seconds_between, utc_date
-from roadbook.functions.values import is_finite
+from roadbook.functions.times import CLOCK_RESET, DAY, micros, micros_between, seconds_between, slot, utc_date
+from roadbook.functions.values import is_finite, present
 from roadbook.jobs import job
 from roadbook.operators.proximity import CircleIndex
-from roadbook.operators.scans import held, next_row, previous, running_count, running_sum
+from roadbook.operators.scans import held, next_row, overall, previous, running_count, running_sum
 from roadbook.operators.series import Series
 from roadbook.operators.sizing import ready_to_sample
 from roadbook.plans.tracks.motion import along_tracks
 from roadbook.sources.tables import read_table
+from roadbook.workspace import materialize
 
 
 def find_visits(points: DataFrame, fences: DataFrame) -> DataFrame:
     """One row for each run of a track's consecutive points inside a fence.
 
-    A point brings its two neighbours to the join and so knows by itself whether it begins or ends a visit.
-    Only those points are shuffled a second time.
+    Only the points that begin or end a visit are shuffled a second time.
     """
-    usable = fences.where(on_globe() & is_finite("radius_km") & (F.col("radius_km") > 0))
-    radius_m = (F.col("radius_km") * 1000).alias("radius_m")
-    circles = CircleIndex(usable.select("fence_id", place().alias("place"), radius_m))
-
-    located = points.where(on_globe())
-    walked = (
-        along_tracks(located, "point_time", *HERE)
-        .with_columns(place=place())
-        .scan(place_no=running_count(), before=previous("place"), after=next_row("place"))
-    )
-    inside = circles.match(walked.rows, ["track_id", "point_no"], located.withColumn("place", place())).select(
-        "track_id",
-        "circle.fence_id",
-        "point_no",
-        "place_no",
-        "point_time",
-        (~circles.contains("before").eqNullSafe(True)).alias("enters"),
-        (~circles.contains("after.place").eqNullSafe(True)).alias("leaves"),
-    )
-    crossings = ready_to_sample(inside.where(F.col("enters") | F.col("leaves")))
-
+    crossings = ready_to_sample(_points_inside(points, fences).where(F.col("enters") | F.col("leaves")))
     entry = F.when(F.col("enters"), F.struct("point_no", "place_no", "point_time"))
     visits = Series.of(crossings, ["track_id", "fence_id"], ["point_no"]).scan(entry=held(entry))
     return visits.rows.where("leaves").select(
@@ -56,26 +36,62 @@ def find_visits(points: DataFrame, fences: DataFrame) -> DataFrame:
     )
 
 
-def measure_occupancy(visits: DataFrame) -> DataFrame:
-    """Per zone and date of entry: visits, their total length, and the most riders inside as one of them entered.
+def measure_occupancy(points: DataFrame, fences: DataFrame) -> DataFrame:
+    """Per zone and date: the visits that began, the time that riders spent inside, and the most inside at once.
 
-    Visits that lack a time at either end, or whose clock stepped back, are left out.
+    A visit lasts from the earliest to the latest time among its points, and adds to the time and peak of every date
+    that it reaches into. A time over a year before the track's latest in the zone comes from a clock that lost its
+    setting, and is taken as missing. Visits without any time are counted under a null date.
     """
-    stays = ready_to_sample(visits.where(F.col("entered_at") <= F.col("left_at")))
-    leaves = F.col("leaves")
-    passings = stays.withColumn("leaves", F.explode(F.lit([False, True]))).withColumn(
-        "passed_at", F.when(leaves, F.col("left_at")).otherwise(F.col("entered_at"))
+    visits = Series.of(ready_to_sample(_points_inside(points, fences)), ["track_id", "fence_id"], ["point_no"])
+    time = F.when(micros_between("point_time", "latest") <= micros(CLOCK_RESET), F.col("point_time"))
+    visits = visits.scan(latest=overall(F.max, "point_time"))
+    stays = materialize(visits.runs(ends=F.col("leaves"), begins=(F.min, time), until=(F.max, time)))
+    untimed = stays.where(F.col("begins").isNull()).groupBy("fence_id").agg(F.count("*").alias("n_visits"))
+
+    day, leaves, first_day = F.col("day"), F.col("leaves"), slot("begins", DAY)
+    midnight, next_midnight = (F.timestamp_micros((day + days) * micros(DAY)) for days in (0, 1))
+    start, end = F.greatest("begins", midnight), F.least("until", next_midnight)
+    passings = (
+        stays.where(present("begins"))
+        .withColumn("day", F.explode(F.sequence(first_day, slot("until", DAY))))
+        .withColumn("leaves", F.explode(F.lit([False, True])))
+        .withColumn("passed_at", F.when(leaves, end).otherwise(start))
     )
     return (
-        Series.of(passings, ["fence_id"], ["passed_at", "leaves", "track_id", "first_point_no"])
+        Series.of(passings, ["fence_id", "day"], ["passed_at", "leaves", "track_id", "run_no"])
         .scan(n_inside=running_sum(F.when(leaves, -1).otherwise(1)))
         .rows.where(~leaves)
-        .groupBy("fence_id", utc_date("entered_at").alias("visit_date"))
+        .groupBy("fence_id", utc_date("passed_at").alias("visit_date"))
         .agg(
-            F.count("*").alias("n_visits"),
-            F.sum(seconds_between("entered_at", "left_at")).alias("stayed_s"),
+            F.count_if(day == first_day).alias("n_visits"),
+            F.sum(seconds_between(start, end)).alias("stayed_s"),
             F.max("n_inside").alias("peak_riders"),
         )
+        .unionByName(untimed, allowMissingColumns=True)
+    )
+
+
+def _points_inside(points: DataFrame, fences: DataFrame) -> DataFrame:
+    """Each point with each fence around it. It brings its two neighbours, and so knows if it enters or leaves."""
+    usable = fences.where(on_globe() & is_finite("radius_km") & (F.col("radius_km") > 0))
+    radius_m = (F.col("radius_km") * 1000).alias("radius_m")
+    circles = CircleIndex(usable.select("fence_id", place().alias("place"), radius_m))
+
+    located = points.where(on_globe())
+    walked = (
+        along_tracks(located, "point_time", *HERE)
+        .with_columns(place=place())
+        .scan(place_no=running_count(), before=previous("place"), after=next_row("place"))
+    )
+    return circles.match(walked.rows, ["track_id", "point_no"], located.withColumn("place", place())).select(
+        "track_id",
+        "circle.fence_id",
+        "point_no",
+        "place_no",
+        "point_time",
+        (~circles.contains("before").eqNullSafe(True)).alias("enters"),
+        (~circles.contains("after.place").eqNullSafe(True)).alias("leaves"),
     )
 
 
@@ -88,4 +104,4 @@ def geofence_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def zone_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each zone is used day by day and how crowded it gets, to plan lessons and exams."""
-    return measure_occupancy(geofence_visits(spark, data_dir))
+    return measure_occupancy(read_table(spark, data_dir, "track_points"), read_table(spark, data_dir, "geofences"))
