@@ -10,7 +10,7 @@ the window within each slice, and mends the cuts in the cheapest way that is exa
 """
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -32,6 +32,7 @@ class Series:
     order: tuple[str, ...]
     slices: DataFrame | None = None
     has_copies: bool = False
+    locate: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def of(
@@ -49,9 +50,11 @@ class Series:
         if sliced is None:
             return cls(rows, tuple(by), tuple(order), has_copies=has_copies)
         if has_copies and sliced.has_heap:
-            return cls.of(rows.distinct(), by, order, costly=costly)
-        frame = materialize(sliced.rows) if costly else sliced.rows
-        return cls(frame, tuple(by), tuple(order), sliced.slices, has_copies)
+            # Taken from the grouping keys, as by ``distinct``, a value of -0.0 would come back as 0.0.
+            one_of_each = rows.groupBy(*by, *order).agg(F.first(F.struct("*")).alias("_row"))
+            return cls.of(one_of_each.select("_row.*"), by, order, costly=costly)
+        frame = materialize(sliced.locate(rows)) if costly else sliced.locate(rows)
+        return cls(frame, tuple(by), tuple(order), sliced.slices, has_copies, sliced.locate)
 
     @property
     def is_sliced(self) -> bool:
@@ -85,6 +88,12 @@ class Series:
         """Add columns computed from each row alone."""
         return replace(self, frame=self.frame.withColumns(columns))
 
+    def with_notes(self, notes: DataFrame, is_row: str) -> "Series":
+        """Put further rows in, each just before the row at its position, where ``is_row`` is true. The cuts stay."""
+        notes = (self.locate(notes) if self.is_sliced else notes).withColumn(is_row, F.lit(False))
+        merged = self.frame.withColumn(is_row, F.lit(True)).unionByName(notes, allowMissingColumns=True)
+        return replace(self._moved_on(merged), order=(*self.order, is_row))
+
     def stored(self) -> "Series":
         """The same series, computed once for several uses."""
         return replace(self, frame=materialize(self.frame))

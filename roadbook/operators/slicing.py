@@ -4,7 +4,8 @@ A hash sample shows which keys are too large and where to cut them. The sample o
 divided: every row is processed, and any choice of cuts gives the same result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -31,10 +32,10 @@ _SLICES_PER_SHARE = 10
 
 
 class Sliced(NamedTuple):
-    """Rows of which some keys were cut. Slice numbers rise by one along a key and belong to that key alone."""
+    """How some keys were cut. Slice numbers rise by one along a key and belong to that key alone."""
 
-    # Every row with its `SLICE`, null where the key stays whole, and with `ENDS_SLICE` true just before a cut.
-    rows: DataFrame
+    # Gives rows their `SLICE`, null where the key stays whole, and `ENDS_SLICE`, true just before a cut.
+    locate: Callable[[DataFrame], DataFrame]
     # The key and the `SLICE` of every slice.
     slices: DataFrame
     # Whether one position has more rows than a slice should, which no cut can divide.
@@ -66,7 +67,8 @@ def cut_large_keys(rows: DataFrame, by: Sequence[str], order: Sequence[str], has
     numbers = F.sequence("_first_slice", F.col("_first_slice") + F.size("_cuts"))
     slices = cuts.coalesce(1).select(*by, F.explode(numbers).alias(SLICE))
     has_heap = bool(np.diff(group_bounds(sample, ["_position_hash"])).max() > stride)
-    return Sliced(_locate(rows, cuts, by, order, n_halvings=max(n_cuts).bit_length()), slices, has_heap)
+    locate = partial(_locate, cuts=cuts, by=by, order=order, n_halvings=max(n_cuts).bit_length())
+    return Sliced(locate, slices, has_heap)
 
 
 def _sorted_sample(positions: DataFrame, has_copies: bool) -> tuple[pa.Table, float]:

@@ -13,10 +13,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadbook.functions.times import micros
+from roadbook.functions.times import micros, micros_between
 from roadbook.functions.values import floor_div
 from roadbook.operators.groups import epoch_micros, map_groups
 from roadbook.operators.scans import max_before
@@ -38,10 +38,12 @@ def throttle(
 
     ``time`` must not be null but need not rise along ``order``. Column ``number`` counts from 1 per key.
     """
-    if gap <= timedelta(0):
-        raise ValueError(f"the gap must be positive, not {gap}")
-    gap_us, columns = micros(gap), rows.columns
-    series = Series.of(rows, by, order)
+    return throttle_series(Series.of(rows, by, order), time, gap, number)
+
+
+def throttle_series(series: Series, time: str, gap: timedelta, number: str) -> DataFrame:
+    """`throttle` for a series that is also used for something else, and so is sampled only once."""
+    gap_us, columns = _positive_micros(gap), series.rows.columns
     if series.is_sliced:
         ways = _chain_ways(_ways_through_rows(series.cut_keys(), time, gap_us), ["latest_entry"], gap_us)
         can_be_accepted = F.col(SLICE).isNull() | (F.unix_micros(time) >= F.col("_due"))
@@ -63,6 +65,23 @@ def throttle(
     return series.map_parts(accept, columns, f"{number} bigint")
 
 
+def throttle_array(rows: Column, time: str, gap: timedelta) -> Column:
+    """`throttle` for rows that already lie in order in an array, and so need no shuffle."""
+    gap_us = _positive_micros(gap)
+
+    def offer(accepted: Column, row: Column) -> Column:
+        is_early = micros_between(F.try_element_at(accepted, F.lit(-1))[time], row[time]) < gap_us
+        return F.when(is_early, accepted).otherwise(F.array_append(accepted, row))
+
+    return F.aggregate(rows, F.slice(rows, 1, 0), offer)
+
+
+def _positive_micros(gap: timedelta) -> int:
+    if gap <= timedelta(0):
+        raise ValueError(f"the gap must be positive, not {gap}")
+    return micros(gap)
+
+
 def _entered_groups(table: pa.Table, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
     """Each group's bounds, the time from which it may accept a row, and how many were accepted before it."""
 

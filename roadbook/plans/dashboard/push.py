@@ -26,8 +26,7 @@ def batch_by_device(vehicles: DataFrame, batch_size: int = BATCH_SIZE) -> DataFr
     """Each device's records in time order, cut into payloads that come out the same on every run."""
     others = vehicles.drop("id", "device_id", "event_time").columns
     numbered = along_devices(vehicles, *others).scan(place=running_count()).rows.select(*vehicles.columns, "place")
-    # Adding zero turns -0.0 into 0.0, as dropping a heap of copies would.
-    records = flatten_location(numbered).withColumn("speed", F.col("speed") + 0.0)
+    records = flatten_location(numbered)
     return (
         records.withColumn("record", record_json(records.drop("place")))
         .groupBy("device_id", floor_div(F.col("place") - 1, batch_size).alias("batch_no"))

@@ -13,8 +13,10 @@ from roadbook.functions.times import MINUTE
 from roadbook.functions.values import present
 from roadbook.jobs import job
 from roadbook.operators.asof import asof_join
+from roadbook.operators.scans import held
+from roadbook.operators.series import Series
 from roadbook.operators.sizing import ready_to_sample
-from roadbook.operators.throttle import throttle
+from roadbook.operators.throttle import throttle, throttle_series
 from roadbook.sources.responses import SERVICES, parse_responses
 from roadbook.sources.tables import read_table
 from roadbook.workspace import materialize
@@ -72,9 +74,11 @@ def failed_refreshes(fetched: DataFrame) -> DataFrame:
 def hold_for_devices(points: DataFrame, responses: DataFrame, interval: timedelta = REFRESH_INTERVAL) -> DataFrame:
     """Every timed point with the values that its device holds, across tracks, and when they were asked for."""
     timed = points.where(present("point_time")).select(*_POINT, "device_id", "point_time")
-    refreshes = plan_refreshes(timed, ["device_id"], ["point_time", *_POINT], interval)
-    fetched = fetch_answers(refreshes, responses, _POINT).select("device_id", "point_time", *successes())
-    return asof_join(timed, fetched, ["device_id"], "point_time", _POINT).select(
+    series = Series.of(timed, ["device_id"], ["point_time", *_POINT])
+    fetched = fetch_answers(throttle_series(series, "point_time", interval, "refresh_no"), responses, _POINT)
+    answers = fetched.select(*timed.columns, F.struct(*successes()).alias("answer"))
+    holding = series.with_notes(answers, "is_point").scan(**{name: held(f"answer.{name}") for name in SERVICES})
+    return holding.rows.where("is_point").select(
         *_POINT, *HELD_VALUES, *(F.col(f"{service}.requested_at").alias(f"{service}_at") for service in SERVICES)
     )
 
