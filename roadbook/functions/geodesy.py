@@ -15,6 +15,7 @@ HERE: Position = ("latitude", "longitude")
 # The WGS-84 ellipsoid.
 EQUATOR_RADIUS_M = 6378137.0
 FLATTENING = 1 / 298.257223563
+MEAN_DIAMETER_M = 2 * EQUATOR_RADIUS_M * (1 - FLATTENING / 3)
 
 # Up to this distance, a chord bent to the Earth's mean curvature is right to two micrometres.
 NEAR_M = 5000.0
@@ -29,7 +30,7 @@ _A = f"{EQUATOR_RADIUS_M}D"
 _B = f"{EQUATOR_RADIUS_M * (1 - FLATTENING)}D"
 _F = f"{FLATTENING}D"
 _SECOND_ECCENTRICITY2 = f"{1 / (1 - FLATTENING) ** 2 - 1}D"
-_MEAN_DIAMETER = f"{2 * EQUATOR_RADIUS_M * (1 - FLATTENING / 3)}D"
+_MEAN_DIAMETER = f"{MEAN_DIAMETER_M}D"
 
 
 def position_in(struct: str) -> Position:
@@ -50,12 +51,17 @@ def distance_m(start: Position, end: Position, exact_up_to_m: float = math.inf)
     Pass ``exact_up_to_m`` when longer distances only have to come out as longer. With a limit of up to
     `NEAR_M` the expression has no loop, and so stays inside whole-stage code generation.
     """
+    return F.expr(distance_sql(start, end, exact_up_to_m))
+
+
+def distance_sql(start: Position, end: Position, exact_up_to_m: float) -> str:
+    """`distance_m` as SQL text."""
     return _geodesic(_chord(start, end), start, end, exact_up_to_m)
 
 
 def place_distance_m(start: str, end: str, exact_up_to_m: float = math.inf) -> Column:
     """`distance_m` between two `place` columns."""
-    return _geodesic(_place_chord(start, end), position_in(start), position_in(end), exact_up_to_m)
+    return F.expr(_geodesic(_place_chord(start, end), position_in(start), position_in(end), exact_up_to_m))
 
 
 def is_within(start: str, end: str, radius_m: Column, greatest_radius_m: float) -> Column:
@@ -112,12 +118,12 @@ def _place_chord(start: str, end: str) -> str:
     return "sqrt(" + " + ".join(f"pow({end}.{axis} - {start}.{axis}, 2)" for axis in "xyz") + ")"
 
 
-def _geodesic(chord: str, start: Position, end: Position, exact_up_to_m: float) -> Column:
+def _geodesic(chord: str, start: Position, end: Position, exact_up_to_m: float) -> str:
     """The cheapest of three methods that is exact enough for a chord's length."""
     # sinh agrees with the arc's asin up to the fifth power, and is also defined for the longest chords.
     near = f"{_MEAN_DIAMETER} * sinh({chord} / {_MEAN_DIAMETER})"
     if exact_up_to_m <= NEAR_M:
-        return F.expr(near)
+        return near
     (_, height1), (_, height2) = _meridian_point(start[0]), _meridian_point(end[0])
     middle = f"({start[0]} + {end[0]}) / 2"
     curvature = f"((1 + {_SECOND_ECCENTRICITY2} * pow(chord.rise / chord.length, 2)) / {_normal_radius(middle)})"
@@ -128,7 +134,7 @@ def _geodesic(chord: str, start: Position, end: Position, exact_up_to_m: float)
         length=chord,
         rise=f"{height2} - {height1}",
     )
-    return F.expr(f"if({near} > {NEAR_M}D, {far}, {near})")
+    return f"if({near} > {NEAR_M}D, {far}, {near})"
 
 
 def _let(name: str, body: str, **fields: str) -> str:

@@ -6,15 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadbook.functions.geodesy import HERE, distance_m
+from roadbook.functions.geodesy import HERE, Position, distance_m, distance_sql
 
 # Less than every degree of latitude.
 _LEAST_KM_PER_DEGREE = 110.5
 
 
-def on_globe() -> Column:
-    """True where the coordinates are within ±90 and ±180."""
-    return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+def on_globe(point: Column | None = None) -> Column:
+    """True where the coordinates, of the row or of a struct ``point``, are within ±90 and ±180."""
+    latitude, longitude = (F.col(axis) if point is None else point[axis] for axis in HERE)
+    return latitude.between(-90, 90) & longitude.between(-180, 180)
 
 
 def has_fix() -> Column:
@@ -40,21 +41,30 @@ class Zone:
 
     def distance_km(self, exact_outside: bool = False) -> Column:
         """Distance from the centre. Far outside the zone it is approximate unless asked for."""
-        centre = (f"({float(self.latitude)}D)", f"({float(self.longitude)}D)")
-        return distance_m(centre, HERE, math.inf if exact_outside else self.radius_km * 1000) / 1000
+        return distance_m(self._centre, HERE, math.inf if exact_outside else self.radius_km * 1000) / 1000
 
     def contains(self) -> Column:
         """True inside the zone. The bounding box in front reaches the Parquet scan."""
-        return self._bounding_box() & (self.distance_km() <= self.radius_km)
+        return F.expr(self.contains_sql(HERE))
 
-    def _bounding_box(self) -> Column:
+    def contains_sql(self, position: Position) -> str:
+        """`contains` as SQL text, which can also speak of an element of an array."""
+        metres = distance_sql(self._centre, position, self.radius_km * 1000)
+        return f"{self._bounding_box(position)} AND ({metres}) / 1000 <= {float(self.radius_km)}D"
+
+    @property
+    def _centre(self) -> Position:
+        return f"({float(self.latitude)}D)", f"({float(self.longitude)}D)"
+
+    def _bounding_box(self, position: Position) -> str:
         reach = self.radius_km / _LEAST_KM_PER_DEGREE
         south, north = max(self.latitude - reach, -90.0), min(self.latitude + reach, 90.0)
         width = reach / math.cos(math.radians(max(abs(south), abs(north))))
         west, east = self.longitude - width, self.longitude + width
         if west <= -180 or east >= 180:
             west, east = -180.0, 180.0
-        return F.col("latitude").between(south, north) & F.col("longitude").between(west, east)
+        sides = zip(position, (south, west), (north, east))
+        return " AND ".join(f"{axis} >= {least}D AND {axis} <= {most}D" for axis, least, most in sides)
 
 
 # The area in which test drives are examined.

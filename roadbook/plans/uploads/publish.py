@@ -1,32 +1,27 @@
-"""From track files to the position, weather and failures topics, one message for each point."""
+"""From track files to the position, weather and failures topics, one message for each point.
+
+A file's points arrive as one ordered array, and stay in it until the messages are made, so no point is shuffled.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadbook.functions.geodesy import HERE, compass_point, position_in
 from roadbook.functions.places import TEST_ZONE, Zone, on_globe
 from roadbook.functions.values import present, stable_uuid
 from roadbook.jobs import job
-from roadbook.operators.asof import asof_join
-from roadbook.operators.scans import previous_row
-from roadbook.operators.series import Series
-from roadbook.operators.throttle import throttle
-from roadbook.plans.uploads.files import load_points
-from roadbook.plans.weather.hold import (
-    HELD_VALUES,
-    REFRESH_INTERVAL,
-    failed_refreshes,
-    fetch_answers,
-    plan_refreshes,
-    successes,
-)
+from roadbook.operators.lookup import look_up
+from roadbook.operators.scans import rows_so_far
+from roadbook.operators.throttle import throttle_array
+from roadbook.plans.weather.hold import HELD_VALUES, REFRESH_INTERVAL, failed_refreshes, fetch_answers, successes
 from roadbook.plans.zones.suspensions import SUSPENSION_INTERVAL
 from roadbook.records import FAILURES, GPS, WEATHER
 from roadbook.sinks.messages import encode
 from roadbook.sinks.tables import store
 from roadbook.sources.brokers import Broker, FolderBroker
+from roadbook.sources.gpx import RECORDER_NAMESPACE, read_tracks
 from roadbook.sources.responses import SERVICES
 from roadbook.sources.tables import read_table
 from roadbook.workspace import run_folder
@@ -42,20 +37,27 @@ SUSPENSION_REASONS = (
 )
 MOST_FAULTS = 10
 
+_FILE = ["file_id", "device_id"]
 _POINT = ["file_id", "point_no"]
 
 
 def publish_positions(
-    files: DataFrame, broker: Broker, folder: str, topic: str = GPS.name, vehicle_type: str = "private"
+    files: DataFrame,
+    broker: Broker,
+    folder: str,
+    topic: str = GPS.name,
+    vehicle_type: str = "private",
+    extension_namespace: str = RECORDER_NAMESPACE,
 ) -> DataFrame:
     """Publish a position fix for every timed point, heading the way that it came from the point before.
 
-    ``folder`` gets the run's ``points`` with the unreadable files, and a copy of its ``messages``, which is
+    ``folder`` gets the run's ``tracks`` with the unreadable files, and a copy of its ``messages``, which is
     returned.
     """
-    points = load_points(files, f"{folder}/points").where(present("point_time") & on_globe())
-    steps = Series.of(points, ["file_id"], ["point_no"]).scan(before=previous_row(*HERE))
-    records = steps.rows.withColumns(
+    tracks = _stored_timed(read_tracks(files, ["point_time", *HERE, "speed"], extension_namespace), folder)
+    located = tracks.withColumn("points", F.filter("points", on_globe))
+    steps = located.select("*", F.posexplode_outer("points").alias("place", "point")).where(present("place"))
+    records = steps.select(*_FILE, "point.*", F.get("points", F.col("place") - 1).alias("before")).withColumns(
         {
             "id": _point_uuid("position"),
             "event_time": F.col("point_time"),
@@ -76,17 +78,29 @@ def publish_weather(
 ) -> DataFrame:
     """Publish the weather held at every timed point, once its file has had an answer from both services.
 
-    ``folder`` gets the run's ``points`` with the unreadable files, its ``failed_refreshes`` and a copy of
+    ``folder`` gets the run's ``tracks`` with the unreadable files, its ``failed_refreshes`` and a copy of
     its ``messages``, which is returned.
     """
-    points = load_points(files, f"{folder}/points").where(present("point_time"))
-    points = points.select(*_POINT, "device_id", "point_time")
-    fetched = fetch_answers(plan_refreshes(points, ["file_id"], ["point_no"], interval), responses, _POINT)
+    tracks = _stored_timed(read_tracks(files, ["point_time"]), folder)
+    refreshes = tracks.select(*_FILE, F.inline(throttle_array(F.col("points"), "point_time", interval)))
+    fetched = fetch_answers(refreshes, responses, _POINT)
     store(failed_refreshes(fetched), f"{folder}/failed_refreshes")
 
+    # A file is one row already, so its few refreshes can be too.
+    in_order = Window.partitionBy("file_id").orderBy("point_no")
+    held = (F.last(service, ignorenulls=True).over(rows_so_far(in_order)).alias(service) for service in SERVICES)
+    until = F.lead("point_no").over(in_order).alias("until")
+    stretches = fetched.select(*_POINT, *successes()).select(*_POINT, until, *held)
+    by_file = stretches.where(present(*SERVICES)).groupBy("file_id")
+    holds = by_file.agg(F.collect_list(F.struct(F.col("point_no").alias("since"), "until", *SERVICES)).alias("holds"))
+
+    def is_covered(point: Column) -> Column:
+        return (point.point_no >= F.col("since")) & ~(point.point_no >= F.col("until")).eqNullSafe(True)
+
     records = (
-        asof_join(points, fetched.select(*_POINT, *successes()), ["file_id"], "point_no")
-        .where(present(*SERVICES))
+        look_up(tracks, holds, ["file_id"])
+        .select(*_FILE, "points", F.inline(F.sort_array("holds")))
+        .select(*_FILE, *SERVICES, F.inline(F.filter("points", is_covered)))
         .select(*_POINT, "device_id", F.col("point_time").alias("event_time"), *HELD_VALUES)
     )
     values = records.drop(*_POINT, "device_id").columns
@@ -103,15 +117,15 @@ def publish_failure_records(
 ) -> DataFrame:
     """Publish a failure record for every timed point, suspended or not. Each file is one test drive.
 
-    ``folder`` gets the run's ``points`` with the unreadable files, and a copy of its ``messages``, which is
+    ``folder`` gets the run's ``tracks`` with the unreadable files, and a copy of its ``messages``, which is
     returned.
     """
-    points = load_points(files, f"{folder}/points").where(present("point_time") & on_globe())
-    in_zone = points.where(zone.contains()).select(*_POINT, "point_time")
-    suspensions = throttle(in_zone, ["file_id"], ["point_no"], "point_time", interval, "suspension_no")
-    marked = points.join(suspensions.drop("point_time"), _POINT, "left")
+    tracks = _stored_timed(read_tracks(files, ["point_time", *HERE]), folder)
+    in_zone = F.expr(f"filter(points, point -> {zone.contains_sql(position_in('point'))})")
+    marked = tracks.withColumn("suspensions", throttle_array(in_zone, "point_time", interval)["point_no"])
+    points = marked.select(*_FILE, "suspensions", F.inline(F.filter("points", on_globe)))
 
-    records = failure_records(marked.withColumn("suspended", present("suspension_no")))
+    records = failure_records(points.withColumn("suspended", F.array_contains("suspensions", F.col("point_no"))))
     columns = (*_POINT, "device_id", "event_time", "suspended", "num_failures", "description")
     return _send(encode(records, FAILURES).select(*columns, "msg_key", "msg_value"), broker, topic, folder)
 
@@ -139,6 +153,12 @@ def failure_records(points: DataFrame) -> DataFrame:
     )
 
 
+def _stored_timed(tracks: DataFrame, folder: str) -> DataFrame:
+    """Store the tracks, and go on with their timed points."""
+    timed = F.filter("points", lambda point: point.point_time.isNotNull())
+    return store(tracks, f"{folder}/tracks").withColumn("points", timed)
+
+
 def _point_uuid(purpose: str) -> Column:
     return stable_uuid(purpose, "device_id", *_POINT, F.unix_micros("point_time"))
 

@@ -88,6 +88,19 @@ def read_points(files: DataFrame, extension_namespace: str = RECORDER_NAMESPACE)
     )
 
 
+def read_tracks(
+    files: DataFrame, values: Sequence[str] = POINT_VALUES, extension_namespace: str = RECORDER_NAMESPACE
+) -> DataFrame:
+    """One row for each file, with an ``error`` or its ``points`` in order: ``point_no`` and these typed values."""
+
+    def typed(point: Column, number: Column) -> Column:
+        fields = (value.alias(name) for name, value in typed_values(point, values).items())
+        return F.struct(number.cast("bigint").alias("point_no"), *fields)
+
+    texts = read_point_texts(files.select("file_id", "device_id", "gpx_xml"), values, extension_namespace)
+    return texts.withColumn("points", F.transform("points", typed))
+
+
 def count_track_points(files: DataFrame, namespace: str = TRACK_NAMESPACE) -> DataFrame:
     """Replace ``gpx_xml`` by ``n_points`` and ``error``.
 
