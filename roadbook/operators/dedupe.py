@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadbook.functions.values import present
+from roadbook.operators.lookup import look_up
 from roadbook.operators.series import Series
+from roadbook.workspace import materialize
 
 
 def each_record_once(records: DataFrame, *columns: Column | str) -> DataFrame:
@@ -20,6 +22,14 @@ def each_record_once(records: DataFrame, *columns: Column | str) -> DataFrame:
     return records.where(present("id")).select("id", *columns).distinct()
 
 
+def each_wide_record_once(records: DataFrame, *columns: Column | str) -> DataFrame:
+    """`each_record_once` for large values. The repeated ids are found first, and only their rows are gathered."""
+    rows = records.where(present("id")).select("id", *columns)
+    repeated = materialize(rows.groupBy("id").count().where(F.col("count") > 1).select("id"))
+    copies = look_up(rows, repeated, ["id"], "semi")
+    return look_up(rows, repeated, ["id"], "anti").union(copies.dropDuplicates(["id"]))
+
+
 def along_devices(records: DataFrame, *columns: Column | str) -> Series:
     """The given columns of each device's timed records, by time and then by id, each record once."""
     identity = ("device_id", "event_time", "id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadbook.functions.times import seconds_between
 from roadbook.functions.values import present
 from roadbook.jobs import job
-from roadbook.operators.dedupe import along_devices, each_record_once
+from roadbook.operators.dedupe import along_devices, each_wide_record_once
 from roadbook.operators.ranking import min_median_max
 from roadbook.operators.scans import previous_row
 from roadbook.sinks.tables import store
@@ -34,7 +34,7 @@ def decode_snapshots(sightings: DataFrame) -> DataFrame:
     """Each record's ``image`` with its size and digest; null if the snapshot ``is_missing`` or no Base64."""
     snapshot = F.col("snapshot_b64")
     is_base64 = (F.octet_length(snapshot) % 4 == 0) & snapshot.rlike(_BASE64)
-    decoded = each_record_once(sightings.where(present("camera_id")), "camera_id", snapshot).select(
+    decoded = each_wide_record_once(sightings.where(present("camera_id")), "camera_id", snapshot).select(
         "id",
         "camera_id",
         (snapshot.isNull() | (snapshot == "")).alias("is_missing"),

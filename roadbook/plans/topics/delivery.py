@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadbook.functions.times import HOUR, micros, micros_between, parse_iso, seconds_between, slot_start
 from roadbook.functions.values import present
 from roadbook.jobs import job
+from roadbook.operators.lookup import look_up
 from roadbook.operators.scans import max_before, next_row
 from roadbook.operators.series import Series
 from roadbook.records import ALLOWED_LATENESS
@@ -72,7 +73,8 @@ def find_busiest_senders(messages: DataFrame, least_percent: float = 1.0) -> Dat
     counts = with_sender(messages).groupBy("topic", "device_id").agg(F.count("*").alias("est_messages"))
     counts = materialize(counts).where(present("device_id"))
     totals = counts.groupBy("topic").agg(F.sum("est_messages").alias("topic_total"))
-    return counts.join(totals, "topic").where(F.col("est_messages") * 100 >= F.col("topic_total") * least_percent)
+    shares = look_up(counts, totals, ["topic"], spread_by=["device_id"])
+    return shares.where(F.col("est_messages") * 100 >= F.col("topic_total") * least_percent)
 
 
 @job

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roadbook.functions.places import map_cell, on_globe
 from roadbook.functions.values import present
 from roadbook.jobs import job
+from roadbook.operators.lookup import look_up
 from roadbook.operators.scans import previous_row
 from roadbook.operators.series import Series
 from roadbook.sources.tables import read_table
@@ -84,7 +85,7 @@ def _with_similarity(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     patches = cells.groupBy("track_id", patch.alias("patch")).agg(F.bit_or(bit).alias("bits"))
     shared = F.sum(F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits"))))
     return (
-        pairs.join(patches, "track_id")
+        look_up(patches, pairs, ["track_id"], spread_by=["patch"])
         .join(patches.toDF("other_id", "patch", "other_bits"), ["other_id", "patch"])
         .groupBy(*pairs.columns)
         .agg((shared / (F.col("n_cells") + F.col("other_n_cells") - shared)).alias("similarity"))
