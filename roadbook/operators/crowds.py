@@ -48,17 +48,26 @@ def lane_by(*columns: str) -> Column:
     return F.pmod(F.hash(*columns), F.coalesce("n_lanes", F.lit(1)))
 
 
+def lanes_from(first_lane: Column) -> Column:
+    """Every lane from this one on, for `in_lanes`."""
+    return F.explode(F.sequence(first_lane, F.coalesce("n_lanes", F.lit(1)) - 1))
+
+
+def in_lanes(rows: DataFrame, crowds: DataFrame, lanes: Column, how: str = "left") -> DataFrame:
+    """Give the rows their ``lane``; with an inner join, only those in a crowd."""
+    return rows.join(F.broadcast(crowds), "bucket", how).select(*rows.columns, lanes.alias("lane"))
+
+
+def by_lane(rows: DataFrame) -> DataFrame:
+    """Shuffle by lane. With a stated number of partitions, adaptive execution does not merge small inputs again."""
+    return rows.repartition(parallelism(rows.sparkSession), "bucket", "lane")
+
+
 def join_in_lanes(
     rows: DataFrame, partners: DataFrame, crowds: DataFrame | None, lane: Column, first_lane: Column
 ) -> DataFrame:
     """An inner join in which each row takes one ``lane``, and each partner all lanes from ``first_lane`` on."""
     if crowds is None:
         return rows.join(partners, "bucket")
-
-    def in_lanes(side: DataFrame, lanes: Column) -> DataFrame:
-        side = side.join(F.broadcast(crowds), "bucket", "left").select(*side.columns, lanes.alias("lane"))
-        # With a stated number of partitions, adaptive execution does not merge the small inputs again.
-        return side.repartition(parallelism(rows.sparkSession), "bucket", "lane")
-
-    every_lane = F.explode(F.sequence(first_lane, F.coalesce("n_lanes", F.lit(1)) - 1))
-    return in_lanes(rows, lane).join(in_lanes(partners, every_lane), ["bucket", "lane"])
+    left, right = in_lanes(rows, crowds, lane), in_lanes(partners, crowds, lanes_from(first_lane))
+    return by_lane(left).join(by_lane(right), ["bucket", "lane"])

@@ -6,17 +6,24 @@ Rows bring their position in a column ``place``, made by `roadbook.functions.geo
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
+from itertools import groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadbook.functions.geodesy import EQUATOR_RADIUS_M, is_within, place_distance_m
+from roadbook.functions.geodesy import EQUATOR_RADIUS_M, MEAN_DIAMETER_M, is_within, place_distance_m
 from roadbook.functions.times import micros, micros_between
 from roadbook.functions.values import present
-from roadbook.operators.crowds import find_crowds, join_in_lanes, lane_by
+from roadbook.operators.box_tree import BoxTree
+from roadbook.operators.crowds import by_lane, find_crowds, in_lanes, join_in_lanes, lane_by, lanes_from
+from roadbook.operators.groups import group_bounds
 from roadbook.operators.sizing import can_broadcast
 
 # Covers the floating-point error of Earth-centred coordinates.
@@ -25,6 +32,8 @@ _SLACK_M = 0.001
 _BUCKET_WIDTH = 4
 _FINEST_CUBE_M = 2000.0
 _CUBE_GROWTH = 8
+_DISTANCES_AT_ONCE = 2**22
+_LANE = ("bucket", "lane")
 
 
 def _in_cubes_of(edge_m: Column | float) -> list[Column]:
@@ -45,6 +54,28 @@ def _with_buckets_near(rows: DataFrame, axes: Sequence[Column], reach: Column, *
     return rows.withColumn("bucket", F.xxhash64(*names, *more)).drop(*names)
 
 
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.select("bucket", F.struct(*rows.drop("bucket").columns).alias("other"))
+
+
+def _lanes(party: str) -> tuple[Column, Column]:
+    """The lane of an ``other``, and the first of the lanes that a row has to enter."""
+    own, other, main = F.col(party), F.col(f"other.{party}"), F.col("main_party")
+    lane = F.when(other == main, -1 - lane_by("other")).otherwise(lane_by(f"other.{party}"))
+    return lane, F.when(own != main, -F.col("n_lanes")).otherwise(0)
+
+
+def _parties_met(pairs: DataFrame, identity: str, party: str) -> DataFrame:
+    by_party = pairs.groupBy(identity, F.col(f"other.{party}").alias("party"))
+    closest = by_party.agg(F.min("distance_m").alias("distance_m"))
+    return closest.withColumns({"lane": F.lit(0), "n": F.lit(1).cast("bigint")})
+
+
+def _coordinates(rows: pa.Table | pa.RecordBatch, party: str, names: pa.Array) -> np.ndarray:
+    numbers = pc.index_in(rows[party], names).fill_null(-1)
+    return np.column_stack([column.to_numpy() for column in (rows["x"], rows["y"], rows["z"], rows["at"], numbers)])
+
+
 @dataclass(frozen=True)
 class Nearness:
     """Being within a distance and a time of each other, for rows with a ``place`` and an ``event_time``."""
@@ -70,41 +101,68 @@ class Nearness:
             probes, targets = self._in_reached_buckets(rows), self._in_own_bucket(others)
         else:
             probes, targets = self._in_own_bucket(rows), self._in_reached_buckets(others)
-        targets = targets.select("bucket", F.struct(*others.columns).alias("other"))
-
-        own, other, main = F.col(party), F.col(f"other.{party}"), F.col("main_party")
-        lane = F.when(other == main, -1 - lane_by("other")).otherwise(lane_by(f"other.{party}"))
-        first_lane = F.when(own != main, -F.col("n_lanes")).otherwise(0)
-        return (
-            join_in_lanes(targets, probes, crowds, lane, first_lane)
-            .where((F.abs(micros_between("event_time", "other.event_time")) <= micros(self.interval)) & (own != other))
-            .withColumn("distance_m", place_distance_m("place", "other.place", self.radius_m))
-            .where(F.col("distance_m") <= self.radius_m)
-        )
+        return self._near(join_in_lanes(_as_other(targets), probes, crowds, *_lanes(party)), party)
 
     def company(self, rows: DataFrame, others: DataFrame, identity: str, party: str) -> DataFrame:
         """For each row's ``identity``: ``n_parties`` near it, the ``nearest_party`` and its ``distance_m``.
 
-        Ties go to the least party. Where there are crowds, a row meets each party but the main one in a single
-        lane, so the task that finds the pairs also counts them and none is shuffled.
+        Ties go to the least party. Pairs are only listed outside crowds. In a crowd, the others of each lane form a
+        `BoxTree`, and a row meets each party but the main one in a single lane.
         """
         crowds = self.crowds(others, party)
-        pairs = self.pairs(rows, others, party, crowds)
         if crowds is None:
-            pairs = pairs.withColumns({"bucket": F.lit(0), "lane": F.lit(0)})
+            met = _parties_met(self.pairs(rows, others, party, None), identity, party)
+        else:
+            probes, targets = self._in_own_bucket(rows), _as_other(self._in_reached_buckets(others))
+            left, right = (side.join(F.broadcast(crowds), "bucket", "left_anti") for side in (probes, targets))
+            met = _parties_met(self._near(left.join(right, "bucket"), party), identity, party)
+
+            lane, first_lane = _lanes(party)
+            points = in_lanes(targets, crowds, lane, "inner").select(*_LANE, "other.*", F.lit(False).alias("is_probe"))
+            askers = in_lanes(probes, crowds, lanes_from(first_lane), "inner").withColumn("is_probe", F.lit(True))
+            lanes = points.unionByName(askers, allowMissingColumns=True).withColumn("at", F.unix_micros("event_time"))
+            lanes = by_lane(lanes.select(*_LANE, "is_probe", identity, party, "place.x", "place.y", "place.z", "at"))
+            search = partial(self._search_lanes, identity=identity, party=party)
+            met = met.union(lanes.sortWithinPartitions(*_LANE, "is_probe").mapInArrow(search, met.schema.toNullable()))
+
         nearest = F.min(F.when(present("party"), F.struct("distance_m", "party")))
+        n_others, n_main = (F.when(side, F.col("n")).otherwise(0) for side in (F.col("lane") >= 0, F.col("lane") < 0))
         return (
-            pairs.groupBy("bucket", "lane", identity, F.col(f"other.{party}").alias("party"))
-            .agg(F.min("distance_m").alias("distance_m"))
-            .unionByName(rows.select(identity), allowMissingColumns=True)
+            met.unionByName(rows.select(identity), allowMissingColumns=True)
             .groupBy(identity)
             .agg(
-                (F.count_if(F.col("lane") >= 0) + F.least(F.count_if(F.col("lane") < 0), F.lit(1))).alias("n_parties"),
+                (F.sum(n_others) + F.max(n_main)).alias("n_parties"),
                 nearest["party"].alias("nearest_party"),
                 nearest["distance_m"].alias("distance_m"),
             )
         )
 
+    def _near(self, candidates: DataFrame, party: str) -> DataFrame:
+        is_timely = F.abs(micros_between("event_time", "other.event_time")) <= micros(self.interval)
+        return (
+            candidates.where(is_timely & (F.col(party) != F.col(f"other.{party}")))
+            .withColumn("distance_m", place_distance_m("place", "other.place", self.radius_m))
+            .where(F.col("distance_m") <= self.radius_m)
+        )
+
+    def _search_lanes(self, batches: Iterator[pa.RecordBatch], identity: str, party: str) -> Iterator[pa.RecordBatch]:
+        """Each lane's points come first and are held; its probes, however many, only stream past."""
+        reach = MEAN_DIAMETER_M * math.asinh(self.radius_m / MEAN_DIAMETER_M)
+        pieces = (batch[a:b] for batch in batches for a, b in pairwise(group_bounds(batch, [*_LANE, "is_probe"])))
+        tree_lane = None
+        for (*lane, is_probe), group in groupby(pieces, lambda rows: [rows[key][0] for key in (*_LANE, "is_probe")]):
+            if not is_probe.as_py():
+                points = pa.Table.from_batches(list(group))
+                names = pc.unique(points[party]).sort()
+                tree, tree_lane = BoxTree(_coordinates(points, party, names)), lane
+            elif lane == tree_lane:
+                step = max(_DISTANCES_AT_ONCE // tree.n_parties, 1)
+                for probes in (rows[at : at + step] for rows in group for at in range(0, len(rows), step)):
+                    chords = tree.distances(_coordinates(probes, party, names), reach, micros(self.interval))
+                    n_met, metres = (chords < np.inf).sum(1), MEAN_DIAMETER_M * np.sinh(chords.min(1) / MEAN_DIAMETER_M)
+                    answers = {"party": names.take(chords.argmin(1)), "distance_m": metres, "lane": probes["lane"]}
+                    yield pa.record_batch({identity: probes[identity], **answers, "n": n_met}).filter(n_met > 0)
+
     def _in_own_bucket(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("bucket", _bucket_at(self._axes(_BUCKET_WIDTH, _BUCKET_WIDTH)))
 

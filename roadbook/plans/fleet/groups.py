@@ -1,5 +1,8 @@
 """Devices that rode together: linked by meeting again and again, and grouped through chains of links."""
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from roadbook.functions.values import present
 from roadbook.jobs import job
 from roadbook.operators.components import connected_components
 from roadbook.operators.dedupe import each_record_once
+from roadbook.operators.lookup import look_up
 from roadbook.operators.proximity import Nearness
 from roadbook.operators.scans import overall
 from roadbook.operators.series import Series
@@ -23,20 +27,24 @@ def find_riding_groups(fixes: DataFrame, encounter: Nearness = ENCOUNTER, fewest
     """For each date, every linked device with its group's least device as ``group_id``, and the group's size.
 
     At a rally, everybody meets everybody. So if there are crowds, cheap and certain links first join riders
-    into parties, and only fixes of different parties are compared. That misses no link that changes a group.
+    into parties. Fixes are then only compared between parties, and only if their two riders have enough fixes for
+    a link. That misses no link that changes a group.
     """
     # A rider is a device on one date, so the groups of all dates are found together.
     rider = F.concat_ws(" ", utc_date("event_time"), "device_id").alias("rider")
     usable = fixes.where(present("device_id", "event_time") & has_fix())
-    fixes = each_record_once(usable, rider, "event_time", *HERE).withColumn("place", place()).drop(*HERE)
+    fixes = materialize(each_record_once(usable, rider, "event_time", *HERE).withColumn("place", place()).drop(*HERE))
 
     if encounter.crowds(fixes, "rider") is None:
-        links = _links(encounter.pairs(fixes, fixes, "rider", crowds=None), fewest_encounters)
+        encounters = encounter.pairs(fixes, fixes, "rider", crowds=None)
+        links = _links(encounters.where(F.col("rider") < F.col("other.rider")), fewest_encounters)
     else:
         parties = connected_components(_certain_links(fixes, encounter, fewest_encounters))
-        fixes = fixes.join(parties.toDF("rider", "party"), "rider", "left")
-        fixes = materialize(fixes.withColumn("party", F.coalesce("party", "rider")))
-        encounters = encounter.pairs(fixes, fixes, "party", encounter.crowds(fixes, "party"))
+        riders = fixes.groupBy("rider").agg(F.count("*").alias("n_fixes"))
+        riders = riders.join(parties.toDF("rider", "party"), "rider", "left")
+        riders = riders.withColumn("party", F.coalesce("party", "rider"))
+        fixes = materialize(look_up(fixes, riders, ["rider"], spread_by=["id"]))
+        encounters = _encounters_between_parties(fixes, encounter, fewest_encounters)
         links = _links(encounters, fewest_encounters).union(parties)
 
     members = Series.of(connected_components(links), ["component"], ["node"])
@@ -49,10 +57,19 @@ def find_riding_groups(fixes: DataFrame, encounter: Nearness = ENCOUNTER, fewest
     )
 
 
+def _encounters_between_parties(fixes: DataFrame, encounter: Nearness, fewest: int) -> DataFrame:
+    """Each encounter once. Two riders cannot have more than the product of their ``n_fixes``."""
+    n_fixes, enough = F.col("n_fixes"), math.isqrt(fewest - 1) + 1
+    classes = [(n_fixes == few, n_fixes * few >= fewest) for few in range(1, enough)] + [(n_fixes >= enough,) * 2]
+    sides = ((fixes.where(own), fixes.where(partner)) for own, partner in classes)
+    pairs = (encounter.pairs(rows, others, "party", encounter.crowds(others, "party")) for rows, others in sides)
+    return reduce(DataFrame.union, pairs).where(F.struct(n_fixes, "rider") < F.struct("other.n_fixes", "other.rider"))
+
+
 def _links(encounters: DataFrame, fewest: int) -> DataFrame:
     same_date = utc_date("event_time") == utc_date("other.event_time")
     return (
-        encounters.where(same_date & (F.col("rider") < F.col("other.rider")))
+        encounters.where(same_date)
         .groupBy(F.col("rider").alias("a"), F.col("other.rider").alias("b"))
         .count()
         .where(F.col("count") >= fewest)
@@ -61,11 +78,11 @@ def _links(encounters: DataFrame, fewest: int) -> DataFrame:
 
 
 def _certain_links(fixes: DataFrame, encounter: Nearness, fewest: int) -> DataFrame:
-    """Some of the links, in linear time: in each huddle, every rider meets the one with the least id."""
+    """Some of the links, in linear time: in each huddle, every rider meets the one with the most fixes."""
     huddles = fixes.groupBy(encounter.huddle().alias("huddle"), utc_date("event_time").alias("date"), "rider")
     members = Series.of(materialize(huddles.count()), ["huddle", "date"], ["rider"])
     return (
-        members.scan(host=overall(F.min, F.struct("rider", "count")))
+        members.scan(host=overall(F.max, F.struct("count", "rider")))
         .rows.groupBy(F.col("host.rider").alias("a"), F.col("rider").alias("b"))
         .agg(F.sum(F.col("host.count") * F.col("count")).alias("count"))
         .where((F.col("a") != F.col("b")) & (F.col("count") >= fewest))
