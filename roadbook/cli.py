@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadbook.functions.places import TEST_ZONE, Zone
 from roadbook.jobs import all_jobs
+from roadbook.plans.dashboard.monitor import run_training_monitor
 from roadbook.plans.dashboard.push import BATCH_SIZE, push_table
+from roadbook.plans.storage.archive import archive_tables
 from roadbook.plans.storage.compaction import compact_by_date, read_compacted
 from roadbook.plans.storage.registration import describe_tables, register_tables
 from roadbook.plans.uploads.files import load_points
@@ -18,7 +20,7 @@ from roadbook.plans.weather.hold import REFRESH_INTERVAL
 from roadbook.plans.zones.suspensions import SUSPENSION_INTERVAL
 from roadbook.records import FAILURES, GPS, IDENTIFIED, RECORDS, TELEMETRY, VEHICLE, WEATHER
 from roadbook.session import build_session
-from roadbook.sinks.receivers import EndpointReceiver, FolderReceiver, Receiver, http_post
+from roadbook.sinks.receivers import EndpointReceiver, FolderReceiver, Pace, Receiver, http_post
 from roadbook.sinks.tables import store
 from roadbook.sources.brokers import Broker, FolderBroker, KafkaBroker
 from roadbook.sources.gpx import GPX_1_1_NAMESPACE, RECORDER_NAMESPACE, count_track_points, read_gpx_folder
@@ -66,7 +68,7 @@ def count_points(spark: SparkSession, args: Arguments) -> DataFrame:
 def send_positions(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish a position fix for every point of a folder of track files."""
     files = read_gpx_folder(spark, args.gpx, args.device)
-    return publish_positions(files, _broker(args), args.out, args.topic, args.vehicle_type)
+    return publish_positions(files, _broker(args), args.out, args.topic, args.vehicle_type, args.extension_namespace)
 
 
 def fetch_weather(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -122,6 +124,17 @@ def compact(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_compacted(spark, args.into, RECORDS[args.table]).groupBy("event_date").count().orderBy("event_date")
 
 
+def archive(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Lay new rows of the stored tables out by date, and move the dates before a cut to archive tables."""
+    return archive_tables(spark, args.data, args.into, args.database, args.before, args.tables)
+
+
+def monitor(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the test-drive, vehicle and weather topics, and deliver each suspension with its speed and weather."""
+    log = run_training_monitor(spark, _broker(args), args.state, args.database, _receiver(args))
+    return log.groupBy("delivered", "error").count()
+
+
 def build_parser() -> argparse.ArgumentParser:
     """All commands and their options."""
     parser = argparse.ArgumentParser(prog="roadbook", description="Vehicle telemetry on Spark.")
@@ -144,7 +157,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(load_tracks, _track_options, _extension_option, _out_option)
     add(count_points, _track_options).add_argument("--namespace", default=GPX_1_1_NAMESPACE)
 
-    options = add(send_positions, _track_options, _broker_options, _out_option)
+    options = add(send_positions, _track_options, _extension_option, _broker_options, _out_option)
     options.add_argument("--topic", default=GPS.name)
     options.add_argument("--vehicle-type", default="private")
 
@@ -162,12 +175,18 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--centre", nargs=2, type=float, default=(TEST_ZONE.latitude, TEST_ZONE.longitude))
     options.add_argument("--radius-km", type=float, default=TEST_ZONE.radius_km)
 
-    add(register, _data_option, _tables_option).add_argument("--database", default="telemetry")
+    add(register, _data_option, _tables_option, _database_option)
 
     options = add(compact, _data_option)
     options.add_argument("--table", choices=IDENTIFIED, default=GPS.name)
     options.add_argument("--into", required=True, help="the compact table's folder, the same for every run")
-    options.add_argument("--dates", nargs="+", type=date.fromisoformat, help="rewrite only these dates")
+    options.add_argument("--dates", nargs="+", type=date.fromisoformat, help="take in only these dates")
+
+    options = add(archive, _data_option, _tables_option, _database_option)
+    options.add_argument("--into", required=True, help="the folder of both tiers, the same for every run")
+    options.add_argument("--before", required=True, type=date.fromisoformat, help="the first date that stays live")
+
+    add(monitor, _broker_options, _state_option, _receiver_options).add_argument("--database", default="training")
 
     options = add(push, _receiver_options)
     source = options.add_mutually_exclusive_group(required=True)
@@ -196,6 +215,10 @@ def _data_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--data", required=True, help="the folder of <table>.parquet tables")
 
 
+def _database_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--database", default="telemetry")
+
+
 def _out_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--out", required=True, help="a new folder for the run's tables")
 
@@ -223,8 +246,8 @@ def _receiver_options(options: argparse.ArgumentParser) -> None:
     target = options.add_mutually_exclusive_group(required=True)
     target.add_argument("--url", help="the dashboard's push address")
     target.add_argument("--folder", help="a folder that collects the batches")
-    options.add_argument("--pause", type=float, default=1.0, help="seconds after each request")
-    options.add_argument("--connections", type=int, help="how many tasks may send at once")
+    options.add_argument("--rate", type=float, help="batches per second over all connections; 1 for an address")
+    options.add_argument("--connections", type=int, default=Pace.connections, help="how many tasks share that rate")
 
 
 def _tables_option(options: argparse.ArgumentParser) -> None:
@@ -248,18 +271,20 @@ def _broker_options(options: argparse.ArgumentParser, required: bool = True) ->
     broker = options.add_mutually_exclusive_group(required=required)
     broker.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
     broker.add_argument("--topic-folder", help="a Parquet folder that stands in for Kafka")
+    options.add_argument("--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
 
 def _broker(args: Arguments) -> Broker:
     if args.kafka:
-        return KafkaBroker(args.kafka)
+        return KafkaBroker(args.kafka, options=dict(args.kafka_option))
     return FolderBroker(args.topic_folder) if args.topic_folder else FolderBroker.in_data_folder(args.data)
 
 
 def _receiver(args: Arguments) -> Receiver:
+    pace = Pace(args.rate or Pace.batches_per_s, args.connections)
     if args.url:
-        return EndpointReceiver(http_post(args.url), args.pause, connections=args.connections)
-    return FolderReceiver(args.folder)
+        return EndpointReceiver(http_post(args.url), pace)
+    return FolderReceiver(args.folder, pace if args.rate else None)
 
 
 def _live_table(spark: SparkSession, args: Arguments) -> LiveTable:

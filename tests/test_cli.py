@@ -95,3 +95,19 @@ def test_records_are_pushed_only_while_they_are_new(spark, sample_dir, command,
         command("push-new --data SAMPLE --folder TMP/dashboard --state TMP/state")
     n_received = spark.read.parquet(str(tmp_path / "dashboard" / "*")).groupBy().sum("n_records").first()[0]
     assert n_received == sum(row["id"] is not None for row in load_rows(sample_dir, "vehicle_data"))
+
+
+def test_positions_take_their_speed_from_another_recorder(spark, command, tmp_path):
+    point = '<time>2024-05-06T10:00:00Z</time><extensions><speed xmlns="urn:other">12.5</speed></extensions>'
+    (tmp_path / "a.gpx").write_text(f'<gpx><trk><trkseg><trkpt lat="1" lon="2">{point}</trkpt></trkseg></trk></gpx>')
+    command("send-positions --gpx TMP/a.gpx --extension-namespace urn:other --topic-folder TMP/topics --out TMP/out")
+    assert json.loads(spark.read.parquet(str(tmp_path / "topics")).first().msg_value)["speed"] == 12.5
+
+
+def test_the_monitor_stores_nothing_twice_and_delivers_everything_each_time(spark, command, tmp_path):
+    sizes = []
+    for _ in range(2):
+        command("monitor --topic-folder SAMPLE/topic_messages.parquet --state TMP/state --folder TMP/board --rate 50")
+        sizes.append(spark.table("training.failures_data").count())
+    first, second = (tuples(spark.read.parquet(str(folder))) for folder in (tmp_path / "board").iterdir())
+    assert sizes[0] == sizes[1] > 0 and sorted(first) == sorted(second) != []
