@@ -49,8 +49,8 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(text.casefold())
 
 
-def train_dictionaries(toxic_texts: Sequence[frozenset[str]], ordinary_counts: Counter) -> Dictionaries:
-    """Train on the words of each toxic text, and on the number of ordinary texts that have each word."""
+def train_dictionaries(toxic_texts: Sequence[Iterable[str]], ordinary_counts: Counter) -> Dictionaries:
+    """Train on the different words of each toxic text, and on the number of ordinary texts that have each word."""
     telling = _telling_words(toxic_texts, ordinary_counts)
     excluded = set(telling)
     common = (word for word, n in ordinary_counts.items() if n >= _MIN_TEXTS and word not in excluded)
@@ -65,7 +65,7 @@ def train_dictionaries(toxic_texts: Sequence[frozenset[str]], ordinary_counts: C
     return _assemble(lookalikes, telling)
 
 
-def _telling_words(toxic_texts: Sequence[frozenset[str]], ordinary_counts: Counter) -> list[str]:
+def _telling_words(toxic_texts: Sequence[Iterable[str]], ordinary_counts: Counter) -> list[str]:
     """Greedily cover the toxic texts with words that are rare elsewhere, the most telling first."""
     texts_with = defaultdict(list)
     for number, words in enumerate(toxic_texts):

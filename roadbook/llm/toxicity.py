@@ -10,6 +10,7 @@ with dictionaries that were trained without it.
 """
 
 import math
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -99,12 +100,13 @@ def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     return texts.dropDuplicates(["draw"]).select("toxic", "fold", "text").toArrow()
 
 
-def _summarise(sample: pa.Table) -> tuple[dict[frozenset[str], int], list[Counter]]:
-    """The words of each toxic text with its fold, and for each fold how many ordinary texts have a word."""
+def _summarise(sample: pa.Table) -> tuple[dict[tuple[str, ...], int], list[Counter]]:
+    """The different words of each toxic text with its fold, and for each fold how many ordinary texts have a word."""
     toxic_texts, ordinary_counts = {}, [Counter() for _ in range(_FOLDS)]
     for toxic, fold, text in zip(sample["toxic"].to_pylist(), sample["fold"].to_pylist(), sample["text"]):
-        words = frozenset(words_of(text.as_py()))
+        words = map(sys.intern, set(words_of(text.as_py())))
         if toxic:
+            words = tuple(sorted(words))
             toxic_texts[words] = min(fold, toxic_texts.get(words, fold))
         else:
             ordinary_counts[fold].update(words)
