@@ -14,8 +14,6 @@ import numpy as np
 import zstandard
 
 _WORD = re.compile(r"\w+")
-# A wide gap makes a whole word a clearly longer match than any part of it.
-_GAP = "  "
 # Zstandard stores very short inputs as they are and seeks no match near their end. A compressible tail prevents both.
 _TAIL = "\0" * 24
 _FILLER = "\1"
@@ -38,7 +36,7 @@ class Dictionaries(NamedTuple):
 
         def gains(words: Sequence[str]) -> np.ndarray:
             starts = range(0, len(words), window_words)
-            windows = (f"{_GAP}{_GAP.join(words[at : at + window_words])}{_GAP}{_TAIL}".encode() for at in starts)
+            windows = (f" {' '.join(words[at : at + window_words])} {_TAIL}".encode() for at in starts)
             return np.fromiter((len(ordinary(window)) - len(toxic(window)) for window in windows), np.int64)
 
         return gains
@@ -87,8 +85,8 @@ def _telling_words(toxic_texts: Sequence[Iterable[str]], ordinary_counts: Counte
 
 def _assemble(lookalikes: Iterable[str], telling: Sequence[str]) -> Dictionaries:
     """Toxic text has ordinary words too, so both dictionaries hold them, at the same distance from the end."""
-    shared = (_FILLER * 8 + _GAP + _GAP.join(lookalikes) + _GAP).encode()
-    own = ("".join(f"{_FILLER}{_GAP}{word}{_GAP}" for word in reversed(telling)) + _FILLER * 8).encode()
+    shared = " ".join([_FILLER * 8, *lookalikes, ""]).encode()
+    own = ("".join(f"{_FILLER} {word} " for word in reversed(telling)) + _FILLER * 8).encode()
     return Dictionaries(ordinary=shared + _FILLER.encode() * len(own), toxic=shared + own)
 
 

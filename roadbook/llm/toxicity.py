@@ -2,8 +2,8 @@
 
 Every window of a few words is compressed with a dictionary of toxic text and with one of ordinary text. Calibration
 turns the difference in length into a log-likelihood ratio. A text's evidence is that of its most suspicious run of
-windows, so abuse is found anywhere in a long text. A logistic curve over the evidence and the text's length gives the
-score, and so sets the threshold.
+windows, so abuse is found anywhere in a long text. A logistic curve over the evidence gives the score, and so sets the
+threshold.
 
 Only the dictionaries are trained on a sample. Calibration runs on Spark over all labelled documents, each compressed
 with dictionaries that were trained without it.
@@ -33,12 +33,13 @@ _NEWTON_STEPS = 60
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries, the log-likelihood ratio of a window for each gain in bytes, and the logistic curve's weights."""
+    """Dictionaries, the log-likelihood ratio of a window for each gain in bytes, and the logistic curve."""
 
     dictionaries: Dictionaries
     window_words: int
     log_ratios: tuple[float, ...]
-    weights: tuple[float, ...]
+    intercept: float
+    slope: float
 
     def score(self, text: Column) -> Column:
         """The chance, from 0 to 1, that a whole text is toxic. It is 0 for null and for texts without words."""
@@ -47,8 +48,9 @@ class ToxicityModel:
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             compare, log_ratios = self.dictionaries.comparer(self.window_words), np.array(self.log_ratios)
             for texts in batches:
-                features = np.array([_features(compare(words_of(each.as_py() or "")), log_ratios) for each in texts])
-                yield pa.array(_logistic(features @ self.weights) * (features[:, -1] > 0))
+                gains = (compare(words_of(each.as_py() or "")) for each in texts)
+                evidence = np.array([_evidence(each, log_ratios) for each in gains])
+                yield pa.array(np.nan_to_num(_logistic(self.intercept + self.slope * evidence)))
 
         return scores(text)
 
@@ -76,8 +78,8 @@ def train_toxicity(
         train_dictionaries([words for words, own in toxic_texts.items() if own != fold], all_ordinary - counts)
         for fold, counts in enumerate(ordinary_counts)
     ]
-    log_ratios, weights = _calibrate(labelled, without_fold, window_words)
-    return ToxicityModel(train_dictionaries(list(toxic_texts), all_ordinary), window_words, log_ratios, weights)
+    calibration = _calibrate(labelled, without_fold, window_words)
+    return ToxicityModel(train_dictionaries(list(toxic_texts), all_ordinary), window_words, *calibration)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -113,7 +115,9 @@ def _summarise(sample: pa.Table) -> tuple[dict[tuple[str, ...], int], list[Count
     return toxic_texts, ordinary_counts
 
 
-def _calibrate(labelled: DataFrame, without_fold: list[Dictionaries], window_words: int) -> tuple[tuple, tuple]:
+def _calibrate(labelled: DataFrame, without_fold: list[Dictionaries], window_words: int) -> tuple[tuple, float, float]:
+    """The log-likelihood ratios, and the intercept and slope of the curve."""
+
     @F.arrow_udf("array<tinyint>")
     def unseen_gains(folds: pa.Array, texts: pa.Array) -> pa.Array:
         comparers = [dictionaries.comparer(window_words) for dictionaries in without_fold]
@@ -125,25 +129,28 @@ def _calibrate(labelled: DataFrame, without_fold: list[Dictionaries], window_wor
     for toxic, gain, n in compared.select("toxic", F.explode("gains")).groupBy("toxic", "col").count().collect():
         windows[toxic, gain] = n
     if not windows.any(axis=1).all():
-        return (0.0,) * (_MAX_GAIN + 1), (-math.inf, 0.0, 0.0)
+        return (0.0,) * (_MAX_GAIN + 1), -math.inf, 0.0
     shares = windows / windows.sum(axis=1, keepdims=True) + 1 / windows.sum(axis=1).min()
     log_ratios = np.maximum.accumulate(np.log(shares[1] / shares[0]))
 
-    @F.arrow_udf("array<double>")
-    def rounded_features(gains: pa.Array) -> pa.Array:
-        features = [np.round(_features(each.values.to_numpy(), log_ratios), 1) for each in gains]
-        return pa.array(features, pa.list_(pa.float64()))
+    @F.arrow_udf("double")
+    def evidence_of(gains: pa.Array) -> pa.Array:
+        return pa.array([_evidence(each.values.to_numpy(), log_ratios) for each in gains], pa.float64())
 
-    # The features are logarithms, so however many documents there are, they round to few different values.
-    cells = compared.where(F.size("gains") > 0).select(rounded_features("gains").alias("features"), "toxic")
-    features, toxic, n = map(np.array, zip(*sorted(cells.groupBy("features", "toxic").count().collect())))
-    return tuple(log_ratios.tolist()), tuple(_fit_logistic(features, toxic, n).tolist())
+    # Evidence is a logarithm, so however many documents there are, it rounds to few different values.
+    rounded = compared.where(F.size("gains") > 0).select(F.round(evidence_of("gains"), 2).alias("evidence"), "toxic")
+    evidence, toxic, n = np.array(sorted(rounded.groupBy("evidence", "toxic").count().collect())).T
+    features = np.column_stack([np.ones(len(evidence)), evidence])
+    return tuple(log_ratios.tolist()), *_fit_logistic(features, toxic, n).tolist()
 
 
-def _features(gains: np.ndarray, log_ratios: np.ndarray) -> tuple[float, float, float]:
-    """A constant, the evidence of the most suspicious run of windows, and the number of windows, on log scales."""
+def _evidence(gains: np.ndarray, log_ratios: np.ndarray) -> float:
+    """From 0 up; NaN without windows. The best run counts for less, the more windows it could have started at."""
+    if not len(gains):
+        return math.nan
     running = np.cumsum(np.append(0.0, log_ratios[gains.clip(0, _MAX_GAIN)]))
-    return 1.0, math.log1p((running - np.minimum.accumulate(running)).max()), math.log1p(len(gains))
+    best_run = (running - np.minimum.accumulate(running)).max()
+    return math.log1p(best_run + math.log((1 + (len(gains) - 1) * math.exp(-best_run)) / len(gains)))
 
 
 def _fit_logistic(features: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -151,12 +158,12 @@ def _fit_logistic(features: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> np.
     weights = np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):
         chance = _logistic(features @ weights)
-        slope = features.T @ (n * (chance - toxic)) + _RIDGE * weights
+        gradient = features.T @ (n * (chance - toxic)) + _RIDGE * weights
         curvature = (features.T * (n * chance * (1 - chance))) @ features + _RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, slope)
+        step = np.linalg.solve(curvature, gradient)
         weights -= step / max(np.abs(step).max() / 2, 1)
     return weights
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))
+    return (1 + np.tanh(logits / 2)) / 2
