@@ -3,7 +3,7 @@ WITH payloads AS (
     FROM pages
 ), referred AS (
     SELECT *,
-        CASE WHEN payload_bytes >= 100 THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS original
+        nullif(min(page_id) FILTER (payload_bytes >= 100) OVER (PARTITION BY payload_digest), page_id) AS original
     FROM payloads
 )
 SELECT page_id, payload_bytes, payload_digest,

@@ -2,7 +2,9 @@ WITH texts AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+    )
 ), items AS (
     SELECT id AS item_id, words, least(len(words), 10) AS n FROM texts WHERE is_item AND len(words) > 0
 ), item_windows AS (
@@ -19,7 +21,10 @@ WITH texts AS (
     FROM ahead JOIN (SELECT DISTINCT n FROM items) ON n <= len(words)
 ), hits AS (
     SELECT doc_id, count(DISTINCT hit) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS item_ids
-    FROM (SELECT doc_id, item_id, unnest(range(place, place + n)) AS hit FROM document_windows JOIN item_windows USING (passage))
+    FROM (
+        SELECT doc_id, item_id, unnest(range(place, place + n)) AS hit
+        FROM document_windows JOIN item_windows USING (passage)
+    )
     GROUP BY doc_id
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,

@@ -52,7 +52,8 @@ def plan_mixture(docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column |
     its quota by at most half a document. ``tokens`` measures a document, by default in words between white space.
 
     Null is a source like any other. Null texts and counts have no tokens, and a source without tokens is not drawn.
-    Rows equal in id, text and source are drawn together, as one document with the tokens of all. Null ids share a block.
+    Rows equal in id, text and source are drawn together, as one document with the tokens of all. Null ids share a
+    block, and other columns are ignored.
     """
     shown = "identity.doc_id", "origin.source", "n_tokens", "epoch", "weight", "exponent", "position"
     draws = materialize(_draws(docs, mixture, tokens))

@@ -39,7 +39,7 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 class Hashing:
     """More ``projections`` leave fewer vectors to verify. A task holds about twice ``block_rows`` vectors at a time.
 
-    ``miss_rate`` is the accepted chance of overlooking a vector at the edge of the search radius; nearer ones are safer.
+    ``miss_rate`` is the chance of overlooking a vector at the edge of the search radius; nearer ones are safer.
     """
 
     projections: int = 96

@@ -19,7 +19,6 @@ from xxhash import xxh64_intdigest
 
 from roadbook.llm.corpus import text_or_empty
 from roadbook.llm.running import maxima_before
-from roadbook.operators.lookup import look_up
 from roadbook.workspace import materialize
 
 _MARKS = re.compile(r"(?:[ \t]*+>)*+")
@@ -87,7 +86,8 @@ def link_replies(messages: DataFrame, follow_on: bool = False) -> DataFrame:
     traced = maxima_before(passages, ["conv_id", "passage"], stretch, ["post", F.desc("level")], original=as_author)
     quotes = traced.where((F.col("level") > 0) & F.isnotnull("original"))
     votes = quotes.groupBy("post", "level", "original").agg(F.sum("size").alias("size"))
-    parents = votes.groupBy("post").agg(F.max(F.struct(-F.col("level"), "size", "original"))["original"].alias("parent"))
+    best = F.max(F.struct(-F.col("level"), "size", "original"))
+    parents = votes.groupBy("post").agg(best["original"].alias("parent"))
     return parsed.drop("passages").join(parents, "post", "left")
 
 
@@ -114,7 +114,7 @@ def _places(posts: DataFrame) -> DataFrame:
 
 
 def _parse(text: str, follow_on: bool) -> dict:
-    """A message's own words, and the hash, level and size of each passage. The line that names a quote's author goes."""
+    """A message's own words, and the hash, level and size of each passage. A quote's attribution line goes."""
     blocks = [(level, list(lines)) for level, lines in groupby(text.split("\n"), _quote_level)]
     own_lines, sizes = [], {}
     for (level, lines), (next_level, _) in zip(blocks, [*blocks[1:], (0, None)]):
