@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from operator import attrgetter, itemgetter
 
 import pyarrow as pa
@@ -30,6 +31,9 @@ REMOVED = "[REMOVED]"
 _WORD = re.compile(r"\w+")
 # So many of the most frequent harmless terms are known to every task, which spares most words the look-up.
 _KNOWN_HARMLESS_TERMS = 200_000
+# What a task holds as Python objects before it passes them on.
+_COUNTS_AT_ONCE = 300_000
+_TEXTS_AT_ONCE = 128
 
 _COUNTS = pa.schema({"entity": pa.int64(), "term": pa.string(), "n": pa.int64()})
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "replacement": pa.string()})
@@ -75,12 +79,13 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     @F.arrow_udf("array<string>")
     def doubtful_terms(batch: pa.Array) -> pa.Array:
         found = (_terms(_read(text.as_py(), policy)[0], policy) - known_harmless.value for text in batch)
-        return pa.array(map(list, found), pa.list_(pa.string()))
+        return pa.concat_arrays([pa.array([list(terms)], pa.list_(pa.string())) for terms in found])
 
     # Unlike the plain form, the outer form makes Spark add no filter that would read the texts a second time.
     doubtful = texts.select("identity", F.explode_outer(doubtful_terms("text")).alias("term"))
     mentions = look_up(doubtful, revealing, ["term"], "semi", spread_by=["identity"])
-    marked = look_up(texts, mentions.groupBy("identity").agg(F.collect_set("term").alias("terms")), ["identity"], "left")
+    by_document = mentions.groupBy("identity").agg(F.collect_set("term").alias("terms"))
+    marked = look_up(texts, by_document, ["identity"], "left")
     marked = marked.select(F.col("identity.doc_id").cast("bigint").alias("doc_id"), "text", "terms")
     return marked.mapInArrow(partial(_rewrite_batches, policy=policy), from_arrow_schema(_SANITISED))
 
@@ -96,7 +101,7 @@ def count_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def disclosures(counts: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """``term``, ``entity``, ``disclosed_bits`` and ``entity_bits`` of the pairs in `count_terms` that disclose too much.
+    """``term``, ``entity``, ``disclosed_bits`` and ``entity_bits`` of the counted pairs that disclose too much.
 
     A protected term always discloses itself.
     """
@@ -146,27 +151,33 @@ def _terms(words: list[str], policy: Policy) -> set[str]:
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        alone, paired = Counter({None: batch.num_rows}), Counter()
-        for text in batch["text"]:
-            words, entities = _read(text.as_py(), policy)
-            alone.update(_terms(words, policy))
-            pairs = set()
-            for name, start, end in entities:
-                entity = xxh64_intdigest(name.encode()) - 2**63
-                context = words[max(start - policy.context_words, 0) : end + policy.context_words]
-                pairs.update((entity, term) for term in (None, *_terms(context, policy)))
-            paired.update(pairs)
+    texts = (text.as_py() for batch in batches for text in batch["text"])
+    for first in texts:
+        alone, paired = Counter(), Counter()
+        for text in chain([first], texts):
+            words, entities = _read(text, policy)
+            alone.update([None, *_terms(words, policy)])
+            paired.update(set(_co_occurrences(words, entities, policy)))
+            if len(alone) + len(paired) >= _COUNTS_AT_ONCE:
+                break
         yield pa.record_batch([[None] * len(alone), list(alone), list(alone.values())], schema=_COUNTS)
         if paired:
             yield pa.record_batch([*zip(*paired), list(paired.values())], schema=_COUNTS)
 
 
+def _co_occurrences(words: list[str], entities: list[tuple], policy: Policy) -> Iterator[tuple[int, str | None]]:
+    for name, start, end in entities:
+        entity = xxh64_intdigest(name.encode()) - 2**63
+        context = words[max(start - policy.context_words, 0) : end + policy.context_words]
+        yield from ((entity, term) for term in (None, *_terms(context, policy)))
+
+
 def _rewrite_batches(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = (row.as_py() for row in batch.to_struct_array())
-        done = [{"doc_id": row["doc_id"], **_rewrite(row["text"], set(row["terms"] or ()), policy)} for row in rows]
-        yield pa.RecordBatch.from_pylist(done, _SANITISED)
+        for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+            rows = batch.slice(start, _TEXTS_AT_ONCE).to_pylist()
+            done = [row | _rewrite(row["text"], set(row["terms"] or ()), policy) for row in rows]
+            yield pa.RecordBatch.from_pylist(done, _SANITISED)
 
 
 def _rewrite(text: str, revealing: set[str], policy: Policy) -> dict:
