@@ -70,4 +70,4 @@ def decode(messages: DataFrame, record: Record, keep: Sequence[str] = (), strict
         return parse_iso(value) if field.type == "timestamp" else value
 
     columns = {field.column: typed(field) for field in record.fields}
-    return with_computed(parsed, columns).select(*keep, *columns)
+    return with_computed(parsed.select(*keep, "body"), columns).select(*keep, *columns)
