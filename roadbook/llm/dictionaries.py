@@ -6,8 +6,8 @@ learns the words that set toxic texts apart, and the ordinary one learns the ord
 """
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -47,8 +47,8 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(text.casefold())
 
 
-def train_dictionaries(toxic_texts: Sequence[Iterable[str]], ordinary_counts: Counter) -> Dictionaries:
-    """Train on the different words of each toxic text, and on the number of ordinary texts that have each word."""
+def train_dictionaries(toxic_texts: Mapping[str, Sequence[int]], ordinary_counts: Mapping[str, int]) -> Dictionaries:
+    """Train on the ids of the toxic texts, and the number of ordinary texts, that have each word."""
     telling = _telling_words(toxic_texts, ordinary_counts)
     excluded = set(telling)
     common = (word for word, n in ordinary_counts.items() if n >= _MIN_TEXTS and word not in excluded)
@@ -63,22 +63,18 @@ def train_dictionaries(toxic_texts: Sequence[Iterable[str]], ordinary_counts: Co
     return _assemble(lookalikes, telling)
 
 
-def _telling_words(toxic_texts: Sequence[Iterable[str]], ordinary_counts: Counter) -> list[str]:
+def _telling_words(toxic_texts: Mapping[str, Sequence[int]], ordinary_counts: Mapping[str, int]) -> list[str]:
     """Greedily cover the toxic texts with words that are rare elsewhere, the most telling first."""
-    texts_with = defaultdict(list)
-    for number, words in enumerate(toxic_texts):
-        for word in words:
-            texts_with[word].append(number)
     contrast = {
-        word: len(numbers) / (ordinary_counts[word] + 1)
-        for word, numbers in texts_with.items()
-        if len(numbers) >= max(_MIN_TEXTS, _MIN_CONTRAST * ordinary_counts[word])
+        word: len(texts) / (ordinary_counts[word] + 1)
+        for word, texts in toxic_texts.items()
+        if len(texts) >= max(_MIN_TEXTS, _MIN_CONTRAST * ordinary_counts[word])
     }
     # A text counts half for each word that explains it already, which keeps out the chance words of near copies.
-    unexplained, telling = np.ones(len(toxic_texts)), []
+    n_explaining, telling = Counter(), []
     for word in sorted(contrast, key=lambda word: (-contrast[word], word)):
-        if unexplained[texts_with[word]].sum() >= 0.5:
-            unexplained[texts_with[word]] /= 2
+        if sum(0.5 ** n_explaining[text] for text in toxic_texts[word]) >= 0.5:
+            n_explaining.update(toxic_texts[word])
             telling.append(word)
     return telling
 

@@ -10,8 +10,6 @@ with dictionaries that were trained without it.
 """
 
 import math
-import sys
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -72,14 +70,9 @@ def train_toxicity(
     labelled = look_up(docs.select("doc_id", text_or_empty().alias("text")), marks, ["doc_id"])
     labelled = labelled.withColumn("draw", F.xxhash64("text")).withColumn("fold", F.pmod("draw", F.lit(_FOLDS)))
 
-    toxic_texts, ordinary_counts = _summarise(_sample(labelled, sample_rows, sample_bytes))
-    all_ordinary = sum(ordinary_counts, Counter())
-    without_fold = [
-        train_dictionaries([words for words, own in toxic_texts.items() if own != fold], all_ordinary - counts)
-        for fold, counts in enumerate(ordinary_counts)
-    ]
-    calibration = _calibrate(labelled, without_fold, window_words)
-    return ToxicityModel(train_dictionaries(list(toxic_texts), all_ordinary), window_words, *calibration)
+    words = _count_words(_sample(labelled, sample_rows, sample_bytes))
+    calibration = _calibrate(labelled, [_train(words, left_out=fold) for fold in range(_FOLDS)], window_words)
+    return ToxicityModel(_train(words, left_out=None), window_words, *calibration)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -87,7 +80,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score(F.col("text")) < threshold)
 
 
-def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """The first different texts of each class in the order of their hashes. One that does not fit is passed over."""
     sizes = labelled.groupBy("draw").agg(F.max("toxic").alias("toxic"), F.max(F.octet_length("text")).alias("size"))
     sizes, chosen = materialize(sizes), []
@@ -99,20 +92,37 @@ def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
                 chosen.append(row)
     keys = pa.Table.from_pylist(chosen, pa.schema({"draw": pa.int64(), "toxic": pa.int32()}))
     texts = labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(keys)), ["draw", "toxic"], "semi")
-    return texts.dropDuplicates(["draw"]).select("toxic", "fold", "text").toArrow()
-
-
-def _summarise(sample: pa.Table) -> tuple[dict[tuple[str, ...], int], list[Counter]]:
-    """The different words of each toxic text with its fold, and for each fold how many ordinary texts have a word."""
-    toxic_texts, ordinary_counts = {}, [Counter() for _ in range(_FOLDS)]
-    for toxic, fold, text in zip(sample["toxic"].to_pylist(), sample["fold"].to_pylist(), sample["text"]):
-        words = map(sys.intern, set(words_of(text.as_py())))
-        if toxic:
-            words = tuple(sorted(words))
-            toxic_texts[words] = min(fold, toxic_texts.get(words, fold))
-        else:
-            ordinary_counts[fold].update(words)
-    return toxic_texts, ordinary_counts
+    return texts.dropDuplicates(["draw"])
+
+
+def _count_words(sample: DataFrame) -> pa.Table:
+    """Each ``word`` of several texts, the number of ``ordinary`` ones in each fold, and the draws of ``toxic`` ones.
+
+    The draws are left out where the ordinary texts are more, whichever fold is set aside.
+    """
+
+    @F.arrow_udf("string")
+    def different_words(texts: pa.Array) -> pa.Array:
+        return pa.array([" ".join(set(words_of(text.as_py()))) for text in texts])
+
+    is_toxic, n_toxic = F.col("toxic") == 1, F.size("toxic")
+    words = sample.select("toxic", "draw", "fold", F.explode(F.split(different_words("text"), " ")).alias("word"))
+    counts = words.groupBy("word").agg(
+        F.count_if(~is_toxic).alias("n_ordinary"),
+        F.array(*(F.count_if(~is_toxic & (F.col("fold") == fold)) for fold in range(_FOLDS))).alias("ordinary"),
+        F.sort_array(F.collect_list(F.when(is_toxic, F.col("draw")))).alias("toxic"),
+    )
+    draws = F.when(n_toxic >= F.col("n_ordinary") - F.array_max("ordinary"), F.col("toxic")).alias("toxic")
+    repeated = counts.where((F.col("word") != "") & (n_toxic + F.col("n_ordinary") > 1))
+    return repeated.select("word", "ordinary", draws).toArrow()
+
+
+def _train(words: pa.Table, left_out: int | None) -> Dictionaries:
+    by_fold = words["ordinary"].combine_chunks().flatten().to_numpy().reshape(-1, _FOLDS)
+    n_ordinary = by_fold[:, np.arange(_FOLDS) != left_out].sum(axis=1)
+    listed = words.select(["word", "toxic"]).drop_null().to_pydict().values()
+    toxic_texts = {word: [draw for draw in draws if draw % _FOLDS != left_out] for word, draws in zip(*listed)}
+    return train_dictionaries(toxic_texts, dict(zip(words["word"].to_pylist(), n_ordinary.tolist())))
 
 
 def _calibrate(labelled: DataFrame, without_fold: list[Dictionaries], window_words: int) -> tuple[tuple, float, float]:
