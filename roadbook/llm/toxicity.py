@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from roadbook.llm.corpus import text_or_empty
 from roadbook.llm.dictionaries import Dictionaries, train_dictionaries, words_of
 from roadbook.operators.lookup import look_up
+from roadbook.operators.sizing import hash_sample
 from roadbook.workspace import materialize
 
 _FOLDS = 4
@@ -81,12 +82,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """The first different texts of each class in the order of their hashes. One that does not fit is passed over."""
+    """Different texts of each class, drawn by their hashes. One that does not fit is passed over."""
     sizes = labelled.groupBy("draw").agg(F.max("toxic").alias("toxic"), F.max(F.octet_length("text")).alias("size"))
     sizes, chosen = materialize(sizes), []
-    for toxic in (0, 1):
-        room = max_bytes
-        for row in sizes.where(F.col("toxic") == toxic).orderBy("draw").limit(max_rows).toArrow().to_pylist():
+    for toxic, n_texts in sizes.groupBy("toxic").count().collect():
+        room, thinned = max_bytes, hash_sample(sizes.where(F.col("toxic") == toxic), ["draw"], 2 * max_rows / n_texts)
+        for row in thinned.orderBy("draw").limit(max_rows).toArrow().to_pylist():
             if row["size"] <= room:
                 room -= row["size"]
                 chosen.append(row)
