@@ -82,25 +82,16 @@ def publish_weather(
     its ``messages``, which is returned.
     """
     tracks = _stored_timed(read_tracks(files, ["point_time"]), folder)
-    refreshes = tracks.select(*_FILE, F.inline(throttle_array(F.col("points"), "point_time", interval)))
+    placed = F.transform("points", lambda point, place: point.withField("place", place))
+    refreshes = tracks.select(*_FILE, F.inline(throttle_array(placed, "point_time", interval)))
     fetched = fetch_answers(refreshes, responses, _POINT)
     store(failed_refreshes(fetched), f"{folder}/failed_refreshes")
 
-    # A file is one row already, so its few refreshes can be too.
-    in_order = Window.partitionBy("file_id").orderBy("point_no")
-    held = (F.last(service, ignorenulls=True).over(rows_so_far(in_order)).alias(service) for service in SERVICES)
-    until = F.lead("point_no").over(in_order).alias("until")
-    stretches = fetched.select(*_POINT, *successes()).select(*_POINT, until, *held)
-    by_file = stretches.where(present(*SERVICES)).groupBy("file_id")
-    holds = by_file.agg(F.collect_list(F.struct(F.col("point_no").alias("since"), "until", *SERVICES)).alias("holds"))
-
-    def is_covered(point: Column) -> Column:
-        return (point.point_no >= F.col("since")) & ~(point.point_no >= F.col("until")).eqNullSafe(True)
-
+    n_covered = F.coalesce("next_place", F.size("points")) - F.col("place")
     records = (
-        look_up(tracks, holds, ["file_id"])
-        .select(*_FILE, "points", F.inline(F.sort_array("holds")))
-        .select(*_FILE, *SERVICES, F.inline(F.filter("points", is_covered)))
+        look_up(tracks, _holds_by_file(fetched), ["file_id"])
+        .select(*_FILE, "points", F.inline("holds"))
+        .select(*_FILE, *SERVICES, F.inline(F.slice("points", F.col("place") + 1, n_covered)))
         .select(*_POINT, "device_id", F.col("point_time").alias("event_time"), *HELD_VALUES)
     )
     values = records.drop(*_POINT, "device_id").columns
@@ -153,6 +144,19 @@ def failure_records(points: DataFrame) -> DataFrame:
     )
 
 
+def _holds_by_file(fetched: DataFrame) -> DataFrame:
+    """What a file ``holds`` from each refresh to the next. The file is one row already, so its refreshes can be too."""
+    in_order = Window.partitionBy("file_id").orderBy("place")
+    held = {service: F.last(service, ignorenulls=True).over(rows_so_far(in_order)) for service in SERVICES}
+    return (
+        fetched.select("file_id", "place", *successes())
+        .withColumns({**held, "next_place": F.lead("place").over(in_order)})
+        .where(present(*SERVICES))
+        .groupBy("file_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "next_place", *SERVICES))).alias("holds"))
+    )
+
+
 def _stored_timed(tracks: DataFrame, folder: str) -> DataFrame:
     """Store the tracks, and go on with their timed points."""
     timed = F.filter("points", lambda point: point.point_time.isNotNull())
