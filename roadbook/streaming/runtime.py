@@ -11,7 +11,7 @@ from roadbook.operators.sizing import is_small, small_key_rows
 from roadbook.sinks.tables import VersionedTable
 
 _POLL_S = 0.05
-# An ordered backlog is committed in ranges that give each core about this many small keys' worth of rows.
+# An ordered backlog is committed in ranges that give each task about this many small keys' worth of rows.
 _SMALL_KEYS_PER_RANGE = 50
 
 
@@ -75,8 +75,9 @@ def for_each_range(
     def handle_ranges(batch: DataFrame, batch_no: int) -> None:
         known = cuts.read().collect()
         if not is_small(batch) and all(row.batch_no != batch_no for row in known):
-            range_rows = _SMALL_KEYS_PER_RANGE * small_key_rows(spark) * spark.sparkContext.defaultParallelism
-            if n_cuts := batch.count() // range_rows:
+            # The checkpoint fixes this setting, so a restart on a cluster of another size decides alike.
+            n_tasks = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            if n_cuts := batch.count() // (_SMALL_KEYS_PER_RANGE * small_key_rows(spark) * n_tasks):
                 quantiles = F.percentile_approx(order, [(n + 1) / (n_cuts + 1) for n in range(n_cuts)])
                 cuts.append(batch.select(F.lit(batch_no).alias("batch_no"), F.explode(quantiles).alias("cut")))
                 known = cuts.read().collect()
