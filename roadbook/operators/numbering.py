@@ -22,7 +22,7 @@ def number_in_place(rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataF
         rows = rows.withColumn("_row", row_id).sortWithinPartitions(*by, "_row")
     placed = materialize(rows.withColumn("_row", row_id)).withColumn("_task", F.shiftright("_row", _ROW_BITS))
     # One row for each task and key, however many rows there are.
-    runs = placed.groupBy(*by, "_task").agg(F.count("*").alias("n"), F.min("_row").alias("first"))
+    runs = placed.groupBy(*by, "_task").agg(F.count("*").alias("n"), F.min("_row").alias("first")).coalesce(1)
     n_before = F.sum("n").over(Window.partitionBy(*by).orderBy("_task")) - F.col("n")
     shifts = runs.select(*by, "_task", (n_before - F.col("first")).alias("_shift"))
     numbered = placed.join(F.broadcast(shifts), [*by, "_task"]).withColumn(name, F.col("_row") + F.col("_shift"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadbook.functions.json_text import json_kind, json_string, with_json_object
-from roadbook.functions.values import present
+from roadbook.functions.values import present, with_computed
 from roadbook.operators.sizing import on_every_core
 
 READING_TYPES = {
@@ -43,7 +43,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "air": {"air_quality_index": F.when(json_kind(F.col("index")) == "integer", F.col("index").try_cast("int"))},
     }
     # As columns, the values are worked out once, however often they are named below.
-    parsed = parsed.withColumns(firsts).withColumns({**fields["weather"], **fields["air"]})
+    parsed = with_computed(parsed, firsts).withColumns({**fields["weather"], **fields["air"]})
     readings = (
         F.when((F.col("service") == service) & present(*values), F.struct(*values)).alias(service)
         for service, values in fields.items()
