@@ -16,11 +16,13 @@ from roadbook.operators.asof import asof_join, trailing_summary
 from roadbook.operators.components import connected_components
 from roadbook.operators.dedupe import thin_copies
 from roadbook.operators.least_squares import fit_least_squares
+from roadbook.operators.lookup import look_up
 from roadbook.operators.proximity import CircleIndex, Nearness
 from roadbook.operators.ranking import min_median_max
 from roadbook.operators.series import Series
 from roadbook.operators.sessions import merge_spans
 from roadbook.operators.shortest_paths import least_costs
+from roadbook.operators.sizing import BROADCAST_SETTING
 from roadbook.operators.throttle import throttle
 from tests import brute_force
 from tests.helpers import assert_same_rows, at, dicts, grouped, make_table, tuples
@@ -282,3 +284,16 @@ def test_least_squares_equals_numpy_and_notices_dependent_features(spark):
     assert not fit_least_squares(rows.withColumn("y", 3 * F.col("x") + 1), ["x", "y"], "target").is_unique
     assert not fit_least_squares(rows.withColumn("y", F.lit(0.1)), ["x", "y"], "target").is_unique
     assert fit_least_squares(rows.withColumn("target", F.lit(0.1)), ["x", "y"], "target").r_squared is None
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_look_up_too_large_to_broadcast_is_salted_and_equals_the_join(spark, how):
+    rows = spark.range(300).selectExpr("if(id % 3 = 0, 7, nullif(id, 1)) AS key", "id")
+    facts = spark.range(5, 50).selectExpr("id AS key", "repeat('x', int(id)) AS fact")
+    spark.conf.set(BROADCAST_SETTING, "2000")
+    try:
+        joined = look_up(rows, facts, ["key"], how, spread_by=["id"])
+    finally:
+        spark.conf.unset(BROADCAST_SETTING)
+    assert "_salt" in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert_same_rows(joined, rows.join(facts, "key", how))

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from roadbook.jobs import all_jobs
+from roadbook.plans.cameras.sightings import decode_snapshots
+from roadbook.sources.tables import read_table
 
 
 @pytest.fixture
@@ -71,3 +73,10 @@ def test_json_is_parsed_once(plan_of, name):
 
 def test_a_distance_join_is_an_equi_join(plan_of):
     assert not re.search("Cartesian|NestedLoop", plan_of("incident_nearby_devices"))
+
+
+def test_only_the_snapshots_of_repeated_ids_are_shuffled(spark, sample_dir, capsys):
+    decode_snapshots(read_table(spark, sample_dir, "traffic_data")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.findall(r"hashpartitioning\((\w+)#\d+, \d+\), ENSURE", plan) == ["id"]
+    assert re.search(r"(?s)- Exchange \(\d+\).*BroadcastHashJoin LeftSemi", plan)
