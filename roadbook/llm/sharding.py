@@ -63,13 +63,14 @@ def shard_of(key: Column, layout: Sequence[Shard]) -> Column:
 def assign_shards(docs: DataFrame, layout: Sequence[Shard], key: str = "doc_id") -> DataFrame:
     """Add ``shard`` and ``slot``, the row's gapless place in it from 0, replacing any columns of those names.
 
-    Slots follow a hash of the key, so each shard is in a repeatable shuffled order. No other column matters. Rows with
-    equal keys, null included, are all kept and take neighbouring slots of one shard in no fixed order.
+    Rows with equal values of ``key``, null included, share a shard, however many they are. Slots follow a hash of
+    ``doc_id``, so each shard is in a repeatable shuffled order; rows with equal or null ids are all kept, and take
+    neighbouring slots in no fixed order. No other column matters.
     """
-    keys = shard_of(F.col(key), layout).alias("shard"), F.xxhash64(key).alias("rank"), F.col(key).alias("key")
+    keys = shard_of(F.col(key), layout).alias("shard"), F.xxhash64("doc_id").alias("rank")
     rows = packed(docs.drop("shard", "slot"), *keys)
-    stretch = F.shiftright("rank", 64 - _STRETCH_BITS)
-    return sums_before(rows, ["shard"], stretch, ["rank", "key"], slot=F.lit(1)).select("document.*", "shard", "slot")
+    stretch, order = F.shiftright("rank", 64 - _STRETCH_BITS), ["rank", "document.doc_id"]
+    return sums_before(rows, ["shard"], stretch, order, slot=F.lit(1)).select("document.*", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, layout: Sequence[Shard], folder: str, rows_per_file: int = 100_000) -> None:

@@ -17,6 +17,7 @@ CLASHING = (
     *("identity", "document", "fingerprint", "keeper", "count", "words", "spans", "terms", "origin", "epoch", "rank"),
     *("key", "n_tokens", "score", "toxic", "post", "parent", "page", "digest", "dims", "block", "_salt", "_stretch"),
 )
+INSULTS = ("numbskull", "dunderhead", "nincompoop", "badehead")
 
 
 def table(spark, name: str, rows: list[tuple]) -> DataFrame:
@@ -33,6 +34,12 @@ def prose(seed: int, n_words: int, vocabulary: int = 400) -> str:
     return " ".join(syllables[n % 20] + syllables[n // 20 % 20] + "n" * (n // 400) for n in numbers)
 
 
+def rant(seed: int, n_words: int) -> str:
+    """`prose` in which every thirteenth word is an insult."""
+    words = prose(seed, n_words).split()
+    return " ".join(INSULTS[(seed + at) % 4] if at % 13 == 0 else word for at, word in enumerate(words))
+
+
 def stated_result(data_dir: str, name: str) -> pa.Table:
     """What the DuckDB statement of that name gives on a data folder's corpus tables."""
     with duckdb.connect() as connection:

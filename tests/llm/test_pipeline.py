@@ -7,8 +7,7 @@ import pytest
 from corpus_pipeline import STAGES, run
 from roadbook.sources.tables import table_path
 from tests.helpers import assert_same_rows, dicts
-from tests.llm.samples import prose, table
-from tests.llm.test_toxicity import rant
+from tests.llm.samples import prose, rant, table
 
 ITEM = prose(5000, 25)
 CLEAN = [(n, prose(n, 400), "en", "hot" if n % 3 else "rare") for n in range(120)] + [(120, None, None, "hot")]

@@ -1,11 +1,21 @@
 """Conversations rebuilt from quotes. All messages here are made up."""
 
+import pytest
+
+from roadbook.llm import quotations
 from roadbook.llm.corpus import read_corpus
 from roadbook.llm.quotations import build_conversations, link_replies
 from tests.helpers import assert_same_rows, dicts, grouped, load_rows
 from tests.llm.samples import prose, table
 
 
+@pytest.fixture(params=["in tasks", "distributed"], autouse=True)
+def both_ways_of_linking(request, monkeypatch):
+    """Run every test again with all threads of more than one message taken for large."""
+    if request.param == "distributed":
+        monkeypatch.setattr(quotations, "_SMALL_THREAD_MESSAGES", 1)
+
+
 def chat(*turns):
     return "".join(f"<|{role}|>\n{content}<|end|>\n" for role, content in turns)
 
@@ -15,7 +25,7 @@ def outline(conversations):
     return [(*map(row.get, shown), [message["turn"] for message in row["messages"]]) for row in dicts(conversations)]
 
 
-def test_interleaved_discussions_are_told_apart_and_lose_their_quotes(spark, both_joins):
+def test_interleaved_discussions_are_told_apart_and_lose_their_quotes(spark):
     thread = [
         (1, 0, "ann", "Which tyres suit wet roads? Mine slip."),
         (1, 1, "bob", "Is the track open on Sunday"),

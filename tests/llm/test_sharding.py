@@ -67,6 +67,13 @@ def test_odd_rows_all_get_slots_however_they_arrive(spark, both_joins):
     assert_same_rows(again, [row.values() for row in places])
 
 
+def test_another_key_keeps_its_groups_together(spark):
+    docs = table(spark, "documents", [(n, "copy" if n % 2 else str(n)) for n in range(200)])
+    placed = dicts(assign_shards(docs, SHARD_LAYOUT, key="text"))
+    assert len({row["shard"] for row in placed if row["text"] == "copy"}) == 1
+    assert len({(row["shard"], row["slot"]) for row in placed}) == 200
+
+
 def test_written_shards_and_an_empty_table(spark, tmp_path):
     docs = table(spark, "documents", [(n, "text") for n in range(100)])
     write_shards(docs, SHARD_LAYOUT[:3], str(tmp_path / "shards"), rows_per_file=20)

@@ -8,15 +8,7 @@ from pyspark.sql import functions as F
 from roadbook.llm.queries import toxicity_model, toxicity_scores
 from roadbook.llm.toxicity import drop_toxic, train_toxicity
 from tests.helpers import assert_same_rows, dicts, load_rows, tuples
-from tests.llm.samples import prose, table
-
-INSULTS = ("numbskull", "dunderhead", "nincompoop", "badehead")
-
-
-def rant(seed, n_words):
-    words = prose(seed, n_words).split()
-    return " ".join(INSULTS[(seed + at) % 4] if at % 13 == 0 else word for at, word in enumerate(words))
-
+from tests.llm.samples import INSULTS, prose, rant, table
 
 DOCS = [(n, (prose if n % 4 else rant)(n, 30 + n % 50)) for n in range(300)]
 LABELS = [(n, None, int(n % 4 == 0)) for n in range(300)]
