@@ -13,14 +13,17 @@ from typing import NamedTuple
 import numpy as np
 import zstandard
 
-_WORD = re.compile(r"\w+")
+# A telling word is in at least this many times as many toxic as ordinary texts.
+MIN_CONTRAST = 4
+
+_OTHER_SEPARATORS = re.compile(r"[^\x00-\x7f\w]")
+_ASCII_SEPARATORS_TO_SPACE = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256))
 # Zstandard stores very short inputs as they are and seeks no match near their end. A compressible tail prevents both.
 _TAIL = "\0" * 24
 _FILLER = "\1"
 _PARAMETERS = {"strategy": zstandard.STRATEGY_LAZY, "min_match": 6, "search_log": 5, "hash_log": 16, "chain_log": 16}
 
 _MIN_TEXTS = 2
-_MIN_CONTRAST = 4
 _LOOKALIKE_ROUNDS = 8
 
 
@@ -33,18 +36,26 @@ class Dictionaries(NamedTuple):
     def comparer(self, window_words: int) -> Callable[[Sequence[str]], np.ndarray]:
         """A function from words to the gain of each of their windows: the bytes that the toxic dictionary saves."""
         ordinary, toxic = (_compressor(content).compress for content in self)
+        bare = f" {_TAIL}".encode()
+        saved_on_tail = len(bare) - len(toxic(bare))
+
+        def gain(window: bytes) -> int:
+            # Where the toxic dictionary has no match, the ordinary one, whose words it includes, has none either.
+            size = len(toxic(window))
+            return len(ordinary(window)) - size if len(window) - size > saved_on_tail else 0
 
         def gains(words: Sequence[str]) -> np.ndarray:
             starts = range(0, len(words), window_words)
             windows = (f" {' '.join(words[at : at + window_words])} {_TAIL}".encode() for at in starts)
-            return np.fromiter((len(ordinary(window)) - len(toxic(window)) for window in windows), np.int64)
+            return np.fromiter(map(gain, windows), np.int64)
 
         return gains
 
 
 def words_of(text: str) -> list[str]:
     """The case-folded words of a text, without what stands between them."""
-    return _WORD.findall(text.casefold())
+    spaced = _OTHER_SEPARATORS.sub(" ", text.casefold())
+    return spaced.encode().translate(_ASCII_SEPARATORS_TO_SPACE).decode().split()
 
 
 def train_dictionaries(toxic_texts: Mapping[str, Sequence[int]], ordinary_counts: Mapping[str, int]) -> Dictionaries:
@@ -68,7 +79,7 @@ def _telling_words(toxic_texts: Mapping[str, Sequence[int]], ordinary_counts: Ma
     contrast = {
         word: len(texts) / (ordinary_counts[word] + 1)
         for word, texts in toxic_texts.items()
-        if len(texts) >= max(_MIN_TEXTS, _MIN_CONTRAST * ordinary_counts[word])
+        if len(texts) >= max(_MIN_TEXTS, MIN_CONTRAST * ordinary_counts[word])
     }
     # A text counts half for each word that explains it already, which keeps out the chance words of near copies.
     n_explaining, telling = Counter(), []

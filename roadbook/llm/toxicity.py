@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadbook.llm.corpus import text_or_empty
-from roadbook.llm.dictionaries import Dictionaries, train_dictionaries, words_of
+from roadbook.llm.dictionaries import MIN_CONTRAST, Dictionaries, train_dictionaries, words_of
 from roadbook.operators.lookup import look_up
 from roadbook.operators.sizing import hash_sample
 from roadbook.workspace import materialize
@@ -99,7 +99,7 @@ def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
 def _count_words(sample: DataFrame) -> pa.Table:
     """Each ``word`` of several texts, the number of ``ordinary`` ones in each fold, and the draws of ``toxic`` ones.
 
-    The draws are left out where the ordinary texts are more, whichever fold is set aside.
+    The draws are left out for words that cannot be telling, whichever fold is set aside.
     """
 
     @F.arrow_udf("string")
@@ -113,9 +113,9 @@ def _count_words(sample: DataFrame) -> pa.Table:
         F.array(*(F.count_if(~is_toxic & (F.col("fold") == fold)) for fold in range(_FOLDS))).alias("ordinary"),
         F.sort_array(F.collect_list(F.when(is_toxic, F.col("draw")))).alias("toxic"),
     )
-    draws = F.when(n_toxic >= F.col("n_ordinary") - F.array_max("ordinary"), F.col("toxic")).alias("toxic")
+    can_tell = n_toxic >= MIN_CONTRAST * (F.col("n_ordinary") - F.array_max("ordinary"))
     repeated = counts.where((F.col("word") != "") & (n_toxic + F.col("n_ordinary") > 1))
-    return repeated.select("word", "ordinary", draws).toArrow()
+    return repeated.select("word", "ordinary", F.when(can_tell, F.col("toxic")).alias("toxic")).toArrow()
 
 
 def _train(words: pa.Table, left_out: int | None) -> Dictionaries:
