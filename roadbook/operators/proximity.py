@@ -24,6 +24,7 @@ from roadbook.functions.values import present
 from roadbook.operators.box_tree import BoxTree
 from roadbook.operators.crowds import by_lane, find_crowds, in_lanes, join_in_lanes, lane_by, lanes_from
 from roadbook.operators.groups import group_bounds
+from roadbook.operators.lookup import look_up
 from roadbook.operators.sizing import can_broadcast
 
 # Covers the floating-point error of Earth-centred coordinates.
@@ -91,6 +92,12 @@ class Nearness:
         """The id of a cell so small that all rows in it are near each other."""
         return _bucket_at(self._axes(0.99 / math.sqrt(3), 0.99))
 
+    def accompanied(self, rows: DataFrame, party: str) -> DataFrame:
+        """The rows whose bucket another ``party`` reaches. No other row is in any pair."""
+        reached = self._in_reached_buckets(rows).groupBy("bucket").agg((F.min(party) < F.max(party)).alias("is_shared"))
+        shared = reached.where("is_shared").select("bucket")
+        return look_up(self._in_own_bucket(rows), shared, ["bucket"], "semi", [party, "event_time"]).drop("bucket")
+
     def pairs(self, rows: DataFrame, others: DataFrame, party: str, crowds: DataFrame | None) -> DataFrame:
         """Each row with every near row of another ``party``, as struct ``other``, and their ``distance_m``.
 

@@ -27,8 +27,8 @@ def find_riding_groups(fixes: DataFrame, encounter: Nearness = ENCOUNTER, fewest
     """For each date, every linked device with its group's least device as ``group_id``, and the group's size.
 
     At a rally, everybody meets everybody. So if there are crowds, cheap and certain links first join riders
-    into parties. Fixes are then only compared between parties, and only if their two riders have enough fixes for
-    a link. That misses no link that changes a group.
+    into parties. Fixes are then only compared between parties, and only if their two riders have enough fixes in
+    company for a link. That misses no link that changes a group.
     """
     # A rider is a device on one date, so the groups of all dates are found together.
     rider = F.concat_ws(" ", utc_date("event_time"), "device_id").alias("rider")
@@ -39,6 +39,7 @@ def find_riding_groups(fixes: DataFrame, encounter: Nearness = ENCOUNTER, fewest
         encounters = encounter.pairs(fixes, fixes, "rider", crowds=None)
         links = _links(encounters.where(F.col("rider") < F.col("other.rider")), fewest_encounters)
     else:
+        fixes = materialize(encounter.accompanied(fixes, "rider"))
         parties = connected_components(_certain_links(fixes, encounter, fewest_encounters))
         riders = fixes.groupBy("rider").agg(F.count("*").alias("n_fixes"))
         riders = riders.join(parties.toDF("rider", "party"), "rider", "left")

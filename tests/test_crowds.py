@@ -45,7 +45,8 @@ def test_twice_the_rows_at_one_spot_are_about_twice_the_work(monkeypatch):
 
 
 def test_in_a_crowd_single_fixes_link_only_to_a_rider_with_three(spark, both_ways):
-    times = {f"single {n}": [0] for n in range(30)} | {"double": [0, 1], "host": [1000, 1010, 1030], "guest": [1015]}
+    times = {f"single {n}": [0, *range(2000 + 900 * n, 2900 + 900 * n, 300)] for n in range(30)}
+    times |= {"double": [0, 1], "host": [1000, 1010, 1030], "guest": [1015]}
     rows = [
         {"id": f"{device}/{second}", "device_id": device, "event_time": at(second), "latitude": 1.0, "longitude": 1.0}
         for device, seconds in times.items()
