@@ -10,11 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadbook.operators.sizing import hash_sample, small_key_rows
+from roadbook.operators.sizing import can_broadcast, hash_sample, small_key_rows
 from roadbook.session import parallelism
+from roadbook.workspace import materialize
 
-# The most buckets that get lanes. Any other bucket then has less than this part of the rows.
-_MAX_CROWDS = 4096
 _CROWDS_PER_SMALL_KEY = 200
 _SAMPLES_PER_CROWD = 16
 
@@ -22,25 +21,25 @@ _SAMPLES_PER_CROWD = 16
 def find_crowds(rows: DataFrame, identity: Sequence[str], party: str | None = None) -> DataFrame | None:
     """The crowded buckets, their ``n_lanes`` and the ``main_party`` of their rows; None if there are none.
 
-    All three come from a sample. They only steer how the work is divided.
+    All three come from a sample. They only steer how the work is divided. While the crowds are few, they are marked
+    for broadcast.
     """
     spark = rows.sparkSession
     crowd_rows = max(small_key_rows(spark) // _CROWDS_PER_SMALL_KEY, 1)
     rate = min(_SAMPLES_PER_CROWD / crowd_rows, 1.0)
     n_lanes = F.least(F.ceil(F.col("n_rows") / crowd_rows), F.lit(4 * parallelism(spark))).cast("int")
-    crowds = (
+    crowds = materialize(
         hash_sample(rows, identity, rate)
         .groupBy("bucket", (F.col(party) if party else F.lit(0)).alias("party"))
         .count()
         .groupBy("bucket")
         .agg((F.sum("count") / rate).alias("n_rows"), F.max_by("party", "count").alias("main_party"))
         .where(F.col("n_rows") > crowd_rows)
-        .orderBy(F.desc("n_rows"))
-        .limit(_MAX_CROWDS)
         .select("bucket", n_lanes.alias("n_lanes"), "main_party")
     )
-    found = crowds.toArrow()
-    return spark.createDataFrame(found) if found.num_rows else None
+    if not (n_crowds := crowds.count()):
+        return None
+    return F.broadcast(crowds) if can_broadcast(spark, n_crowds) else crowds
 
 
 def lane_by(*columns: str) -> Column:
@@ -55,7 +54,7 @@ def lanes_from(first_lane: Column) -> Column:
 
 def in_lanes(rows: DataFrame, crowds: DataFrame, lanes: Column, how: str = "left") -> DataFrame:
     """Give the rows their ``lane``; with an inner join, only those in a crowd."""
-    return rows.join(F.broadcast(crowds), "bucket", how).select(*rows.columns, lanes.alias("lane"))
+    return rows.join(crowds, "bucket", how).select(*rows.columns, lanes.alias("lane"))
 
 
 def by_lane(rows: DataFrame) -> DataFrame:

@@ -121,7 +121,7 @@ class Nearness:
             met = _parties_met(self.pairs(rows, others, party, None), identity, party)
         else:
             probes, targets = self._in_own_bucket(rows), _as_other(self._in_reached_buckets(others))
-            left, right = (side.join(F.broadcast(crowds), "bucket", "left_anti") for side in (probes, targets))
+            left, right = (side.join(crowds, "bucket", "left_anti") for side in (probes, targets))
             met = _parties_met(self._near(left.join(right, "bucket"), party), identity, party)
 
             lane, first_lane = _lanes(party)

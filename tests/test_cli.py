@@ -111,3 +111,8 @@ def test_the_monitor_stores_nothing_twice_and_delivers_everything_each_time(spar
         sizes.append(spark.table("training.failures_data").count())
     first, second = (tuples(spark.read.parquet(str(folder))) for folder in (tmp_path / "board").iterdir())
     assert sizes[0] == sizes[1] > 0 and sorted(first) == sorted(second) != []
+
+
+def test_a_table_is_archived_up_to_the_given_date(spark, command):
+    command("archive --data SAMPLE --tables gps_data --into TMP/tiers --before 2024-05-08 --database depot")
+    assert str(spark.sql("SELECT max(event_date) FROM depot.gps_data_archive").first()[0]) == "2024-05-07"
