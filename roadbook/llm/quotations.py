@@ -4,31 +4,43 @@ A line's leading ``>`` marks give its quote level. The lines and sentences of ea
 a quote is recognised even when it is trimmed, wrapped anew or in other case. Each quoted passage is joined to the
 latest earlier message of the thread that has it as its own words. A message answers the one from which it quotes the
 most, at the shallowest level that can be traced. The first answer to a message continues its conversation, and each
-further answer opens a new one. No thread, conversation or common passage has to fit into one task.
+further answer opens a new one.
+
+Small threads are shuffled once, and joined through a hash table inside their task. Large ones get the same result from
+distributed joins, in which no thread, conversation or common passage has to fit into one task.
 """
 
 import re
-from functools import reduce
-from itertools import groupby
+from collections import Counter
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from xxhash import xxh64_intdigest
 
 from roadbook.llm.corpus import text_or_empty
 from roadbook.llm.running import maxima_before
+from roadbook.operators.lookup import look_up
 from roadbook.workspace import materialize
 
 _MARKS = re.compile(r"(?:[ \t]*+>)*+")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes):\s*$")
 _SENTENCE_END = re.compile(r"[.!?]\s")
 _WORD = re.compile(r"\w+")
-_TURNS_PER_STRETCH = 1024
+_SMALL_THREAD_MESSAGES = 512
+_TURNS_PER_STRETCH = 512
+_MESSAGES_AT_ONCE = 256
 
 _PASSAGE = pa.struct({"passage": pa.int64(), "level": pa.int32(), "size": pa.int32()})
 _PARSED = pa.struct({"content": pa.string(), "passages": pa.list_(_PASSAGE)})
+_POST = pa.struct(dict.fromkeys(("conv_id", "turn", "hash"), pa.int64()))
+_LINK = {"post": _POST, "parent": _POST}
+_LINKED = pa.schema({**_LINK, "role": "string", "content": "string", "start": pa.struct(_LINK), "place": "int64"})
 
 
 def build_conversations(
@@ -41,11 +53,7 @@ def build_conversations(
     ``turn``, ``role`` and ``content``, each answering the one before. ``chat`` puts every role and content through the
     ``template``, with ``<|`` in them broken up. For the rest, see `link_replies`.
     """
-    linked = materialize(link_replies(messages, follow_on))
-    answers = linked.where(F.isnotnull("parent"))
-    steps = answers.groupBy(F.col("parent").alias("previous")).agg(F.min("post").alias("post"))
-    placed = linked.join(_places(linked.select("post", "parent").join(steps, "post", "left")), "post")
-
+    placed = link_replies(messages, follow_on)
     message = F.struct("post.turn", "role", "content").alias("message")
     parts = placed.groupBy("start", F.floor(F.col("place") / max_messages).alias("part")).agg(
         F.sort_array(F.collect_list(F.struct("place", message)))["message"].alias("messages")
@@ -64,20 +72,58 @@ def build_conversations(
 def link_replies(messages: DataFrame, follow_on: bool = False) -> DataFrame:
     """``post``, ``role``, ``content`` without quotes, and the ``parent`` post that it answers, for every message.
 
-    A post is a struct of ``conv_id``, ``turn`` and a hash that orders different messages with the same turn. A message
-    with no traceable quote has no parent, or with ``follow_on`` answers the message before it.
+    A post is a struct of ``conv_id``, ``turn`` and a hash that orders different messages with the same turn. ``start``
+    holds the post and parent of its conversation's first message, and ``place`` counts from there. A message with no
+    traceable quote has no parent, or with ``follow_on`` answers the message before it.
 
     Repeated rows count once. A null ``conv_id`` is a thread like any other, null turns come first, a null role is
     ``unknown`` and a null text is empty. Messages without words of their own are kept. Other columns are ignored.
     """
-
+    role, text = F.coalesce("role", F.lit("unknown")).alias("role"), text_or_empty().alias("text")
+    thread, turn = (F.col(name).cast("bigint").alias(name) for name in ("conv_id", "turn"))
+    post = F.struct(thread, turn, F.xxhash64(role, text).alias("hash"))
+    posts = messages.select(F.struct(thread).alias("thread"), post.alias("post"), role, text)
+    large = materialize(posts.groupBy("thread").count().where(F.col("count") > _SMALL_THREAD_MESSAGES).drop("count"))
+
+    small = look_up(posts, large, ["thread"], "anti", ["post"]).repartition("thread").sortWithinPartitions("post")
+    linked = small.mapInArrow(partial(_link_small_threads, follow_on=follow_on), from_arrow_schema(_LINKED))
+    if large.isEmpty():
+        return linked
+    return linked.unionByName(_link_large_threads(look_up(posts, large, ["thread"], "semi", ["post"]), follow_on))
+
+
+def _link_small_threads(batches: Iterator[pa.RecordBatch], follow_on: bool) -> Iterator[pa.RecordBatch]:
+    threads = groupby((row.as_py() for batch in batches for row in batch.to_struct_array()), itemgetter("thread"))
+    linked = (message for _, rows in threads for message in _link_thread(rows, follow_on))
+    while some := list(islice(linked, _MESSAGES_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(some, _LINKED)
+
+
+def _link_thread(rows: Iterator[dict], follow_on: bool) -> Iterator[dict]:
+    earlier, last_author, answered = [], {}, set()
+    for post, (row, *_) in groupby(rows, itemgetter("post")):
+        parsed, votes = _parse(row["text"], follow_on), Counter()
+        for passage, level, size in parsed["passages"]:
+            if level and passage in last_author:
+                votes[level, last_author[passage]] += size
+        last_author.update((passage, len(earlier)) for passage, level, _ in parsed["passages"] if level == 0)
+
+        *_, original = max(((-level, size, author) for (level, author), size in votes.items()), default=[None])
+        link = {"post": post, "parent": earlier[original]["post"] if votes else None}
+        if votes and original not in answered:
+            answered.add(original)
+            earlier.append({**link, "start": earlier[original]["start"], "place": earlier[original]["place"] + 1})
+        else:
+            earlier.append({**link, "start": link, "place": 0})
+        yield {**earlier[-1], "role": row["role"], "content": parsed["content"]}
+
+
+def _link_large_threads(posts: DataFrame, follow_on: bool) -> DataFrame:
     @F.arrow_udf(from_arrow_type(_PARSED))
     def parse(texts: pa.Array) -> pa.Array:
         return pa.array([_parse(text.as_py(), follow_on) for text in texts], _PARSED)
 
-    role, text = F.coalesce("role", F.lit("unknown")), text_or_empty()
-    post = F.struct("conv_id", "turn", F.xxhash64(role, text).alias("hash"))
-    parsed = messages.select(post.alias("post"), role.alias("role"), parse(text).alias("parsed"))
+    parsed = posts.select("post", "role", parse("text").alias("parsed"))
     parsed = materialize(parsed.select("post", "role", "parsed.*").dropDuplicates(["post"]))
 
     passages = parsed.select("post", "post.conv_id", F.inline("passages"))
@@ -87,8 +133,11 @@ def link_replies(messages: DataFrame, follow_on: bool = False) -> DataFrame:
     quotes = traced.where((F.col("level") > 0) & F.isnotnull("original"))
     votes = quotes.groupBy("post", "level", "original").agg(F.sum("size").alias("size"))
     best = F.max(F.struct(-F.col("level"), "size", "original"))
-    parents = votes.groupBy("post").agg(best["original"].alias("parent"))
-    return parsed.drop("passages").join(parents, "post", "left")
+    parents = materialize(votes.groupBy("post").agg(best["original"].alias("parent")))
+
+    first_answers = parents.groupBy(F.col("parent").alias("previous")).agg(F.min("post").alias("post"))
+    linked = parsed.drop("passages").join(parents, "post", "left")
+    return linked.join(_places(linked.select("post", "parent").join(first_answers, "post", "left")), "post")
 
 
 def _places(posts: DataFrame) -> DataFrame:
