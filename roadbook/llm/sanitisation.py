@@ -29,8 +29,8 @@ from roadbook.workspace import materialize
 REMOVED = "[REMOVED]"
 
 _WORD = re.compile(r"\w+")
-# So many of the most frequent harmless terms are known to every task, which spares most words the look-up.
-_KNOWN_HARMLESS_TERMS = 200_000
+# At most so many frequent harmless terms are known to every task, which spares most words the look-up.
+_KNOWN_HARMLESS_TERMS = 1_000_000
 # What a task holds as Python objects before it passes them on.
 _COUNTS_AT_ONCE = 300_000
 _TEXTS_AT_ONCE = 128
@@ -72,9 +72,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     texts = docs.select(identity(), text_or_empty().alias("text"))
     counts = count_terms(docs, policy)
     revealing = materialize(disclosures(counts, policy).select("term").distinct())
-    harmless = look_up(_term_counts(counts), revealing, ["term"], "anti").orderBy(F.desc("n_term"), "term")
-    most_frequent = harmless.limit(_KNOWN_HARMLESS_TERMS).toArrow()["term"].to_pylist()
-    known_harmless = docs.sparkSession.sparkContext.broadcast(frozenset(most_frequent))
+    known_harmless = docs.sparkSession.sparkContext.broadcast(_frequent_harmless_terms(counts, revealing))
 
     @F.arrow_udf("array<string>")
     def doubtful_terms(batch: pa.Array) -> pa.Array:
@@ -123,6 +121,14 @@ def _term_counts(counts: DataFrame) -> DataFrame:
     return counts.where(F.isnull("entity") & F.isnotnull("term")).select("term", F.col("n").alias("n_term"))
 
 
+def _frequent_harmless_terms(counts: DataFrame, revealing: DataFrame) -> frozenset[str]:
+    """No more than n terms can each have over an n-th of all counts, so this is bounded without a sort."""
+    terms = _term_counts(counts)
+    total = terms.agg(F.sum("n_term")).first()[0] or 0
+    frequent = terms.where(F.col("n_term") > total / _KNOWN_HARMLESS_TERMS)
+    return frozenset(frequent.join(revealing, "term", "anti").toArrow()["term"].to_pylist())
+
+
 def _gaps(text: str, identifiers: list[Identifier]) -> Iterator[tuple[int, int, Identifier | None]]:
     """Start and end of each stretch outside the identifiers, and the identifier that follows it."""
     start = 0
