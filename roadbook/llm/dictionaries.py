@@ -1,10 +1,14 @@
-"""A pair of zstandard dictionaries, trained so that their compression lengths tell toxic from ordinary text.
+"""Zstandard dictionaries, trained in pairs so that their compression lengths tell toxic from ordinary text.
 
 The trainer that comes with zstandard picks frequent segments. Nearly all words of a toxic text are ordinary ones, so
 its two dictionaries would differ by chance alone. Here segments are picked by contrast instead: the toxic dictionary
-learns the words that set toxic texts apart, and the ordinary one learns the ordinary words that look like those.
+learns those that set toxic texts apart, and the ordinary one learns the ordinary words that look like them.
+
+Segments are either whole words or stems. A stem proves less, but also matches inflections and compounds that were
+never seen in training.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -15,6 +19,8 @@ import zstandard
 
 # A telling word is in at least this many times as many toxic as ordinary texts.
 MIN_CONTRAST = 4
+# With the space before it, a shorter stem would be too short for a match.
+MIN_STEM_BYTES = 5
 
 _OTHER_SEPARATORS = re.compile(r"[^\x00-\x7f\w]")
 _ASCII_SEPARATORS_TO_SPACE = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256))
@@ -25,31 +31,43 @@ _PARAMETERS = {"strategy": zstandard.STRATEGY_LAZY, "min_match": 6, "search_log"
 
 _MIN_TEXTS = 2
 _LOOKALIKE_ROUNDS = 8
+# As a natural logarithm: fewer than one in 100,000 stems lean this clearly by chance.
+_MIN_SURPRISE = 12
 
 
 class Dictionaries(NamedTuple):
-    """The contents of the two dictionaries."""
+    """A pair. Toxic text has ordinary words too, so both hold the ``shared`` ones, equally far from the end."""
+
+    shared: bytes
+    telling: bytes
 
-    ordinary: bytes
-    toxic: bytes
+    @property
+    def ordinary(self) -> bytes:
+        return self.shared + _FILLER.encode() * len(self.telling)
 
-    def comparer(self, window_words: int) -> Callable[[Sequence[str]], np.ndarray]:
-        """A function from words to the gain of each of their windows: the bytes that the toxic dictionary saves."""
-        ordinary, toxic = (_compressor(content).compress for content in self)
-        bare = f" {_TAIL}".encode()
-        saved_on_tail = len(bare) - len(toxic(bare))
+    @property
+    def toxic(self) -> bytes:
+        return self.shared + self.telling
 
-        def gain(window: bytes) -> int:
-            # Where the toxic dictionary has no match, the ordinary one, whose words it includes, has none either.
-            size = len(toxic(window))
-            return len(ordinary(window)) - size if len(window) - size > saved_on_tail else 0
 
-        def gains(words: Sequence[str]) -> np.ndarray:
-            starts = range(0, len(words), window_words)
-            windows = (f" {' '.join(words[at : at + window_words])} {_TAIL}".encode() for at in starts)
-            return np.fromiter(map(gain, windows), np.int64)
+def comparer(pairs: Sequence[Dictionaries], window_words: int) -> Callable[[Sequence[str]], np.ndarray]:
+    """A function from words to gains: the bytes that the toxic dictionary saves, for each pair and each window."""
+    compressors = [(_compressor(pair.ordinary).compress, _compressor(pair.toxic).compress) for pair in pairs]
+    screen = _compressor(b"".join(pair.telling for pair in pairs)).compress
+    bare = f" {_TAIL}".encode()
+    saved_on_tail = len(bare) - len(screen(bare))
 
-        return gains
+    def gains(words: Sequence[str]) -> np.ndarray:
+        starts = range(0, len(words), window_words)
+        saved = np.zeros((len(starts), len(pairs)), np.int64)
+        for number, at in enumerate(starts):
+            window = f" {' '.join(words[at : at + window_words])} {_TAIL}".encode()
+            # The dictionaries of a pair can only differ where a telling segment has a match.
+            if len(window) - len(screen(window)) > saved_on_tail:
+                saved[number] = [len(ordinary(window)) - len(toxic(window)) for ordinary, toxic in compressors]
+        return saved.T
+
+    return gains
 
 
 def words_of(text: str) -> list[str]:
@@ -58,20 +76,19 @@ def words_of(text: str) -> list[str]:
     return spaced.encode().translate(_ASCII_SEPARATORS_TO_SPACE).decode().split()
 
 
-def train_dictionaries(toxic_texts: Mapping[str, Sequence[int]], ordinary_counts: Mapping[str, int]) -> Dictionaries:
+def train_on_words(toxic_texts: Mapping[str, Sequence[int]], ordinary_counts: Mapping[str, int]) -> Dictionaries:
     """Train on the ids of the toxic texts, and the number of ordinary texts, that have each word."""
     telling = _telling_words(toxic_texts, ordinary_counts)
-    excluded = set(telling)
-    common = (word for word, n in ordinary_counts.items() if n >= _MIN_TEXTS and word not in excluded)
-    mistaken = sorted(common, key=lambda word: (-ordinary_counts[word], word))
-    lookalikes: list[str] = []
-    for round_no in range(_LOOKALIKE_ROUNDS):
-        gains = _assemble(lookalikes, telling).comparer(window_words=1)(mistaken)
-        mistaken = [word for word, gain in zip(mistaken, gains) if gain > 0]
-        # One word often accounts for many others, so only the most frequent are learnt in each round.
-        n_learnt = 16 << round_no
-        lookalikes, mistaken = lookalikes + mistaken[:n_learnt], mistaken[n_learnt:]
-    return _assemble(lookalikes, telling)
+    return _with_lookalikes([f"{word} " for word in telling], set(telling).__contains__, ordinary_counts)
+
+
+def train_on_stems(families: Mapping[str, tuple[int, int]], ordinary_counts: Mapping[str, int]) -> Dictionaries:
+    """Train on how many of the different words that begin with each stem lean toxic, and how many there are in all.
+
+    The empty stem, with which every word begins, says what to expect by chance.
+    """
+    stems = _telling_stems(families)
+    return _with_lookalikes(stems, lambda word: word.startswith(stems), ordinary_counts)
 
 
 def _telling_words(toxic_texts: Mapping[str, Sequence[int]], ordinary_counts: Mapping[str, int]) -> list[str]:
@@ -90,11 +107,42 @@ def _telling_words(toxic_texts: Mapping[str, Sequence[int]], ordinary_counts: Ma
     return telling
 
 
-def _assemble(lookalikes: Iterable[str], telling: Sequence[str]) -> Dictionaries:
-    """Toxic text has ordinary words too, so both dictionaries hold them, at the same distance from the end."""
-    shared = " ".join([_FILLER * 8, *lookalikes, ""]).encode()
-    own = ("".join(f"{_FILLER} {word} " for word in reversed(telling)) + _FILLER * 8).encode()
-    return Dictionaries(ordinary=shared + _FILLER.encode() * len(own), toxic=shared + own)
+def _telling_stems(families: Mapping[str, tuple[int, int]]) -> tuple[str, ...]:
+    """The stems of which surprisingly many words lean toxic. Where one begins another, the clearer one is kept."""
+    all_leaning, all_words = families.get("", (0, 0))
+    chance = (all_leaning + 1) / (all_words + 2)
+
+    def surprise(n_leaning: int, n_words: int) -> float:
+        outcomes = (n_leaning, chance), (n_words - n_leaning, 1 - chance)
+        return sum(n * math.log(n / n_words / expected) for n, expected in outcomes if n)
+
+    scores = {stem: surprise(n, n_words) for stem, (n, n_words) in families.items() if stem and n > chance * n_words}
+    telling: list[str] = []
+    for stem in sorted(scores, key=lambda stem: (-scores[stem], -len(stem), stem)):
+        if scores[stem] >= _MIN_SURPRISE and not any(stem.startswith(old) or old.startswith(stem) for old in telling):
+            telling.append(stem)
+    return tuple(telling)
+
+
+def _with_lookalikes(
+    segments: Sequence[str], is_meant: Callable[[str], bool], ordinary_counts: Mapping[str, int]
+) -> Dictionaries:
+    """Share the ordinary words that gain from the segments without being meant by them, until none is left."""
+    common = (word for word, n in ordinary_counts.items() if n >= _MIN_TEXTS and not is_meant(word))
+    mistaken = sorted(common, key=lambda word: (-ordinary_counts[word], word))
+    lookalikes: list[str] = []
+    for round_no in range(_LOOKALIKE_ROUNDS):
+        (gains,) = comparer([_assemble(lookalikes, segments)], window_words=1)(mistaken)
+        mistaken = [word for word, gain in zip(mistaken, gains) if gain > 0]
+        # One word often accounts for many others, so only the most frequent are learnt in each round.
+        n_learnt = 16 << round_no
+        lookalikes, mistaken = lookalikes + mistaken[:n_learnt], mistaken[n_learnt:]
+    return _assemble(lookalikes, segments)
+
+
+def _assemble(lookalikes: Iterable[str], segments: Sequence[str]) -> Dictionaries:
+    telling = "".join(f"{_FILLER} {segment}" for segment in reversed(segments)) + _FILLER * 8
+    return Dictionaries(" ".join([_FILLER * 8, *lookalikes, ""]).encode(), telling.encode())
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:

@@ -1,16 +1,16 @@
 """Toxicity by compression distance.
 
-Every window of a few words is compressed with a dictionary of toxic text and with one of ordinary text. Calibration
-turns the difference in length into a log-likelihood ratio. A text's evidence is that of its most suspicious run of
-windows, so abuse is found anywhere in a long text. A logistic curve over the evidence gives the score, and so sets the
-threshold.
+Every window of a few words is compressed with a dictionary of toxic text and with one of ordinary text, once for whole
+words and once for stems. Calibration turns each difference in length into a log-likelihood ratio, and the clearer of
+the two counts. A text's evidence is that of its most suspicious run of windows, so abuse is found anywhere in a long
+text. A logistic curve over the evidence gives the score, and so sets the threshold.
 
 Only the dictionaries are trained on a sample. Calibration runs on Spark over all labelled documents, each compressed
 with dictionaries that were trained without it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,22 +19,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadbook.llm.corpus import text_or_empty
-from roadbook.llm.dictionaries import MIN_CONTRAST, Dictionaries, train_dictionaries, words_of
+from roadbook.llm.dictionaries import Dictionaries, comparer, words_of
+from roadbook.llm.labelled_sample import FOLDS, draw_sample, train_dictionaries
 from roadbook.operators.lookup import look_up
-from roadbook.operators.sizing import hash_sample
 from roadbook.workspace import materialize
 
-_FOLDS = 4
-_MAX_GAIN = 12
+# A window's grade is its cell in a grid of the gains by words and by stems, each from 0 to 12 bytes or more.
+_GRID = (13, 13)
 _RIDGE = 0.05
 _NEWTON_STEPS = 60
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries, the log-likelihood ratio of a window for each gain in bytes, and the logistic curve."""
+    """Dictionaries, the log-likelihood ratio of a window of each grade, and the logistic curve."""
 
-    dictionaries: Dictionaries
+    words: Dictionaries
+    stems: Dictionaries
     window_words: int
     log_ratios: tuple[float, ...]
     intercept: float
@@ -45,10 +46,9 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            compare, log_ratios = self.dictionaries.comparer(self.window_words), np.array(self.log_ratios)
+            grade, log_ratios = _grader((self.words, self.stems), self.window_words), np.array(self.log_ratios)
             for texts in batches:
-                gains = (compare(words_of(each.as_py() or "")) for each in texts)
-                evidence = np.array([_evidence(each, log_ratios) for each in gains])
+                evidence = np.array([_evidence(log_ratios[grade(each.as_py() or "")]) for each in texts])
                 yield pa.array(np.nan_to_num(_logistic(self.intercept + self.slope * evidence)))
 
         return scores(text)
@@ -69,11 +69,10 @@ def train_toxicity(
     """
     marks = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     labelled = look_up(docs.select("doc_id", text_or_empty().alias("text")), marks, ["doc_id"])
-    labelled = labelled.withColumn("draw", F.xxhash64("text")).withColumn("fold", F.pmod("draw", F.lit(_FOLDS)))
+    labelled = labelled.withColumn("draw", F.xxhash64("text")).withColumn("fold", F.pmod("draw", F.lit(FOLDS)))
 
-    words = _count_words(_sample(labelled, sample_rows, sample_bytes))
-    calibration = _calibrate(labelled, [_train(words, left_out=fold) for fold in range(_FOLDS)], window_words)
-    return ToxicityModel(_train(words, left_out=None), window_words, *calibration)
+    *without_fold, (words, stems) = train_dictionaries(draw_sample(labelled, sample_rows, sample_bytes))
+    return ToxicityModel(words, stems, window_words, *_calibrate(labelled, without_fold, window_words))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -81,87 +80,54 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score(F.col("text")) < threshold)
 
 
-def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """Different texts of each class, drawn by their hashes. One that does not fit is passed over."""
-    sizes = labelled.groupBy("draw").agg(F.max("toxic").alias("toxic"), F.max(F.octet_length("text")).alias("size"))
-    sizes, chosen = materialize(sizes), []
-    for toxic, n_texts in sizes.groupBy("toxic").count().collect():
-        room, thinned = max_bytes, hash_sample(sizes.where(F.col("toxic") == toxic), ["draw"], 2 * max_rows / n_texts)
-        for row in thinned.orderBy("draw").limit(max_rows).toArrow().to_pylist():
-            if row["size"] <= room:
-                room -= row["size"]
-                chosen.append(row)
-    keys = pa.Table.from_pylist(chosen, pa.schema({"draw": pa.int64(), "toxic": pa.int32()}))
-    texts = labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(keys)), ["draw", "toxic"], "semi")
-    return texts.dropDuplicates(["draw"])
+def _grader(pairs: Sequence[Dictionaries], window_words: int) -> Callable[[str], np.ndarray]:
+    """A function from a text to the grades of its windows."""
+    gains = comparer(pairs, window_words)
+    return lambda text: np.ravel_multi_index(gains(words_of(text)), _GRID, mode="clip").astype(np.int16)
 
 
-def _count_words(sample: DataFrame) -> pa.Table:
-    """Each ``word`` of several texts, the number of ``ordinary`` ones in each fold, and the draws of ``toxic`` ones.
-
-    The draws are left out for words that cannot be telling, whichever fold is set aside.
-    """
-
-    @F.arrow_udf("string")
-    def different_words(texts: pa.Array) -> pa.Array:
-        return pa.array([" ".join(set(words_of(text.as_py()))) for text in texts])
-
-    is_toxic, n_toxic = F.col("toxic") == 1, F.size("toxic")
-    words = sample.select("toxic", "draw", "fold", F.explode(F.split(different_words("text"), " ")).alias("word"))
-    counts = words.groupBy("word").agg(
-        F.count_if(~is_toxic).alias("n_ordinary"),
-        F.array(*(F.count_if(~is_toxic & (F.col("fold") == fold)) for fold in range(_FOLDS))).alias("ordinary"),
-        F.sort_array(F.collect_list(F.when(is_toxic, F.col("draw")))).alias("toxic"),
-    )
-    can_tell = n_toxic >= MIN_CONTRAST * (F.col("n_ordinary") - F.array_max("ordinary"))
-    repeated = counts.where((F.col("word") != "") & (n_toxic + F.col("n_ordinary") > 1))
-    return repeated.select("word", "ordinary", F.when(can_tell, F.col("toxic")).alias("toxic")).toArrow()
-
-
-def _train(words: pa.Table, left_out: int | None) -> Dictionaries:
-    by_fold = words["ordinary"].combine_chunks().flatten().to_numpy().reshape(-1, _FOLDS)
-    n_ordinary = by_fold[:, np.arange(_FOLDS) != left_out].sum(axis=1)
-    listed = words.select(["word", "toxic"]).drop_null().to_pydict().values()
-    toxic_texts = {word: [draw for draw in draws if draw % _FOLDS != left_out] for word, draws in zip(*listed)}
-    return train_dictionaries(toxic_texts, dict(zip(words["word"].to_pylist(), n_ordinary.tolist())))
-
-
-def _calibrate(labelled: DataFrame, without_fold: list[Dictionaries], window_words: int) -> tuple[tuple, float, float]:
+def _calibrate(labelled: DataFrame, without_fold: list[tuple], window_words: int) -> tuple[tuple, float, float]:
     """The log-likelihood ratios, and the intercept and slope of the curve."""
 
-    @F.arrow_udf("array<tinyint>")
-    def unseen_gains(folds: pa.Array, texts: pa.Array) -> pa.Array:
-        comparers = [dictionaries.comparer(window_words) for dictionaries in without_fold]
-        gains = (comparers[fold](words_of(text.as_py())) for fold, text in zip(folds.to_pylist(), texts))
-        return pa.array([each.clip(0, _MAX_GAIN).astype(np.int8) for each in gains], pa.list_(pa.int8()))
-
-    compared = materialize(labelled.select("toxic", unseen_gains("fold", "text").alias("gains")))
-    windows = np.zeros((2, _MAX_GAIN + 1))
-    for toxic, gain, n in compared.select("toxic", F.explode("gains")).groupBy("toxic", "col").count().collect():
-        windows[toxic, gain] = n
-    if not windows.any(axis=1).all():
-        return (0.0,) * (_MAX_GAIN + 1), -math.inf, 0.0
-    shares = windows / windows.sum(axis=1, keepdims=True) + 1 / windows.sum(axis=1).min()
-    log_ratios = np.maximum.accumulate(np.log(shares[1] / shares[0]))
+    @F.arrow_udf("array<smallint>")
+    def unseen_grades(folds: pa.Array, texts: pa.Array) -> pa.Array:
+        graders = [_grader(pairs, window_words) for pairs in without_fold]
+        return pa.array([graders[fold.as_py()](text.as_py()) for fold, text in zip(folds, texts)], pa.list_(pa.int16()))
+
+    graded = materialize(labelled.select("toxic", unseen_grades("fold", "text").alias("grades")))
+    windows = np.zeros((2, *_GRID))
+    for toxic, grade, n in graded.select("toxic", F.explode("grades")).groupBy("toxic", "col").count().collect():
+        windows[toxic].flat[grade] = n
+    if not windows.any(axis=(1, 2)).all():
+        return (0.0,) * math.prod(_GRID), -math.inf, 0.0
+    # Both gains may come from the same word, so their ratios are not added.
+    by_words, by_stems = _log_ratios(windows.sum(axis=2))[:, None], _log_ratios(windows.sum(axis=1))
+    log_ratios = np.where(abs(by_words) >= abs(by_stems), by_words, by_stems).ravel()
 
     @F.arrow_udf("double")
-    def evidence_of(gains: pa.Array) -> pa.Array:
-        return pa.array([_evidence(each.values.to_numpy(), log_ratios) for each in gains], pa.float64())
+    def evidence_of(grades: pa.Array) -> pa.Array:
+        return pa.array([_evidence(log_ratios[each.values.to_numpy()]) for each in grades], pa.float64())
 
     # Evidence is a logarithm, so however many documents there are, it rounds to few different values.
-    rounded = compared.where(F.size("gains") > 0).select(F.round(evidence_of("gains"), 2).alias("evidence"), "toxic")
+    rounded = graded.where(F.size("grades") > 0).select(F.round(evidence_of("grades"), 2).alias("evidence"), "toxic")
     evidence, toxic, n = np.array(sorted(rounded.groupBy("evidence", "toxic").count().collect())).T
     features = np.column_stack([np.ones(len(evidence)), evidence])
     return tuple(log_ratios.tolist()), *_fit_logistic(features, toxic, n).tolist()
 
 
-def _evidence(gains: np.ndarray, log_ratios: np.ndarray) -> float:
+def _log_ratios(windows: np.ndarray) -> np.ndarray:
+    """From the number of windows by class and gain, smoothed, and such that a greater gain never says less."""
+    shares = windows / windows.sum(axis=1, keepdims=True) + 1 / windows.sum(axis=1).min()
+    return np.maximum.accumulate(np.log(shares[1] / shares[0]))
+
+
+def _evidence(log_ratios: np.ndarray) -> float:
     """From 0 up; NaN without windows. The best run counts for less, the more windows it could have started at."""
-    if not len(gains):
+    if not (n_windows := len(log_ratios)):
         return math.nan
-    running = np.cumsum(np.append(0.0, log_ratios[gains.clip(0, _MAX_GAIN)]))
+    running = np.cumsum(np.append(0.0, log_ratios))
     best_run = (running - np.minimum.accumulate(running)).max()
-    return math.log1p(best_run + math.log((1 + (len(gains) - 1) * math.exp(-best_run)) / len(gains)))
+    return math.log1p(best_run + math.log((1 + (n_windows - 1) * math.exp(-best_run)) / n_windows))
 
 
 def _fit_logistic(features: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> np.ndarray:

@@ -42,8 +42,27 @@ def test_abuse_is_found_at_the_end_of_a_long_text_and_other_rows_stay(spark, mod
 
 
 def test_the_toxic_dictionary_learns_the_insults(model):
-    assert all(word.encode() in model.dictionaries.toxic for word in INSULTS)
-    assert not any(word.encode() in model.dictionaries.ordinary for word in INSULTS)
+    assert all(word.encode() in model.words.toxic for word in INSULTS)
+    assert not any(word.encode() in model.words.ordinary for word in INSULTS)
+
+
+def test_unseen_compounds_of_an_abusive_stem_are_caught_and_its_lookalikes_are_not(spark):
+    def with_compounds(seed, stem):
+        compounds = (f"{stem}{ending}{seed}" for ending in prose(-seed, 3).split())
+        return " ".join(f"{prose(3 * seed + at, 8)} {compound}" for at, compound in enumerate(compounds))
+
+    docs = [(n, f"{text} landlubber" if n % 4 else with_compounds(n, "lubber")) for n, text in DOCS]
+    model = train_toxicity(table(spark, "documents", docs), table(spark, "labels", LABELS))
+    clean = [(1, with_compounds(1001, "garden")), (2, f"{prose(1002, 8)} landlubber " * 3)]
+    kept = drop_toxic(table(spark, "documents", [*clean, (3, with_compounds(1003, "lubber"))]), model)
+    assert_same_rows(kept, table(spark, "documents", clean))
+
+
+def test_near_copies_of_one_toxic_text_make_no_stem(spark):
+    copies = [(n, f"{rant(0, 40)} gardener gardens gardening {n}") for n in range(300, 400)]
+    labels = LABELS + [(n, None, 1) for n, _ in copies]
+    model = train_toxicity(table(spark, "documents", DOCS + copies), table(spark, "labels", labels))
+    assert b"garde" not in model.stems.toxic
 
 
 def test_held_out_labels_play_no_part(spark):
@@ -54,7 +73,7 @@ def test_held_out_labels_play_no_part(spark):
 
 def test_the_sample_keeps_to_its_bytes(spark):
     small = train_toxicity(table(spark, "documents", DOCS), table(spark, "labels", LABELS), sample_bytes=300)
-    assert not any(word.encode() in small.dictionaries.toxic for word in INSULTS)
+    assert not any(word.encode() in small.words.toxic + small.stems.toxic for word in INSULTS)
 
 
 @pytest.mark.parametrize("labels", [[], LABELS[::4]], ids=["no labels", "one class"])
