@@ -2,23 +2,27 @@
 
 The map is cut into tiles of a fixed number of cells. In each pass, every tile that was reached more cheaply
 than before runs Dijkstra's algorithm inside itself and makes offers to the cells across its edges. So the
-number of passes follows the tiles that a path crosses, not its links.
+number of passes follows the tiles that a path crosses, not its links. A pass stores only the costs that it lowered.
 """
 
 import heapq
 import math
 from collections import defaultdict
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadbook.functions.values import floor_div
+from roadbook.operators.sizing import can_broadcast
 from roadbook.workspace import materialize
 
 _CELL = ("cell_lat", "cell_lon")
 _TILE = ["tile_lat", "tile_lon"]
 _OFFERS = "cell_lat int, cell_lon int, cost double, tile_lat bigint, tile_lon bigint"
+# After so many passes their results are merged, which bounds the costs that a task reads for one cell.
+_PASSES_PER_MERGE = 8
 
 
 def least_costs(sources: DataFrame, links: DataFrame, tile_cells: int = 256) -> DataFrame:
@@ -28,21 +32,26 @@ def least_costs(sources: DataFrame, links: DataFrame, tile_cells: int = 256) ->
     """
     tile = {name: floor_div(axis, tile_cells) for name, axis in zip(_TILE, _CELL)}
     links = materialize(links.withColumns(tile))
-    best = sources.select(*_CELL).distinct().withColumns({"cost": F.lit(0.0), "is_news": F.lit(True)})
-    while True:
-        known = best.withColumns(tile)
-        active = known.where("is_news").select(*_TILE).distinct()
+    start = sources.select(*_CELL).distinct().withColumns({"cost": F.lit(0.0), "is_news": F.lit(True)})
+    latest, earlier = materialize(start), []
+    while n_news := latest.where("is_news").count():
+        known = reduce(DataFrame.union, earlier, latest).withColumns(tile)
+        active = latest.where("is_news").withColumns(tile).select(*_TILE).distinct()
+        if can_broadcast(links.sparkSession, n_news):
+            active = F.broadcast(active)
         known_here, links_here = (rows.join(active, _TILE, "left_semi") for rows in (known, links))
         offers = known_here.groupBy(*_TILE).cogroup(links_here.groupBy(*_TILE)).applyInArrow(_explore, _OFFERS)
+
+        earlier.append(latest.withColumn("is_news", F.lit(False)))
+        if len(earlier) > _PASSES_PER_MERGE:
+            earlier = [materialize(_cheapest(earlier)).withColumn("is_news", F.lit(False))]
         crossed_edge = F.array(*_TILE) != F.array(*tile.values())
-        best = materialize(
-            best.unionByName(offers.withColumn("is_news", crossed_edge).drop(*_TILE))
-            .groupBy(*_CELL)
-            .agg(F.min(F.struct("cost", "is_news")).alias("offer"))
-            .select(*_CELL, "offer.*")
-        )
-        if best.where("is_news").isEmpty():
-            return best.drop("is_news")
+        latest = materialize(offers.withColumn("is_news", crossed_edge).drop(*_TILE))
+    return _cheapest([*earlier, latest])
+
+
+def _cheapest(passes: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, passes).groupBy(*_CELL).agg(F.min("cost").alias("cost"))
 
 
 def _explore(known: pa.Table, links: pa.Table) -> pa.Table:
@@ -50,9 +59,13 @@ def _explore(known: pa.Table, links: pa.Table) -> pa.Table:
     onward = defaultdict(list)
     for lat, lon, to_lat, to_lon, cost in _tuples(links, *_CELL, "to_lat", "to_lon", "cost"):
         onward[lat, lon].append(((to_lat, to_lon), cost))
-    cells = _tuples(known, *_CELL, "cost", "is_news")
-    best = {(lat, lon): cost for lat, lon, cost, _ in cells}
-    queue = sorted((cost, (lat, lon)) for lat, lon, cost, is_news in cells if is_news)
+    # Of equal costs the old one sorts first, so only news that lowers a cost is spread.
+    best, queue = {}, []
+    for cost, is_news, lat, lon in sorted(_tuples(known, "cost", "is_news", *_CELL)):
+        if (lat, lon) not in best:
+            best[lat, lon] = cost
+            if is_news:
+                queue.append((cost, (lat, lon)))
 
     improved = {}
     while queue:
