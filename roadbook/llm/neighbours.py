@@ -6,7 +6,8 @@ hashing anew at a larger radius, and only the newly covered entries are counted.
 projections are verified by their exact cosine. The search ends once ``k`` verified vectors lie within the radius.
 
 The index is made of blocks of bounded size, dealt by id, so a crowd of equal vectors is spread over all of them. Each
-block of queries meets each block of the index in one row, and only ``k`` results per query leave it.
+block of queries meets each block of the index in one row, and only ``k`` results per query leave it. Of a sorted array
+only the order is stored, as its values are sooner computed again than shuffled.
 """
 
 import math
@@ -31,7 +32,6 @@ _ORTHOGONAL_SAVING = 0.65
 _FIRST_RADIUS = 1 / 16
 _LEAST_STEP, _GREATEST_STEP = 1.15, 4.0
 
-_BLOCK = "dims int, block bigint, ids array<bigint>, vectors array<double>"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -67,7 +67,7 @@ def build_index(vectors: DataFrame, hashing: Hashing = Hashing()) -> DataFrame:
     Rows without an id, and vectors that are null, empty or zero or hold a null or non-finite number, take no part.
     Of the rows with one id and length, the vector that sorts first is used. Other columns are ignored.
     """
-    schema = f"{_BLOCK}, sorted_values array<float>, sorted_places array<int>"
+    schema = f"{_block_schema(vectors)}, sorted_places binary"
     return _in_blocks(vectors, hashing).applyInArrow(lambda rows: _index_block(rows, hashing), schema)
 
 
@@ -79,7 +79,7 @@ def nearest_neighbours(index: DataFrame, queries: DataFrame, k: int, hashing: Ha
     Ties go to the smaller ``vec_id``.
     """
     index = materialize(index).withColumnRenamed("block", "index_block")
-    asked = materialize(_in_blocks(queries, hashing).applyInArrow(_pack_block, _BLOCK))
+    asked = materialize(_in_blocks(queries, hashing).applyInArrow(_pack_block, _block_schema(queries)))
     asked = asked.toDF("dims", "query_block", "query_ids", "query_vectors")
 
     # An explicit number of tasks, as Spark would merge rows that are small for the time they take.
@@ -96,16 +96,18 @@ def nearest_neighbours(index: DataFrame, queries: DataFrame, k: int, hashing: Ha
 class SearchBlock:
     """One block of the index, opened for searching."""
 
-    def __init__(self, stored: dict[str, np.ndarray], dims: int, hashing: Hashing):
+    def __init__(self, stored: dict[str, np.ndarray | bytes], dims: int, hashing: Hashing):
         self.ids = stored["ids"]
-        self._vectors = stored["vectors"].reshape(-1, dims)
+        self._vectors = _scaled(stored["vectors"], dims)
         self._norms = np.linalg.norm(self._vectors, axis=1)
         self._directions, self._threshold = hashing.directions(dims), hashing.threshold(dims)
+        self._places = np.frombuffer(stored["sorted_places"], np.min_scalar_type(len(self.ids)))
+        projected = _projected(self._vectors, self._directions)
+        values = np.take_along_axis(projected, self._places.reshape(projected.shape), axis=1)
         # Shifted apart, the sorted arrays form a single one, and one binary search serves all projections.
         self._widest = 3 * np.linalg.norm(self._directions, axis=0).max()
         self._shifts = 3 * self._widest * np.arange(hashing.projections)
-        self._values = (stored["sorted_values"].reshape(hashing.projections, -1) + self._shifts[:, None]).ravel()
-        self._places = stored["sorted_places"]
+        self._values = (values + self._shifts[:, None]).ravel()
 
     def verified(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and cosines of all vectors that reach the collision threshold before the search ends."""
@@ -142,12 +144,23 @@ def _in_blocks(vectors: DataFrame, hashing: Hashing) -> GroupedData:
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda number: F.abs(number) < math.inf)
     usable = vectors.where(F.isnotnull("vec_id") & is_finite & F.exists(vector, lambda number: number != 0))
-    usable = usable.select(F.col("vec_id").cast("bigint"), vector, F.size(vector).alias("dims"))
+    stored = vector.cast(_vector_type(vectors)).alias("embedding")
+    usable = usable.select(F.col("vec_id").cast("bigint"), stored, F.size(vector).alias("dims"))
     counts = usable.groupBy("dims").agg(F.ceil(F.count("*") / hashing.block_rows).alias("n_blocks"))
-    dealt = look_up(usable.distinct(), counts, ["dims"], spread_by=["vec_id"])
+    one_for_each_id = usable.groupBy("vec_id", "dims").agg(F.min(vector).alias("embedding"))
+    dealt = look_up(one_for_each_id, counts, ["dims"], spread_by=["vec_id"])
     return dealt.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("n_blocks"))).groupBy("dims", "block")
 
 
+def _vector_type(vectors: DataFrame) -> str:
+    """Vectors of single precision stay so until a task opens them."""
+    return "array<float>" if ("embedding", "array<float>") in vectors.dtypes else "array<double>"
+
+
+def _block_schema(vectors: DataFrame) -> str:
+    return f"dims int, block bigint, ids array<bigint>, vectors {_vector_type(vectors)}"
+
+
 def _once_for_each(blocks: DataFrame, others: DataFrame, number: str) -> DataFrame:
     """Repeat every block for each ``number`` that the other side's blocks of the same length can have."""
     last = others.groupBy("dims").agg(F.max(number).alias("last"))
@@ -155,39 +168,42 @@ def _once_for_each(blocks: DataFrame, others: DataFrame, number: str) -> DataFra
 
 
 def _pack_block(rows: pa.Table) -> pa.Table:
-    """A block's rows as one. Vectors are scaled by powers of two, which changes no cosine and avoids overflow."""
-    ids = rows["vec_id"].to_numpy()
-    vectors = rows["embedding"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(ids), -1)
-    order = np.lexsort(vectors.T[::-1]) if len(np.unique(ids)) < len(ids) else np.arange(len(ids))
-    ids, firsts = np.unique(ids[order], return_index=True)
-    vectors = vectors[order[firsts]]
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    """A block's rows as one."""
+    rows = rows.sort_by("vec_id").combine_chunks()
+    ids, vectors = rows["vec_id"].chunk(0), rows["embedding"].chunk(0).flatten()
     key = {name: rows[name][:1] for name in ("dims", "block")}
     return pa.table({**key, "ids": _as_one_list(ids), "vectors": _as_one_list(vectors)})
 
 
 def _index_block(rows: pa.Table, hashing: Hashing) -> pa.Table:
-    block = _pack_block(rows)
-    dims = block["dims"][0].as_py()
-    vectors = block["vectors"][0].values.to_numpy().reshape(-1, dims)
-    projected = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ hashing.directions(dims)).T
-    places = np.argsort(projected, axis=1)
-    values = np.take_along_axis(projected, places, axis=1)
-    block = block.append_column("sorted_values", _as_one_list(values.astype(np.float32)))
-    return block.append_column("sorted_places", _as_one_list(places.astype(np.int32)))
+    block, dims = _pack_block(rows), rows["dims"][0].as_py()
+    vectors = _scaled(block["vectors"][0].values.to_numpy(), dims)
+    places = np.argsort(_projected(vectors, hashing.directions(dims)), axis=1)
+    return block.append_column("sorted_places", pa.array([places.astype(np.min_scalar_type(len(vectors))).tobytes()]))
 
 
 def _search_tiles(batches: Iterator[pa.RecordBatch], k: int, hashing: Hashing) -> Iterator[pa.RecordBatch]:
     for tile in (tile for batch in batches for tile in batch.to_struct_array()):
         dims = tile["dims"].as_py()
         stored = {name: cell.values.to_numpy() for name, cell in tile.items() if isinstance(cell, pa.ListScalar)}
-        block, found = SearchBlock(stored, dims, hashing), []
-        for query_id, query in zip(stored["query_ids"], stored["query_vectors"].reshape(-1, dims)):
+        block, found = SearchBlock({**stored, "sorted_places": tile["sorted_places"].as_py()}, dims, hashing), []
+        for query_id, query in zip(stored["query_ids"], _scaled(stored["query_vectors"], dims)):
             ids, scores = block.verified(query_id, query, k)
             best = np.lexsort((ids, -scores))[:k]
             found.append((np.full(len(best), query_id), ids[best], scores[best]))
         yield pa.record_batch([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
 
 
-def _as_one_list(numbers: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays([0, numbers.size], numbers.ravel())
+def _scaled(numbers: np.ndarray, dims: int) -> np.ndarray:
+    """A matrix of doubles. Its rows are scaled by powers of two, which changes no cosine and avoids overflow."""
+    vectors = numbers.astype(float).reshape(-1, dims)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def _projected(vectors: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """The values of the unit vectors, with a row for each direction."""
+    return directions.T @ (vectors.T / np.linalg.norm(vectors, axis=1))
+
+
+def _as_one_list(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values)

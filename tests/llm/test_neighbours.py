@@ -61,6 +61,16 @@ def test_ties_odd_vectors_and_fewer_candidates_than_asked_for(spark, both_joins)
     assert_same_rows(found, [*expected, (1, 1, 2, -1.0), (2, 1, 1, -1.0)])
 
 
+def test_a_stored_index_is_narrow_and_finds_the_same(spark, tmp_path):
+    vectors = np.random.default_rng(3).normal(size=(600, 16)).astype("float32")
+    rows = table(spark, "embeddings", list(enumerate(vectors.tolist())))
+    build_index(rows).write.parquet(str(tmp_path / "index"))
+    index, queries = spark.read.parquet(str(tmp_path / "index")), rows.where("vec_id % 20 = 0")
+    assert ("vectors", "array<float>") in index.dtypes
+    assert len(index.first().sorted_places) == 2 * Hashing().projections * len(vectors)
+    assert_same_rows(nearest_neighbours(index, queries, 5), nearest_neighbours(build_index(rows), queries, 5))
+
+
 def test_extreme_doubles_and_empty_tables(spark):
     rows = [{"vec_id": 0, "embedding": [3e200, 4e200]}, {"vec_id": 1, "embedding": [1e-200, 0.0]}]
     vectors = make_table(spark, "vec_id int, embedding array<double>", rows)
