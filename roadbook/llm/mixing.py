@@ -13,13 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadbook.llm.corpus import identity, packed, text_or_empty
-from roadbook.llm.running import sums_before
+from roadbook.llm.running import stretch_bits, sums_before
 from roadbook.operators.lookup import look_up
 from roadbook.workspace import materialize
 
 _BISECTIONS = 60
-# One pass over a source, and the whole mix, are each added up in 2 ** 12 independent stretches.
-_STRETCH_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -57,7 +55,7 @@ def plan_mixture(docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column |
     """
     shown = "identity.doc_id", "origin.source", "n_tokens", "epoch", "weight", "exponent", "position"
     draws = materialize(_draws(docs, mixture, tokens))
-    stretch = F.floor(F.col("progress") * 2**_STRETCH_BITS)
+    stretch = F.floor(F.col("progress") * 2 ** stretch_bits(docs.sparkSession))
     order = ["progress", "origin", "epoch", "identity"]
     return sums_before(draws, [], stretch, order, position=F.lit(1)).select(*shown)
 
@@ -102,7 +100,7 @@ def _draws(docs: DataFrame, mixture: Mixture, tokens: Column | None) -> DataFram
     block = F.floor(F.col("identity.doc_id") / mixture.block_ids)
     passes = offered.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
     permuted = passes.withColumn("block_rank", F.xxhash64(F.lit(mixture.seed), "origin", "epoch", block))
-    stretch = F.shiftright("block_rank", 64 - _STRETCH_BITS)
+    stretch = F.shiftright("block_rank", 64 - stretch_bits(docs.sparkSession))
     queued = sums_before(permuted, ["origin", "epoch"], stretch, ["block_rank", "identity"], ahead=F.col("n_tokens"))
 
     spent = F.col("epoch") * F.col("size") + F.col("ahead") + F.col("n_tokens") / 2

@@ -6,10 +6,18 @@ stretch is a window of its own, and only one total per stretch has to meet in th
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadbook.operators.lookup import look_up
+from roadbook.session import parallelism
+
+_LEAST_STRETCH_BITS = 10
+
+
+def stretch_bits(spark: SparkSession) -> int:
+    """How many first bits of a hash give every task several stretches, even if all rows have the same key."""
+    return max(parallelism(spark).bit_length() + 2, _LEAST_STRETCH_BITS)
 
 
 def sums_before(

@@ -15,10 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from roadbook.llm.corpus import constant, packed
-from roadbook.llm.running import sums_before
-
-# The slots of one shard are numbered in 2 ** 10 independent stretches.
-_STRETCH_BITS = 10
+from roadbook.llm.running import stretch_bits, sums_before
 
 
 class Shard(NamedTuple):
@@ -69,7 +66,7 @@ def assign_shards(docs: DataFrame, layout: Sequence[Shard], key: str = "doc_id")
     """
     keys = shard_of(F.col(key), layout).alias("shard"), F.xxhash64("doc_id").alias("rank")
     rows = packed(docs.drop("shard", "slot"), *keys)
-    stretch, order = F.shiftright("rank", 64 - _STRETCH_BITS), ["rank", "document.doc_id"]
+    stretch, order = F.shiftright("rank", 64 - stretch_bits(docs.sparkSession)), ["rank", "document.doc_id"]
     return sums_before(rows, ["shard"], stretch, order, slot=F.lit(1)).select("document.*", "shard", "slot")
 
 

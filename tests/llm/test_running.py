@@ -4,8 +4,11 @@ import random
 
 from pyspark.sql import functions as F
 
-from roadbook.llm.running import maxima_before, sums_before
+from roadbook.llm.mixing import Mixture, plan_mixture
+from roadbook.llm.running import maxima_before, stretch_bits, sums_before
+from roadbook.llm.sharding import assign_shards, even_layout
 from tests.helpers import assert_same_rows, make_table
+from tests.llm.samples import prose, table
 
 
 def test_stretches_add_up_to_the_plain_window(spark, both_joins):
@@ -20,3 +23,16 @@ def test_stretches_add_up_to_the_plain_window(spark, both_joins):
     along = (["key"], F.floor(F.col("at") / 7), ["at"])
     summed = sums_before(make_table(spark, "key string, at int, value int", rows), *along, total=F.col("value"))
     assert_same_rows(maxima_before(summed, *along, greatest=F.col("value")), expected)
+
+
+def test_a_large_cluster_gets_more_stretches_and_the_same_results(spark, monkeypatch):
+    docs = table(spark, "documents", [(n, prose(n, n % 9), "en", "hot" if n % 3 else None) for n in range(300)])
+
+    def results():
+        return assign_shards(docs, even_layout(1, 1, 2)), plan_mixture(docs, Mixture(block_ids=4))
+
+    here = results()
+    monkeypatch.setattr("roadbook.llm.running.parallelism", lambda spark: 400_000)
+    assert 2 ** stretch_bits(spark) >= 4 * 400_000
+    for there, expected in zip(results(), here):
+        assert_same_rows(there, expected)
