@@ -4,6 +4,8 @@ Each stage works on all that the one before kept, and is stored as Parquet in th
 All stages pass on every column of the documents. Their operators say what becomes of nulls, ties and repeated rows.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadbook.llm.corpus import read_corpus
@@ -13,7 +15,7 @@ from roadbook.llm.queries import SHARD_LAYOUT, toxicity_model
 from roadbook.llm.sharding import assign_shards
 from roadbook.llm.simhash import drop_near_duplicates
 from roadbook.llm.toxicity import drop_toxic
-from roadbook.workspace import run_folder
+from roadbook.workspace import matching_paths, run_folder
 
 # Copies have just been removed, so nothing is repeated: the large sources give up a fifth of all tokens instead.
 MIXTURE = Mixture(budget=0.8, max_epochs=1.0)
@@ -55,8 +57,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, and return what the last one stored."""
-    folder, docs = run_folder(spark, "corpus"), read_corpus(spark, sf_dir, "documents")
+    return run_in(spark, sf_dir, run_folder(spark, "corpus"))
+
+
+def run_in(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like `run`, in a work folder that belongs to this corpus. Stages that are finished there are not repeated.
+
+    Every attempt at a stage has a folder of its own, so what a stopped one left is neither read nor removed.
+    """
+    docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if finished := matching_paths(spark, f"{work_dir}/{name}", "*/_SUCCESS"):
+            stored = finished[0].removesuffix("/_SUCCESS")
+        else:
+            stored = f"{work_dir}/{name}/{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(stored)
+        docs = spark.read.parquet(stored)
     return docs
