@@ -31,6 +31,8 @@ _HALF_WINDOW = 1.5
 _ORTHOGONAL_SAVING = 0.65
 _FIRST_RADIUS = 1 / 16
 _LEAST_STEP, _GREATEST_STEP = 1.15, 4.0
+# A sorted array is read in at most so many pages. A window takes in every page that it touches.
+_PAGES = 512
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -101,28 +103,29 @@ class SearchBlock:
         self._vectors = _scaled(stored["vectors"], dims)
         self._norms = np.linalg.norm(self._vectors, axis=1)
         self._directions, self._threshold = hashing.directions(dims), hashing.threshold(dims)
-        self._places = np.frombuffer(stored["sorted_places"], np.min_scalar_type(len(self.ids)))
         projected = _projected(self._vectors, self._directions)
-        values = np.take_along_axis(projected, self._places.reshape(projected.shape), axis=1)
-        # Shifted apart, the sorted arrays form a single one, and one binary search serves all projections.
-        self._widest = 3 * np.linalg.norm(self._directions, axis=0).max()
-        self._shifts = 3 * self._widest * np.arange(hashing.projections)
-        self._values = (values + self._shifts[:, None]).ravel()
+        places = np.frombuffer(stored["sorted_places"], np.min_scalar_type(len(self.ids))).reshape(projected.shape)
+        values = np.take_along_axis(projected, places, axis=1).astype(np.float32)
+
+        page_rows = math.ceil(len(self.ids) / _PAGES)
+        starts = np.arange(0, len(self.ids), page_rows)
+        self._lows, self._highs = (bound.reduceat(values, starts, axis=1) for bound in (np.minimum, np.maximum))
+        # The last page is filled up with the place behind the last vector.
+        filled = np.pad(places, ((0, 0), (0, -len(self.ids) % page_rows)), constant_values=len(self.ids))
+        self._pages = filled.reshape(-1, page_rows)
 
     def verified(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and cosines of all vectors that reach the collision threshold before the search ends."""
         norm = np.linalg.norm(query)
-        centres = query / norm @ self._directions + self._shifts
-        lows = highs = np.searchsorted(self._values, centres).tolist()
+        centres = (query / norm @ self._directions).astype(np.float32)[:, None]
+        page_distances = np.maximum(self._lows - centres, centres - self._highs).ravel()
         collisions, waiting = np.zeros(len(self.ids), np.int64), self.ids != query_id
         places, scores = np.empty(0, np.int64), np.empty(0)
-        radius = _FIRST_RADIUS
+        radius, covered = _FIRST_RADIUS, np.zeros(len(self._pages), bool)
         while waiting.any():
-            reach = min(_HALF_WINDOW * radius, self._widest)
-            wider_lows, wider_highs = np.searchsorted(self._values, [centres - reach, centres + reach]).tolist()
-            rims = [self._places[start:end] for start, end in zip(wider_lows + highs, lows + wider_highs)]
-            collisions += np.bincount(np.concatenate(rims, dtype=np.intp), minlength=len(self.ids))
-            lows, highs = wider_lows, wider_highs
+            windows = page_distances <= np.float32(_HALF_WINDOW * radius)
+            rims, covered = self._pages.compress(windows & ~covered, axis=0), windows
+            collisions += np.bincount(rims.ravel(), minlength=len(self.ids))[: len(self.ids)]
 
             fresh = np.flatnonzero(waiting & (collisions >= self._threshold))
             waiting[fresh] = False
