@@ -3,8 +3,9 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, run, run_in
 from roadbook.sources.tables import table_path
 from tests.helpers import assert_same_rows, dicts
 from tests.llm.samples import prose, rant, table
@@ -42,3 +43,21 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     shards = run(spark, write_folder(spark, tmp_path, []))
     assert shards.isEmpty() and shards.columns[-2:] == ["shard", "slot"]
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    data_dir, work_dir, started = write_folder(spark, tmp_path, CLEAN), str(tmp_path / "work"), []
+
+    def keep_rare(spark, docs, data_dir):
+        started.append("first")
+        return docs.where("source = 'rare'")
+
+    def fail_once(spark, docs, data_dir):
+        started.append("second")
+        return docs.withColumn("text", F.raise_error("stopped").cast("string")) if len(started) == 2 else docs
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [("first", keep_rare), ("second", fail_once)])
+    with pytest.raises(Exception, match="stopped"):
+        run_in(spark, data_dir, work_dir)
+    assert_same_rows(run_in(spark, data_dir, work_dir), table(spark, "documents", CLEAN[:120:3]))
+    assert started == ["first", "second", "second"]
