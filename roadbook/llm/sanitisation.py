@@ -49,13 +49,14 @@ def first_letters(term: str) -> str:
 class Policy:
     """What counts as a disclosure.
 
-    A term may disclose less than ``max_disclosure`` of an entity's information. It is judged only by entities that
-    it co-occurs with, within ``context_words`` on either side, in at least ``min_documents``. Terms are lower-cased
-    runs of letters, digits and underscores. ``generalise`` names a term's broader class; it runs inside tasks.
+    A term may disclose less than ``max_disclosure`` of an entity's information. It is judged by every entity that
+    it co-occurs with, within ``context_words`` on either side, in at least ``min_documents``. Most identifiers occur
+    only once, so any minimum above 1 leaves the words beside them unjudged. Terms are lower-cased runs of letters,
+    digits and underscores. ``generalise`` names a term's broader class; it runs inside tasks.
     """
 
     max_disclosure: float = 0.97
-    min_documents: int = 2
+    min_documents: int = 1
     context_words: int = 10
     protected_terms: frozenset[str] = frozenset()
     generalise: Callable[[str], str] = first_letters

@@ -66,11 +66,19 @@ def test_a_name_that_goes_with_an_address_is_changed_everywhere(spark, both_join
     docs = [(n, "write to Quillon Zyx at QZ@mail.example") for n in range(3)]
     docs += [(3, "qz@mail.example, home: quillon ZYX"), (4, "Quillon, at home"), (5, "Onceonly at 10.0.0.1"), *FILLER]
     changed = {n: "write to qu* [REMOVED] at [EMAIL]" for n in range(3)}
-    changed |= {3: "[EMAIL], home: qu* [REMOVED]", 4: "qu*, at home", 5: "Onceonly at [IP]"}
+    changed |= {3: "[EMAIL], home: qu* [REMOVED]", 4: "qu*, at home", 5: "[REMOVED] at [IP]"}
     sanitised = sanitise(table(spark, "documents", docs), Policy(max_disclosure=0.9))
     assert_same_rows(sanitised.select("doc_id", "text"), [(id_, changed.get(id_, text)) for id_, text in docs])
 
 
+def test_words_beside_an_identifier_that_occurs_once_are_judged(spark, both_joins):
+    # The names, addresses and the token are made up for this test.
+    clean = [(3, "Marlow at home"), *FILLER]
+    docs = [(1, "write to Quillon Marlow at qm@mail.example"), (2, f"{'9f3c' * 10} at 10.0.0.1"), *clean]
+    expected = [(1, "write to qu* Marlow at [EMAIL]"), (2, "[REMOVED] at [IP]"), *clean]
+    assert_same_rows(sanitise(table(spark, "documents", docs)).select("doc_id", "text"), expected)
+
+
 def test_disclosure_is_pointwise_mutual_information_within_the_context(spark):
     docs = [(1, "far a b near 10.0.0.1"), (2, "far a b near 10.0.0.001"), (3, "near"), (4, "a b"), *FILLER]
     policy = Policy(max_disclosure=0.85, context_words=3, generalise=str.upper)
@@ -82,7 +90,7 @@ def test_disclosure_is_pointwise_mutual_information_within_the_context(spark):
 def test_a_protected_word_goes_with_the_words_that_give_it_away(spark):
     docs = [(1, "Gloomitis at home, takes Zorbax"), (2, "zorbax to gloomitis"), (3, "a glossy tale"), *FILLER]
     sanitised = sanitise(table(spark, "documents", docs), Policy(protected_terms=frozenset({"gloomitis"})))
-    expected = [(1, "gl* at home, takes [REMOVED]"), (2, "[REMOVED] to gl*"), (3, "a glossy tale")]
+    expected = [(1, "gl* at home, ta* [REMOVED]"), (2, "[REMOVED] to gl*"), (3, "a glossy tale")]
     assert_same_rows(sanitised.where("doc_id < 9").select("doc_id", "text"), expected)
 
 
@@ -90,9 +98,11 @@ def test_odd_rows(spark):
     long = "😀 word " * 200_000
     docs = [(1, None), (2, ""), (2, ""), (None, "x 10.0.0.1@mail.example y"), (2, long + "+1 (202) 555-0100")]
     rows = dicts(sanitise(table(spark, "documents", docs)))
-    expected = [(1, "", []), (2, "", []), (2, "", []), (None, "x [EMAIL][IP] y", [("email", 2, 23), ("ip", 2, 10)])]
+    overlapping = [("email", 2, 23), ("ip", 2, 10), ("term", 0, 1), ("term", 24, 25)]
+    expected = [(1, "", []), (2, "", []), (2, "", []), (None, "[REMOVED] [EMAIL][IP] [REMOVED]", overlapping)]
+    long_spans = [("phone", 1_400_000, 1_400_017), *(("term", at, at + 4) for at in range(2, len(long), 7))]
     found = [(row["doc_id"], row["text"], [tuple(span.values())[:3] for span in row["spans"]]) for row in rows]
-    assert_same_rows(found, [*expected, (2, long + "[PHONE]", [("phone", 1_400_000, 1_400_017)])])
+    assert_same_rows(found, [*expected, (2, long.replace("word", "[REMOVED]") + "[PHONE]", long_spans)])
 
 
 def test_an_empty_table(spark):
