@@ -1,24 +1,29 @@
 """Each unit's own rides, also where several units report under one device id.
 
-Under a shared id, the next fix in time is usually another unit's. But the next fix *in the same map cell* is likely
-the unit's own. So every fix takes the next one in each of a dozen cells of different size and offset as a possible
-successor, and the closest steps are matched one to one. The work is linear, however many units share the id.
+Under a shared id, the next fix in time is usually another unit's. So every step that a unit could have made has a
+cost, which is low if it is brief and agrees with the speed and heading at both ends. Steps are taken cheapest first,
+each fix leading to one other at most. The search begins close by in space and time, and widens for the fixes that are
+left until it covers all possible steps. The result is that of comparing every fix with every other.
 """
 
+import math
+from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadbook.functions.geodesy import HERE, flat_distance_m, position_in
+from roadbook.functions.geodesy import COMPASS_POINTS, HERE, flat_distance_m, heading_deg, place, position_in
 from roadbook.functions.places import has_fix
 from roadbook.functions.times import MINUTE, seconds_between
-from roadbook.functions.values import KMH_PER_MS, present
+from roadbook.functions.values import KMH_PER_MS, has_plausible_speed, present, with_computed
 from roadbook.jobs import job
 from roadbook.operators.components import connected_components
 from roadbook.operators.lookup import look_up
-from roadbook.operators.scans import held, next_row, overall, previous_row
+from roadbook.operators.scans import held, overall, previous_row
 from roadbook.operators.series import Series
+from roadbook.operators.sizing import small_key_rows
 from roadbook.plans.fleet.faults import find_shared_ids
 from roadbook.sources.tables import read_table
 from roadbook.workspace import materialize
@@ -26,11 +31,13 @@ from roadbook.workspace import materialize
 LONGEST_PAUSE = 10 * MINUTE
 FASTEST_KMH = 160.0
 
-_CELLS_PER_DEGREE = (6, 25, 100, 400)
-_OFFSETS = 3
-# In the cost of a step, a second weighs as much as this many metres.
-_METRES_PER_SECOND = 10.0
-_MATCHING_ROUNDS = 3
+# A step costs the metres by which it misses dead reckoning, and so many per second and per m/s of changed velocity.
+_METRES_PER_SECOND = 3.0
+_METRES_PER_CHANGE = 10.0
+# The cost up to which each search goes. Only the work depends on these, as the last search leaves nothing out.
+_COST_BOUNDS = (250.0, 600.0, math.inf)
+# No straight line is this much longer than the same step on a flat map, not even beside a pole.
+_MAP_SLACK = 1.5
 
 
 def untangle_rides(fixes: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) -> DataFrame:
@@ -40,7 +47,8 @@ def untangle_rides(fixes: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) -
     There, a position spike is a ride of its own. Only blank rows are left out.
     """
     shared = find_shared_ids(fixes).select("device_id", F.lit(True).alias("is_shared"))
-    distinct = fixes.dropna(how="all").distinct().select("id", "device_id", "event_time", *HERE)
+    columns = "id", "device_id", "event_time", *HERE
+    distinct = fixes.dropna(how="all").distinct().select(*columns, "speed", "direction")
     marked = materialize(look_up(distinct, shared, ["device_id"], "left", ["id"]).fillna({"is_shared": False}))
 
     is_shared = F.col("is_shared")
@@ -48,7 +56,7 @@ def untangle_rides(fixes: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) -
     alone = _rides_by_pauses(marked.where(is_usable & ~is_shared), longest_pause)
     tangled = _rides_by_steps(marked.where(is_usable & is_shared), longest_pause)
     rides = alone.unionByName(tangled).unionByName(marked.where(~is_usable), allowMissingColumns=True)
-    return rides.select(*distinct.columns, "is_shared", "ride_id")
+    return rides.select(*columns, "is_shared", "ride_id")
 
 
 def _rides_by_pauses(fixes: DataFrame, longest_pause: timedelta) -> DataFrame:
@@ -58,41 +66,91 @@ def _rides_by_pauses(fixes: DataFrame, longest_pause: timedelta) -> DataFrame:
 
 
 def _rides_by_steps(fixes: DataFrame, longest_pause: timedelta) -> DataFrame:
-    chains = connected_components(_match(_possible_steps(fixes, longest_pause))).toDF("id", "chain")
+    chains = connected_components(_cheapest_steps(fixes, longest_pause)).toDF("id", "chain")
     chained = materialize(fixes.join(chains, "id", "left").withColumn("chain", F.coalesce("chain", "id")))
     rides = Series.of(chained, ["chain"], ["id"]).scan(first=overall(F.min, F.struct("event_time", "id")))
     return rides.rows.select(*fixes.columns, F.col("first.id").alias("ride_id"))
 
 
-def _possible_steps(fixes: DataFrame, longest_pause: timedelta) -> DataFrame:
-    """Steps from fix ``a`` to fix ``b`` that one unit could have made, with their ``cost``."""
-    cells = (
-        F.xxhash64(F.lit(scale), F.lit(shift), *(F.floor(F.col(axis) * scale + shift / _OFFSETS) for axis in HERE))
-        for scale in _CELLS_PER_DEGREE
-        for shift in range(_OFFSETS)
-    )
-    in_cells = fixes.withColumn("cell", F.explode(F.array(*cells)))
-    seconds, metres = seconds_between("event_time", "after.event_time"), flat_distance_m(HERE, position_in("after"))
-    return (
-        Series.of(in_cells, ["device_id", "cell"], ["event_time", "id"])
-        .scan(after=next_row("id", "event_time", *HERE))
-        .rows.where((seconds <= longest_pause.total_seconds()) & (metres * KMH_PER_MS < FASTEST_KMH * seconds))
-        .select("id", "after.id", metres + _METRES_PER_SECOND * seconds)
-        .toDF("a", "b", "cost")
-        .distinct()
-    )
+def _cheapest_steps(fixes: DataFrame, longest_pause: timedelta) -> DataFrame:
+    """The steps from fix ``a`` to fix ``b`` that are taken. Each search settles all steps up to its cost."""
+    bearings = F.create_map(*(F.lit(each) for n, name in enumerate(COMPASS_POINTS) for each in (name, n * math.pi / 4)))
+    bearing = F.try_element_at(bearings, F.col("direction"))
+    speed = F.when(has_plausible_speed(), F.col("speed") / KMH_PER_MS)
+    velocity = (speed * F.sin(bearing)).alias("east"), (speed * F.cos(bearing)).alias("north")
+    moving = materialize(fixes.select("id", "device_id", "event_time", place().alias("place"), *velocity))
+
+    taken = moving.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    for most_cost in _COST_BOUNDS:
+        starts, ends = (moving.join(taken.select(F.col(side).alias("id")), "id", "left_anti") for side in "ab")
+        taken = materialize(taken.union(_match(_possible_steps(starts, ends, longest_pause, most_cost))))
+    return taken
+
+
+def _possible_steps(starts: DataFrame, ends: DataFrame, longest_pause: timedelta, most_cost: float) -> DataFrame:
+    """All steps from a start ``a`` to an end ``b`` that one unit could have made at no more than a given ``cost``."""
+    most_seconds = min(longest_pause.total_seconds(), most_cost / _METRES_PER_SECOND)
+    here, there = position_in("a.place"), position_in("b.place")
+    seconds, metres = seconds_between("a.event_time", "b.event_time"), flat_distance_m(here, there)
+    pairs = _pairs_in_reach(starts, ends, max(most_seconds, 1.0))
+    possible = pairs.where((seconds <= most_seconds) & (metres * KMH_PER_MS < FASTEST_KMH * seconds))
+    costed = with_computed(possible, {"cost": _cost(seconds, metres, F.radians(heading_deg(here, there)))})
+    return costed.where(F.col("cost") <= most_cost).select("a.id", "b.id", "cost").toDF("a", "b", "cost")
+
+
+def _pairs_in_reach(starts: DataFrame, ends: DataFrame, seconds: float) -> DataFrame:
+    """Each start ``a`` with every end ``b`` in the buckets of space and time that it can reach in so many seconds."""
+    metres = _MAP_SLACK * seconds * FASTEST_KMH / KMH_PER_MS
+    axes = {axis: F.col(f"place.{axis}") / (2 * metres) for axis in "xyz"}
+    nearest = {axis: F.floor(value - 0.5) for axis, value in axes.items()}
+    axes["slot"] = nearest["slot"] = F.floor(F.unix_micros("event_time") / (seconds * 1e6))
+
+    own_bucket = F.xxhash64("device_id", *map(F.floor, axes.values()))
+    targets = ends.select(own_bucket.alias("bucket"), F.struct(*ends.columns).alias("b"))
+    probes = starts.withColumn("a", F.struct(*starts.columns))
+    for axis, first in nearest.items():
+        probes = probes.withColumn(axis, F.explode(F.array(first, first + 1)))
+    probes = probes.select(F.xxhash64("device_id", *axes).alias("bucket"), "a")
+    return look_up(probes, targets, ["bucket"], spread_by=["a.id"]).where(F.col("a.device_id") == F.col("b.device_id"))
+
+
+def _cost(seconds: Column, metres: Column, bearing: Column) -> Column:
+    """An end without a speed or a heading takes the other's. If neither has them, the whole way counts as missed."""
+    missed, changed = [], []
+    for axis, share in (("east", F.sin(bearing)), ("north", F.cos(bearing))):
+        first, last = (F.coalesce(f"{own}.{axis}", f"{other}.{axis}", F.lit(0.0)) for own, other in ("ab", "ba"))
+        missed.append(metres * share - seconds * (first + last) / 2)
+        changed.append(last - first)
+    return F.hypot(*missed) + _METRES_PER_SECOND * seconds + _METRES_PER_CHANGE * F.hypot(*changed)
 
 
 def _match(steps: DataFrame) -> DataFrame:
-    """Each fix offers its cheapest step, each takes its cheapest offer, and those left over try again."""
-    steps = materialize(steps)
+    """Take steps cheapest first, until none has both ends free.
+
+    A step that is the cheapest at both its ends is sure to be taken, so all such steps are taken at once while there
+    are too many for one task. Ties go by a hash, as in the order of the ids a crowd would lose one fix at a time.
+    """
+    steps = materialize(steps.select("a", "b", F.struct("cost", F.xxhash64("a", "b"), "a", "b").alias("rank")))
     taken = steps.select("a", "b").limit(0)
-    for _ in range(_MATCHING_ROUNDS):
-        free = steps.join(taken, "a", "left_anti").join(taken, "b", "left_anti")
-        offers = free.groupBy("a").agg(F.min(F.struct("cost", "b")).alias("best")).select("a", "best.*")
-        accepted = offers.groupBy("b").agg(F.min(F.struct("cost", "a"))["a"].alias("a"))
-        taken = materialize(taken.unionByName(accepted))
-    return taken
+    while steps.count() > small_key_rows(steps.sparkSession):
+        from_start, to_end = (steps.groupBy(side).agg(F.min("rank").alias("best")) for side in "ab")
+        sure = materialize(from_start.select("a", "best.b").intersect(to_end.select("best.a", "b")))
+        steps = materialize(steps.join(sure, "a", "left_anti").join(sure, "b", "left_anti"))
+        taken = taken.union(sure)
+    in_order = steps.coalesce(1).sortWithinPartitions("rank").select("a", "b")
+    return taken.union(in_order.mapInArrow(_take_in_order, in_order.schema))
+
+
+def _take_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    left, reached = set(), set()
+    for batch in batches:
+        is_taken = []
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            is_taken.append(a not in left and b not in reached)
+            if is_taken[-1]:
+                left.add(a)
+                reached.add(b)
+        yield batch.filter(pa.array(is_taken, pa.bool_()))
 
 
 @job

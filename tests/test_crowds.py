@@ -78,6 +78,31 @@ def test_units_under_one_id_get_their_own_rides(spark, both_ways):
     assert_same_rows(untangle_rides(make_table(spark, "gps_data", rows)).select("id", "is_shared", "ride_id"), expected)
 
 
+def made_up_fix(id_, second, north_m, east_m, speed=None, direction=None):
+    position = {"latitude": 0.0004 + north_m / 111_320, "longitude": 5.0004 + east_m / 111_320}
+    motion = {"speed": speed, "direction": direction}
+    return {"id": id_, "device_id": "shared", "event_time": at(second), **position, **motion}
+
+
+def assert_rides(spark, rides):
+    """A further unit far away shows that the id is shared."""
+    rides = [*rides, [made_up_fix(f"far/{tick}", 10 * tick - 5, 500_000, 0) for tick in range(30)]]
+    found = untangle_rides(make_table(spark, "gps_data", [fix for ride in rides for fix in ride]))
+    assert_same_rows(found.select("id", "ride_id"), [(fix["id"], ride[0]["id"]) for ride in rides for fix in ride])
+
+
+def test_a_successor_is_found_behind_the_fixes_of_other_units(spark, both_ways):
+    seconds = 0, 30, 90, 240, 840
+    parked = [[made_up_fix(f"{unit}/{second}", second, 2 * unit, 0) for second in seconds] for unit in range(15)]
+    assert_rides(spark, parked)
+
+
+def test_units_that_meet_keep_their_speed_and_heading(spark):
+    east = [made_up_fix(f"east/{tick}", 40 * tick, 0, 400 * tick, 36.0, "East") for tick in range(6)]
+    west = [made_up_fix(f"west/{tick}", 40 * tick + 5, 8, 1950 - 400 * tick, 36.0, "West") for tick in range(6)]
+    assert_rides(spark, [east, west])
+
+
 def test_untangling_loses_no_fix(spark, awkward_dir):
     ids = {row["id"] for row in load_rows(awkward_dir, "gps_data")} - {None}
     assert_same_rows(shared_id_untangle(spark, awkward_dir).select("id").dropna(), [(id_,) for id_ in ids])
