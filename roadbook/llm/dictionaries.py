@@ -27,6 +27,9 @@ _ASCII_SEPARATORS_TO_SPACE = bytes(code if code > 127 or chr(code).isalnum() els
 # Zstandard stores very short inputs as they are and seeks no match near their end. A compressible tail prevents both.
 _TAIL = "\0" * 24
 _FILLER = "\1"
+# With a space on either side, a word of this length can just be matched. Shorter ones are padded to it.
+_MIN_WORD_BYTES = 4
+_PADDING = "\2"
 _PARAMETERS = {"strategy": zstandard.STRATEGY_LAZY, "min_match": 6, "search_log": 5, "hash_log": 16, "chain_log": 16}
 
 _MIN_TEXTS = 2
@@ -58,6 +61,7 @@ def comparer(pairs: Sequence[Dictionaries], window_words: int) -> Callable[[Sequ
     saved_on_tail = len(bare) - len(screen(bare))
 
     def gains(words: Sequence[str]) -> np.ndarray:
+        words = _padded(words)
         starts = range(0, len(words), window_words)
         saved = np.zeros((len(starts), len(pairs)), np.int64)
         for number, at in enumerate(starts):
@@ -79,7 +83,7 @@ def words_of(text: str) -> list[str]:
 def train_on_words(toxic_texts: Mapping[str, Sequence[int]], ordinary_counts: Mapping[str, int]) -> Dictionaries:
     """Train on the ids of the toxic texts, and the number of ordinary texts, that have each word."""
     telling = _telling_words(toxic_texts, ordinary_counts)
-    return _with_lookalikes([f"{word} " for word in telling], set(telling).__contains__, ordinary_counts)
+    return _with_lookalikes([f"{word} " for word in _padded(telling)], set(telling).__contains__, ordinary_counts)
 
 
 def train_on_stems(families: Mapping[str, tuple[int, int]], ordinary_counts: Mapping[str, int]) -> Dictionaries:
@@ -91,6 +95,11 @@ def train_on_stems(families: Mapping[str, tuple[int, int]], ordinary_counts: Map
     return _with_lookalikes(stems, lambda word: word.startswith(stems), ordinary_counts)
 
 
+def _padded(words: Iterable[str]) -> list[str]:
+    least = _MIN_WORD_BYTES
+    return [word if len(word) >= least else word + _PADDING * (least - len(word.encode())) for word in words]
+
+
 def _telling_words(toxic_texts: Mapping[str, Sequence[int]], ordinary_counts: Mapping[str, int]) -> list[str]:
     """Greedily cover the toxic texts with words that are rare elsewhere, the most telling first."""
     contrast = {

@@ -46,6 +46,19 @@ def test_the_toxic_dictionary_learns_the_insults(model):
     assert not any(word.encode() in model.words.ordinary for word in INSULTS)
 
 
+def test_short_insults_are_caught_and_words_that_contain_them_are_not(spark):
+    def with_word(seed, word):
+        return " ".join(f"{prose(3 * seed + at, 8)} {word}" for at in range(3))
+
+    # These texts and insults are made up for this test.
+    short = "pig", "ox", "q", "豚"
+    docs = [(n, text if n % 4 else with_word(n, short[n // 4 % 4])) for n, text in DOCS]
+    model = train_toxicity(table(spark, "documents", docs), table(spark, "labels", LABELS))
+    clean = [(n, with_word(n, word)) for n, word in enumerate(["pigeon", "fig", "pi", "box", "x"], 1000)]
+    toxic = [(n, with_word(n, word)) for n, word in enumerate(short, 2000)]
+    assert_same_rows(drop_toxic(table(spark, "documents", clean + toxic), model), table(spark, "documents", clean))
+
+
 def test_unseen_compounds_of_an_abusive_stem_are_caught_and_its_lookalikes_are_not(spark):
     def with_compounds(seed, stem):
         compounds = (f"{stem}{ending}{seed}" for ending in prose(-seed, 3).split())
