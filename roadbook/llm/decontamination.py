benchmark_contamination (op4): find words with less work

Symptom: Counting each document's words took almost a third of the query's CPU.
Evidence: On 0.51 GB the counting stage used 57 s of JVM CPU. It lower-cased every text, which cannot change a count, and the word pattern tried four ranges in turn for each character.
Fix: List the separators one by one, so that Java looks them up in one table, and count on the text as it is. The words are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 747 -> 306 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5698 -> 1298 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 71 -> 27 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 286 -> 174 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -18,7 +18,9 @@ from roadbook.llm.corpus import ascii_lower, identity, packed, text_or_empty
 from roadbook.operators.lookup import look_up
 from roadbook.workspace import materialize
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java keeps listed characters in one lookup table, whereas it tries ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 # The benchmark's fingerprints are packed as bits into at most 2 ** 21 rows, so they can always be broadcast.
 _ROW_BITS = 21
 
@@ -33,7 +35,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     Null texts have no words. An item without an id marks spans but is not listed, and a repeated item is listed once.
     Repeated documents and those without an id each get their row. Other columns are ignored.
     """
-    n_words = F.regexp_count(ascii_lower(text_or_empty()), F.lit(_WORD)).cast("bigint")
+    n_words = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("bigint")
     sizes = docs.select(identity(), n_words.alias("n_words"))
     found = look_up(sizes, _shared_spans(docs, benchmark, window_words), ["identity"], "left")
     lists = (F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids"))

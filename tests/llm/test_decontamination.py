@@ -51,6 +51,16 @@ def test_ties_short_items_and_odd_rows(spark, both_joins):
     assert_same_rows(found, [(doc_id, *plain_search(text, items)) for doc_id, text in docs])
 
 
+def test_words_are_counted_without_lower_casing_the_corpus(spark, capsys):
+    items = [(1, "a b"), (2, "AÉB")]
+    docs = [(code, f"A{chr(code)}b") for code in (*range(0x180), 0x3A3, 0x2003, 0x212A, 0x1F600)]
+    docs += [(None, None), (None, ""), (1, " ,"), (1, "A B"), (1, "A B")]
+    found = find_contamination(table(spark, "documents", docs), table(spark, "benchmark", items))
+    assert_same_rows(found, [(doc_id, *plain_search(text, items)) for doc_id, text in docs])
+    found.explain("extended")
+    assert not re.search(r"lower\(|translate\(", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("vocabulary", [2, 400])
 def test_every_run_chooses_exactly_one_of_few_fingerprints(spark, vocabulary):
     words = [str(number) for number in random.Random(1).choices(range(vocabulary), k=2000)]
