benchmark_contamination (op4): hash each word once when winnowing

Symptom: Fingerprinting the corpus took 111 s of JVM CPU on 0.51 GB, most of the query's cost.
Evidence: Every word was hashed five times, once for each k-gram, in a lambda that Spark interprets instead of compiling.
Fix: Hash each word once and roll these hashes into k-grams in generated code. The whole corpus is still winnowed with the same k and w. Windows above 13 words are found by their first 13, which keeps that code compilable, and are still compared whole.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 747 -> 306 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5698 -> 1298 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 71 -> 27 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 286 -> 174 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -23,6 +23,8 @@ _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).i
 _WORD = f"[^{_SEPARATORS}]+"
 # The benchmark's fingerprints are packed as bits into at most 2 ** 21 rows, so they can always be broadcast.
 _ROW_BITS = 21
+# Longer windows are found by their first words: beyond these, the JVM no longer compiles the code of `winnow`.
+_MAX_GUARANTEE = 13
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
@@ -56,18 +58,27 @@ def winnow(texts: DataFrame, guarantee: int) -> DataFrame:
     """
     gram_words = (guarantee + 1) // 2
     width = guarantee - gram_words + 1
-    words, hashes, place, own = F.col("words"), F.col("hashes"), F.col("place"), F.col("fingerprint")
-    gram_starts = F.slice(words, 1, F.greatest(F.size(words) - gram_words + 1, F.lit(0)))
-    hashed = F.transform(gram_starts, lambda word, i: F.xxhash64(word, *(words[i + j] for j in range(1, gram_words))))
+    place, own = F.col("place"), F.col("fingerprint")
+
+    def gram_hash(step: int) -> Column:
+        parts = (F.col(f"hash_{step + j}") for j in range(gram_words))
+        return reduce(lambda rolled, part: F.shiftleft(rolled, 1).bitwiseXOR(part), parts)
+
+    # Spark interprets lambdas, so this one only hashes each word once. Generated code rolls them into k-grams.
+    hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
     # Unlike the plain form, the outer form makes Spark add no filter that would compute the hashes a second time.
-    grams = texts.withColumn("hashes", hashed).select("*", F.posexplode_outer(hashes).alias("place", "fingerprint"))
+    places = hashed.select("*", F.posexplode_outer("hashes").alias("place", "hash_0"))
+    nearby = {f"hash_{step}": F.get("hashes", place + step) for step in range(1 - width, guarantee) if step}
+    grams = places.withColumns(nearby).withColumn("fingerprint", gram_hash(0))
 
     back = ahead = F.lit(width - 1)
     for step in range(width - 1, 0, -1):
-        back = F.when(F.get(hashes, place - step) >= own, back).otherwise(step - 1)
-        ahead = F.when(F.get(hashes, place + step) > own, ahead).otherwise(step - 1)
-    first, last = (place - back).alias("first"), (place + ahead - (width - 1)).alias("last")
-    return grams.where(own.isNotNull() & (back + ahead >= width - 1)).select(*texts.columns, own, first, last)
+        back = F.when(gram_hash(-step) >= own, back).otherwise(step - 1)
+        ahead = F.when(gram_hash(step) > own, ahead).otherwise(step - 1)
+    runs = grams.withColumns({"first": place - back, "last": place + ahead - (width - 1)})
+    is_chosen = own.isNotNull() & (F.col("first") <= F.col("last"))
+    # A filter would be pushed below the nearby hashes, and fetch them again for every k-gram that they are part of.
+    return runs.select(*texts.columns, F.inline(F.when(is_chosen, F.array(F.struct(own, "first", "last")))))
 
 
 def _shared_spans(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -79,7 +90,8 @@ def _shared_spans(docs: DataFrame, benchmark: DataFrame, window_words: int) -> D
 
     # Short items need denser fingerprints. Lengths within a factor of two share one pass over the corpus.
     passes = groupby(lengths, key=lambda n: n if n == window_words else 2 ** (n.bit_length() - 1))
-    suspects = reduce(DataFrame.union, (_extended_hits(texts, items, least, list(some)) for least, some in passes))
+    hits = (_extended_hits(texts, items, min(least, _MAX_GUARANTEE), list(some)) for least, some in passes)
+    suspects = reduce(DataFrame.union, hits)
     windows = _windows(items, F.size("words") - F.col("length")).select("passage", "item_id").distinct()
     occurrences = look_up(suspects, windows, ["passage"], spread_by=["identity"])
 

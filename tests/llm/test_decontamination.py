@@ -16,10 +16,10 @@ def words_of(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
 
 
-def plain_search(text, items):
+def plain_search(text, items, window_words=10):
     words, hit, item_ids = words_of(text), set(), set()
     for item_id, item in ((item_id, words_of(item)) for item_id, item in items):
-        length = min(len(item), 10)
+        length = min(len(item), window_words)
         windows = {tuple(item[at : at + length]) for at in range(len(item) - length + 1)} - {()}
         for at in range(len(words) - length + 1):
             if tuple(words[at : at + length]) in windows:
@@ -69,6 +69,28 @@ def test_every_run_chooses_exactly_one_of_few_fingerprints(spark, vocabulary):
     assert len(chosen) < 0.35 * len(words)
 
 
+def test_each_word_is_hashed_once(spark, capsys):
+    winnow(make_table(spark, "words array<string>", [{"words": ["a"]}]).repartition(2), 10).explain()
+    (arguments,) = re.findall(r"xxhash64\((.*?), 42\)", capsys.readouterr().out)
+    assert "," not in arguments
+
+
+def test_texts_shorter_than_a_run_have_no_fingerprint(spark):
+    texts = make_table(spark, "words array<string>", [{"words": words} for words in (None, [], ["a"], [None] * 9)])
+    assert winnow(texts, 10).isEmpty()
+    assert winnow(texts, 1).count() == 10
+
+
+@pytest.mark.parametrize("window_words", [13, 50])
+def test_long_windows_are_found_whole(spark, window_words):
+    words = prose(1, 80).split()
+    items = [(1, " ".join(words)), (2, prose(2, 20)), (3, prose(3, 40))]
+    docs = [(n, f"{prose(100 + n, n % 7)} {' '.join(words[n % 11 :][:n])}") for n in range(60)]
+    docs += [(None, None), (1, prose(2, 20)), (1, prose(2, 19)), (2, f"{prose(3, 40)} end"), (3, prose(3, 39))]
+    found = find_contamination(table(spark, "documents", docs), table(spark, "benchmark", items), window_words)
+    assert_same_rows(found, [(doc_id, *plain_search(text, items, window_words)) for doc_id, text in docs])
+
+
 def test_only_contaminated_rows_go(spark):
     item, clean = prose(1, 12), prose(2, 40)
     docs = table(spark, "documents", [(1, item), (1, clean), (1, clean), (None, f"see {item}"), (None, None)])
