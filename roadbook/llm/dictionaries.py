toxicity_scores (op10): compress windows in groups

Symptom: Scoring and calibration used 691 s of Python CPU a GB.
Evidence: On 0.51 GB the scoring stage took 276 s and calibration 81 s, nearly all in Python. Words were split, padded and joined as Python objects, and each window, repeated or not, went through up to five compressors one call at a time.
Fix: Cut the windows of about 128 kB of text at a time with Arrow, and hand each compressor the different ones in a single call. Each window is still compressed by itself with the same dictionaries, so the scores are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1094 -> 965 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 51 -> 40 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 7716 -> 5658 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 24.19 -> 24.19 GB, longest task 124 -> 93 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 428 -> 425 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 74 -> 74 MB.

@@ -11,10 +11,13 @@ never seen in training.
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
 # A telling word is in at least this many times as many toxic as ordinary texts.
@@ -31,6 +34,8 @@ _FILLER = "\1"
 _MIN_WORD_BYTES = 4
 _PADDING = "\2"
 _PARAMETERS = {"strategy": zstandard.STRATEGY_LAZY, "min_match": 6, "search_log": 5, "hash_log": 16, "chain_log": 16}
+# Texts are compared in groups of about this size: enough to share the cost of a call, and little to hold.
+_GROUP_BYTES = 2**17
 
 _MIN_TEXTS = 2
 _LOOKALIKE_ROUNDS = 8
@@ -53,37 +58,52 @@ class Dictionaries(NamedTuple):
         return self.shared + self.telling
 
 
-def comparer(pairs: Sequence[Dictionaries], window_words: int) -> Callable[[Sequence[str]], np.ndarray]:
-    """A function from words to gains: the bytes that the toxic dictionary saves, for each pair and each window."""
-    compressors = [(_compressor(pair.ordinary).compress, _compressor(pair.toxic).compress) for pair in pairs]
-    screen = _compressor(b"".join(pair.telling for pair in pairs)).compress
+def comparer(pairs: Sequence[Dictionaries], window_words: int) -> Callable[[Iterable[bytes]], Iterator[np.ndarray]]:
+    """A function from texts, as `spaced_words` gives them, to the gains of each text.
+
+    Gains are the bytes that the toxic dictionary saves, for each pair and each window. A window's gains depend on its
+    own words alone, so one that is repeated within a group of texts is only compressed once.
+    """
+    compressors = [(_compressor(pair.ordinary), _compressor(pair.toxic)) for pair in pairs]
+    screen = _compressor(b"".join(pair.telling for pair in pairs))
     bare = f" {_TAIL}".encode()
-    saved_on_tail = len(bare) - len(screen(bare))
-
-    def gains(words: Sequence[str]) -> np.ndarray:
-        words = _padded(words)
-        starts = range(0, len(words), window_words)
-        saved = np.zeros((len(starts), len(pairs)), np.int64)
-        for number, at in enumerate(starts):
-            window = f" {' '.join(words[at : at + window_words])} {_TAIL}".encode()
-            # The dictionaries of a pair can only differ where a telling segment has a match.
-            if len(window) - len(screen(window)) > saved_on_tail:
-                saved[number] = [len(ordinary(window)) - len(toxic(window)) for ordinary, toxic in compressors]
-        return saved.T
+    saved_on_tail = len(bare) - len(screen.compress(bare))
+
+    def compare(windows: pa.Array) -> np.ndarray:
+        contents = windows.to_numpy(zero_copy_only=False)
+        # The dictionaries of a pair can only differ where a telling segment has a match.
+        has_match = pc.binary_length(windows).to_numpy() - _sizes(screen, contents) > saved_on_tail
+        matched = contents[has_match]
+        saved = np.zeros((len(pairs), len(windows)), np.int64)
+        saved[:, has_match] = [_sizes(ordinary, matched) - _sizes(toxic, matched) for ordinary, toxic in compressors]
+        return saved
+
+    def gains(texts: Iterable[bytes]) -> Iterator[np.ndarray]:
+        for group in _grouped(texts):
+            windows, n_windows = _windows(group, window_words)
+            encoded = windows.dictionary_encode()
+            saved = compare(encoded.dictionary)[:, encoded.indices.to_numpy()]
+            yield from np.split(saved, np.cumsum(n_windows)[:-1], axis=1)
 
     return gains
 
 
+def spaced_words(text: str) -> bytes:
+    """A case-folded text in UTF-8, with spaces for all that stands between its words."""
+    folded = text.lower() if text.isascii() else _OTHER_SEPARATORS.sub(" ", text.casefold())
+    return folded.encode().translate(_ASCII_SEPARATORS_TO_SPACE).strip()
+
+
 def words_of(text: str) -> list[str]:
     """The case-folded words of a text, without what stands between them."""
-    spaced = _OTHER_SEPARATORS.sub(" ", text.casefold())
-    return spaced.encode().translate(_ASCII_SEPARATORS_TO_SPACE).decode().split()
+    return spaced_words(text).decode().split()
 
 
 def train_on_words(toxic_texts: Mapping[str, Sequence[int]], ordinary_counts: Mapping[str, int]) -> Dictionaries:
     """Train on the ids of the toxic texts, and the number of ordinary texts, that have each word."""
     telling = _telling_words(toxic_texts, ordinary_counts)
-    return _with_lookalikes([f"{word} " for word in _padded(telling)], set(telling).__contains__, ordinary_counts)
+    segments = [f"{word} " for word in _padded(pa.array(telling, pa.string())).to_pylist()]
+    return _with_lookalikes(segments, set(telling).__contains__, ordinary_counts)
 
 
 def train_on_stems(families: Mapping[str, tuple[int, int]], ordinary_counts: Mapping[str, int]) -> Dictionaries:
@@ -95,9 +115,37 @@ def train_on_stems(families: Mapping[str, tuple[int, int]], ordinary_counts: Map
     return _with_lookalikes(stems, lambda word: word.startswith(stems), ordinary_counts)
 
 
-def _padded(words: Iterable[str]) -> list[str]:
-    least = _MIN_WORD_BYTES
-    return [word if len(word) >= least else word + _PADDING * (least - len(word.encode())) for word in words]
+def _grouped(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= _GROUP_BYTES:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+def _windows(texts: list[bytes], window_words: int) -> tuple[pa.Array, list[int]]:
+    """The windows of all texts, ready to compress, and how many each text has. Its last one may have fewer words."""
+    # An empty text would be split into one empty word, whereas null has none.
+    words = pc.ascii_split_whitespace(pa.array([text or None for text in texts], pa.string()))
+    starts = [range(begin, end, window_words) for begin, end in pairwise(words.offsets.to_pylist())]
+    bounds = pa.array([*chain.from_iterable(starts), len(words.values)], pa.int32())
+    joined = pc.binary_join(pa.ListArray.from_arrays(bounds, _padded(words.values)), " ")
+    return pc.binary_join_element_wise("", joined, _TAIL, " ").cast(pa.binary()), list(map(len, starts))
+
+
+def _padded(words: pa.Array) -> pa.Array:
+    # This counts bytes, where `utf8_rpad` would count characters.
+    return pc.ascii_rpad(words, _MIN_WORD_BYTES, _PADDING)
+
+
+def _sizes(compressor: zstandard.ZstdCompressor, windows: np.ndarray) -> np.ndarray:
+    """The length of each window when it is compressed by itself."""
+    frames = compressor.multi_compress_to_buffer(windows.tolist()) if len(windows) else []
+    return np.fromiter(map(len, frames), np.int64, len(windows))
 
 
 def _telling_words(toxic_texts: Mapping[str, Sequence[int]], ordinary_counts: Mapping[str, int]) -> list[str]:
@@ -141,7 +189,8 @@ def _with_lookalikes(
     mistaken = sorted(common, key=lambda word: (-ordinary_counts[word], word))
     lookalikes: list[str] = []
     for round_no in range(_LOOKALIKE_ROUNDS):
-        (gains,) = comparer([_assemble(lookalikes, segments)], window_words=1)(mistaken)
+        word_by_word = comparer([_assemble(lookalikes, segments)], window_words=1)
+        (gains,) = next(word_by_word([" ".join(mistaken).encode()]))
         mistaken = [word for word, gain in zip(mistaken, gains) if gain > 0]
         # One word often accounts for many others, so only the most frequent are learnt in each round.
         n_learnt = 16 << round_no

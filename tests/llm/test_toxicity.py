@@ -41,6 +41,16 @@ def test_abuse_is_found_at_the_end_of_a_long_text_and_other_rows_stay(spark, mod
     assert_same_rows(drop_toxic(table(spark, "documents", clean + toxic), model), table(spark, "documents", clean))
 
 
+def test_odd_rows_score_0_and_leave_the_scores_beside_them_alone(spark, model):
+    def scored(docs):
+        return tuples(table(spark, "documents", docs).coalesce(1).select("doc_id", model.score(F.col("text"))))
+
+    first, second = (1, rant(1004, 15)), (1, prose(1005, 7))
+    alone = scored([first]) + scored([second])
+    together = scored([(None, None), first, (2, ""), second, (2, " ?!"), first, (3, None)])
+    assert together == [(None, 0.0), alone[0], (2, 0.0), alone[1], (2, 0.0), alone[0], (3, 0.0)]
+
+
 def test_the_toxic_dictionary_learns_the_insults(model):
     assert all(word.encode() in model.words.toxic for word in INSULTS)
     assert not any(word.encode() in model.words.ordinary for word in INSULTS)
