stored_table_profile: stop shuffling whole rows

Symptom: Profiling 0.04 GB of tables wrote and read 150 MB of shuffle.
Evidence: Whole rows were shuffled to find repeats (80 MB), and then their values again, in wide rows with three sums each (70 MB).
Fix: Count repeats on each row's SHA-256, as long texts already are, and count values straight from the scan in narrow rows of one type. Each column is read twice for that. Only one row for each table and column is broadcast.
Effect: at 1 GB of input CPU 360 -> 326 s, shuffle 1.54 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.89 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 604 -> 571 MB; at 6 GB of input CPU 978 -> 982 s, shuffle 9.58 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 5.33 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 638 -> 705 MB; with hot keys, at 1 GB of input CPU 306 -> 338 s, shuffle 1.54 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.89 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 638 -> 571 MB.

@@ -1,9 +1,12 @@
 """A health check of the stored tables."""
 
 import operator
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,57 +15,74 @@ from roadbook.records import RECORDS
 from roadbook.sources.tables import read_table
 
 _DIGEST_LENGTH = 64
-_TABLE_FIGURES = ("n_rows", "n_blank_rows", "n_repeats")
-# A cell keeps its value in the one of these columns that has its type, as turning numbers into text is slow.
-_VALUE_TYPES = {"text": "string", "whole": "bigint", "decimal": "double"}
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For every column its nulls and exact distinct values, beside its table's blank and repeated rows.
 
-    Each table is read once. The table's figures are sums that ride along with every column's values.
+    No whole row is shuffled: repeats are told by the rows' SHA-256. Each column is read twice, for that digest and
+    with the other columns of its type, so that a task holds either the digests or the values of one type.
     """
-    columns = [(name, column) for name, rows in tables.items() for column in rows.columns]
-    cells = (_cells(rows, columns.index((name, rows.columns[0]))) for name, rows in tables.items())
-    table_name, column_name = (F.lit(list(names))[F.col("column_no")] for names in zip(*columns))
-    table_figures = [F.sum(figure).alias(figure) for figure in _TABLE_FIGURES]
+    names, digests, cells = [], [], defaultdict(list)
+    for table_no, (name, rows) in enumerate(tables.items()):
+        values = rows.select(*(_compact(column, kind).alias(column) for column, kind in rows.dtypes))
+        digests.append(values.select(F.lit(table_no).alias("table_no"), _row_digest(values).alias("value")))
+        for kind in sorted({kind for _, kind in values.dtypes}):
+            cells[kind].append(_cells(values, kind, first_column_no=len(names)))
+        for column in rows.columns:
+            names.append({"table_no": table_no, "column_no": len(names), "table_name": name, "column_name": column})
+
+    value_counts = reduce(DataFrame.unionByName, (_value_counts(some, "column_no") for some in cells.values()))
+    by_column = _tally(value_counts, "column_no").drop("n_rows")
+    n_different = F.col("n_distinct") + F.least("n_null", F.lit(1))
+    by_table = _tally(_value_counts(digests, "table_no"), "table_no").select(
+        "table_no", "n_rows", F.col("n_null").alias("n_blank_rows"), (F.col("n_rows") - n_different).alias("n_repeats")
+    )
+    # With one row for each table or column, both sides stay small. Empty tables have none, and get zeros.
     return (
-        reduce(DataFrame.unionByName, cells)
-        .groupBy("column_no", *_VALUE_TYPES)
-        .agg(*table_figures)
-        .groupBy("column_no")
-        .agg(
-            table_name.alias("table_name"),
-            column_name.alias("column_name"),
-            *table_figures,
-            F.sum(F.when(_all_null(_VALUE_TYPES), F.col("n_rows"))).alias("n_null"),
-            F.count_if(~_all_null(_VALUE_TYPES)).alias("n_distinct"),
-        )
-        .drop("column_no")
+        by_table.sparkSession.createDataFrame(pa.Table.from_pylist(names))
+        .join(F.broadcast(by_table), "table_no", "left")
+        .join(F.broadcast(by_column), "column_no", "left")
+        .drop("table_no", "column_no")
+        .fillna(0)
     )
 
 
-def _cells(rows: DataFrame, first_column_no: int) -> DataFrame:
-    """One row for each column of each distinct row, plus weightless nulls so that no column goes missing."""
-    values = rows.select(*(_compact(column, kind).alias(column) for column, kind in rows.dtypes))
-    stacked = []
-    for column_no, (column, kind) in enumerate(values.dtypes, first_column_no):
-        slots = (F.col(column) if kind == wanted else F.lit(None).cast(wanted) for wanted in _VALUE_TYPES.values())
-        stacked += [F.lit(column_no), *slots]
-    copies = F.col("n_rows")
-    return (
-        values.groupBy(*values.columns)
-        .agg(F.count("*").alias("n_rows"))
-        .unionByName(rows.sparkSession.range(0, 1, numPartitions=1).toDF("n_rows"), allowMissingColumns=True)
-        .select(
-            copies,
-            F.when(_all_null(values.columns), copies).otherwise(0).alias("n_blank_rows"),
-            F.greatest(copies - 1, F.lit(0)).alias("n_repeats"),
-            F.stack(F.lit(len(values.columns)), *stacked).alias("column_no", *_VALUE_TYPES),
-        )
+def _value_counts(parts: Iterable[DataFrame], key: str) -> DataFrame:
+    """One row for each different ``value`` of a key, with its ``count`` and whether it ``is_null``."""
+    counts = reduce(DataFrame.unionByName, parts).groupBy(key, "value").count()
+    return counts.select(key, "count", F.isnull("value").alias("is_null"))
+
+
+def _tally(value_counts: DataFrame, key: str) -> DataFrame:
+    """For each key its rows, those without a value, and its different values."""
+    is_null = F.col("is_null")
+    return value_counts.groupBy(key).agg(
+        F.sum("count").alias("n_rows"),
+        F.sum(F.when(is_null, F.col("count")).otherwise(0)).alias("n_null"),
+        F.count_if(~is_null).alias("n_distinct"),
     )
 
 
+def _cells(values: DataFrame, kind: str, first_column_no: int) -> DataFrame:
+    """``column_no`` and ``value`` for each row's columns of one type."""
+    numbered = enumerate(values.dtypes, first_column_no)
+    pairs = [(F.lit(column_no), F.col(column)) for column_no, (column, own_kind) in numbered if own_kind == kind]
+    return values.select(F.stack(F.lit(len(pairs)), *chain.from_iterable(pairs)).alias("column_no", "value"))
+
+
+def _row_digest(values: DataFrame) -> Column:
+    """The SHA-256 of a row, or null if it is blank. Texts come with their lengths, so only equal rows read alike."""
+    fields = []
+    for column, kind in values.dtypes:
+        if kind == "string":
+            fields += [F.coalesce(F.octet_length(column), F.lit(-1)), F.col(column)]
+        else:
+            # Adding zero turns -0.0 into 0.0.
+            fields.append(F.coalesce((F.col(column) + 0).cast("string"), F.lit("")))
+    return F.when(~_all_null(values.columns), F.unhex(F.sha2(F.concat_ws(",", *fields), 256)))
+
+
 def _compact(column: str, kind: str) -> Column:
     """A short value that is equal just where the column's values are; a snapshot is represented by its SHA-256."""
     if kind == "double":

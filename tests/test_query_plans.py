@@ -75,6 +75,11 @@ def test_a_distance_join_is_an_equi_join(plan_of):
     assert not re.search("Cartesian|NestedLoop", plan_of("incident_nearby_devices"))
 
 
+def test_the_profile_shuffles_single_values_and_no_whole_rows(plan_of):
+    keys = re.findall(r"hashpartitioning\((.*), \d+\), ENSURE", plan_of("stored_table_profile"))
+    assert max(len(each.split(", ")) for each in keys) == 2
+
+
 def test_only_the_snapshots_of_repeated_ids_are_shuffled(spark, sample_dir, capsys):
     decode_snapshots(read_table(spark, sample_dir, "traffic_data")).explain("formatted")
     plan = capsys.readouterr().out

@@ -1,5 +1,6 @@
 """Stored tables: versions, compaction, merging, profiling and the catalog."""
 
+import math
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -14,7 +15,7 @@ from roadbook.operators.dedupe import latest_per_key
 from roadbook.plans.storage import archive
 from roadbook.plans.storage.compaction import compact_by_date, read_compacted
 from roadbook.plans.storage.merge import merge_messages, open_target
-from roadbook.plans.storage.profile import stored_table_profile
+from roadbook.plans.storage.profile import profile_tables, stored_table_profile
 from roadbook.plans.storage.registration import catalog_register_tables, register_tables
 from roadbook.records import GPS, RECORDS, TELEMETRY, VEHICLE
 from roadbook.sinks.catalog import TemporaryCatalogWarning
@@ -112,6 +113,26 @@ def test_profile(spark, awkward_dir):
     assert_same_rows(stored_table_profile(spark, awkward_dir), expected)
 
 
+def test_profile_counts_only_equal_rows_as_repeats(spark):
+    long = "x" * 70
+    alike = [("a", "b", 0.0), ("a", "b", -0.0), ("a", "b", math.nan), ("a", "b", -math.nan), (), (), (long,), (long,)]
+    unlike = [("a",), (None, "a"), ("a", ""), ("a", "-1"), ("a,1,b",), ("a,", "b"), ("a", ",b"), (f"{long} ",)]
+    schema = "id string, value string, speed double"
+    rows = make_table(spark, schema, [dict(zip(("id", "value", "speed"), row)) for row in alike + unlike])
+    # These bytes, which are not valid UTF-8, are made up for this test.
+    raw = make_table(spark, "id binary", [{"id": b"\xfe"}, {"id": b"\xff"}]).select(F.col("id").cast("string"))
+    assert_same_rows(
+        profile_tables({"odd": rows, "raw": raw, "empty": make_table(spark, "year int", [])}),
+        [
+            ("odd", "id", 16, 2, 4, 3, 5),
+            ("odd", "value", 16, 2, 4, 7, 5),
+            ("odd", "speed", 16, 2, 4, 12, 2),
+            ("raw", "id", 2, 0, 0, 0, 2),
+            ("empty", "year", 0, 0, 0, 0, 0),
+        ],
+    )
+
+
 def test_registering_twice_shows_the_same_tables(spark, data_dir):
     expected = [
         (record.name, field.column, number, field.type, len(rows))
